@@ -23,6 +23,6 @@ def run_desk_job(spark: SparkSession, staged: str, output: str, table: str | Non
     run_together(
         spark,
         partial(export_joined_names, logins, performance, f"{output}/joined_names"),
-        partial(store_by_agent, logins, f"{output}/logins_by_agent", table, DATE_BUCKETS),
+        partial(store_by_agent, logins, output, table, DATE_BUCKETS),
     )
     return scorecard(logins, performance)

@@ -17,16 +17,16 @@ def pair_sessions_with_reports(logins: DataFrame, performance: DataFrame, how: s
 
 
 def export_pairs(logins: DataFrame, performance: DataFrame, how: str, folder: str) -> DataFrame:
-    """Write :func:`pair_sessions_with_reports` to ``folder``, replacing an earlier export, and read it back."""
+    """Write :func:`pair_sessions_with_reports` to ``folder/HOW``, replacing an earlier export; read it back."""
     sides = _login_side(logins), _performance_side(performance)
     # Values are formatted before the join: once per input row instead of once per pair.
     sessions, reports = (side.select(*(F.col(name).cast("string") for name in side.columns)) for side in sides)
-    write_csv(grid_join(sessions, reports, "agent", how), folder)
-    return read_csv(logins.sparkSession, folder, sides[0].join(sides[1], "agent").schema)
+    write_csv(grid_join(sessions, reports, "agent", how), f"{folder}/{how}", "overwrite")
+    return read_csv(logins.sparkSession, f"{folder}/{how}", sides[0].join(sides[1], "agent").schema)
 
 
 def export_joined_names(logins: DataFrame, performance: DataFrame, folder: str) -> DataFrame:
-    """Write the distinct login-side names of each kind of join to ``folder/KIND``, and read them back.
+    """Replace ``folder/KIND`` by the distinct login-side names of each kind of join, and read them back.
 
     Which names a join yields depends only on the tables each name occurs in, so no pairs are formed.
     In the right join all reports without a partner show as one null name.
@@ -45,7 +45,8 @@ def export_joined_names(logins: DataFrame, performance: DataFrame, folder: str)
         }
         # On its own a null name would be an empty line, which CSV readers skip.
         labelled = {kind: rows.select(F.lit(kind).alias("join_kind"), "agent") for kind, rows in lists.items()}
-        run_together(spark, *(partial(write_csv, rows, f"{folder}/{kind}") for kind, rows in labelled.items()))
+        writes = (partial(write_csv, rows, f"{folder}/{kind}", "overwrite") for kind, rows in labelled.items())
+        run_together(spark, *writes)
     return read_csv(spark, [f"{folder}/{kind}" for kind in lists], "join_kind string, agent string")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.skew import with_slices
-from tallyworks.session import default_settings, listing_settings, shuffle_width
+from tallyworks.session import list_files_per_core, shuffle_width
 
 DATE_BUCKETS = 4
 _COLUMNS = ["agent", "slno", "login_date", "login_time", "logout_time", "duration"]
@@ -17,14 +17,14 @@ def store_by_agent(
     folder: str,
     table: str | None = None,
     date_buckets: int | None = None,
-    rows_per_task: int = 2_000_000,
+    rows_per_task: int = 25_000,
 ) -> DataFrame:
-    """Replace the catalog table ``table``, stored in ``folder``, by one with a partition per agent; return it.
+    """Replace the catalog table ``table``, stored in ``folder/logins_by_agent``, by one partitioned by agent.
 
     With ``date_buckets``, each partition is also bucketed by ``login_date``. An ordinary agent is written by
     one task and so gets one file per bucket, while a shared account is cut into slices of ``rows_per_task``.
     Null and empty names share Spark's default partition and both read back as null. Without a name, the
-    table gets one that is derived from the folder.
+    table gets one that is derived from the folder. Returns the stored table.
     """
     spark = logins.sparkSession
     table = table or f"logins_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
@@ -32,8 +32,8 @@ def store_by_agent(
     writer = sliced.repartition(shuffle_width(spark), "agent", "slice").select(*_COLUMNS).write.partitionBy("agent")
     if date_buckets:
         writer = writer.bucketBy(date_buckets, "login_date").sortBy("login_date")
-    with default_settings(spark, listing_settings(spark)):
-        writer.saveAsTable(table, format="parquet", mode="overwrite", path=folder)
+    list_files_per_core(spark)
+    writer.saveAsTable(table, format="parquet", mode="overwrite", path=f"{folder}/logins_by_agent")
     return spark.table(table).select(*_COLUMNS)
 
 

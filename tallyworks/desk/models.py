@@ -55,7 +55,7 @@ def fit_rating_model(reports: DataFrame) -> PipelineModel:
 def predict_latest_ratings(
     performance: DataFrame, model_folder: str, days: int = 14
 ) -> tuple[DataFrame, HeldOutQuality]:
-    """Learn from all but the latest ``days``, save the model and predict the ratings of those days.
+    """Learn from all but the latest ``days``, save the model in a new folder and predict the ratings of those days.
 
     The baseline always answers the mean of the earlier ratings.
     """
@@ -63,7 +63,7 @@ def predict_latest_ratings(
     last_training_day = F.lit(reports.agg(F.date_sub(F.max("report_date"), days)).first()[0])
     training = reports.where(F.col("report_date") <= last_training_day)
     model = fit_rating_model(training)
-    model.write().overwrite().save(model_folder)
+    model.save(model_folder)
 
     scored = model.transform(reports.where(F.col("report_date") > last_training_day))
     training_mean = F.lit(training.agg(F.avg("rating")).first()[0])
@@ -95,6 +95,7 @@ def segment_agents(performance: DataFrame, segments: int = 4, attempts: int = 3)
         for axis, centre, spread in zip(axes, centres, spreads)
     ]
     points = agents.withColumn("features", array_to_vector(F.array(*standardised)))
-    learners = [KMeans(k=segments, seed=seed, maxIter=30, tol=0.005, predictionCol="segment") for seed in range(attempts)]
+    learners = [KMeans(k=segments, seed=seed, maxIter=30, tol=0.005) for seed in range(attempts)]
     models = run_together(agents.sparkSession, *(partial(learner.fit, points) for learner in learners))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.setPredictionCol("segment").transform(points).drop("features")

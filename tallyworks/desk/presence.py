@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import all_present
-from tallyworks.functions.temporal import epoch_seconds, from_epoch_seconds
+from tallyworks.functions.temporal import epoch_seconds, from_epoch_seconds, seconds_between
 from tallyworks.plans.barriers import with_pinned
 from tallyworks.sources.upsert_table import UpsertTable
 from tallyworks.streaming.upserts import upsert_stream
@@ -62,7 +62,7 @@ def merge_shifts(shifts: DataFrame, longest_break: int = LONGEST_BREAK) -> DataF
     return (
         shifts.groupBy("agent", slot.alias("slot"))
         .agg(*merged)
-        .withColumn("after_break", F.timestamp_diff("SECOND", latest_end, "shift_start") > longest_break)
+        .withColumn("after_break", seconds_between(latest_end, F.col("shift_start")) > longest_break)
         .withColumn("shift", F.count_if("after_break").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("agent", "shift")
         .agg(*merged)

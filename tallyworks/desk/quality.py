@@ -33,9 +33,9 @@ def count_cells(export: Export, staged: DataFrame) -> DataFrame:
 
 
 def quarantine_unreadable(export: Export, staged: DataFrame, quarantine: str) -> None:
-    """Write the rows in which typing would lose a value, unchanged, to ``quarantine/NAME``."""
+    """Write the rows in which typing would lose a value, unchanged, to the new folder ``quarantine/NAME``."""
     lost = [F.col(name).isNotNull() & read(F.col(name)).isNull() for name, read in export.readers.items()]
-    staged.where(F.greatest(*lost)).write.mode("overwrite").parquet(f"{quarantine}/{export.name}")
+    staged.where(F.greatest(*lost)).write.parquet(f"{quarantine}/{export.name}")
 
 
 def cluster_names(logins: DataFrame, performance: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyworks.desk.loading import LOGINS, PERFORMANCE, Export, load_new_files
 from tallyworks.plans.concurrency import run_together
 from tallyworks.plans.workspace import new_folder
 from tallyworks.sources.csv_files import write_csv
-from tallyworks.sources.tables import read_table, stream_table
+from tallyworks.sources.tables import read_for_parsing, read_table, stream_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ def _performance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _staged_as_csv(spark: SparkSession, sf_dir: str, *exports: Export) -> str:
     staged = new_folder(spark, "desk-staged")
-    tables = {export.name: read_table(spark, sf_dir, export.name) for export in exports}
+    tables = {export.name: read_for_parsing(spark, sf_dir, export.name) for export in exports}
     run_together(spark, *(partial(write_csv, rows, f"{staged}/{name}") for name, rows in tables.items()))
     return staged
 

@@ -70,9 +70,14 @@ def week_start(date: Column) -> Column:
     return F.trunc(date, "week")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds between timestamps without zone. ``timestampdiff`` would apply the session's summer time."""
+    return (end - start).cast("bigint")
+
+
 def epoch_seconds(timestamp: Column) -> Column:
     """Whole seconds from 1970-01-01 to a timestamp without zone."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH), timestamp)
+    return seconds_between(F.expr(_EPOCH), timestamp)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
@@ -81,10 +86,10 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 
 def to_instant(timestamp: Column) -> Column:
-    """A UTC timestamp without zone as an instant, which is what watermarks need."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), timestamp))
+    """A UTC timestamp without zone as an instant, to the second, which is what watermarks need."""
+    return F.timestamp_seconds(epoch_seconds(timestamp))
 
 
 def from_instant(instant: Column) -> Column:
-    """The inverse of :func:`to_instant`."""
+    """An instant as a UTC timestamp without zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyworks.operators.skew import join_summary
-from tallyworks.plans.workspace import materialize
+from tallyworks.plans.workspace import materialize, materialized
 
 
 @dataclass(frozen=True)
@@ -29,10 +29,9 @@ def find_communities(links: DataFrame, max_sweeps: int = 6, min_gain: float = 0.
     stops a ubiquitous item from swallowing the rest. A sweep costs two passes over the links; items are never
     paired with each other. Sweeps end once the modularity grows by less than ``min_gain``.
     """
-    counted = Observation()
-    links = materialize(links.observe(counted, F.count("*").alias("links")))
-    link_count = max(counted.get["links"], 1)
-    items = links.groupBy("item").agg(F.count("*").alias("degree")).withColumn("community", F.xxhash64("item"))
+    links = _with_degrees(links)
+    link_count = max(links.count(), 1)
+    items = links.select("item", F.col("item_degree").alias("degree"), F.xxhash64("item").alias("community")).distinct()
     modularity = 0.0
     for _ in range(max_sweeps):
         holders, _ = _follow(links, "holder", items, "item", link_count)
@@ -43,15 +42,21 @@ def find_communities(links: DataFrame, max_sweeps: int = 6, min_gain: float = 0.
     return Communities(holders, items, modularity)
 
 
+def _with_degrees(links: DataFrame) -> DataFrame:
+    with materialized(links) as plain:
+        holders, items = (plain.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in ("holder", "item"))
+        return materialize(join_summary(join_summary(plain, holders, ["holder"]), items, ["item"]))
+
+
 def _follow(links: DataFrame, side: str, leaders: DataFrame, leader: str, link_count: int) -> tuple[DataFrame, float]:
     """Move each node of ``side`` to the best community of its neighbours; returns them and the modularity."""
     volumes = leaders.groupBy("community").agg(F.sum("degree").alias("volume"))
     weighed = join_summary(leaders.select(leader, "community"), volumes, ["community"])
-    votes = links.join(weighed, leader).groupBy(side, "community", "volume").agg(F.count("*").alias("inside"))
-    degrees = links.groupBy(side).agg(F.count("*").alias("degree"))
     surplus = F.col("inside") - F.col("degree") / link_count * F.col("volume")
     chosen = (
-        join_summary(votes, degrees, [side])
+        join_summary(links.withColumnRenamed(f"{side}_degree", "degree"), weighed, [leader])
+        .groupBy(side, "degree", "community", "volume")
+        .agg(F.count("*").alias("inside"))
         .groupBy(side, "degree")
         .agg(F.max(F.struct(surplus.alias("surplus"), "community", "inside")).alias("best"))
         .select(side, "degree", "best.*")

@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from tallyworks.plans.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of ``edges`` (``source``, ``target``) a ``root``: one member of its component.
 
-    Each task contracts the edges it holds to local roots. A node that got different roots in different tasks
+    Each task reduces the edges it holds to local roots. A node that got different roots in different tasks
     links those roots, and these links are the smaller graph of the next pass. Roots are drawn by a fresh hash
     in each pass, so the number of passes grows with the logarithm of the graph's size, not with its diameter.
     """
@@ -38,16 +38,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = list(batches)
+        if not received:
             return
-        held = pd.concat(frames)
-        codes, nodes = pd.factorize(pd.concat([held["source"], held["target"]]))
+        held = pa.concat_batches(received)
+        encoded = pa.concat_arrays([held["source"], held["target"]]).dictionary_encode()
+        codes, nodes = encoded.indices.to_numpy(), encoded.dictionary
         draws = np.empty(len(nodes), np.int64)
         draws[codes] = np.concatenate([held["source_draw"], held["target_draw"]])
         by_draw = np.argsort(draws, kind="stable")
-        nodes, ends = nodes[by_draw], np.argsort(by_draw)[codes].reshape(2, -1)
+        nodes, ends = nodes.take(by_draw), np.argsort(by_draw)[codes].reshape(2, -1)
         root = np.arange(len(nodes))
         while ends.size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -55,10 +56,10 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pd.DataFrame({"node": nodes, "local_root": nodes[root]})
+        yield pa.record_batch({"node": nodes, "local_root": nodes.take(root)})
 
     # Any division of the edges is correct. Rebalancing keeps most neighbourhoods together, yet cuts up a
     # hub's, so that no task holds more than the advisory partition size.
     shares = edges.select("source", "target").hint("rebalance", "source")
     drawn = shares.withColumns({f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
-    return drawn.mapInPandas(contract, shares.toDF("node", "local_root").schema.toNullable())
+    return drawn.mapInArrow(find_roots, shares.toDF("node", "local_root").schema.toNullable())

@@ -1,4 +1,4 @@
-"""PageRank of an undirected graph, to a guaranteed relative error for every node."""
+"""PageRank of the graph that joins the members of each group, to a guaranteed relative error for every node."""
 
 import itertools
 from collections.abc import Iterator
@@ -6,77 +6,102 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyworks.functions.nulls import sum_or_zero
+from tallyworks.operators.crowds import Crowds
 from tallyworks.operators.skew import with_slices
-from tallyworks.plans.workspace import materialize
+from tallyworks.plans.workspace import materialize, materialized
 
 _TARGETS_PER_ROW = 1024
-_STEPS_PER_TABLE = 6
+_STEPS_PER_TABLE = 5
 
 
-def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
-    """Give each ``node`` its number of ``neighbours`` and its ``score``; the scores add up to 1.
+def pagerank(groups: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, crowd_above: int = 64) -> DataFrame:
+    """Give each ``node`` of ``groups`` its number of ``neighbours`` and its ``score``; the scores add up to 1.
 
-    ``arcs`` (``source``, ``target``) holds every edge once in each direction, and one arc from every node to
-    itself. That arc is no link: it lists the node and carries its state from step to step. Nodes without
-    neighbours spread their score over all nodes.
+    Each group is an array ``members`` of distinct nodes, and two nodes are neighbours if any group holds both.
+    Nodes without neighbours spread their score over all nodes. Only small groups are turned into edges; those
+    with more than ``crowd_above`` members pass their scores on as sums, with the same result.
 
     The scores are proportional to the x with x = 1 + damping * (sum of x / degree over the neighbours).
     Since the graph is undirected, that system has real eigenvalues and Chebyshev acceleration solves it in
     under a third of the steps of power iteration.
     """
-    sliced = with_slices(arcs, "source", _TARGETS_PER_ROW)
-    adjacency = materialize(
-        sliced.groupBy(F.col("source").alias("node"), "slice", "slices").agg(F.collect_list("target").alias("targets"))
-    )
-    start = F.when(F.col("degree") > 0, 1 / (1 - damping)).otherwise(1.0)
+    is_crowd = F.size("members") > crowd_above
+    sizes = Observation()
+    with materialized(groups.observe(sizes, F.count_if(is_crowd).alias("crowds"))) as stored:
+        crowds = Crowds(stored.where(is_crowd)) if sizes.get["crowds"] else None
+        adjacency = _adjacency(stored, is_crowd, crowds)
+
     degrees = adjacency.groupBy("node", "slices").agg((F.sum(F.size("targets")) - 1).alias("degree"))
+    degrees = _add_fellows(degrees, "degree", F.lit(1), crowds)
+    start = F.when(F.col("degree") > 0, 1 / (1 - damping)).otherwise(1.0)
     state = degrees.withColumns({"current": start, "previous": start})
 
+    measures = _error_bound(damping).alias("error"), F.sum("previous").alias("total")
     weights = _chebyshev_weights(damping)
     while True:
-        for weight in itertools.islice(weights, _STEPS_PER_TABLE):
-            state = _step(state, adjacency.drop("slices"), damping, weight)
+        # With crowds a step reads its input several times, so each one is stored.
+        for weight in itertools.islice(weights, 1 if crowds else _STEPS_PER_TABLE):
+            received = _add_fellows(_send(state, adjacency), "inflow", F.try_divide("current", "degree"), crowds)
+            state = _advance(received, damping, weight)
         check = Observation()
-        state = materialize(state.observe(check, _error_bound(damping).alias("error"), F.sum("previous").alias("total")))
+        state = materialize(state.observe(check, *measures))
         if (check.get["error"] or 0.0) <= tolerance:
             score = F.col("previous") / F.lit(check.get["total"])
             return state.select("node", F.col("degree").alias("neighbours"), score.alias("score"))
 
 
-def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - spectral_radius**2 * weight / 4)
-        yield weight
+def _adjacency(groups: DataFrame, is_crowd: Column, crowds: Crowds | None) -> DataFrame:
+    """Each ``node`` with its ``targets``, a hub's cut into several slices. Every node is its own target too."""
+    targets = F.when(is_crowd, F.array("source")).otherwise(F.col("members"))
+    arcs = groups.withColumn("source", F.explode("members")).select("source", F.explode(targets).alias("target"))
+    with materialized(crowds.without_fellows(arcs.distinct()) if crowds else arcs.distinct()) as distinct:
+        sliced = with_slices(distinct.withColumnRenamed("source", "node"), "node", _TARGETS_PER_ROW)
+        return materialize(sliced.groupBy("node", "slice", "slices").agg(F.collect_list("target").alias("targets")))
 
 
-def _step(state: DataFrame, adjacency: DataFrame, damping: float, weight: float) -> DataFrame:
-    """Advance ``current`` to ``previous`` and record that one's ``residual``. A hub sends from many tasks."""
-    own = F.col("target") == F.col("node")
+def _send(state: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """Add each node's ``inflow``. Its arc to itself carries its state along, which saves joining that back."""
     kept = ["slices", "degree", "current", "previous"]
-    received = (
-        state.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .join(adjacency, ["node", "slice"])
-        .select("node", *kept, F.explode("targets").alias("target"))
-        .groupBy("target")
+    return (
+        state.selectExpr("node", *kept, "explode(sequence(0, slices - 1)) AS slice")
+        .join(adjacency.drop("slices"), ["node", "slice"])
+        .selectExpr("node AS source", *kept, "explode(targets) AS node")
+        .groupBy("node")
         .agg(
-            sum_or_zero(F.when(~own, F.try_divide("current", "degree"))).alias("inflow"),
-            *(F.max(F.when(own, F.col(name))).alias(name) for name in kept),
+            F.expr("sum(if(source = node, 0, current / degree)) AS inflow"),
+            *(F.expr(f"max(if(source = node, {name}, NULL)) AS {name}") for name in kept),
         )
     )
-    plain_step = 1 + damping * F.col("inflow")
-    return received.select(
-        F.col("target").alias("node"),
+
+
+def _add_fellows(nodes: DataFrame, name: str, value: Column, crowds: Crowds | None) -> DataFrame:
+    if crowds is None:
+        return nodes
+    joined = nodes.join(crowds.sum_over_fellows(nodes.select("node", value.alias("value"))), "node", "left")
+    return joined.withColumn(name, F.col(name) + F.zeroifnull("from_fellows")).drop("from_fellows")
+
+
+def _advance(received: DataFrame, damping: float, weight: float) -> DataFrame:
+    """Take the next ``current``; the old one becomes ``previous``, with its ``residual``."""
+    plain_step = f"(1 + {damping}D * inflow)"
+    return received.selectExpr(
+        "node",
         "slices",
         "degree",
-        (weight * plain_step + (1 - weight) * F.col("previous")).alias("current"),
-        F.col("current").alias("previous"),
-        (plain_step - F.col("current")).alias("residual"),
+        f"previous + {weight}D * ({plain_step} - previous) AS current",
+        "current AS previous",
+        f"{plain_step} - current AS residual",
     )
 
 
+def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - spectral_radius**2 * weight / 4)
+        yield weight
+
+
 def _error_bound(damping: float) -> Column:
     """Bounds every node's relative error in ``previous``.
 

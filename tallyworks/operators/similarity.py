@@ -13,14 +13,16 @@ _PREFIX_MATCHES = 2
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of ``sets`` (``id``, and distinct non-null ``items``) with a Jaccard similarity of ``threshold`` or more.
+    """All pairs of ``sets`` (``id``, distinct non-null ``items``) whose Jaccard similarity reaches ``threshold``.
 
     Gives ``id_a`` before ``id_b``, the number of ``shared`` items and the ``similarity``. Equal sets are
     searched as one. Sets meet only through their rarest items, so an item that most sets hold pairs none.
     """
     content = F.unhex(F.sha2(F.to_json(F.sort_array("items")), 224))
     members = materialize(sets.where(F.size("items") > 0).select("id", content.alias("content"), "items"))
-    distinct = materialize(members.groupBy("content").agg(F.first("items").alias("items"), F.count("*").alias("copies")))
+    distinct = materialize(
+        members.groupBy("content").agg(F.first("items").alias("items"), F.count("*").alias("copies"))
+    )
 
     equal = distinct.where(F.col("copies") > 1).select("content", "content", F.size("items"), F.lit(1.0))
     matches = _verify(_candidates(distinct, threshold), distinct, threshold).union(equal)

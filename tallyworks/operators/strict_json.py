@@ -1,8 +1,8 @@
 """Parsing text that must be exactly one well-formed JSON value.
 
-Spark's JSON functions stop after the first value and ignore what follows. The text is therefore parsed as
-the first element of an array whose second element is the text's own hash: the hash turns up in second place
-only if the text is one value and nothing more.
+Spark's JSON functions stop after the first value and ignore what follows. The text is therefore parsed as an
+element of an array, sealed in by its own hash: the hash turns up in the expected place only if the text is
+one value and nothing more. Of a repeated member name the last counts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans.barriers import with_pinned
 
-_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 
 def with_document(rows: DataFrame, text: Column, members: str) -> DataFrame:
     """Add ``document``: the declared ``members`` of ``text``, or null unless it is one well-formed object."""
+    _allow_repeated_names(rows)
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<struct<{members}, seal: bigint>>", _STANDARD_JSON_ONLY)
-    document = F.when(F.get("_parsed", 1)["seal"] == seal, F.get("_parsed", 0).dropFields("seal"))
+    seal_object = F.format_string('{"seal":%d}', seal)
+    sealed = F.concat(F.lit('{"values":['), seal_object, F.lit(","), text, F.lit(","), seal_object, F.lit("]}"))
+    parsed = F.from_json(sealed, f"values array<struct<{members}, seal: bigint>>, faulty string", _STRICT)
+    before, value, after = (F.get("_parsed.values", index) for index in range(3))
+    # Spark carries on after a fault, be it one of syntax or only a member of the wrong type. The few texts
+    # that had one are parsed again to tell which.
+    well_formed = F.col("_parsed.faulty").isNull() | F.try_parse_json("_parsed.faulty").isNotNull()
+    document = F.when((before["seal"] == seal) & (after["seal"] == seal) & well_formed, value.dropFields("seal"))
     return with_pinned(rows, _parsed=parsed, document=document).drop("_parsed")
 
 
@@ -26,10 +32,9 @@ def with_members(rows: DataFrame, payload: Column) -> DataFrame:
     """Parse UTF-8 bytes without assuming a schema.
 
     Adds ``well_formed``, and ``members``: a map from name to variant value, or null unless the payload is a
-    well-formed object. Of a repeated name the last counts.
+    well-formed object.
     """
-    # Read each time a plan is built, so it has to stay set for as long as the result is in use.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _allow_repeated_names(rows)
     seal = F.xxhash64(payload)
     text = F.try_validate_utf8(payload.cast("string"))
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
@@ -46,3 +51,8 @@ def has_json_type(value: Column, json_type: str) -> Column:
     if json_type in ("string", "boolean"):
         return found == json_type.upper()
     raise ValueError(f"Unsupported JSON type: {json_type}")
+
+
+def _allow_repeated_names(rows: DataFrame) -> None:
+    # Spark reads this each time it plans the parse, so it has to stay set while the result is in use.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import all_present
+from tallyworks.functions.temporal import seconds_between
 from tallyworks.operators.running import with_maxima_before
 from tallyworks.orders.messages import parse_framed, schema_fault, with_order_time
 from tallyworks.orders.redeliveries import message_identity
@@ -29,7 +30,10 @@ def reconcile(export: DataFrame, lines: DataFrame) -> DataFrame:
     )
     owed, sent = F.col("file_lines"), F.col("topic_lines")
     status = (
-        F.when(sent == 0, "unpublished").when(sent < owed, "partial").when(sent == owed, "complete").otherwise("surplus")
+        F.when(sent == 0, "unpublished")
+        .when(sent < owed, "partial")
+        .when(sent == owed, "complete")
+        .otherwise("surplus")
     )
     return orders.where(owed > 0).withColumn("status", status)
 
@@ -41,7 +45,7 @@ def late_records(lines: DataFrame, tolerated_seconds: int = 600) -> DataFrame:
     order = ["msg_time", "order_time", "partition_id", "msg_offset"]
     with materialized(with_order_time(lines).select(*order)) as timed:
         marked = with_maxima_before(timed, order, high_mark=F.col("order_time"))
-    behind = F.timestamp_diff("SECOND", "order_time", "high_mark")
+    behind = seconds_between(F.col("order_time"), F.col("high_mark"))
     return marked.where(behind > tolerated_seconds).select(
         "partition_id", "msg_offset", "order_time", behind.alias("seconds_behind")
     )

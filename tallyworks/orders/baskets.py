@@ -1,14 +1,16 @@
 """Which dishes are ordered together. A basket is the set of distinct dishes on one order."""
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import all_present
-from tallyworks.operators.skew import join_summary
+from tallyworks.operators.skew import grid_join, join_summary
 from tallyworks.plans.workspace import materialize
 from tallyworks.session import shuffle_width
 
+_DISHES_PER_TASK = 300
+
 
 def pair_rules(export: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Confidence and lift, in both directions, of each pair of dishes that share at least ``min_baskets``.
@@ -22,28 +24,18 @@ def pair_rules(export: DataFrame, min_baskets: int = 5) -> DataFrame:
     dishes = materialize(_common_dishes(contents, min_baskets))
     common = contents.join(dishes, "item_name").select("order_number", "dish")
 
-    sizes = common.groupBy("order_number").count()
-    largest = [row.order_number for row in sizes.orderBy(F.desc("count"), "order_number").take(min_baskets - 1)]
-    in_largest = F.col("order_number").isin(largest)
+    by_size = common.groupBy("order_number").count().orderBy(F.desc("count"), "order_number").take(min_baskets)
+    in_largest = F.col("order_number").isin([basket.order_number for basket in by_size[:-1]])
     memberships = common.where(in_largest).groupBy("dish").agg(F.collect_list("order_number").alias("largest"))
     details = dishes.join(memberships, "dish", "left").select("dish", "item_name", "holders", "largest")
     other_details = details.toDF("other_dish", "other_item", "other_holders", "other_largest")
 
-    pairs = _count_pairs(_baskets(common.where(~in_largest)))
+    pairs = _count_pairs(common.where(~in_largest), longest=by_size[-1]["count"] if by_size else 0)
     pairs = join_summary(join_summary(pairs, details, ["dish"]), other_details, ["other_dish"])
     also_in_largest = F.zeroifnull(F.array_size(F.array_intersect("largest", "other_largest")))
     qualified = pairs.withColumn("baskets", F.col("baskets") + also_in_largest).where(F.col("baskets") >= min_baskets)
 
-    directions = [
-        F.struct(
-            F.col(item).alias("item_name"),
-            F.col(other).alias("other_item"),
-            "baskets",
-            (F.col("baskets") / F.col(holders)).alias("confidence"),
-            "lift",
-        )
-        for item, other, holders in [("item_name", "other_item", "holders"), ("other_item", "item_name", "other_holders")]
-    ]
+    directions = [_rule("item_name", "other_item", "holders"), _rule("other_item", "item_name", "other_holders")]
     lift = F.col("baskets") / F.col("holders") * all_baskets / F.col("other_holders")
     return qualified.withColumn("lift", lift).select(F.inline(F.array(*directions)))
 
@@ -62,6 +54,11 @@ def frequent_sets(export: DataFrame, min_baskets: int = 5, one_in: int = 200) ->
     )
 
 
+def _rule(given: str, other: str, given_holders: str) -> Column:
+    confidence = (F.col("baskets") / F.col(given_holders)).alias("confidence")
+    return F.struct(F.col(given).alias("item_name"), F.col(other).alias("other_item"), "baskets", confidence, "lift")
+
+
 def _contents(export: DataFrame) -> DataFrame:
     return export.where(all_present("order_number", "item_name")).select("order_number", "item_name").distinct()
 
@@ -81,9 +78,17 @@ def _baskets(common: DataFrame) -> DataFrame:
     return common.groupBy("order_number").agg(F.sort_array(F.collect_list("dish")).alias("dishes")).select("dishes")
 
 
-def _count_pairs(baskets: DataFrame) -> DataFrame:
-    """Pairs are summed up in the task that forms them, so only one row per task and pair is shuffled."""
-    distinct = baskets.where(F.size("dishes") > 1).groupBy("dishes").agg(F.count("*").alias("copies"))
+def _count_pairs(common: DataFrame, longest: int) -> DataFrame:
+    """Count the baskets that hold each ``dish`` with each greater ``other_dish``.
+
+    Pairs are summed up in the task that meets them, so only one row per task and pair is ever shuffled.
+    If the ``longest`` basket is too much for one task, baskets are cut into slices instead of gathered.
+    """
+    if longest > _DISHES_PER_TASK:
+        others = common.withColumnRenamed("dish", "other_dish")
+        met = grid_join(common, others, "order_number", rows_per_slice=_DISHES_PER_TASK)
+        return met.where("dish < other_dish").groupBy("dish", "other_dish").agg(F.count("*").alias("baskets"))
+    distinct = _baskets(common).where(F.size("dishes") > 1).groupBy("dishes").agg(F.count("*").alias("copies"))
     firsts = distinct.select("*", F.posexplode("dishes").alias("position", "dish"))
     later = F.slice("dishes", F.col("position") + 2, F.size("dishes"))
     pairs = firsts.select("dish", F.explode(later).alias("other_dish"), "copies")

@@ -1,6 +1,5 @@
 """Consumers of the order topic."""
 
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from tallyworks.orders import messages
 from tallyworks.sources.csv_files import WRITE_OPTIONS, read_csv
 from tallyworks.sources.registry import MessageSchema, latest_schema
 from tallyworks.sources.topics import Topic
-from tallyworks.streaming.runner import counting, run_stream
+from tallyworks.streaming.runner import STATE_ON_DISK, counting, run_stream
 from tallyworks.streaming.upserts import serve_totals
 
 
@@ -57,8 +56,8 @@ class ConsumerGroup:
     def write(self, rows: DataFrame, sink: str, options: dict[str, str], large_state: bool = False) -> int:
         """Run a stream into one of Spark's sinks; returns the number of rows that this run wrote."""
         writer = counting(rows, written=F.lit(True)).writeStream.format(sink).options(**options)
-        counts: Counter[str] = run_stream(self.spark, writer, f"{self.folder}/progress", self.every, large_state)
-        return counts["written"]
+        settings = STATE_ON_DISK if large_state else None
+        return run_stream(self.spark, writer, f"{self.folder}/progress", self.every, settings)["written"]
 
     @property
     def output(self) -> str:

@@ -18,7 +18,7 @@ from tallyworks.plans.concurrency import run_together
 from tallyworks.plans.workspace import new_folder
 from tallyworks.sources.csv_files import write_csv
 from tallyworks.sources.registry import MessageSchema, latest_schema, schema_versions
-from tallyworks.sources.tables import read_table, table_path
+from tallyworks.sources.tables import read_for_parsing, read_table, table_path
 from tallyworks.sources.topics import FolderTopic
 from tallyworks.streaming.replay import instalments
 
@@ -32,7 +32,7 @@ def _export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "order_topic")
+    return read_for_parsing(spark, sf_dir, "order_topic")
 
 
 def _registry(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def _decoded(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _export_as_csv(spark: SparkSession, sf_dir: str) -> str:
     folder = new_folder(spark, "orders-export")
-    write_csv(_export(spark, sf_dir), folder)
+    write_csv(read_for_parsing(spark, sf_dir, "takeaway_orders"), folder)
     return folder
 
 

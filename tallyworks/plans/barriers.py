@@ -8,7 +8,7 @@ def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns so that each is evaluated exactly once per row.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once per
-    reference, which multiplies the cost of parsing. The output of a generator cannot be copied, so each
+    use, which multiplies the cost of parsing. The output of a generator cannot be copied, so each
     column is produced by exploding an array of one element.
     """
     for name, column in columns.items():

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.folders import Folder
+from tallyworks.sources.tables import store_table
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -24,7 +25,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides surviving lost executors, the table gives the planner true sizes to choose joins by.
     """
     folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, "intermediate"))
-    stored = _store(rows, folder)
+    stored = store_table(rows, folder.uri)
     folder.remove_on_exit()
     return stored
 
@@ -34,16 +35,11 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a table that is only needed within one block, such as a micro-batch."""
     folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, "intermediate"))
     try:
-        yield _store(rows, folder)
+        yield store_table(rows, folder.uri)
     finally:
         folder.remove()
 
 
-def _store(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -7,7 +7,6 @@ from tallyworks.operators.communities import find_communities
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.pagerank import pagerank
 from tallyworks.operators.skew import join_summary
-from tallyworks.plans.workspace import materialized
 from tallyworks.playlists import flatten
 from tallyworks.playlists.history import latest_fetches
 
@@ -42,9 +41,7 @@ def collaboration_groups(fetches: DataFrame) -> DataFrame:
 
 def influence(fetches: DataFrame) -> DataFrame:
     """Each artist's PageRank ``score`` in the network whose edges join artists who share a track."""
-    members = _line_ups(fetches).select(F.explode("line_up").alias("source"), "line_up")
-    with materialized(members.select("source", F.explode("line_up").alias("target")).distinct()) as arcs:
-        return pagerank(arcs).withColumnRenamed("node", "artist_id")
+    return pagerank(_line_ups(fetches).toDF("members")).withColumnRenamed("node", "artist_id")
 
 
 def scenes(fetches: DataFrame) -> tuple[DataFrame, float]:

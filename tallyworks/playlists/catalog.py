@@ -55,15 +55,15 @@ def integrity_problems(fetches: DataFrame) -> DataFrame:
     ``distinct_values`` counts. An ``orphan_artist`` leads an album but is credited on no track, so the artist
     table lacks them; ``distinct_values`` counts the songs that point to them.
     """
-    credits = flatten.artist_credits(fetches).select(F.col("artist_id").alias("id"), F.col("artist_name").alias("value"))
+    credited = flatten.artist_credits(fetches).withColumnsRenamed({"artist_id": "id", "artist_name": "value"})
     renamed = (
         _count_values("song_names", flatten.entries(fetches, id="track.id", value="track.name"))
         .union(_count_values("album_names", flatten.entries(fetches, id="track.album.id", value="track.album.name")))
-        .union(_count_values("artist_names", credits))
+        .union(_count_values("artist_names", credited))
     )
     led = flatten.entries(fetches, leaders="track.album.artists", value="track.id")
     leaders = _count_values("orphan_artist", led.withColumn("id", F.get("leaders", 0)["id"]))
-    orphans = leaders.join(credits.select("id").distinct(), "id", "left_anti")
+    orphans = leaders.join(credited.select("id").distinct(), "id", "left_anti")
     return renamed.where(F.col("distinct_values") > 1).unionByName(orphans)
 
 

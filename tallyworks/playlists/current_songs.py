@@ -27,7 +27,7 @@ class CurrentSongs:
 
     def merge(self, files: DataFrame) -> None:
         """Apply one batch of files."""
-        self._table.upsert(_sightings(files), self._table.next_batch_id())
+        self._table.upsert(_sightings(files))
 
     def follow(self, arriving: DataFrame, every: str | None = None) -> None:
         """Apply a stream of files, resuming after the last batch applied."""

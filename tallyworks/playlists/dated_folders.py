@@ -29,7 +29,7 @@ class DatedFolders:
     def stream(self) -> DataFrame:
         """Like :meth:`read`, as files appear."""
         Folder(self.spark, self._root).create()
-        records = stream_csv(self.spark, self._root, self.entity.schema, recursiveFileLookup="true")
+        records = stream_csv(self.spark, self._root, self.entity.schema)
         return records.withColumn("run_date", _date_of_folder())
 
     def extend(self, playlists: DataFrame) -> None:

@@ -54,7 +54,9 @@ def suggest_songs(playlists: DataFrame, count: int = 10) -> DataFrame:
     )
     offer = F.struct(F.col("community").isNull().alias("is_overall"), "position", "item")
     offers = (
-        consulted.join(charts, "position").groupBy("playlist_id").agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+        consulted.join(charts, "position")
+        .groupBy("playlist_id")
+        .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
     )
     overall_offers = F.filter("offers", lambda entry: entry.is_overall)
     return playlists.join(offers, "playlist_id").select(

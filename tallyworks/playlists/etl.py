@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.concurrency import run_together
-from tallyworks.plans.workspace import materialized
+from tallyworks.plans.workspace import materialize, materialized
 from tallyworks.playlists.dated_folders import DatedFolders
 from tallyworks.playlists.documents import SUFFIX, parse_playlists
 from tallyworks.playlists.flatten import ENTITIES, Entity
+from tallyworks.session import default_settings
 from tallyworks.sources import objects
 from tallyworks.streaming.runner import counting, run_stream
 
@@ -31,26 +32,32 @@ def run_daily(spark: SparkSession, base: str, run_date: datetime.date | None = N
     """
     run_date = run_date or datetime.datetime.now(datetime.timezone.utc).date()
     files = objects.read_files(spark, f"{base}/{LANDING}", SUFFIX)
-    return _transform(files.withColumn("run_date", F.lit(run_date)), base) + _archive_empty_files(spark, base)
+    with default_settings(spark, objects.MANY_SMALL_FILES):
+        playlists = materialize(_parsed(files.withColumn("run_date", F.lit(run_date))))
+    return _transform(playlists, base) + _archive_empty_files(spark, base)
 
 
-def run_on_arrival(spark: SparkSession, base: str, arrivals: DataFrame | None = None, every: str | None = None) -> None:
+def run_on_arrival(spark: SparkSession, base: str, arrivals: DataFrame | None = None, every: str | None = None) -> int:
     """Transform and archive files as they land, each under the date of its landing.
 
     That is the file's modification time, unless ``arrivals`` (``object_key``, ``landed_at``) records another,
     as it must for files that were restored or copied. A late file extends its own date's folders.
+    Returns how many files this run archived.
     """
+    archived = 0
 
     def transform_batch(files: DataFrame, _batch_id: int) -> None:
+        nonlocal archived
         if arrivals is not None:
             recorded = arrivals.select("object_key", F.col("landed_at").alias("recorded_at"))
             files = files.join(recorded, "object_key", "left")
             files = files.withColumn("landed_at", F.coalesce("recorded_at", "landed_at"))
-        _transform(files.withColumn("run_date", F.col("landed_at").cast("date")), base)
+        with materialized(_parsed(files.withColumn("run_date", F.col("landed_at").cast("date")))) as playlists:
+            archived += _transform(playlists, base)
 
     writer = objects.stream_files(spark, f"{base}/{LANDING}", SUFFIX).writeStream.foreachBatch(transform_batch)
-    run_stream(spark, writer, f"{base}/progress/transform", every)
-    _archive_empty_files(spark, base)
+    run_stream(spark, writer, f"{base}/progress/transform", every, objects.MANY_SMALL_FILES)
+    return archived + _archive_empty_files(spark, base)
 
 
 def load_warehouse(spark: SparkSession, base: str, warehouse: str) -> Counter[str]:
@@ -70,12 +77,15 @@ def read_warehouse(spark: SparkSession, warehouse: str, entity: Entity) -> DataF
     return spark.read.schema(f"{entity.schema}, run_date date").parquet(f"{warehouse}/{entity.name}")
 
 
-def _transform(files: DataFrame, base: str) -> int:
-    spark = files.sparkSession
-    # Parsed once for all three outputs; the same table says exactly which files were read.
-    with materialized(parse_playlists(files).select("object_key", "size", "run_date", "tracks")) as playlists:
-        run_together(spark, *(partial(DatedFolders(spark, base, entity).extend, playlists) for entity in ENTITIES))
-        return objects.archive_files(playlists, f"{base}/{LANDING}", f"{base}/{ARCHIVE}")
+def _parsed(files: DataFrame) -> DataFrame:
+    """Stored once, this serves all three outputs and says exactly which files were read."""
+    return parse_playlists(files).select("object_key", "size", "run_date", "tracks")
+
+
+def _transform(playlists: DataFrame, base: str) -> int:
+    spark = playlists.sparkSession
+    run_together(spark, *(partial(DatedFolders(spark, base, entity).extend, playlists) for entity in ENTITIES))
+    return objects.archive_files(playlists, f"{base}/{LANDING}", f"{base}/{ARCHIVE}")
 
 
 def _archive_empty_files(spark: SparkSession, base: str) -> int:

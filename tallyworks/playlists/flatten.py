@@ -15,8 +15,8 @@ def entries(playlists: DataFrame, *carried: str, **paths: str) -> DataFrame:
 
     The members are picked before the array is exploded, which lets a columnar scan read only those.
     """
-    members = F.arrays_zip(*(F.col(f"tracks.items.{path}").alias(name) for name, path in paths.items()))
-    exploded = playlists.select(*carried, F.posexplode(members).alias("position", "entry"))
+    picked = playlists.select(*carried, *(F.col(f"tracks.items.{path}").alias(name) for name, path in paths.items()))
+    exploded = picked.select(*carried, F.posexplode(F.arrays_zip(*paths)).alias("position", "entry"))
     return exploded.select(*carried, (F.col("position") + 1).alias("entry_no"), "entry.*")
 
 

@@ -66,13 +66,6 @@ def popularity_periods(fetches: DataFrame) -> DataFrame:
     return periods.select("song_id", "valid_from", valid_to.alias("valid_to"), "popularity", "days_observed")
 
 
-def store_popularity_history(fetches: DataFrame, folder: str) -> DataFrame:
-    """Replace the history table in ``folder`` by :func:`popularity_periods`, and return it."""
-    periods = popularity_periods(fetches)
-    periods.write.mode("overwrite").parquet(folder)
-    return fetches.sparkSession.read.schema(periods.schema).parquet(folder)
-
-
 def heavy_songs(fetches: DataFrame, one_in: int = 500) -> DataFrame:
     """The songs on at least one entry in ``one_in``, over all fetches."""
     heavy = heavy_hitters(flatten.entries(fetches, song_id="track.id"), "song_id", one_in)

@@ -17,7 +17,7 @@ from tallyworks.playlists.dated_folders import DatedFolders
 from tallyworks.playlists.documents import SUFFIX, audit_files, parse_playlists
 from tallyworks.playlists.flatten import Entity
 from tallyworks.sources import objects
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import read_table, store_table
 from tallyworks.streaming.replay import instalments
 
 logger = logging.getLogger(__name__)
@@ -145,9 +145,8 @@ def entry_albums(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def entry_artist_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bridge between entries, their songs and albums, and their track artists."""
-    return flatten.artist_credits(
-        _fetches(spark, sf_dir), "fetch_id", song_id="track.id", album_id="track.album.id", album_name="track.album.name"
-    )
+    context = {"song_id": "track.id", "album_id": "track.album.id", "album_name": "track.album.name"}
+    return flatten.artist_credits(_fetches(spark, sf_dir), "fetch_id", **context)
 
 
 def albums_first_seen(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -177,7 +176,7 @@ def playlist_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def song_popularity_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored history of each song's popularity, one row per period in which it did not change."""
-    return history.store_popularity_history(_fetches(spark, sf_dir), new_folder(spark, "popularity-history"))
+    return store_table(history.popularity_periods(_fetches(spark, sf_dir)), new_folder(spark, "popularity-history"))
 
 
 def approx_heavy_songs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,18 +8,21 @@ from tallyworks.operators.selection import last_per_key
 from tallyworks.operators.skew import join_summary
 from tallyworks.plans.workspace import materialized
 from tallyworks.sales.lines import order_schema, validate, without_headers
-from tallyworks.sources.tables import SCHEMAS
+from tallyworks.sources.tables import SCHEMAS, store_table
+from tallyworks.sources.text_lines import number_lines, stream_text
 from tallyworks.sources.upsert_table import UpsertTable
+from tallyworks.streaming.runner import run_stream
 
 LINE_KEY = ["ordernumber", "orderlinenumber"]
-QUARANTINE_COLUMNS = ["file_name", "line_no", "line_text", "verdict", "bad_column"]
+_HISTORY_SCHEMA = f"{SCHEMAS['sales_orders']}, source_file string, source_line bigint"
+_SET_ASIDE_SCHEMA = f"{SCHEMAS['sales_csv_lines']}, verdict string, bad_column string"
 
 
 def screen_lines(lines: DataFrame, output: str) -> DataFrame:
     """Sort landed lines into typed rows and a quarantine in one pass, and return every line's verdict.
 
-    ``output/outcome=accepted`` holds the typed rows; ``output/outcome=quarantined`` holds the text and the
-    verdict of the lines that a plain load would damage.
+    In the new folder ``output``, ``outcome=accepted`` holds the typed rows and ``outcome=quarantined`` the text
+    and the verdict of the lines that a plain load would damage.
     """
     passed = F.col("verdict") == "ok"
     screened = validate(without_headers(lines)).select(
@@ -31,9 +34,7 @@ def screen_lines(lines: DataFrame, output: str) -> DataFrame:
         *(F.when(passed, F.col(name)).alias(name) for name in order_schema().names),
         F.when(passed, "accepted").otherwise("quarantined").alias("outcome"),
     )
-    screened.write.mode("overwrite").partitionBy("outcome").parquet(output)
-    stored = lines.sparkSession.read.schema(screened.schema).parquet(output)
-    return stored.select("file_name", "line_no", "verdict", "bad_column")
+    return store_table(screened, output, "outcome").select("file_name", "line_no", "verdict", "bad_column")
 
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
@@ -57,8 +58,10 @@ class SalesHistory:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        schema = f"{SCHEMAS['sales_orders']}, source_file string, source_line bigint"
-        self._table = UpsertTable(spark, f"{folder}/orders", schema, latest_deliveries, file_format="orc")
+        self._table = UpsertTable(spark, f"{folder}/orders", _HISTORY_SCHEMA, latest_deliveries, file_format="orc")
+        self._set_aside = UpsertTable(
+            spark, f"{folder}/set_aside", _SET_ASIDE_SCHEMA, DataFrame.distinct, max_pending=8
+        )
 
     def start_from(self, orders: DataFrame) -> None:
         """Store ``orders`` as the first version, unless there is one."""
@@ -66,19 +69,27 @@ class SalesHistory:
         self._table.create(orders.withColumns(no_source))
 
     def merge(self, lines: DataFrame) -> None:
-        """Apply landed lines. Those rejected or ``keyless`` go to ``folder/set_aside/version=N`` instead."""
-        version = self._table.next_batch_id()
+        """Apply landed lines. Those rejected or ``keyless`` are set aside instead."""
         passed = F.col("verdict") == "ok"
         verdict = F.when(passed & ~all_present(*LINE_KEY), "keyless").otherwise(F.col("verdict"))
         checked = validate(without_headers(lines)).withColumn("verdict", verdict)
         with materialized(checked.withColumn("line_text", F.when(~passed, F.col("line_text")))) as screened:
-            set_aside = screened.where(~passed).select(*QUARANTINE_COLUMNS)
-            set_aside.write.mode("overwrite").parquet(f"{self._folder}/set_aside/version={version}")
+            self._set_aside.upsert(screened.where(~passed).select(*lines.columns, "verdict", "bad_column"), merged=True)
             changes = screened.where(passed).select(
                 *order_schema().names, F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line")
             )
-            self._table.upsert(changes, version)
+            self._table.upsert(changes)
+
+    def merge_new_files(self, landing: str) -> None:
+        """Apply the files in ``landing`` that no earlier run has applied."""
+        files = stream_text(self._spark, landing)
+        writer = files.writeStream.foreachBatch(lambda text, _batch_id: self.merge(number_lines(text)))
+        run_stream(self._spark, writer, f"{self._folder}/progress")
 
     def read(self) -> DataFrame:
         """The current history; ``source_file`` names the delivery of a corrected or added row."""
         return self._table.read().drop("source_line")
+
+    def read_set_aside(self) -> DataFrame:
+        """Every line that a merge could not use, once, with its text and verdict."""
+        return self._set_aside.read()

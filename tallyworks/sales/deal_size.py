@@ -48,7 +48,7 @@ def predict(model: PipelineModel, orders: DataFrame) -> DataFrame:
 
 
 def score_latest_year(orders: DataFrame, model_folder: str) -> tuple[DataFrame, HeldOutQuality]:
-    """Learn from all years but the latest, save the model and score that year.
+    """Learn from all years but the latest, save the model in a new folder and score that year.
 
     The baseline always answers the commonest size of the earlier years.
     """
@@ -57,7 +57,7 @@ def score_latest_year(orders: DataFrame, model_folder: str) -> tuple[DataFrame,
         model = fit(examples)
         per_size = examples.groupBy("dealsize").agg(F.sum("lines").alias("lines"))
         commonest = per_size.agg(F.max_by("dealsize", F.struct("lines", "dealsize"))).first()[0]
-    model.write().overwrite().save(model_folder)
+    model.save(model_folder)
 
     held_out = orders.where(F.col("year_id") == latest_year)
     scored = predict(model, held_out.select("ordernumber", "orderlinenumber", *INPUTS, "dealsize"))

@@ -43,8 +43,9 @@ def validate(lines: DataFrame) -> DataFrame:
     or ``ok``. Empty fields are null; the typed columns are only meaningful where the verdict is ``ok``.
     """
     schema, text = order_schema(), F.col("line_text")
-    cells = {field.name: F.nullif(F.get("fields", index), F.lit("")) for index, field in enumerate(schema)}
-    typed = with_pinned(lines, fields=F.when(is_well_quoted(text), split_fields(text))).select(
+    fields = F.transform(split_fields(text), lambda field: F.when(field != "", field))
+    cells = {field.name: F.get("fields", index) for index, field in enumerate(schema)}
+    typed = with_pinned(lines, fields=F.when(is_well_quoted(text), fields)).select(
         "*", *(_typed(cells[field.name], field) for field in schema)
     )
     checked = [f.name for f in schema if isinstance(f.dataType, NumericType) and f.name not in _UNCHECKED_NUMBERS]

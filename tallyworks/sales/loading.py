@@ -12,7 +12,7 @@ from tallyworks.sources.text_lines import number_lines, stream_text
 from tallyworks.streaming.runner import run_stream
 
 
-def land_lines(lines: DataFrame, landing: str, lines_per_file: int = 1_000_000) -> None:
+def land_lines(lines: DataFrame, landing: str, lines_per_file: int = 100_000) -> None:
     """Restore stored deliveries to text files below ``landing``, one subfolder per file.
 
     A delivery longer than ``lines_per_file`` continues in further files, each under a header of its own,
@@ -55,12 +55,6 @@ def load_new_files(spark: SparkSession, landing: str, output: str) -> DataFrame:
     return spark.read.schema(order_schema()).orc(orders.uri, recursiveFileLookup=True)
 
 
-def read_staging(spark: SparkSession, output: str) -> DataFrame:
-    """The lines that :func:`load_new_files` has staged, ready for validation and for merging corrections."""
-    staging = Folder(spark, f"{output}/staging").create()
-    return spark.read.schema(SCHEMAS["sales_csv_lines"]).parquet(staging.uri, recursiveFileLookup=True)
-
-
 def run_sales_job(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Load what has newly landed and answer the standing questions from the ORC table."""
     return standing_answers(load_new_files(spark, landing, output))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.functions.nulls import all_present
 from tallyworks.plans.workspace import new_folder
 from tallyworks.sales import corrections, deal_size, loading, reach, reports
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import read_for_parsing, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -17,12 +17,12 @@ def _orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "sales_csv_lines")
+    return read_for_parsing(spark, sf_dir, "sales_csv_lines")
 
 
 def _landed_files(spark: SparkSession, sf_dir: str) -> str:
     landing = new_folder(spark, "sales-landing")
-    loading.land_lines(_lines(spark, sf_dir), landing)
+    loading.land_lines(read_table(spark, sf_dir, "sales_csv_lines"), landing)
     return landing
 
 

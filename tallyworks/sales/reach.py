@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import all_present
 from tallyworks.session import default_settings
+from tallyworks.sources.tables import store_table
 
 # 2^14 registers: at most 16 KiB per summary, with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -14,15 +15,14 @@ _GROUPS_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
 def store_summaries(orders: DataFrame, folder: str) -> DataFrame:
-    """Write one summary of order numbers and one of buyers' phones per country and year; return them."""
+    """Store a summary of order numbers and one of buyers' phones per country and year in a new ``folder``."""
     summaries = (
         orders.where(all_present("country", "year_id"))
         .groupBy("country", "year_id")
         .agg(_summary("ordernumber").alias("orders"), _summary("phone").alias("buyers"))
     )
     with default_settings(orders.sparkSession, _GROUPS_IN_MEMORY):
-        summaries.write.mode("overwrite").parquet(folder)
-    return orders.sparkSession.read.schema(summaries.schema).parquet(folder)
+        return store_table(summaries, folder)
 
 
 def estimate_reach(summaries: DataFrame) -> DataFrame:

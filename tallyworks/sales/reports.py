@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.nulls import all_present
 from tallyworks.operators.running import with_sums_before
 from tallyworks.operators.selection import top_places
+from tallyworks.plans.workspace import materialize
 
 # A product's class goes by the share of all sales that the products ranked before it hold.
 CLASS_A_BELOW = 0.8
@@ -68,15 +69,18 @@ def best_months(orders: DataFrame) -> DataFrame:
 
 def standing_answers(orders: DataFrame) -> DataFrame:
     """The sales job's standing questions in one long table: ``question``, its keys and ``total``."""
+    # All questions but one are answered from this summary, whose size does not grow with the orders.
+    by_time_and_place = orders.groupBy("year_id", "qtr_id", "month_id", "country", "city")
+    summary = materialize(by_time_and_place.agg(*(F.sum(name).alias(name) for name in ("sales", "quantityordered"))))
     answers = {
-        "year": sales_totals(orders, "year_id"),
-        "quarter": sales_totals(orders, "year_id", "qtr_id"),
-        "city_quarter": sales_totals(orders, "city", "qtr_id"),
-        "min_quarter": weakest(orders, "qtr_id"),
-        "max_country": strongest(orders, "country"),
-        "min_country": weakest(orders, "country"),
+        "year": sales_totals(summary, "year_id"),
+        "quarter": sales_totals(summary, "year_id", "qtr_id"),
+        "city_quarter": sales_totals(summary, "city", "qtr_id"),
+        "min_quarter": weakest(summary, "qtr_id"),
+        "max_country": strongest(summary, "country"),
+        "min_country": weakest(summary, "country"),
         "top_product": top_product_by_quantity(orders),
-        "best_month": best_months(orders),
+        "best_month": best_months(summary),
     }
     shared_names = {
         "city": "label",

@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line behind every column costs several JVM calls each, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _settings_lock = threading.RLock()
@@ -28,6 +30,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # On a local disk the default manager starts several processes for each checkpoint file it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     return build_session(local | dict(settings or {}))
 
@@ -46,9 +52,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings that list many paths with one task per core, where Spark would start one task per path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+def list_files_per_core(spark: SparkSession) -> None:
+    """Have the session list many paths with one task per core, where Spark would start one task per path.
+
+    Streams and catalog tables list long after they are defined, so the setting stays. A value that the
+    session already has is kept.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, spark.sparkContext.defaultParallelism)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -9,37 +9,36 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.session import default_settings, listing_settings
-from tallyworks.sources.tables import arrival_options
+from tallyworks.session import list_files_per_core
+from tallyworks.sources.scans import arriving_files
 
 _DIALECT = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 # A file with line breaks inside values cannot be split between readers, so files are kept short.
-WRITE_OPTIONS = _DIALECT | {"maxRecordsPerFile": "1000000"}
+WRITE_OPTIONS = _DIALECT | {"lineSep": "\n", "maxRecordsPerFile": "1000000"}
 
 # With the default null marker, the empty text, Spark reads "" as null too. A marker that occurs in no file
 # leaves only unquoted empty fields to become null.
 READ_OPTIONS = _DIALECT | {"multiLine": "true", "nullValue": uuid.uuid4().hex}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` to ``folder``, replacing an earlier export."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write ``rows`` to ``folder`` in one of Spark's save modes."""
+    rows.write.mode(mode).options(**WRITE_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, folders: str | list[str], schema: StructType | str, **options: str) -> DataFrame:
     """Read CSV files with a declared schema; a malformed number becomes null and its row stays."""
-    with default_settings(spark, listing_settings(spark)):
-        return spark.read.schema(schema).options(**READ_OPTIONS | options).csv(folders)
+    list_files_per_core(spark)
+    return spark.read.schema(schema).options(**READ_OPTIONS | options).csv(folders)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType | str, **options: str) -> DataFrame:
-    """Like :func:`read_csv`, for files as they appear."""
-    return spark.readStream.schema(schema).options(**READ_OPTIONS | arrival_options(spark) | options).csv(folder)
+    """Like :func:`read_csv`, for files as they appear below ``folder``."""
+    return arriving_files(spark).schema(schema).options(**READ_OPTIONS | options).csv(folder)

@@ -24,8 +24,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._files.isFile(self._path)
+    def file_size(self) -> int | None:
+        """The size in bytes if the path turns out to be a single file, else None."""
+        return self._files.getFileStatus(self._path).getLen() if self._files.isFile(self._path) else None
 
     def create(self) -> "Folder":
         self._files.mkdirs(self._path)

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.temporal import from_instant
 from tallyworks.session import shuffle_width
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.tables import arrival_options
+from tallyworks.sources.scans import arriving_files
+
+# Spark charges 4 MiB for opening a file, which would start a task for every 32 documents of a few KiB.
+MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -32,14 +35,14 @@ def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     unless the file is UTF-8 text.
     """
     root = Folder(spark, folder).create().uri
-    return _as_objects(spark.read.load(root, "binaryFile", **_selection(suffix)), root)
+    return _as_objects(spark.read.load(root, "binaryFile", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True), root)
 
 
 def stream_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """Like :func:`read_files`, as files arrive. A replayed batch leaves out the files archived meanwhile."""
     root = Folder(spark, folder).create().uri
-    options = _selection(suffix) | arrival_options(spark) | {"ignoreMissingFiles": "true"}
-    return _as_objects(spark.readStream.load(root, "binaryFile", _BINARY_FILE, **options), root)
+    reader = arriving_files(spark).options(pathGlobFilter=f"*{suffix}", ignoreMissingFiles=True)
+    return _as_objects(reader.load(root, "binaryFile", _BINARY_FILE), root)
 
 
 def list_empty_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
@@ -76,8 +79,8 @@ def archive_files(objects: DataFrame, folder: str, archive: str) -> int:
         source = f"{root}/{object_key}"
         if storage.get_file_info(source).size != size:
             return False
-        plain = f"{archive_root}/{posixpath.basename(object_key)}"
-        targets = itertools.chain([plain], (f"{plain}.{number}" for number in itertools.count(1)))
+        stem, ending = posixpath.splitext(f"{archive_root}/{posixpath.basename(object_key)}")
+        targets = (f"{stem}.{number}{ending}" if number else stem + ending for number in itertools.count())
         storage.move(source, next(target for target in targets if not storage.get_file_info(target).is_file))
         return True
 
@@ -92,10 +95,6 @@ def find_files(objects: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _selection(suffix: str) -> dict[str, str]:
-    return {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": "true"}
-
-
 def _as_objects(files: DataFrame, root: str) -> DataFrame:
     return files.select(
         F.substr("path", F.lit(len(root) + 2)).alias("object_key"),

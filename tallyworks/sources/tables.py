@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.sources.folders import Folder
+from tallyworks.sources.scans import spread_small_file, stream_parquet
 
 PLAYLIST_TRACKS = """struct<items: array<struct<
     added_at: string,
@@ -36,8 +36,6 @@ SCHEMAS = {
     "playlist_files": "object_key string, landed_at timestamp_ntz, body string",
 }
 
-_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
-
 
 def table_path(tables: str, name: str) -> str:
     return f"{tables}/{name}.parquet"
@@ -48,23 +46,17 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
+def read_for_parsing(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for work that costs far more per row than the scan does."""
+    return spread_small_file(read_table(spark, tables, name), table_path(tables, name))
+
+
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read an input table as a stream of its files."""
     return stream_parquet(spark, table_path(tables, name), SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream the Parquet files at or below ``path``, present and future."""
-    if Folder(spark, path).is_file():
-        # The file source takes folders and patterns, but no plain file.
-        parent, _, name = path.rpartition("/")
-        path = f"{parent}/{{{name}}}"
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **arrival_options(spark)).parquet(path)
-
-
-def arrival_options(spark: SparkSession) -> dict[str, str]:
-    """File-stream options that work a backlog off in bounded batches and ignore no file for being old."""
-    return {
-        "maxBytesPerTrigger": str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism),
-        "maxFileAge": "36500d",
-    }
+def store_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Write ``rows`` as Parquet to ``folder``, which must not exist yet, and return the stored table."""
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.tables import arrival_options
+from tallyworks.sources.scans import arriving_files
 
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the lines of all files below ``folder``; pass each micro-batch to :func:`number_lines`."""
-    reader = spark.readStream.options(recursiveFileLookup=True, **arrival_options(spark))
-    return reader.text(Folder(spark, folder).create().uri).select(
+    text = arriving_files(spark).text(Folder(spark, folder).create().uri)
+    return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),

@@ -42,29 +42,32 @@ class UpsertTable:
         parts = self._live_parts()
         return self._merge(self._load(parts)) if len(parts) > 1 else self._load(parts)
 
-    def next_batch_id(self) -> int:
-        parts = self._live_parts()
-        return int(parts[-1].partition(".")[0]) + 1 if parts else 0
-
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as they are as batch 0, unless the table exists."""
-        if self.next_batch_id() == 0:
+        if self._next_batch_id() == 0:
             self._publish(rows, 0, _FULL)
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> bool:
-        """Apply a batch. Returns False, changing nothing, if it has been applied before."""
-        if batch_id < self.next_batch_id():
+    def upsert(self, changes: DataFrame, batch_id: int | None = None, *, merged: bool = False) -> bool:
+        """Apply a batch, by default as the next one. Returns False, changing nothing, for an id applied before.
+
+        ``merged`` says that the changes need no merging among themselves.
+        """
+        if batch_id is None:
+            batch_id = self._next_batch_id()
+        elif batch_id < self._next_batch_id():
             return False
         parts = self._live_parts()
-        if not parts:
-            self._publish(self._merge(changes), batch_id, _FULL)
-        elif len(parts) <= self._max_pending:
-            self._publish(self._merge(changes), batch_id, _CHANGES)
+        if len(parts) <= self._max_pending:
+            self._publish(changes if merged else self._merge(changes), batch_id, _CHANGES if parts else _FULL)
         else:
             self._publish(self._merge(changes.unionByName(self._load(parts))), batch_id, _FULL)
             self._remove_own_parts(before=parts[0])
         return True
 
+    def _next_batch_id(self) -> int:
+        parts = self._live_parts()
+        return int(parts[-1].partition(".")[0]) + 1 if parts else 0
+
     def _live_parts(self) -> list[str]:
         names = self._folder.names()
         last_full = max((name for name in names if name.endswith(_FULL)), default="")

@@ -1,18 +1,20 @@
 """Running a streaming query from its stored progress to its end, and reporting what it handled."""
 
+import logging
 from collections import Counter
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyworks.session import default_settings, listing_settings
+from tallyworks.session import default_settings
 
-_COUNTS = "counts"
-_POLL_SECONDS = 5
+logger = logging.getLogger(__name__)
 
-# State that grows with the data is kept on the executors' disks, and only its changes are uploaded.
-_LARGE_STATE = {
+# For state that grows with the data: it is kept on the executors' disks, and only its changes are uploaded.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -20,6 +22,9 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_COUNTS = "counts"
+_POLL_SECONDS = 5
+
 
 def counting(rows: DataFrame, **conditions: Column) -> DataFrame:
     """Have :func:`run_stream` report how many of ``rows`` meet each condition, without another pass."""
@@ -31,32 +36,41 @@ def run_stream(
     writer: DataStreamWriter,
     checkpoint: str,
     every: str | None = None,
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> Counter[str]:
     """Resume ``writer`` from ``checkpoint`` and return the totals of :func:`counting` for this run.
 
     By default the run ends once it has caught up. With an interval such as ``"10 seconds"`` for ``every``
-    it keeps going until it is stopped or interrupted.
+    it keeps going, and an interrupt is its normal end. ``settings`` are defaults for this query alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_settings(spark, listing_settings(spark) | (_LARGE_STATE if large_state else {})):
+    with default_settings(spark, settings or {}):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     totals: Counter[str] = Counter()
-    counted_up_to = -1
-    try:
-        while not query.awaitTermination(_POLL_SECONDS):
-            counted_up_to = _add_counts(query, counted_up_to, totals)
-    except KeyboardInterrupt:
-        pass
-    finally:
-        query.stop()
-    _add_counts(query, counted_up_to, totals)
+    # Another thread does the waiting: an interrupt during a call into the JVM would break the connection.
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(_watch, query, totals)
+        try:
+            watching.result()
+        except KeyboardInterrupt:
+            query.stop()
+            wait([watching])
+            logger.info("Interrupted after handling %s", dict(totals))
+            if not every:
+                raise
+        finally:
+            query.stop()
     return totals
 
 
-def _add_counts(query: StreamingQuery, counted_up_to: int, totals: Counter[str]) -> int:
-    for progress in query.recentProgress:
-        if progress.batchId > counted_up_to and _COUNTS in progress.observedMetrics:
-            totals.update(progress.observedMetrics[_COUNTS].asDict())
-            counted_up_to = progress.batchId
-    return counted_up_to
+def _watch(query: StreamingQuery, totals: Counter[str]) -> None:
+    """Add up each batch's counts until the query ends; Spark remembers only its most recent batches."""
+    counted_up_to, ended = -1, False
+    while not ended:
+        try:
+            ended = query.awaitTermination(_POLL_SECONDS)
+        finally:
+            for progress in query.recentProgress:
+                if progress.batchId > counted_up_to and _COUNTS in progress.observedMetrics:
+                    totals.update(progress.observedMetrics[_COUNTS].asDict())
+                    counted_up_to = progress.batchId

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.selection import last_per_key
 from tallyworks.sources.upsert_table import UpsertTable
-from tallyworks.streaming.runner import run_stream
+from tallyworks.streaming.runner import STATE_ON_DISK, run_stream
 
 
 def upsert_stream(changes: DataFrame, table: UpsertTable, checkpoint: str, every: str | None = None) -> None:
@@ -33,10 +33,10 @@ def serve_totals(
     table = UpsertTable(spark, f"{folder}/table", stamped(totals, 0).schema, newest, 16 if large_state else 0)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        if not table.upsert(stamped(changed, batch_id), batch_id):
+        if not table.upsert(stamped(changed, batch_id), batch_id, merged=True):
             # Spark commits a batch's state only by computing the batch, even one that is already stored.
             changed.write.format("noop").mode("append").save()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
-    run_stream(spark, writer, f"{folder}/progress", every, large_state)
+    run_stream(spark, writer, f"{folder}/progress", every, STATE_ON_DISK if large_state else None)
     return table.read().drop("batch_id")
