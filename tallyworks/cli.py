@@ -27,6 +27,7 @@ from tallyworks.session import build_session
 from tallyworks.sources.objects import stream_files
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.sources.topics import FolderTopic, KafkaTopic, Topic
+from tallyworks.views import register_views
 
 CONSUMERS = {
     "print": consumers.consume_to_console,
@@ -77,6 +78,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return named_queries()[args.name](spark, args.tables)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL over the staged tables and their typed views."""
+    register_views(spark, args.tables)
+    return spark.sql(args.statement)
+
+
 def _sales_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load newly landed sales files into ORC and answer the standing questions."""
     return loading.run_sales_job(spark, args.landing, args.output)
@@ -84,7 +91,7 @@ def _sales_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sales_merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge newly landed sales files into the stored history."""
-    history = SalesHistory(spark, args.history)
+    history = SalesHistory(spark, args.history, args.max_pending)
     if args.start_from:
         history.start_from(spark.read.schema(SCHEMAS["sales_orders"]).parquet(args.start_from))
     history.merge_new_files(args.landing)
@@ -147,6 +154,7 @@ def _registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _ARGUMENTS = {
     "name": {"metavar": "NAME", "choices": named_queries(), "help": "one of the names that 'list' prints"},
+    "statement": {"help": "may also use the views logins, performance, order_lines, albums, songs, artist_credits"},
     "consumer": {"choices": CONSUMERS},
     "--tables": {"required": True, "help": "folder of the staged tables"},
     "--landing": {"required": True, "help": "folder in which sales CSV files land"},
@@ -162,6 +170,7 @@ _ARGUMENTS = {
     "--registry": {"required": True, "help": "Parquet table of the registered schemas"},
     "--kafka": {"type": Path, "help": "JSON file with the options for Spark's Kafka connector"},
     "--start-from": {"help": "Parquet table of order lines that a new history starts with"},
+    "--max-pending": {"type": int, "default": 8, "help": "merges to store as changes before the history is rewritten"},
     "--table": {"help": "catalog name for the partitioned logins"},
     "--run-date": {"type": datetime.date.fromisoformat, "help": "yyyy-mm-dd; today by default"},
     "--every": {"help": "keep running and poll at this interval, such as '30 seconds'"},
@@ -170,8 +179,9 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     "query": (_query, "name --tables --save"),
+    "sql": (_sql, "statement --tables --save"),
     "sales-job": (_sales_job, "--landing --output --save"),
-    "sales-merge": (_sales_merge, "--landing --history --start-from --save"),
+    "sales-merge": (_sales_merge, "--landing --history --start-from --max-pending --save"),
     "desk-job": (_desk_job, "--staged --output --table --save"),
     "publish-orders": (_publish_orders, "--export --topic --registry --folder --kafka --every"),
     "consume-orders": (_consume_orders, "consumer --topic --registry --folder --kafka --every --save"),

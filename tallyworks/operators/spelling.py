@@ -14,11 +14,11 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     linked only to the least text of a gap, which connects the same texts as all pairs would.
     """
     text, cut = F.col("text"), F.col("cut")
+    # Even cuts fall between characters, and odd cuts take one out.
     head_length = F.shiftright(cut, 1)
     head, tail = F.left(text, head_length), F.substr(text, cut - head_length + 1)
-    # A digest stands for the gap, so that the shuffle grows with a text's length and not with its square.
     gaps = texts.select(text, F.explode(F.sequence(F.lit(0), 2 * F.length(text))).alias("cut")).select(
-        text, head_length.alias("position"), F.unhex(F.sha2(F.concat(head, tail), 224)).alias("around")
+        text, head_length.alias("position"), F.concat(head, tail).alias("around")
     )
     shared = (
         gaps.groupBy("position", "around")

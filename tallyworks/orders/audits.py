@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from tallyworks.functions.nulls import all_present
 from tallyworks.functions.temporal import seconds_between
 from tallyworks.operators.running import with_maxima_before
-from tallyworks.orders.messages import parse_framed, schema_fault, with_order_time
+from tallyworks.orders import messages
 from tallyworks.orders.redeliveries import message_identity
+from tallyworks.plans.barriers import with_pinned
 from tallyworks.plans.workspace import materialized
 from tallyworks.sources.registry import MessageSchema
 
 
-def reconcile(export: DataFrame, lines: DataFrame) -> DataFrame:
-    """Compare each order's lines in the export with its distinct messages among the topic's decoded ``lines``.
+def reconcile(export: DataFrame, records: DataFrame, schema: MessageSchema) -> DataFrame:
+    """Compare each order's lines in the export with its distinct messages among the topic's valid ``records``.
 
     ``status`` is ``unpublished``, ``partial``, ``complete`` or ``surplus``. Orders that only the topic knows
     are left out.
     """
     number = F.col("order_number")
-    messages = lines.where(number == F.rint(number)).select(number.try_cast("bigint"), message_identity()).distinct()
-    both = export.select(number, F.lit(True).alias("in_file")).union(messages.select(number, F.lit(False)))
+    valid = messages.inspect(records, schema).where(messages.is_valid())
+    numbered = with_pinned(valid, order_number=messages.whole_order_number())
+    distinct = numbered.select(number, message_identity()).distinct()
+    both = export.select(number, F.lit(True).alias("in_file")).union(distinct.select(number, F.lit(False)))
     orders = (
         both.where(all_present("order_number"))
         .groupBy(number)
@@ -43,7 +46,7 @@ def late_records(lines: DataFrame, tolerated_seconds: int = 600) -> DataFrame:
     # Among records sent in the same instant, the earlier order times come first. They then cannot put each
     # other behind, just as if they did not see each other.
     order = ["msg_time", "order_time", "partition_id", "msg_offset"]
-    with materialized(with_order_time(lines).select(*order)) as timed:
+    with materialized(messages.with_order_time(lines).select(*order)) as timed:
         marked = with_maxima_before(timed, order, high_mark=F.col("order_time"))
     behind = seconds_between(F.col("order_time"), F.col("high_mark"))
     return marked.where(behind > tolerated_seconds).select(
@@ -57,8 +60,8 @@ def schema_compatibility(records: DataFrame, versions: Sequence[MessageSchema])
     Every record is parsed once and held against all versions in the same pass.
     """
     faults = {f"fault_{index}": schema for index, schema in enumerate(versions)}
-    objects = parse_framed(records).where(all_present("members"))
-    checked = objects.select(*(schema_fault(schema).alias(name) for name, schema in faults.items()))
+    objects = messages.parse_framed(records).where(all_present("members"))
+    checked = objects.select(*(messages.schema_fault(schema).alias(name) for name, schema in faults.items()))
     tallies = [
         F.struct(
             F.lit(schema.version).alias("schema_version"),

@@ -9,7 +9,7 @@ from tallyworks.orders import messages
 from tallyworks.sources.csv_files import WRITE_OPTIONS, read_csv
 from tallyworks.sources.registry import MessageSchema, latest_schema
 from tallyworks.sources.topics import Topic
-from tallyworks.streaming.runner import STATE_ON_DISK, counting, run_stream
+from tallyworks.streaming.runner import counting, run_stream
 from tallyworks.streaming.upserts import serve_totals
 
 
@@ -44,19 +44,18 @@ class ConsumerGroup:
         """The stream of valid records, decoded by the latest schema."""
         return messages.decode(self.topic.stream(self.spark), self._schema())
 
-    def append(self, rows: DataFrame, large_state: bool = False) -> Consumed:
+    def append(self, rows: DataFrame, settings: dict[str, str] | None = None) -> Consumed:
         """Append a stream to the group's Parquet output, each row exactly once."""
-        written = self.write(rows, "parquet", {"path": self.output}, large_state)
+        written = self.write(rows, "parquet", {"path": self.output}, settings)
         return Consumed(self.spark.read.schema(rows.schema).parquet(self.output), written)
 
-    def serve(self, totals: DataFrame, keys: list[str], large_state: bool = False) -> DataFrame:
+    def serve(self, totals: DataFrame, keys: list[str], growing: bool = False) -> DataFrame:
         """Keep the group's table of running ``totals`` up to date, and return it."""
-        return serve_totals(totals, keys, self.folder, self.every, large_state)
+        return serve_totals(totals, keys, self.folder, self.every, growing)
 
-    def write(self, rows: DataFrame, sink: str, options: dict[str, str], large_state: bool = False) -> int:
+    def write(self, rows: DataFrame, sink: str, options: dict[str, str], settings: dict[str, str] | None = None) -> int:
         """Run a stream into one of Spark's sinks; returns the number of rows that this run wrote."""
         writer = counting(rows, written=F.lit(True)).writeStream.format(sink).options(**options)
-        settings = STATE_ON_DISK if large_state else None
         return run_stream(self.spark, writer, f"{self.folder}/progress", self.every, settings)["written"]
 
     @property

@@ -9,6 +9,7 @@ from tallyworks.operators.selection import top_places
 from tallyworks.orders.consumers import Consumed, ConsumerGroup
 from tallyworks.orders.messages import LINE_COLUMNS, key_text, with_order_time
 from tallyworks.orders.redeliveries import without_redeliveries
+from tallyworks.streaming.state import large_state, small_state
 
 # From here on a double no longer tells neighbouring whole numbers apart.
 _EXACT_DOUBLES_BELOW = 2**53
@@ -17,7 +18,7 @@ _EXACT_DOUBLES_BELOW = 2**53
 def drop_redeliveries(group: ConsumerGroup) -> Consumed:
     """Append each message to the group's output once, however often it was delivered."""
     messages = without_redeliveries(group.order_lines()).select(key_text().alias("msg_key"), *LINE_COLUMNS)
-    return group.append(messages, large_state=True)
+    return group.append(messages, large_state(group.spark))
 
 
 def hourly_revenue(group: ConsumerGroup) -> DataFrame:
@@ -40,7 +41,7 @@ def final_hourly_revenue(group: ConsumerGroup, cutoff: str = "2 hours") -> DataF
     timed = plausible.withColumn("ordered_at", to_instant(F.col("order_time"))).withWatermark("ordered_at", cutoff)
     hours = timed.groupBy(F.window("ordered_at", "1 hour")).agg(*_takings())
     closed = hours.select(from_instant(F.col("window.start")).alias("hour_start"), "line_count", "units", "revenue")
-    return group.append(closed).output
+    return group.append(closed, small_state(group.spark)).output
 
 
 def trending_dishes(group: ConsumerGroup, places: int = 3) -> DataFrame:
@@ -95,7 +96,7 @@ def assemble_orders(group: ConsumerGroup) -> DataFrame:
         .when(seen == expected, "complete")
         .otherwise("overfull")
     )
-    return group.serve(orders.withColumn("status", status), ["order_number"], large_state=True)
+    return group.serve(orders.withColumn("status", status), ["order_number"], growing=True)
 
 
 def _line_amount() -> Column:

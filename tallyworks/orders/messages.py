@@ -122,6 +122,13 @@ def decode_leniently(records: DataFrame, schema: MessageSchema) -> DataFrame:
     return objects.where(F.col("members").isNotNull()).select("partition_id", "msg_offset", "framed", *values)
 
 
+def whole_order_number() -> Column:
+    """A valid, inspected record's order number if it is whole, exact even where a double would not be."""
+    number = F.col("members")["Order Number"]
+    as_double = number.try_cast("double")
+    return F.when(as_double == F.rint(as_double), number.try_cast("bigint"))
+
+
 def with_order_time(lines: DataFrame) -> DataFrame:
     """The lines whose ``order_date`` is readable, with that as ``order_time``."""
     timed = with_pinned(lines, order_time=day_first_timestamp(F.col("order_date")))

@@ -43,10 +43,6 @@ def _schema(spark: SparkSession, sf_dir: str) -> MessageSchema:
     return latest_schema(_registry(spark, sf_dir), messages.SUBJECT)
 
 
-def _decoded(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return messages.decode(_records(spark, sf_dir), _schema(spark, sf_dir))
-
-
 def _export_as_csv(spark: SparkSession, sf_dir: str) -> str:
     folder = new_folder(spark, "orders-export")
     write_csv(read_for_parsing(spark, sf_dir, "takeaway_orders"), folder)
@@ -146,12 +142,12 @@ def orders_schema_compatibility(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def orders_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each order of the export, whether the topic holds none, some, all or too many of its lines."""
-    return audits.reconcile(_export(spark, sf_dir), _decoded(spark, sf_dir))
+    return audits.reconcile(_export(spark, sf_dir), _records(spark, sf_dir), _schema(spark, sf_dir))
 
 
 def orders_late_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records more than ten minutes behind the order times already sent."""
-    return audits.late_records(_decoded(spark, sf_dir))
+    return audits.late_records(messages.decode(_records(spark, sf_dir), _schema(spark, sf_dir)))
 
 
 def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.session import is_single_machine
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.tables import store_table
 
@@ -41,11 +42,10 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return _single_machine_root()
 

@@ -16,7 +16,7 @@ from tallyworks.plans.workspace import materialize, materialized
 from tallyworks.playlists.dated_folders import DatedFolders
 from tallyworks.playlists.documents import SUFFIX, parse_playlists
 from tallyworks.playlists.flatten import ENTITIES, Entity
-from tallyworks.session import default_settings
+from tallyworks.session import session_settings, unless_set
 from tallyworks.sources import objects
 from tallyworks.streaming.runner import counting, run_stream
 
@@ -32,7 +32,7 @@ def run_daily(spark: SparkSession, base: str, run_date: datetime.date | None = N
     """
     run_date = run_date or datetime.datetime.now(datetime.timezone.utc).date()
     files = objects.read_files(spark, f"{base}/{LANDING}", SUFFIX)
-    with default_settings(spark, objects.MANY_SMALL_FILES):
+    with session_settings(spark, unless_set(spark, objects.MANY_SMALL_FILES)):
         playlists = materialize(_parsed(files.withColumn("run_date", F.lit(run_date))))
     return _transform(playlists, base) + _archive_empty_files(spark, base)
 
@@ -56,7 +56,7 @@ def run_on_arrival(spark: SparkSession, base: str, arrivals: DataFrame | None =
             archived += _transform(playlists, base)
 
     writer = objects.stream_files(spark, f"{base}/{LANDING}", SUFFIX).writeStream.foreachBatch(transform_batch)
-    run_stream(spark, writer, f"{base}/progress/transform", every, objects.MANY_SMALL_FILES)
+    run_stream(spark, writer, f"{base}/progress/transform", every, unless_set(spark, objects.MANY_SMALL_FILES))
     return archived + _archive_empty_files(spark, base)
 
 

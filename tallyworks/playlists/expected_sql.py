@@ -102,6 +102,8 @@ SONG_ENTRIES_TYPED = rf"""
 
 ENTRY_ALBUMS = f"WITH {_FETCHES} SELECT fetch_id, entry_no, {_ALBUM} FROM entries"
 
+ENTRY_SONGS = f"WITH {_FETCHES} SELECT fetch_id, entry_no, {_SONG} FROM entries"
+
 ENTRY_ARTIST_CREDITS = f"""
     WITH {_FETCHES}
     SELECT fetch_id, entry_no, credit_no, track.id AS song_id, track.album.id AS album_id,

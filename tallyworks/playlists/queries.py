@@ -143,6 +143,11 @@ def entry_albums(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flatten.albums(_fetches(spark, sf_dir), "fetch_id")
 
 
+def entry_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The song of every entry of every fetch, untyped and under the export's column names."""
+    return flatten.songs(_fetches(spark, sf_dir), "fetch_id")
+
+
 def entry_artist_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bridge between entries, their songs and albums, and their track artists."""
     context = {"song_id": "track.id", "album_id": "track.album.id", "album_name": "track.album.name"}

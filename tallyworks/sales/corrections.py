@@ -53,12 +53,14 @@ class SalesHistory:
 
     A merge writes a new version beside the last, so a stopped merge leaves that one readable. Rows remember
     the delivery they came from: sending files again, or out of order, never undoes a later correction.
+    For a large history, set ``max_pending``: that many merges then store only their own lines, which are
+    applied on reading, before one writes the whole history anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, max_pending: int = 0):
         self._spark = spark
         self._folder = folder
-        self._table = UpsertTable(spark, f"{folder}/orders", _HISTORY_SCHEMA, latest_deliveries, file_format="orc")
+        self._table = UpsertTable(spark, f"{folder}/orders", _HISTORY_SCHEMA, latest_deliveries, max_pending, "orc")
         self._set_aside = UpsertTable(
             spark, f"{folder}/set_aside", _SET_ASIDE_SCHEMA, DataFrame.distinct, max_pending=8
         )

@@ -41,18 +41,18 @@ def load_new_files(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Load the files in ``landing`` that no earlier run has loaded, and return the whole ORC table.
 
     ``output/staging`` keeps each line's text with its file and number, without the headers.
-    ``output/orders`` is the typed ORC table.
+    ``output/orders`` is the typed ORC table. Both are partitioned by the ``batch`` that loaded them.
     """
     staging, orders = Folder(spark, f"{output}/staging"), Folder(spark, f"{output}/orders").create()
 
     def load_batch(text: DataFrame, batch_id: int) -> None:
-        batch = f"batch-{batch_id:09d}"
+        batch = f"batch={batch_id}"
         staging.publish(batch, without_headers(number_lines(text)).write.parquet)
         staged = spark.read.schema(SCHEMAS["sales_csv_lines"]).parquet((staging / batch).uri)
         orders.publish(batch, split_plainly(staged).write.orc)
 
     run_stream(spark, stream_text(spark, landing).writeStream.foreachBatch(load_batch), f"{output}/progress")
-    return spark.read.schema(order_schema()).orc(orders.uri, recursiveFileLookup=True)
+    return spark.read.schema(order_schema()).orc(orders.uri).drop("batch")
 
 
 def run_sales_job(spark: SparkSession, landing: str, output: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import all_present
-from tallyworks.session import default_settings
+from tallyworks.session import session_settings, unless_set
 from tallyworks.sources.tables import store_table
 
 # 2^14 registers: at most 16 KiB per summary, with a standard error of 0.8%.
@@ -21,7 +21,8 @@ def store_summaries(orders: DataFrame, folder: str) -> DataFrame:
         .groupBy("country", "year_id")
         .agg(_summary("ordernumber").alias("orders"), _summary("phone").alias("buyers"))
     )
-    with default_settings(orders.sparkSession, _GROUPS_IN_MEMORY):
+    spark = orders.sparkSession
+    with session_settings(spark, unless_set(spark, _GROUPS_IN_MEMORY)):
         return store_table(summaries, folder)
 
 

@@ -39,17 +39,26 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session has no value of its own for, until the block ends."""
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` until the block ends."""
     with _settings_lock:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session has no value of its own."""
+    with _settings_lock:
+        return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def list_files_per_core(spark: SparkSession) -> None:
@@ -58,11 +67,22 @@ def list_files_per_core(spark: SparkSession) -> None:
     Streams and catalog tables list long after they are defined, so the setting stays. A value that the
     session already has is kept.
     """
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    per_core = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for key, value in unless_set(spark, per_core).items():
+        spark.conf.set(key, value)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """Task count for steps whose cost lies in their output, which adaptive coalescing cannot see."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Task count for steps that adaptive execution cannot size, such as those whose cost lies in their output.
+
+    It is the session's number of shuffle partitions, and at least one per core. On a single machine Spark's
+    default of 200 is passed over.
+    """
+    key = "spark.sql.shuffle.partitions"
+    with _settings_lock:
+        partitions = spark.conf.get(key, "1") if is_single_machine(spark) else spark.conf.get(key)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)

@@ -29,7 +29,7 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Each delivery appears at once, and only once."""
+    """A topic kept as Parquet files, with one sender at a time. Each delivery appears at once, and only once."""
 
     path: str
     partitions: int = PARTITIONS
@@ -42,7 +42,7 @@ class FolderTopic:
         return stream_parquet(spark, self._existing_path(spark), _RECORD)
 
     def send(self, messages: DataFrame, delivery: str) -> bool:
-        next_offset = self.read(messages.sparkSession).agg(F.max("msg_offset") + 1).first()[0] or 0
+        next_offset = self._next_offset(messages.sparkSession)
         # Offsets rise with gaps, which lets every task number its own records without a shuffle.
         records = messages.select(
             (F.monotonically_increasing_id() + next_offset).alias("msg_offset"),
@@ -55,7 +55,16 @@ class FolderTopic:
 
     def append(self, records: DataFrame, delivery: str) -> bool:
         """Add records that already have their partition, offset and time, as when mirroring a topic."""
-        return Folder(records.sparkSession, self.path).publish(delivery, records.write.parquet)
+        folder = Folder(records.sparkSession, self.path)
+        earlier = [name.partition("-")[2] for name in folder.names()]
+        return delivery not in earlier and folder.publish(f"{len(earlier):09d}-{delivery}", records.write.parquet)
+
+    def _next_offset(self, spark: SparkSession) -> int:
+        for name in reversed(Folder(spark, self.path).names()):
+            last = spark.read.schema(_RECORD).parquet(f"{self.path}/{name}").agg(F.max("msg_offset")).first()[0]
+            if last is not None:
+                return last + 1
+        return 0
 
     def _existing_path(self, spark: SparkSession) -> str:
         folder = Folder(spark, self.path)

@@ -9,19 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyworks.session import default_settings
+from tallyworks.session import session_settings
 
 logger = logging.getLogger(__name__)
 
-# For state that grows with the data: it is kept on the executors' disks, and only its changes are uploaded.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _COUNTS = "counts"
 _POLL_SECONDS = 5
 
@@ -41,10 +32,10 @@ def run_stream(
     """Resume ``writer`` from ``checkpoint`` and return the totals of :func:`counting` for this run.
 
     By default the run ends once it has caught up. With an interval such as ``"10 seconds"`` for ``every``
-    it keeps going, and an interrupt is its normal end. ``settings`` are defaults for this query alone.
+    it keeps going, and an interrupt is its normal end. ``settings`` hold for this query alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_settings(spark, settings or {}):
+    with session_settings(spark, settings or {}):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     totals: Counter[str] = Counter()
     # Another thread does the waiting: an interrupt during a call into the JVM would break the connection.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.selection import last_per_key
 from tallyworks.sources.upsert_table import UpsertTable
-from tallyworks.streaming.runner import STATE_ON_DISK, run_stream
+from tallyworks.streaming.runner import run_stream
+from tallyworks.streaming.state import large_state, small_state
 
 
 def upsert_stream(changes: DataFrame, table: UpsertTable, checkpoint: str, every: str | None = None) -> None:
@@ -17,11 +18,11 @@ def upsert_stream(changes: DataFrame, table: UpsertTable, checkpoint: str, every
 
 
 def serve_totals(
-    totals: DataFrame, keys: Sequence[str], folder: str, every: str | None = None, large_state: bool = False
+    totals: DataFrame, keys: Sequence[str], folder: str, every: str | None = None, growing: bool = False
 ) -> DataFrame:
     """Run a streaming aggregation, upsert the groups each batch changes into ``folder/table``, and return that.
 
-    Set ``large_state`` where the number of groups grows with the data: the state then lives on disk, and the
+    Set ``growing`` where the number of groups grows with the data: the state then lives on disk, and the
     table stores most batches as changes instead of being rewritten.
     """
     spark = totals.sparkSession
@@ -30,7 +31,7 @@ def serve_totals(
         return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
     newest = partial(last_per_key, keys=keys, order=["batch_id"])
-    table = UpsertTable(spark, f"{folder}/table", stamped(totals, 0).schema, newest, 16 if large_state else 0)
+    table = UpsertTable(spark, f"{folder}/table", stamped(totals, 0).schema, newest, 16 if growing else 0)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         if not table.upsert(stamped(changed, batch_id), batch_id, merged=True):
@@ -38,5 +39,5 @@ def serve_totals(
             changed.write.format("noop").mode("append").save()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
-    run_stream(spark, writer, f"{folder}/progress", every, STATE_ON_DISK if large_state else None)
+    run_stream(spark, writer, f"{folder}/progress", every, large_state(spark) if growing else small_state(spark))
     return table.read().drop("batch_id")

@@ -48,8 +48,8 @@ REGISTRY = [
 ]
 
 ODD_PAYLOADS = [
-    *["{}", " {\n} ", "[]", "5", "null", '"text"', "true", " ", "{", "{} x", "{}{}", "{},{}", "{}]", "{},1]", "\ufeff{}"],
-    *['{"Quantity":1,}', "{'Quantity':1}", '{"Quantity":NaN}', '{"Quantity":01}', '{"Quantity":1.}'],
+    *["{}", " {\n} ", "[]", "5", "null", '"text"', "true", " ", "{", "{} x", "{}{}", "{},{}", "{}]", "{},1]"],
+    *["\ufeff{}", '{"Quantity":1,}', "{'Quantity':1}", '{"Quantity":NaN}', '{"Quantity":01}', '{"Quantity":1.}'],
     *['{"Quantity":"1"}', '{"Quantity":null}', '{"Quantity":true}', '{"Quantity":[1]}', '{"Item Name":5}'],
     *['{"quantity":1}', '{"Note":null,"Quantity":"x"}', '{"Item Name":"raw\ttab"}', '{"Item Name":"\\x"}'],
     *['{"Quantity":"x","Quantity":2}', '{"Quantity":2,"Quantity":"x"}', '{"Item Name":{"a":1,"a":2}}'],

@@ -1,7 +1,6 @@
 """Helpers shared by the tests."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -72,21 +71,6 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def forget_last_commit(checkpoint):
     """Leave a checkpoint as a crash does that strikes after a batch's output is written, so it is replayed."""
     commits = Path(checkpoint) / "commits"

@@ -1,6 +1,7 @@
 """Each subcommand, run on a few made-up files."""
 
 import json
+import shlex
 
 import pytest
 
@@ -22,7 +23,7 @@ def run(spark, tmp_path, awkward_tables, capsys):
         (tmp_path / name).write_text(text)
 
     def run_command(line):
-        main([word.format(tmp=tmp_path, tables=awkward_tables) for word in line.split()])
+        main([word.format(tmp=tmp_path, tables=awkward_tables) for word in shlex.split(line)])
         return capsys.readouterr().out
 
     return run_command
@@ -34,6 +35,11 @@ def test_queries_are_listed_and_saved(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/years").count() == 5
 
 
+@pytest.mark.parametrize("view", ["logins", "performance", "order_lines", "albums", "songs", "artist_credits"])
+def test_typed_views_can_be_queried_in_sql(run, view):
+    assert "true" in run(f"sql 'SELECT count(*) > 0 FROM {view}' --tables {{tables}}")
+
+
 def test_sales_and_desk_jobs(run):
     assert "top_product" in run("sales-job --landing {tmp}/sales --output {tmp}/orc")
     merged = run("sales-merge --landing {tmp}/sales --history {tmp}/history --start-from {tables}/sales_orders.parquet")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from tallyworks.functions import delimited, temporal, text
-from tests.support import frame, settings
+from tallyworks.session import session_settings
+from tests.support import frame
 
 
 def read_integer(column):
@@ -64,7 +65,7 @@ def applied(spark, function, texts):
 @pytest.mark.parametrize(("reader", "readable", "unreadable"), CASES, ids=[case[0].__name__ for case in CASES])
 def test_only_the_exact_form_is_read(spark, ansi, reader, readable, unreadable):
     expected = readable | dict.fromkeys([*unreadable, "", None])
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert applied(spark, reader, expected) == expected
 
 

@@ -19,15 +19,16 @@ from tallyworks.operators.similarity import similar_sets
 from tallyworks.operators.skew import grid_join, join_summary, with_slices
 from tallyworks.operators.spelling import one_edit_links
 from tallyworks.operators.strict_json import with_document, with_members
+from tallyworks.session import session_settings
 from tests import brute_force
-from tests.support import assert_same_rows, executed_plan, frame, settings
+from tests.support import assert_same_rows, executed_plan, frame
 
 
 @pytest.fixture(autouse=True)
 def as_on_large_data(spark):
     """Keep Spark from broadcasting small inputs or gathering them in one task."""
     values = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, values):
+    with session_settings(spark, values):
         yield
 
 
@@ -84,7 +85,7 @@ def test_spark_can_split_the_hot_key_of_a_summary_join(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, sensitive):
+    with session_settings(spark, sensitive):
         assert "skew=true" in executed_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
 
 

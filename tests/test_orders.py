@@ -12,10 +12,11 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.orders import baskets, consumers, expected_sql, forecast, live, messages, queries
+from tallyworks.orders import audits, baskets, consumers, expected_sql, forecast, live, messages, queries
 from tallyworks.orders.consumers import ConsumerGroup
 from tallyworks.orders.flow import run_order_flow
 from tallyworks.orders.publisher import publish
+from tallyworks.sources.registry import latest_schema
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.topics import FolderTopic
 from tests.awkward_rows import REGISTRY, order_value, schema_text
@@ -126,6 +127,13 @@ def test_the_flow_resumes_without_loss_or_duplicates(spark, group, tmp_path):
     assert group.topic.read(spark).select("msg_key").distinct().count() == 3
 
 
+def test_reconciliation_tells_order_numbers_apart_that_doubles_cannot(spark, group):
+    deliver(group, 0, order_value(2**53 + 1), order_value(7.0), order_value(7.5))
+    export = frame(spark, [(2**53,), (2**53 + 1,), (7,)], "order_number bigint")
+    compared = audits.reconcile(export, group.topic.read(spark), latest_schema(group.registry, messages.SUBJECT))
+    assert_same_rows(compared, [(2**53, 1, 0, "unpublished"), (2**53 + 1, 1, 1, "complete"), (7, 1, 1, "complete")])
+
+
 def test_an_hour_is_emitted_once_after_its_cutoff(group):
     def at(clock, day="09/03/2024"):
         return order_value(date=f"{day} {clock}", quantity=1, price=2.0)

@@ -5,14 +5,15 @@ import re
 import pytest
 
 from tallyworks.cli import named_queries
-from tests.support import executed_plan, settings
+from tallyworks.session import session_settings
+from tests.support import executed_plan
 
 
 @pytest.fixture
 def plan_of(spark, sample_tables):
     def plan(name):
         values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
-        with settings(spark, values):
+        with session_settings(spark, values):
             return executed_plan(named_queries()[name](spark, sample_tables))
 
     return plan

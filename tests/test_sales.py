@@ -44,11 +44,12 @@ def test_screening_stores_typed_rows_and_a_quarantine(spark, tmp_path):
     assert_same_rows(quarantined.select("line_text", "verdict", "bad_column"), [(bad, "bad_number", "quantityordered")])
 
 
-def test_a_later_correction_outlasts_repeats_and_older_files(spark, tmp_path):
+@pytest.mark.parametrize("max_pending", [0, 2, 8])
+def test_a_later_correction_outlasts_repeats_and_older_files(spark, tmp_path, max_pending):
     def stored(order, amount):
         return (order, None, None, 1, amount, *[None] * 16)
 
-    history = SalesHistory(spark, f"{tmp_path}/history")
+    history = SalesHistory(spark, f"{tmp_path}/history", max_pending)
     original = frame(spark, [stored(1, 1.0)] * 2 + [stored(2, 2.0)] * 2 + [stored(None, 3.0)], "sales_orders")
     later = delivery(spark, "2024-02.csv", sales_line(1, sales="7"), sales_line(1, sales="6"), sales_line(""), '"')
     for _ in range(2):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.plans.workspace import materialize, materialized, new_folder
-from tallyworks.session import default_settings
+from tallyworks.session import session_settings, unless_set
 from tallyworks.sources import objects
 from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.folders import Folder
@@ -20,7 +20,7 @@ from tallyworks.sources.upsert_table import UpsertTable
 from tallyworks.streaming.replay import instalments
 from tallyworks.streaming.runner import run_stream
 from tests.awkward_rows import REGISTRY
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame
 
 
 def test_csv_gives_back_every_short_text_unchanged(spark, tmp_path):
@@ -54,7 +54,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         splits.update(batch.select("split_start").collect())
         numbered.extend(number_lines(batch).collect())
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
         run_stream(spark, stream_text(spark, f"{tmp_path}/in").writeStream.foreachBatch(keep), f"{tmp_path}/progress")
     assert len(splits) > 3
     assert_same_rows(numbered, [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)])
@@ -163,7 +163,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
-    with default_settings(spark, {"spark.sql.shuffle.partitions": "99", "spark.sql.files.maxRecordsPerFile": "5"}):
+    defaults = {"spark.sql.shuffle.partitions": "99", "spark.sql.files.maxRecordsPerFile": "5"}
+    with session_settings(spark, unless_set(spark, defaults)):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
         assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "5"
     assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
