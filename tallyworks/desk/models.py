@@ -85,15 +85,14 @@ def segment_agents(performance: DataFrame, segments: int = 4, attempts: int = 3)
     worked = (F.col("total_chats") > 0) & all_present("agent", "response_seconds", "resolution_seconds")
     means = [F.avg(name).alias(mean) for name, mean in zip(RATING_INPUTS, STYLE_COLUMNS)]
     agents = materialize(performance.where(worked).groupBy("agent").agg(*means))
-    if agents.isEmpty():
-        return agents.withColumn("segment", F.lit(0))
-
     axes = [F.log1p(name) for name in STYLE_COLUMNS]
     centres, spreads = agents.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
     standardised = [
-        (axis - centre) / spread if spread > 1e-12 else F.lit(0.0)
-        for axis, centre, spread in zip(axes, centres, spreads)
+        (axis - centre) / spread for axis, centre, spread in zip(axes, centres, spreads) if spread and spread > 1e-12
     ]
+    if not standardised:
+        return agents.withColumn("segment", F.lit(0))
+
     points = agents.withColumn("features", array_to_vector(F.array(*standardised)))
     learners = [KMeans(k=segments, seed=seed, maxIter=30, tol=0.005) for seed in range(attempts)]
     models = run_together(agents.sparkSession, *(partial(learner.fit, points) for learner in learners))

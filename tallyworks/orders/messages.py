@@ -105,10 +105,11 @@ def is_rejected() -> Column:
 
 def decode(records: DataFrame, schema: MessageSchema) -> DataFrame:
     """The valid records, in a batch or a stream, with the six columns of their order line added."""
-    values = (
+    valid = _with_values(inspect(records, schema).where(is_valid()), _after_frame(), schema)
+    columns = (
         _value(member) if member.name in schema.member_types else _value_if_typed(member, schema) for member in MEMBERS
     )
-    return inspect(records, schema).where(is_valid()).select(*records.columns, *values)
+    return valid.select(*records.columns, *columns)
 
 
 def decode_leniently(records: DataFrame, schema: MessageSchema) -> DataFrame:
@@ -116,10 +117,11 @@ def decode_leniently(records: DataFrame, schema: MessageSchema) -> DataFrame:
 
     Unknown members are ignored, and a member of the wrong type is null: text never becomes a number.
     """
-    flagged = records.withColumn("framed", _starts_with_magic())
-    objects = with_members(flagged, F.when(F.col("framed"), _after_frame()).otherwise(F.col("msg_value")))
-    values = (_value_if_typed(member, schema) for member in MEMBERS)
-    return objects.where(F.col("members").isNotNull()).select("partition_id", "msg_offset", "framed", *values)
+    payload = F.when(F.col("framed"), _after_frame()).otherwise(F.col("msg_value"))
+    parsed = with_members(records.withColumn("framed", _starts_with_magic()), payload)
+    objects = _with_values(parsed.where(F.col("members").isNotNull()), payload, schema)
+    columns = (_value_if_typed(member, schema) for member in MEMBERS)
+    return objects.select("partition_id", "msg_offset", "framed", *columns)
 
 
 def whole_order_number() -> Column:
@@ -143,8 +145,14 @@ def _after_frame() -> Column:
     return F.substr("msg_value", F.lit(_FRAME_BYTES + 1))
 
 
+def _with_values(records: DataFrame, payload: Column, schema: MessageSchema) -> DataFrame:
+    """Add the struct ``values``. This second, typed parse is cheaper than casting the variants one by one."""
+    fields = (f"`{member.name}` {'double' if member.type_in(schema) == 'number' else 'string'}" for member in MEMBERS)
+    return with_pinned(records, values=F.from_json(payload.cast("string"), ", ".join(fields)))
+
+
 def _value(member: Member) -> Column:
-    return F.col("members")[member.name].try_cast(member.column_type).alias(member.column)
+    return F.col("values")[member.name].try_cast(member.column_type).alias(member.column)
 
 
 def _value_if_typed(member: Member, schema: MessageSchema) -> Column:

@@ -1,6 +1,5 @@
 """Publishing the restaurant's CSV export, one schema-checked message per line."""
 
-import hashlib
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,7 +14,7 @@ from tallyworks.sources.folders import Folder
 from tallyworks.sources.registry import MessageSchema, latest_schema
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.sources.topics import Topic
-from tallyworks.streaming.runner import run_stream
+from tallyworks.streaming.runner import run_stream, running_query_id
 
 
 def encode(lines: DataFrame, schema: MessageSchema) -> DataFrame:
@@ -48,11 +47,10 @@ def publish(
         "msg_value", "rejected_member", F.when(refused, F.struct(*lines.columns)).alias("line")
     )
     rejected = Folder(spark, f"{folder}/rejected")
-    publisher_id = hashlib.sha256(rejected.uri.encode()).hexdigest()[:12]
     totals = Counter(published=0, rejected=0)
 
     def send_batch(batch: DataFrame, batch_id: int) -> None:
-        delivery = f"{publisher_id}-{batch_id:09d}"
+        delivery = f"{running_query_id(spark)}-{batch_id}"
         counts = Observation()
         counted = batch.observe(counts, F.count("msg_value").alias("published"), F.count_if(refused).alias("rejected"))
         # The keys are stored before sending, so a retried task repeats its messages under the same keys

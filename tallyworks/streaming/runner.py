@@ -54,6 +54,11 @@ def run_stream(
     return totals
 
 
+def running_query_id(spark: SparkSession) -> str:
+    """Within ``foreachBatch``, the query's id, which lasts exactly as long as its checkpoint and batch ids do."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def _watch(query: StreamingQuery, totals: Counter[str]) -> None:
     """Add up each batch's counts until the query ends; Spark remembers only its most recent batches."""
     counted_up_to, ended = -1, False

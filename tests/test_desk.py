@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -161,7 +162,19 @@ def test_segments_are_tight(spark, large_tables):
     assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == segments).mean() >= 0.95
 
 
-def test_agents_who_work_alike_share_a_segment(spark):
-    rows = [(1, None, name, 3, "0:01:00", "0:09:00", None, None) for name in ("Ada", "Bo", "Cy")]
+@pytest.mark.parametrize("chats", [[3], [3, 3, 3], [3, 9], [3, 3, 9, 9, 20]])
+def test_agents_who_work_alike_share_a_segment(spark, chats):
+    rows = [(1, None, f"Agent {n}", count, "0:01:00", "0:09:00", None, None) for n, count in enumerate(chats)]
     agents = models.segment_agents(PERFORMANCE.typed(frame(spark, rows, PERFORMANCE.name))).collect()
-    assert len(agents) == 3 and len({row.segment for row in agents}) == 1
+    assert len(agents) == len(chats)
+    assert len({(row.avg_chats, row.segment) for row in agents}) == len(set(chats))
+    assert len({row.segment for row in agents}) == len(set(chats))
+
+
+@pytest.mark.parametrize(("earlier", "expected"), [([], 3.0), ([4.0], 4.0), ([2.0, 5.0], 3.5)])
+def test_the_rating_model_copes_with_next_to_no_history(spark, tmp_path, earlier, expected):
+    days = [("1/1/2024", rating) for rating in earlier] + [("3/1/2024", 1.0)]
+    rows = [(1, day, "Ada", 3, "0:01:00", "0:09:00", rating, 1) for day, rating in days]
+    performance = PERFORMANCE.typed(frame(spark, rows, PERFORMANCE.name))
+    scored, _ = models.predict_latest_ratings(performance, f"{tmp_path}/model")
+    assert scored.first().predicted_rating == pytest.approx(expected)

@@ -1,9 +1,11 @@
 """Every query that SQL can state is compared with that statement, on typical, awkward and empty tables."""
 
 import importlib
+from functools import partial
 
 import pytest
 
+from tallyworks.plans.concurrency import run_together
 from tests.support import assert_same_rows, run_sql
 
 
@@ -17,8 +19,11 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_gives_the_stated_result(spark, tables, query, sql):
-    columns, expected = run_sql(tables, sql)
-    actual = query(spark, tables)
-    assert actual.columns == columns
-    assert_same_rows(actual, expected)
+def test_query_gives_the_stated_result(spark, sample_tables, awkward_tables, empty_tables, query, sql):
+    def compare(tables):
+        columns, expected = run_sql(tables, sql)
+        actual = query(spark, tables)
+        assert actual.columns == columns
+        assert_same_rows(actual, expected)
+
+    run_together(spark, *(partial(compare, tables) for tables in (sample_tables, awkward_tables, empty_tables)))

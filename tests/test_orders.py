@@ -4,7 +4,6 @@ import itertools
 import os
 import signal
 import threading
-import time
 import uuid
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -77,13 +76,15 @@ def test_each_run_reports_only_its_own_records(group):
     assert consumers.consume_to_console(group) == 1
 
 
-def test_an_interrupted_consumer_stops_and_reports_its_total(spark, group):
+def test_an_interrupted_consumer_stops_and_reports_its_total(spark, group, request):
     def interrupt_after_the_first_batch():
-        deadline = time.monotonic() + 60
-        while time.monotonic() < deadline and not any(query.lastProgress for query in spark.streams.active):
-            time.sleep(0.2)
-        os.kill(os.getpid(), signal.SIGINT)
+        while not finished.wait(0.2):
+            if any(query.lastProgress for query in spark.streams.active):
+                os.kill(os.getpid(), signal.SIGINT)
+                return
 
+    finished = threading.Event()
+    request.addfinalizer(finished.set)
     deliver(group, 0, order_value(1), order_value(2))
     threading.Thread(target=interrupt_after_the_first_batch, daemon=True).start()
     endless = ConsumerGroup(spark, group.topic, group.registry, group.folder, every="1 second")
@@ -112,6 +113,13 @@ def test_the_publisher_follows_a_newly_registered_schema(spark, group, tmp_path)
     assert_same_rows(rejected, [(1, None, "Soup", "2", "3.5", 1, "Total products")])
 
 
+def test_two_publishers_can_take_turns_on_one_topic(spark, group, tmp_path):
+    write_export(tmp_path / "export", "1.csv", "1,,Soup,2,3.5,1")
+    for name in ("first", "second"):
+        assert publish(spark, f"{tmp_path}/export", group.topic, group.registry, f"{tmp_path}/{name}")["published"] == 1
+    assert group.topic.read(spark).select("msg_key").distinct().count() == 2
+
+
 def test_the_flow_resumes_without_loss_or_duplicates(spark, group, tmp_path):
     def run():
         return run_order_flow(spark, f"{tmp_path}/export", group.topic, group.registry, f"{tmp_path}/flow")

@@ -56,8 +56,9 @@ def test_only_the_needed_leaves_of_a_playlist_are_read(plan_of, name, unneeded):
 
 
 @pytest.mark.parametrize("name", ["orders_decode_lenient", "orders_reconcile", "orders_schema_compatibility"])
-def test_each_record_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+def test_the_optimizer_does_not_multiply_the_parsing(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("parseJson") == 1 and plan.count("from_json") <= 1
 
 
 @pytest.mark.parametrize(

@@ -113,3 +113,10 @@ def test_the_saved_model_beats_the_baseline_without_seeing_the_latest_labels(spa
     relabelled = orders.withColumn("dealsize", F.when(is_latest, "Large").otherwise(F.col("dealsize")))
     deal_size.score_latest_year(relabelled, f"{tmp_path}/blind")
     assert_same_rows(deal_size.predict(PipelineModel.load(f"{tmp_path}/blind"), scored.drop("predicted_size")), scored)
+
+
+@pytest.mark.parametrize(("earlier", "expected"), [(None, "Medium"), ("Small", "Small"), ("Large", "Large")])
+def test_the_size_model_copes_with_a_single_example(spark, tmp_path, earlier, expected):
+    rows = [(*[None] * 8, year, *[None] * 11, size) for year, size in [(2020, earlier), (2021, None)]]
+    scored, _ = deal_size.score_latest_year(frame(spark, rows, "sales_orders"), f"{tmp_path}/model")
+    assert scored.first().predicted_size == expected

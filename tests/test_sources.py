@@ -28,8 +28,8 @@ def test_csv_gives_back_every_short_text_unchanged(spark, tmp_path):
     texts = [None, *("".join(chars) for length in range(5) for chars in itertools.product(alphabet, repeat=length))]
     rows = [(text, number, text) for number, text in enumerate(texts)] + [(None, None, None)]
     schema = "first string, number int, last string"
-    write_csv(frame(spark, rows, schema), str(tmp_path))
-    assert_same_rows(read_csv(spark, str(tmp_path), schema), rows)
+    write_csv(frame(spark, rows, schema), f"{tmp_path}/export")
+    assert_same_rows(read_csv(spark, f"{tmp_path}/export", schema), rows)
 
 
 def test_csv_is_read_by_position_and_keeps_malformed_rows(spark, tmp_path):
