@@ -1,15 +1,18 @@
 """Consumers of the order topic."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.orders import messages
-from tallyworks.sources.csv_files import WRITE_OPTIONS, read_csv
+from tallyworks.sources.csv_files import read_csv, write_csv
+from tallyworks.sources.folders import Folder
 from tallyworks.sources.registry import MessageSchema, latest_schema
 from tallyworks.sources.topics import Topic
-from tallyworks.streaming.runner import counting, run_stream
+from tallyworks.streaming.runner import counted_writer, run_stream
 from tallyworks.streaming.upserts import serve_totals
 
 
@@ -46,17 +49,16 @@ class ConsumerGroup:
 
     def append(self, rows: DataFrame, settings: dict[str, str] | None = None) -> Consumed:
         """Append a stream to the group's Parquet output, each row exactly once."""
-        written = self.write(rows, "parquet", {"path": self.output}, settings)
+        written = self.run(counted_writer(rows).format("parquet").option("path", self.output), settings)
         return Consumed(self.spark.read.schema(rows.schema).parquet(self.output), written)
 
     def serve(self, totals: DataFrame, keys: list[str], growing: bool = False) -> DataFrame:
         """Keep the group's table of running ``totals`` up to date, and return it."""
         return serve_totals(totals, keys, self.folder, self.every, growing)
 
-    def write(self, rows: DataFrame, sink: str, options: dict[str, str], settings: dict[str, str] | None = None) -> int:
-        """Run a stream into one of Spark's sinks; returns the number of rows that this run wrote."""
-        writer = counting(rows, written=F.lit(True)).writeStream.format(sink).options(**options)
-        return run_stream(self.spark, writer, f"{self.folder}/progress", self.every, settings)["written"]
+    def run(self, writer: DataStreamWriter, settings: dict[str, str] | None = None) -> int:
+        """Run a :func:`counted_writer` from the group's progress; returns the rows that this run wrote."""
+        return run_stream(self.spark, writer, f"{self.folder}/progress", self.every, settings)
 
     @property
     def output(self) -> str:
@@ -73,14 +75,22 @@ def consume_to_table(group: ConsumerGroup) -> Consumed:
 
 def consume_to_console(group: ConsumerGroup, rows_shown: int = 100) -> int:
     """Print the first ``rows_shown`` valid records of each batch, and return the number consumed."""
-    return group.write(_keyed_lines(group), "console", {"numRows": str(rows_shown), "truncate": "false"})
+    return group.run(counted_writer(_keyed_lines(group)).format("console").options(numRows=rows_shown, truncate=False))
 
 
 def consume_to_csv(group: ConsumerGroup) -> Consumed:
-    """Append the order line of each valid record to CSV files with fixed columns and a header each."""
-    lines = group.order_lines().select(*messages.LINE_COLUMNS)
-    written = group.write(lines, "csv", WRITE_OPTIONS | {"path": group.output})
-    return Consumed(read_csv(group.spark, group.output, messages.LINE_SCHEMA), written)
+    """Append the order line of each valid record to CSV files with fixed columns and a header each.
+
+    Each batch appears as one complete subfolder. Spark's own file sink would leave the files of a killed run
+    among the good ones, where programs other than Spark cannot tell them apart.
+    """
+    output = Folder(group.spark, group.output).create()
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        output.publish(f"batch-{batch_id:09d}", partial(write_csv, lines))
+
+    written = group.run(counted_writer(group.order_lines().select(*messages.LINE_COLUMNS)).foreachBatch(append))
+    return Consumed(read_csv(group.spark, output.uri, messages.LINE_SCHEMA, recursiveFileLookup="true"), written)
 
 
 def quarantine_rejects(group: ConsumerGroup) -> Consumed:

@@ -18,7 +18,7 @@ from tallyworks.playlists.documents import SUFFIX, parse_playlists
 from tallyworks.playlists.flatten import ENTITIES, Entity
 from tallyworks.session import session_settings, unless_set
 from tallyworks.sources import objects
-from tallyworks.streaming.runner import counting, run_stream
+from tallyworks.streaming.runner import counted_writer, run_stream
 
 LANDING = "raw/to_process"
 ARCHIVE = "raw/processed"
@@ -42,6 +42,7 @@ def run_on_arrival(spark: SparkSession, base: str, arrivals: DataFrame | None =
 
     That is the file's modification time, unless ``arrivals`` (``object_key``, ``landed_at``) records another,
     as it must for files that were restored or copied. A late file extends its own date's folders.
+    A file is remembered by its name, so one that lands under a used name stays for :func:`run_daily`.
     Returns how many files this run archived.
     """
     archived = 0
@@ -64,9 +65,9 @@ def load_warehouse(spark: SparkSession, base: str, warehouse: str) -> Counter[st
     """Append each transformed file not yet loaded to the table ``warehouse/E``; returns the rows added to each."""
 
     def load(entity: Entity) -> int:
-        records = counting(DatedFolders(spark, base, entity).stream(), loaded=F.lit(True))
-        writer = records.writeStream.format("parquet").option("path", f"{warehouse}/{entity.name}")
-        return run_stream(spark, writer, f"{warehouse}/progress/{entity.name}")["loaded"]
+        records = DatedFolders(spark, base, entity).stream()
+        writer = counted_writer(records).format("parquet").option("path", f"{warehouse}/{entity.name}")
+        return run_stream(spark, writer, f"{warehouse}/progress/{entity.name}")
 
     loaded = run_together(spark, *(partial(load, entity) for entity in ENTITIES))
     return Counter({entity.name: rows for entity, rows in zip(ENTITIES, loaded)})

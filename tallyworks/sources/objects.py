@@ -49,7 +49,8 @@ def list_empty_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame
     """``object_key`` and ``size`` of the empty files, which Spark's readers pass over."""
     storage, root = _open(spark, folder)
     listed = storage.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
-    keys = [info.path[len(root) + 1 :] for info in listed if info.size == 0 and info.path.endswith(suffix)]
+    empty = (info.path[len(root) :] for info in listed if info.size == 0 and info.path.endswith(suffix))
+    keys = [path[1:] for path in empty if "/_" not in path and "/." not in path]
     return spark.createDataFrame(pa.table({"object_key": pa.array(keys, pa.string())})).withColumn("size", F.lit(0))
 
 

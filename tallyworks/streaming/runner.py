@@ -1,11 +1,10 @@
-"""Running a streaming query from its stored progress to its end, and reporting what it handled."""
+"""Running a streaming query from its stored progress to its end, and reporting what it wrote."""
 
 import logging
-from collections import Counter
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,13 +12,13 @@ from tallyworks.session import session_settings
 
 logger = logging.getLogger(__name__)
 
-_COUNTS = "counts"
+_OBSERVATION = "written"
 _POLL_SECONDS = 5
 
 
-def counting(rows: DataFrame, **conditions: Column) -> DataFrame:
-    """Have :func:`run_stream` report how many of ``rows`` meet each condition, without another pass."""
-    return rows.observe(_COUNTS, *(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+def counted_writer(rows: DataFrame) -> DataStreamWriter:
+    """A writer for the stream ``rows`` whose rows :func:`run_stream` counts, without another pass."""
+    return rows.observe(_OBSERVATION, F.count("*").alias("rows")).writeStream
 
 
 def run_stream(
@@ -28,8 +27,8 @@ def run_stream(
     checkpoint: str,
     every: str | None = None,
     settings: Mapping[str, str] | None = None,
-) -> Counter[str]:
-    """Resume ``writer`` from ``checkpoint`` and return the totals of :func:`counting` for this run.
+) -> int:
+    """Resume ``writer`` from ``checkpoint``. For a :func:`counted_writer`, returns the rows that this run wrote.
 
     By default the run ends once it has caught up. With an interval such as ``"10 seconds"`` for ``every``
     it keeps going, and an interrupt is its normal end. ``settings`` hold for this query alone.
@@ -37,21 +36,21 @@ def run_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with session_settings(spark, settings or {}):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    totals: Counter[str] = Counter()
+    tally = _Tally()
     # Another thread does the waiting: an interrupt during a call into the JVM would break the connection.
     with ThreadPoolExecutor(1) as pool:
-        watching = pool.submit(_watch, query, totals)
+        following = pool.submit(tally.follow, query)
         try:
-            watching.result()
+            following.result()
         except KeyboardInterrupt:
             query.stop()
-            wait([watching])
-            logger.info("Interrupted after handling %s", dict(totals))
+            wait([following])
+            logger.info("Interrupted with %d rows counted", tally.rows)
             if not every:
                 raise
         finally:
             query.stop()
-    return totals
+    return tally.rows
 
 
 def running_query_id(spark: SparkSession) -> str:
@@ -59,14 +58,22 @@ def running_query_id(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _watch(query: StreamingQuery, totals: Counter[str]) -> None:
-    """Add up each batch's counts until the query ends; Spark remembers only its most recent batches."""
-    counted_up_to, ended = -1, False
-    while not ended:
+class _Tally:
+    """Adds up the batches' counts while a query runs, since Spark remembers only the most recent batches."""
+
+    def __init__(self) -> None:
+        self.rows = 0
+        self._last_batch = -1
+
+    def follow(self, query: StreamingQuery) -> None:
         try:
-            ended = query.awaitTermination(_POLL_SECONDS)
+            while not query.awaitTermination(_POLL_SECONDS):
+                self._catch_up(query)
         finally:
-            for progress in query.recentProgress:
-                if progress.batchId > counted_up_to and _COUNTS in progress.observedMetrics:
-                    totals.update(progress.observedMetrics[_COUNTS].asDict())
-                    counted_up_to = progress.batchId
+            self._catch_up(query)
+
+    def _catch_up(self, query: StreamingQuery) -> None:
+        for progress in query.recentProgress:
+            if progress.batchId > self._last_batch and _OBSERVATION in progress.observedMetrics:
+                self.rows += progress.observedMetrics[_OBSERVATION]["rows"]
+                self._last_batch = progress.batchId

@@ -133,6 +133,9 @@ def test_the_flow_resumes_without_loss_or_duplicates(spark, group, tmp_path):
     assert counts == {"published": 1, "rejected": 0, "consumed": 1}
     assert_same_rows(output.select("order_number"), [(1.0,), (1.0,), (3.0,)])
     assert group.topic.read(spark).select("msg_key").distinct().count() == 3
+    files = [path.read_text().splitlines() for path in tmp_path.glob("flow/consumer/output/*/*.csv")]
+    assert {lines[0] for lines in files} == {",".join(messages.LINE_COLUMNS)}
+    assert sum(len(lines) - 1 for lines in files) == 3
 
 
 def test_reconciliation_tells_order_numbers_apart_that_doubles_cannot(spark, group):

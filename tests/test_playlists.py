@@ -10,6 +10,7 @@ from tallyworks.playlists import artists, catalog, discovery, etl, expected_sql,
 from tallyworks.playlists.current_songs import CurrentSongs
 from tallyworks.playlists.dated_folders import DatedFolders
 from tallyworks.playlists.flatten import ARTIST, SONGS
+from tallyworks.sources import scans
 from tallyworks.sources.tables import read_table
 from tests import brute_force
 from tests.awkward_rows import START, entry, playlist_body
@@ -47,13 +48,14 @@ def test_the_daily_job_archives_what_it_read_and_can_be_repeated(spark, tmp_path
     land(tmp_path, "cut.json", body='{"tracks":')
     land(tmp_path, "empty.json", body="")
     land(tmp_path, "upload.tmp", "s9")
+    land(tmp_path, "_uploading.json", body="")
     assert etl.run_daily(spark, str(tmp_path), MARCH) == 3
     written = sorted(tmp_path.rglob("*"))
     assert etl.run_daily(spark, str(tmp_path), MARCH) == 0
     assert sorted(tmp_path.rglob("*")) == written
 
     assert names_in(tmp_path, etl.ARCHIVE) == ["a.json", "cut.json", "empty.json"]
-    assert names_in(tmp_path, etl.LANDING) == ["upload.tmp"]
+    assert names_in(tmp_path, etl.LANDING) == ["_uploading.json", "upload.tmp"]
     assert_same_rows(stored_songs(spark, tmp_path), [(MARCH, "s1"), (MARCH, "s2")])
     (artist_file,) = tmp_path.glob("transformed/artist/artist_transformed_2024-03-09/*.csv")
     assert artist_file.read_text() == "artist_id,artist_name,external_url\na1,,\n"
@@ -100,6 +102,21 @@ def test_late_files_extend_their_date_and_reach_the_warehouse_once(spark, tmp_pa
     assert names_in(tmp_path, etl.LANDING) == []
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scans, "_BATCH_BYTES_PER_CORE", 1)
+    for number in range(3):
+        land(tmp_path, f"{number}.json", "shared", f"s{number}")
+    land(tmp_path, "empty.json", body="")
+    assert etl.run_on_arrival(spark, str(tmp_path)) == 4
+    assert len(list(tmp_path.glob("progress/transform/commits/[0-9]*"))) >= 3
+    assert_same_rows(stored_songs(spark, tmp_path), [(MARCH, song) for song in ("shared", "s0", "s1", "s2")])
+
+    abandoned = tmp_path / "transformed/songs/_pending-of-a-killed-run/run_date=2024-03-09"
+    abandoned.mkdir(parents=True)
+    (abandoned / "part-0.csv").write_text("song_id\nhalf-written\n")
+    assert etl.load_warehouse(spark, str(tmp_path), f"{tmp_path}/warehouse")["songs"] == 4
+
+
 def test_current_songs_ignore_batch_order_and_replays(spark, awkward_tables, tmp_path):
     files = read_table(spark, awkward_tables, "playlist_files")
     for hour in (1, 22, 0, 1, 23, 22):
