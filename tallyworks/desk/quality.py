@@ -48,7 +48,7 @@ def cluster_names(logins: DataFrame, performance: DataFrame) -> DataFrame:
     counted = stored.groupBy("agent").agg(F.count("*").alias("row_count"))
     names = materialize(counted.withColumn("node", plain_form(F.col("agent"))))
     roots = connected_components(one_edit_links(names.select(F.col("node").alias("text")).distinct()))
-    clustered = join_summary(names, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    clustered = join_summary(names, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
     clusters = clustered.groupBy("root").agg(
         F.min_by("agent", F.struct(-F.col("row_count"), "agent")).alias("canonical_agent"),
         F.count("*").alias("spellings"),

@@ -13,12 +13,13 @@ from tallyworks.session import shuffle_width
 MAX_HOT_KEYS = 10_000
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to an aggregate with one row per key.
 
     Adaptive execution broadcasts the summary if it measures small and otherwise splits skewed partitions,
     but only where both sides come straight from a shuffle. Pinning the keys makes the join shuffle the
-    summary afresh instead of running in the aggregate's tasks.
+    summary afresh instead of running in the aggregate's tasks. As the left side, ``rows`` is never broadcast,
+    however much Spark underestimates an exploded input.
     """
     return rows.join(with_pinned(summary, **{key: F.col(key) for key in keys}), list(keys), how)
 
@@ -65,7 +66,8 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", r
 
     left_cells = in_cells(left, "_row", "_height", "_column", "_width").drop("_salt", "_height")
     right_cells = in_cells(right, "_column", "_width", "_row", "_height").drop("_salt", "_height", "_width")
-    joined = left_cells.join(right_cells.withColumn("_matched", F.lit(True)), [key, "_row", "_column"], how)
+    partners = right_cells.withColumn("_matched", F.lit(True)).hint("merge")
+    joined = left_cells.join(partners, [key, "_row", "_column"], how)
     # A left row that was copied to several cells has partners, even if some of those cells hold none.
     return joined.where(F.col("_matched") | (F.col("_width") == 1)).drop("_row", "_column", "_width", "_matched")
 

@@ -25,5 +25,5 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         .agg(F.min(text).alias("least"), F.count("*").alias("texts"))
         .where(F.col("texts") > 1)
     )
-    linked = join_summary(gaps, shared, ["position", "around"]).where(text != F.col("least"))
-    return linked.select(text.alias("source"), F.col("least").alias("target"))
+    linked = join_summary(gaps, shared, ["position", "around"])
+    return linked.select(text.alias("source"), F.coalesce("least", text).alias("target")).where("source != target")

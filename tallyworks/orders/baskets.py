@@ -1,13 +1,12 @@
 """Which dishes are ordered together. A basket is the set of distinct dishes on one order."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import all_present
+from tallyworks.operators.itemsets import frequent_itemsets
 from tallyworks.operators.skew import grid_join, join_summary
 from tallyworks.plans.workspace import materialize
-from tallyworks.session import shuffle_width
 
 _DISHES_PER_TASK = 300
 
@@ -45,13 +44,9 @@ def frequent_sets(export: DataFrame, min_baskets: int = 5, one_in: int = 200) ->
     contents = materialize(_contents(export))
     needed = max(min_baskets, -(-_count_baskets(contents) // one_in))
     common = join_summary(contents, _common_dishes(contents, needed), ["item_name"], "left_semi")
-    baskets = materialize(_baskets(common.select("order_number", F.col("item_name").alias("dish"))))
-    # Half a basket less, so that floating-point error cannot push the share over the count it stands for.
-    share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    miner = FPGrowth(itemsCol="dishes", minSupport=share, numPartitions=shuffle_width(export.sparkSession))
-    return miner.fit(baskets).freqItemsets.select(
-        F.sort_array("items").alias("dishes"), F.size("items").alias("set_size"), F.col("freq").alias("baskets")
-    )
+    baskets = materialize(_distinct_baskets(common.withColumnRenamed("item_name", "dish")))
+    found = frequent_itemsets(baskets.withColumnRenamed("dishes", "items"), needed)
+    return found.select(F.col("items").alias("dishes"), F.size("items").alias("set_size"), "baskets")
 
 
 def _rule(given: str, other: str, given_holders: str) -> Column:
@@ -73,9 +68,10 @@ def _common_dishes(contents: DataFrame, min_baskets: int) -> DataFrame:
     return counted.where(F.col("holders") >= min_baskets).withColumn("dish", F.monotonically_increasing_id())
 
 
-def _baskets(common: DataFrame) -> DataFrame:
-    """One sorted array per order, which is no longer than the menu however many lines the order has."""
-    return common.groupBy("order_number").agg(F.sort_array(F.collect_list("dish")).alias("dishes")).select("dishes")
+def _distinct_baskets(common: DataFrame) -> DataFrame:
+    """Each sorted array of ``dishes``, no longer than the menu, and its number of ``copies``."""
+    baskets = common.groupBy("order_number").agg(F.sort_array(F.collect_list("dish")).alias("dishes"))
+    return baskets.groupBy("dishes").agg(F.count("*").alias("copies"))
 
 
 def _count_pairs(common: DataFrame, longest: int) -> DataFrame:
@@ -88,8 +84,7 @@ def _count_pairs(common: DataFrame, longest: int) -> DataFrame:
         others = common.withColumnRenamed("dish", "other_dish")
         met = grid_join(common, others, "order_number", rows_per_slice=_DISHES_PER_TASK)
         return met.where("dish < other_dish").groupBy("dish", "other_dish").agg(F.count("*").alias("baskets"))
-    distinct = _baskets(common).where(F.size("dishes") > 1).groupBy("dishes").agg(F.count("*").alias("copies"))
-    firsts = distinct.select("*", F.posexplode("dishes").alias("position", "dish"))
+    firsts = _distinct_baskets(common).select("*", F.posexplode("dishes").alias("position", "dish"))
     later = F.slice("dishes", F.col("position") + 2, F.size("dishes"))
     pairs = firsts.select("dish", F.explode(later).alias("other_dish"), "copies")
     return pairs.groupBy("dish", "other_dish").agg(F.sum("copies").alias("baskets"))

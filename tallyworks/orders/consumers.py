@@ -57,7 +57,7 @@ class ConsumerGroup:
         return serve_totals(totals, keys, self.folder, self.every, growing)
 
     def run(self, writer: DataStreamWriter, settings: dict[str, str] | None = None) -> int:
-        """Run a :func:`counted_writer` from the group's progress; returns the rows that this run wrote."""
+        """Run ``writer`` from the group's stored progress, as :func:`run_stream` does."""
         return run_stream(self.spark, writer, f"{self.folder}/progress", self.every, settings)
 
     @property
@@ -75,7 +75,16 @@ def consume_to_table(group: ConsumerGroup) -> Consumed:
 
 def consume_to_console(group: ConsumerGroup, rows_shown: int = 100) -> int:
     """Print the first ``rows_shown`` valid records of each batch, and return the number consumed."""
-    return group.run(counted_writer(_keyed_lines(group)).format("console").options(numRows=rows_shown, truncate=False))
+    consumed = 0
+
+    # Spark's console sink would fetch the whole batch just to print its start.
+    def show(lines: DataFrame, _batch_id: int) -> None:
+        nonlocal consumed
+        lines.show(rows_shown, truncate=False)
+        consumed += lines.count()
+
+    group.run(_keyed_lines(group).writeStream.foreachBatch(show))
+    return consumed
 
 
 def consume_to_csv(group: ConsumerGroup) -> Consumed:

@@ -41,7 +41,8 @@ def suggest_songs(playlists: DataFrame, count: int = 10) -> DataFrame:
     links = playlists.select(F.col("playlist_id").alias("holder"), F.explode("songs").alias("item"))
     found = find_communities(links)
     communities = found.holders.select("holder", "community")
-    charts = _charts(links.join(communities, "holder"), found.items.select("item", F.col("degree").alias("overall")))
+    songs = found.items.select("item", F.col("degree").alias("overall"))
+    charts = _charts(links.join(communities, "holder", "left"), songs)
     extents = charts.groupBy("community").agg(F.min("position").alias("first"), F.count("*").alias("length"))
     overall_length = found.items.count()
 
@@ -54,7 +55,7 @@ def suggest_songs(playlists: DataFrame, count: int = 10) -> DataFrame:
     )
     offer = F.struct(F.col("community").isNull().alias("is_overall"), "position", "item")
     offers = (
-        consulted.join(charts, "position")
+        consulted.join(charts, "position", "left")
         .groupBy("playlist_id")
         .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
     )

@@ -23,7 +23,7 @@ class MessageSchema:
         if document.get("required"):
             raise ValueError(f"Schema {row.schema_id} has required members, which are not supported")
         member_types = {name: member["type"] for name, member in document.get("properties", {}).items()}
-        return cls(row.schema_id, row.schema_version, member_types, document.get("additionalProperties", True))
+        return cls(row.schema_id, row.schema_version, member_types, document.get("additionalProperties") is not False)
 
 
 def schema_versions(registry: DataFrame, subject: str) -> list[MessageSchema]:

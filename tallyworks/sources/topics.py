@@ -16,6 +16,7 @@ from tallyworks.sources.folders import Folder
 from tallyworks.sources.tables import SCHEMAS, stream_parquet
 
 PARTITIONS = 3
+_BATCH_RECORDS_PER_CORE = 2_000_000
 _RECORD = SCHEMAS["order_topic"]
 
 
@@ -82,8 +83,13 @@ class KafkaTopic:
     options: Mapping[str, str] = field(repr=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        # minPartitions lets the whole cluster read, however few partitions the topic has.
-        defaults = {"startingOffsets": "earliest", "minPartitions": str(spark.sparkContext.defaultParallelism)}
+        cores = spark.sparkContext.defaultParallelism
+        defaults = {
+            "startingOffsets": "earliest",
+            # Lets the whole cluster read, however few partitions the topic has.
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * _BATCH_RECORDS_PER_CORE),
+        }
         reader = spark.readStream.format("kafka").options(**defaults | dict(self.options))
         return from_kafka_columns(reader.option("subscribe", self.name).load())
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.communities import find_communities
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.heavy_hitters import heavy_hitters
+from tallyworks.operators.itemsets import frequent_itemsets
 from tallyworks.operators.pagerank import pagerank
 from tallyworks.operators.running import with_maxima_before, with_sums_before
 from tallyworks.operators.selection import first_per_key, last_per_key
@@ -143,6 +144,13 @@ def test_no_similar_pair_is_missed(spark, draw, threshold):
     assert_same_rows(similar_sets(rows, threshold), expected)
 
 
+def test_every_subset_of_a_frequent_basket_is_frequent(spark):
+    rows = [(list("abcdefghij"), 3), (list("abcdefghijk"), 2), (list("k"), 2), ([], 9)]
+    subsets = (list(items) for size in range(1, 11) for items in itertools.combinations("abcdefghij", size))
+    found = frequent_itemsets(frame(spark, rows, "items array<string>, copies bigint"), min_baskets=5)
+    assert_same_rows(found, [(items, 5) for items in subsets])
+
+
 def test_heavy_hitters_survive_a_long_tail(spark, draw):
     values = ["hot"] * 1000 + ["borderline"] * 150 + ["just short"] * 149 + [f"rare {n}" for n in range(1701)]
     draw.shuffle(values)
