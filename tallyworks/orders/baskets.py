@@ -19,7 +19,7 @@ def pair_rules(export: DataFrame, min_baskets: int = 5) -> DataFrame:
     Dishes too rare to qualify are dropped first, and equal baskets are counted once.
     """
     contents = materialize(_contents(export))
-    all_baskets = _count_baskets(contents)
+    all_baskets = _count_baskets(export)
     dishes = materialize(_common_dishes(contents, min_baskets))
     common = contents.join(dishes, "item_name").select("order_number", "dish")
 
@@ -42,7 +42,7 @@ def pair_rules(export: DataFrame, min_baskets: int = 5) -> DataFrame:
 def frequent_sets(export: DataFrame, min_baskets: int = 5, one_in: int = 200) -> DataFrame:
     """All sets of dishes, of any size, in at least ``min_baskets`` baskets and at least one basket in ``one_in``."""
     contents = materialize(_contents(export))
-    needed = max(min_baskets, -(-_count_baskets(contents) // one_in))
+    needed = max(min_baskets, -(-_count_baskets(export) // one_in))
     common = join_summary(contents, _common_dishes(contents, needed), ["item_name"], "left_semi")
     baskets = materialize(_distinct_baskets(common.withColumnRenamed("item_name", "dish")))
     found = frequent_itemsets(baskets.withColumnRenamed("dishes", "items"), needed)
@@ -58,8 +58,9 @@ def _contents(export: DataFrame) -> DataFrame:
     return export.where(all_present("order_number", "item_name")).select("order_number", "item_name").distinct()
 
 
-def _count_baskets(contents: DataFrame) -> int:
-    return contents.select("order_number").distinct().count()
+def _count_baskets(export: DataFrame) -> int:
+    """Counted in the export, where an order's lines still lie together and combine before the shuffle."""
+    return export.where(all_present("item_name")).agg(F.count_distinct("order_number")).first()[0]
 
 
 def _common_dishes(contents: DataFrame, min_baskets: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Publishing the restaurant's CSV export, one schema-checked message per line."""
 
+import math
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.types import DoubleType, NumericType, StructField
 
 from tallyworks.functions.text import read_number
 from tallyworks.orders.messages import MEMBERS, SUBJECT, framed
+from tallyworks.plans.barriers import with_pinned
 from tallyworks.plans.workspace import materialized
 from tallyworks.sources.csv_files import stream_csv
 from tallyworks.sources.folders import Folder
@@ -23,14 +25,15 @@ def encode(lines: DataFrame, schema: MessageSchema) -> DataFrame:
     A cell is refused if it cannot be written with its member's JSON type, or if the schema has no place for
     it. Null cells are left out of the message.
     """
-    values = {}
+    values = []
     for member in MEMBERS:
         allowed = schema.allows_other_members or member.name in schema.member_types
-        values[member] = F.when(F.lit(allowed), _as_json_type(lines.schema[member.column], member.type_in(schema)))
-    refused = (F.when(F.col(m.column).isNotNull() & value.isNull(), m.name) for m, value in values.items())
-    message = F.to_json(F.struct(*(value.alias(m.name) for m, value in values.items())), {"ignoreNullFields": "true"})
-    checked = lines.withColumn("rejected_member", F.coalesce(*refused))
-    return checked.withColumn("msg_value", F.when(F.col("rejected_member").isNull(), framed(message, schema)))
+        value = _as_json_type(lines.schema[member.column], member.type_in(schema))
+        values.append(F.when(F.lit(allowed), value).alias(member.name))
+    refused = (F.when(F.col(m.column).isNotNull() & F.col("message")[m.name].isNull(), m.name) for m in MEMBERS)
+    checked = with_pinned(lines, message=F.struct(*values)).withColumn("rejected_member", F.coalesce(*refused))
+    encoded = framed(F.to_json("message", {"ignoreNullFields": "true"}), schema)
+    return checked.withColumn("msg_value", F.when(F.col("rejected_member").isNull(), encoded)).drop("message")
 
 
 def publish(
@@ -68,6 +71,10 @@ def _as_json_type(field: StructField, json_type: str) -> Column:
     cell = F.col(field.name)
     if json_type == "string":
         return cell.cast("string")
-    if json_type == "number":
-        return cell if isinstance(field.dataType, NumericType) else read_number(cell, DoubleType())
-    raise ValueError(f"Cannot publish {field.name} as JSON type {json_type}")
+    if json_type != "number":
+        raise ValueError(f"Cannot publish {field.name} as JSON type {json_type}")
+    if isinstance(field.dataType, NumericType):
+        return cell
+    # Too many digits overflow to infinity, for which JSON has no number.
+    number = read_number(cell, DoubleType())
+    return F.when(F.abs(number) < math.inf, number)

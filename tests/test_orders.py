@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.orders import audits, baskets, consumers, expected_sql, forecast, live, messages, queries
 from tallyworks.orders.consumers import ConsumerGroup
 from tallyworks.orders.flow import run_order_flow
-from tallyworks.orders.publisher import publish
+from tallyworks.orders.publisher import encode, publish
 from tallyworks.sources.registry import latest_schema
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.topics import FolderTopic
@@ -113,6 +113,12 @@ def test_the_publisher_follows_a_newly_registered_schema(spark, group, tmp_path)
     assert_same_rows(rejected, [(1, None, "Soup", "2", "3.5", 1, "Total products")])
 
 
+def test_a_number_too_large_for_json_is_rejected_instead_of_sent_as_text(spark, group):
+    lines = frame(spark, [(1, None, "Soup", "9" * 400, "1", 1)], "takeaway_orders")
+    encoded = encode(lines, latest_schema(group.registry, messages.SUBJECT))
+    assert_same_rows(encoded.select("rejected_member", "msg_value"), [("Quantity", None)])
+
+
 def test_two_publishers_can_take_turns_on_one_topic(spark, group, tmp_path):
     write_export(tmp_path / "export", "1.csv", "1,,Soup,2,3.5,1")
     for name in ("first", "second"):
