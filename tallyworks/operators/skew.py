@@ -12,6 +12,9 @@ from tallyworks.session import shuffle_width
 # result, and holds less than one part in this many of the work.
 MAX_HOT_KEYS = 10_000
 
+# Cells go to tasks by hash, which is even only with several for each.
+_CELLS_PER_TASK = 32
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to an aggregate with one row per key.
@@ -49,12 +52,7 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", r
     if how == "inner":
         left = left.where(F.col(key).isNotNull())
 
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    shapes = sides.groupBy(key).agg(
-        _slice_count(F.count_if("is_left"), rows_per_slice).alias("_height"),
-        _slice_count(F.count_if(~F.col("is_left")), rows_per_slice).alias("_width"),
-    )
-    grids = _heaviest(shapes, key, F.col("_height") * F.col("_width"))
+    grids = _hot_grids(left, right, key, rows_per_slice)
 
     def in_cells(side: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
         return (
@@ -72,7 +70,25 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", r
     return joined.where(F.col("_matched") | (F.col("_width") == 1)).drop("_row", "_column", "_width", "_matched")
 
 
-def _slice_count(rows: Column, rows_per_slice: int) -> Column:
+def _hot_grids(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
+    """The slices of each hot key on the left (``_height``) and on the right (``_width``).
+
+    Every slice copies the other side once more, so slices grow once a key has enough cells to fill all tasks.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    shapes = sides.groupBy(key).agg(
+        _slice_count(F.count_if("is_left"), rows_per_slice).alias("_height"),
+        _slice_count(F.count_if(~F.col("is_left")), rows_per_slice).alias("_width"),
+    )
+    cells = F.col("_height").cast("double") * F.col("_width")
+    enough = F.lit(_CELLS_PER_TASK * shuffle_width(left.sparkSession))
+    growth = F.greatest(F.sqrt(cells / enough), F.lit(1.0))
+    return _heaviest(shapes, key, cells).withColumns(
+        {side: F.least(_slice_count(F.col(side), growth), enough) for side in ("_height", "_width")}
+    )
+
+
+def _slice_count(rows: Column, rows_per_slice: Column | int) -> Column:
     return F.greatest(F.ceil(rows / rows_per_slice), F.lit(1))
 
 

@@ -31,7 +31,7 @@ def run_stream(
     """Resume ``writer`` from ``checkpoint``. For a :func:`counted_writer`, returns the rows that this run wrote.
 
     By default the run ends once it has caught up. With an interval such as ``"10 seconds"`` for ``every``
-    it keeps going, and an interrupt is its normal end. ``settings`` hold for this query alone.
+    it keeps going, and an interrupt is its normal end. ``settings`` hold for this query's operators.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with session_settings(spark, settings or {}):

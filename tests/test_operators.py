@@ -74,6 +74,14 @@ def test_a_grid_join_spreads_one_key_over_all_tasks(spark):
     assert max(row["count"] for row in per_task.collect()) < 0.35 * 300 * 300
 
 
+@pytest.mark.parametrize(("tall", "wide"), [(200_000, 2), (1500, 1500)])
+def test_a_grid_join_stays_exact_when_its_slices_have_to_grow(spark, tall, wide):
+    left = spark.range(tall).selectExpr("'hot' AS key", "id AS a")
+    right = spark.range(wide).selectExpr("'hot' AS key", "id AS b")
+    pairs = grid_join(left, right, "key", "left", rows_per_slice=1).agg(F.count("*"), F.count_distinct("a", "b"))
+    assert tuple(pairs.first()) == (tall * wide, tall * wide)
+
+
 def test_only_hot_keys_are_sliced(spark):
     rows = frame(spark, [(None, n) for n in range(1000)] + [("rare", 1), ("rare", 2)], "key string, n int")
     sizes = Counter((row.key, row.slice) for row in with_slices(rows, "key", 100).collect())
