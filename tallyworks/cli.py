@@ -59,8 +59,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:32}{query.__doc__}")
+        print("".join(f"{name:32}{query.__doc__}\n" for name, query in named_queries().items()), end="")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
