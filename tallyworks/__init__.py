@@ -1 +1,8 @@
 """Batch and streaming PySpark jobs for vehicle sales, a support desk, takeaway orders and playlists."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get this package's functions with their closures, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

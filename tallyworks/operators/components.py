@@ -8,58 +8,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tallyworks.plans.workspace import materialize
+from tallyworks.operators.skew import salted_join
+from tallyworks.plans.workspace import Workspace
 
+# A task joins up at most this many edges at a time, however large its partition is.
+_EDGES_IN_MEMORY = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, into: Workspace | None = None) -> DataFrame:
     """Give each ``node`` of ``edges`` (``source``, ``target``) a ``root``: one member of its component.
 
-    Each task reduces the edges it holds to local roots. A node that got different roots in different tasks
-    links those roots, and these links are the smaller graph of the next pass. Roots are drawn by a fresh hash
+    Each task reduces the edges it holds to local roots by union-find. A node that got different roots in different
+    tasks links those roots, and these links are the smaller graph of the next pass. Roots are drawn by a fresh hash
     in each pass, so the number of passes grows with the logarithm of the graph's size, not with its diameter.
+    The result is stored in the workspace ``into``, or else until the application ends.
     """
-    levels: list[DataFrame] = []
-    for seed in itertools.count():
-        # A node has at most one row per task here, however many edges it has.
-        rooted = _local_roots(edges, seed).withColumn("root", F.min("local_root").over(Window.partitionBy("node")))
-        is_link = F.col("local_root") != F.col("root")
-        remaining = Observation()
-        rooted = materialize(rooted.distinct().observe(remaining, F.count_if(is_link).alias("links")))
-        levels.append(rooted.where(~is_link).select("node", "root"))
-        if not remaining.get["links"]:
-            break
-        edges = rooted.where(is_link).select(F.col("local_root").alias("source"), F.col("root").alias("target"))
+    with Workspace(edges.sparkSession) as work:
+        levels: list[DataFrame] = []
+        for seed in itertools.count():
+            # A node has one row per share of the edges here, however many edges it has.
+            local = _local_roots(edges, seed)
+            rooted = local.withColumn("root", F.min("local_root").over(Window.partitionBy("node")))
+            is_link = F.col("local_root") != F.col("root")
+            remaining = Observation()
+            rooted = work.store(rooted.distinct().observe(remaining, F.count_if(is_link).alias("links")))
+            levels.append(rooted.where(~is_link).select("node", "root"))
+            if not remaining.get["links"]:
+                break
+            edges = rooted.where(is_link).select(F.col("local_root").alias("source"), F.col("root").alias("target"))
 
-    roots = levels.pop()
-    for level in reversed(levels):
-        followed = level.join(roots.toDF("root", "final_root"), "root", "left")
-        roots = materialize(followed.select("node", F.coalesce("final_root", "root").alias("root")))
-    return roots
+        roots = levels.pop()
+        while levels:
+            followed = salted_join(levels.pop(), roots.toDF("root", "final_root"), "root", "left")
+            roots = followed.select("node", F.coalesce("final_root", "root").alias("root"))
+        return into.store(roots) if into else work.result(roots)
 
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        held = pa.concat_batches(received)
-        encoded = pa.concat_arrays([held["source"], held["target"]]).dictionary_encode()
-        codes, nodes = encoded.indices.to_numpy(), encoded.dictionary
-        draws = np.empty(len(nodes), np.int64)
-        draws[codes] = np.concatenate([held["source_draw"], held["target_draw"]])
-        by_draw = np.argsort(draws, kind="stable")
-        nodes, ends = nodes.take(by_draw), np.argsort(by_draw)[codes].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "local_root": nodes.take(root)})
+def _bounded_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _EDGES_IN_MEMORY:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
 
-    # Any division of the edges is correct. Rebalancing keeps most neighbourhoods together, yet cuts up a
-    # hub's, so that no task holds more than the advisory partition size.
+def _union_find(held: pa.RecordBatch) -> pa.RecordBatch:
+    """The node of lowest draw in each component of the edges held."""
+    encoded = pa.concat_arrays([held["source"], held["target"]]).dictionary_encode()
+    codes, nodes = encoded.indices.to_numpy(), encoded.dictionary
+    draws = np.empty(len(nodes), np.int64)
+    draws[codes] = np.concatenate([held["source_draw"], held["target_draw"]])
+    by_draw = np.argsort(draws, kind="stable")
+    nodes, ends = nodes.take(by_draw), np.argsort(by_draw)[codes].reshape(2, -1)
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"node": nodes, "local_root": nodes.take(root)})
+
+
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    # Any division of the edges is correct. Rebalancing keeps most neighbourhoods together, yet cuts up a hub's.
     shares = edges.select("source", "target").hint("rebalance", "source")
     drawn = shares.withColumns({f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
-    return drawn.mapInArrow(find_roots, shares.toDF("node", "local_root").schema.toNullable())
+    schema = shares.toDF("node", "local_root").schema.toNullable()
+    return drawn.mapInArrow(lambda batches: map(_union_find, _bounded_shares(batches)), schema)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.plans.barriers import with_pinned
@@ -15,6 +15,9 @@ MAX_HOT_KEYS = 10_000
 # Cells go to tasks by hash, which is even only with several for each.
 _CELLS_PER_TASK = 32
 
+# A key with more rows than this is spread over several tasks.
+_HOT_ROWS = 100
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to an aggregate with one row per key.
@@ -27,6 +30,47 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(with_pinned(summary, **{key: F.col(key) for key in keys}), list(keys), how)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, hot_keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` of any size that has few rows per key.
+
+    The rows of a hot key are cut into slices, and only that key's rows of ``table`` are copied to each slice.
+    ``how`` may be any type that keeps no unmatched row of ``table``. ``rows`` is read twice, unless
+    ``hot_keys_from`` offers the same keys at less cost.
+    """
+    slices = F.least(_slice_count(F.count("*"), _HOT_ROWS), F.lit(shuffle_width(rows.sparkSession)))
+    counted = (rows if hot_keys_from is None else hot_keys_from).groupBy(key).agg(slices.alias("_slices"))
+    hot = _heaviest(counted, key, F.col("_slices"))
+    sliced = _with_hot_key_columns(rows, hot, key).withColumn("_slice", F.pmod("_salt", "_slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    copied = _with_hot_key_columns(table, hot, key).withColumn("_slice", every_slice)
+    return sliced.drop("_salt", "_slices").join(copied.drop("_salt", "_slices"), [key, "_slice"], how).drop("_slice")
+
+
+def with_group_totals(rows: DataFrame, key: str, *, hot_keys_from: DataFrame | None = None, **totals: Column) -> DataFrame:
+    """Add aggregates over all rows of the same ``key`` to each row, as a window would, but gather no hot key.
+
+    The totals of hot keys are combined across tasks and broadcast, and their rows are scattered. All other keys
+    go through a window. Finding the hot keys costs a shuffle of all keys, unless a sample of ``rows`` is given as
+    ``hot_keys_from``; the result is the same.
+    """
+    exact = [total.alias(f"_hot_{name}") for name, total in totals.items()]
+    slices = _slice_count(F.count("*"), _HOT_ROWS if hot_keys_from is None else 1).alias("_slices")
+    if hot_keys_from is None:
+        hot = _heaviest(rows.groupBy(key).agg(slices, *exact), key, F.col("_slices"))
+    else:
+        likely = _heaviest(hot_keys_from.groupBy(key).agg(slices), key, F.col("_slices"))
+        hot_rows = rows.join(F.broadcast(likely), F.col(key).eqNullSafe(F.col("_hot_key")))
+        hot = hot_rows.groupBy("_hot_key", "_slices").agg(*exact)
+    marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    is_hot = F.col("_slices").isNotNull()
+    salted = marked.withColumn("_salt", F.when(is_hot, F.xxhash64(*rows.columns, F.spark_partition_id())))
+    group = Window.partitionBy(key, "_salt")
+    chosen = {name: F.when(is_hot, F.col(f"_hot_{name}")).otherwise(total.over(group)) for name, total in totals.items()}
+    return salted.select(*rows.columns, *(total.alias(name) for name, total in chosen.items()))
+
+
 def with_slices(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
     """Add ``slice``, which cuts each key into groups of about ``rows_per_slice`` rows, and their number ``slices``."""
     hot = _heaviest(

@@ -10,10 +10,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.session import is_single_machine
+from tallyworks.session import is_single_machine, session_settings
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.tables import store_table
 
+# Spark otherwise keeps a query's shuffle files until its plan happens to be garbage-collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path below the shared folder that ``spark.checkpoint.dir`` names."""
@@ -41,6 +44,43 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Workspace:
+    """The intermediate tables of one computation of several steps. They are removed when its block ends.
+
+    A step's shuffle files go as soon as its table is written, so the disk holds only what later steps read.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, Folder]] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Cut the lineage of ``rows`` by writing them to the shared folder."""
+        folder = Folder(self._spark, new_folder(self._spark, "intermediate"))
+        with session_settings(self._spark, _FREE_SHUFFLES):
+            table = store_table(rows, folder.uri)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that no later step reads."""
+        for table, folder in self._tables:
+            if any(table is released for released in tables):
+                folder.remove()
+        self._tables = [entry for entry in self._tables if all(entry[0] is not released for released in tables)]
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as a table that outlives the block, until the application ends."""
+        with session_settings(self._spark, _FREE_SHUFFLES):
+            return materialize(rows)
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
