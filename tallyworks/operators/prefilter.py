@@ -21,8 +21,15 @@ def with_may_match(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left_semi`` join that shuffles little more of ``rows`` than what ``few`` matches."""
-    return with_may_match(rows, few, key).where("may_match").drop("may_match").join(few, key, how)
+    """An ``inner``, ``left_semi`` or ``left`` join that shuffles little more of ``rows`` than what ``few`` matches.
+
+    A left join reads ``rows`` a second time, to pass the rest by.
+    """
+    marked = with_may_match(rows, few, key)
+    joined = marked.where("may_match").drop("may_match").join(few, key, how)
+    if how != "left":
+        return joined
+    return joined.unionByName(marked.where(~F.col("may_match")).drop("may_match"), allowMissingColumns=True)
 
 
 def _bit(hashed: Column) -> Column:
