@@ -32,7 +32,7 @@ def text_udf(function: Callable[..., pa.Array], returns: str, size: int = SLICE_
         parts = [function(*(column[rows].cast(pa.string()) for column in texts)) for rows in slices(*texts, size=size)]
         return pa.concat_arrays(parts)
 
-    return F.arrow_udf(by_slice, returns, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(by_slice, returns)
 
 
 def as_struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:

@@ -60,8 +60,8 @@ def fit_language_tagger(
     """
     texts = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8(body()).alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    passages_in_text = F.ceil(F.length("text") / _PASSAGE_CHARACTERS)
-    available = dict(texts.groupBy("lang").agg(F.sum(passages_in_text)).take(MAX_LANGUAGES + 1))
+    sizes = texts.select("lang", F.xxhash64("text"), F.ceil(F.length("text") / _PASSAGE_CHARACTERS).alias("passages"))
+    available = dict(sizes.distinct().groupBy("lang").agg(F.sum("passages")).take(MAX_LANGUAGES + 1))
     if len(available) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
 

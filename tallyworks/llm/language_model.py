@@ -44,14 +44,11 @@ class FrequentTokens:
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each token's rank, or -1 if it is not among the frequent ones, and its symbol."""
-        ranks = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
-        data, starts = joined_bytes(tokens)
-        two_bytes_at = np.ndarray(len(data) + 2, "<u2", b"  " + data + b" ", strides=(1,))
-        is_word = np.diff(starts) > 1
-        beginning, ending = (mix(two_bytes_at[at].astype(np.uint64) * is_word) for at in (starts[:-1] + 2, starts[1:] - 1))
-        classes = (maxent.SYMBOLS - _OWN_SYMBOLS) // maxent.WIDTH
-        shared = _OWN_SYMBOLS + (beginning % classes * maxent.WIDTH + ending % maxent.WIDTH).astype(np.int64)
-        return ranks, np.where((ranks >= 0) & (ranks < _OWN_SYMBOLS), ranks, shared)
+        encoded = tokens.dictionary_encode()
+        distinct, entries = encoded.dictionary, encoded.indices.to_numpy()
+        ranks = pc.index_in(distinct, self.tokens).fill_null(-1).to_numpy()
+        symbols = np.where((ranks >= 0) & (ranks < _OWN_SYMBOLS), ranks, _shared_symbols(distinct))
+        return ranks.take(entries), symbols.take(entries)
 
 
 @dataclass(frozen=True)
@@ -140,6 +137,16 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.strings(), words.counts
 
 
+def _shared_symbols(tokens: pa.Array) -> np.ndarray:
+    """A class by the first two bytes of each token, and a place in it by the last two."""
+    data, starts = joined_bytes(tokens)
+    two_bytes_before = np.ndarray(len(data) + 2, "<u2", b"  " + data + b" ", strides=(1,))
+    ends = np.array([two_bytes_before[starts[:-1] + 2], two_bytes_before[starts[1:] - 1]], np.uint64)
+    beginning, ending = mix(ends * (np.diff(starts) > 1))
+    classes = (maxent.SYMBOLS - _OWN_SYMBOLS) // maxent.WIDTH
+    return _OWN_SYMBOLS + (beginning % classes * maxent.WIDTH + ending % maxent.WIDTH).astype(np.int64)
+
+
 def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     return (_tokens(batch["text"][rows]) for batch in batches for rows in slices(batch["text"], size=_SLICE_BYTES))
 

@@ -26,9 +26,7 @@ def remove_repeated_chunks(docs: DataFrame, *, min_lines: int = 2, window: int =
     Rewrites ``text`` and adds ``n_lines`` (before) and ``removed_lines`` (their sorted numbers, from 0). A null text
     stays null and has no lines; a text that loses all its lines becomes empty.
     """
-    if min_lines < 2 or window < 1:
-        raise ValueError("A chunk has at least two lines, and the rolling hash covers at least one.")
-    chunks = F.inline(let(lines(body()), lambda own: _chunks(own, min_lines, window)))
+    chunks = F.inline(line_chunks(body(), min_lines, window))
     with Workspace(docs.sparkSession) as work:
         # Only fingerprints are shuffled to find the suspects, and only the suspects' bytes to compare them.
         placed = work.store(docs.select(identity().alias("document"), "text").select("document", chunks))
@@ -42,8 +40,14 @@ def remove_repeated_chunks(docs: DataFrame, *, min_lines: int = 2, window: int =
     return with_lines_removed(with_findings(docs, removals))
 
 
+def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:
+    """An array with the ``first_line``, ``n_lines`` and ``fingerprint`` of each chunk; null for too few lines."""
+    if min_lines < 2 or window < 1:
+        raise ValueError("A chunk has at least two lines, and the rolling hash covers at least one.")
+    return let(lines(text), lambda own_lines: _chunks(own_lines, min_lines, window))
+
+
 def _chunks(own_lines: Column, min_lines: int, window: int) -> Column:
-    """An array with the ``first_line``, ``n_lines`` and ``fingerprint`` of each chunk of one text."""
     count = F.size(own_lines)
 
     def rolling(hashes: Column) -> Column:

@@ -15,14 +15,14 @@ WIDTH = 32
 SYMBOLS = WIDTH * WIDTH
 BUCKETS = 1 << 17
 
-# How far back each feature looks: the bigram, the trigram and two skip-grams.
-CONTEXTS = ((1,), (1, 2), (2,), (3,))
+# How far back each feature looks: the bigram, the trigram and the skip-gram.
+CONTEXTS = ((1,), (1, 2), (2,))
 
-_TOKENS_PER_BATCH = 1024
-_LEARNING_RATE = 0.7
+_TOKENS_PER_BATCH = 512
+_LEARNING_RATE = 2.0
 _WARM_UP_USES = 40
 _LARGEST_LOGIT = 60
-_ONES = np.ones(WIDTH, np.float32)
+_WHOLE_ROW = np.dtype((np.void, WIDTH * np.float32().nbytes))
 
 
 @dataclass(frozen=True)
@@ -45,50 +45,57 @@ def unigram_weights(mass: np.ndarray) -> Weights:
 def log10_probabilities(weights: Weights, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The log10 probability of each symbol given those before it, for sequences of ``lengths`` laid end to end."""
     parts = []
-    for decisions, rows, outcomes in _batches(symbols, lengths):
-        odds = _odds(weights, decisions, rows)
-        chances = odds[np.arange(len(odds)), outcomes].astype(float) / np.einsum("ij->i", odds)
-        parts.append(np.log10(chances).reshape(2, -1).sum(axis=0))
+    for decisions, rows, outcomes in _batches(symbols, _contexts(symbols, lengths)):
+        odds, totals = _odds(weights.bias.take(decisions, axis=0), weights.rows.take(rows, axis=0))
+        parts.append(np.log10(odds.take(outcomes).astype(float) / totals).reshape(2, -1).sum(axis=0))
     return np.concatenate(parts)
 
 
 def learn(weights: Weights, symbols: np.ndarray, lengths: np.ndarray) -> None:
-    """Change ``weights`` by one pass of gradient steps over the sequences. A row's steps shrink as it is used."""
-    # Two floats are added as one complex number, which halves the scattered writes.
-    pairs, columns = weights.rows.view(np.complex64).reshape(-1), np.arange(WIDTH // 2)
-    for decisions, rows, outcomes in _batches(symbols, lengths):
-        errors = _odds(weights, decisions, rows)
-        errors *= (-1 / (errors @ _ONES))[:, None]
-        errors[np.arange(len(errors)), outcomes] += 1
-        before = weights.uses[rows]
-        np.add.at(weights.uses, rows.reshape(-1), 1.0)
-        after = weights.uses[rows]
-        # A row that one batch uses many times moves by at most twice its mean gradient.
-        rates = np.minimum(_LEARNING_RATE / np.sqrt(after + _WARM_UP_USES), 2 / (after - before)).astype(np.float32)
-        for row, rate in zip(rows, rates):
-            steps = (errors * rate[:, None]).view(np.complex64)
-            np.add.at(pairs, ((row * len(columns))[:, None] + columns).reshape(-1), steps.reshape(-1))
-
-
-def _odds(weights: Weights, decisions: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights.bias.take(decisions, axis=0)
-    for row in rows:
-        logits += weights.rows.take(row, axis=0)
-    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-
-
-def _batches(symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The decisions of a few tokens at a time, all classes first: their bias rows, feature rows and outcomes."""
+    """Change ``weights`` by one pass of gradient steps over the tokens, in random order and small batches.
+
+    A row's steps shrink as it is used. As in lock-free descent (Niu et al., 2011), of the steps that one batch takes
+    on the same row the last stands, so the commonest contexts cannot overshoot.
+    """
+    order = np.random.default_rng(0).permutation(len(symbols))
+    for decisions, rows, outcomes in _batches(symbols[order], _contexts(symbols, lengths).take(order, axis=1)):
+        active, uses = weights.rows.take(rows, axis=0), weights.uses.take(rows) + 1
+        errors, totals = _odds(weights.bias.take(decisions, axis=0), active)
+        errors.reshape(-1)[outcomes] -= totals
+        rates = _LEARNING_RATE / np.sqrt(uses.astype(np.float32) + _WARM_UP_USES) / totals
+        for own, rate in zip(active, rates):
+            own -= np.einsum("ij,i->ij", errors, rate)
+        weights.rows.view(_WHOLE_ROW).put(rows, active.view(_WHOLE_ROW))
+        weights.uses.put(rows, uses)
+
+
+def _odds(logits: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unnormalised softmax of each decision once its ``active`` rows are added to ``logits``, and its total."""
+    for own in active:
+        logits += own
+    odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+    return odds, np.einsum("ij->i", odds)
+
+
+def _contexts(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash per feature and token. Before the start of a sequence stands a symbol of its own."""
     _, position = expand(lengths)
-    contexts = np.zeros((len(CONTEXTS), len(symbols)), np.int64)
+    earlier = {back: np.where(position >= back, np.roll(symbols, back), SYMBOLS) for back in set().union(*CONTEXTS)}
+    contexts = np.empty((len(CONTEXTS), len(symbols)), np.int32)
     for number, distances in enumerate(CONTEXTS):
-        for distance in distances:
-            earlier = np.where(position >= distance, np.roll(symbols, distance), SYMBOLS)
-            contexts[number] = contexts[number] * (SYMBOLS + 1) + earlier
-        contexts[number] = (contexts[number] * len(CONTEXTS) + number) * (WIDTH + 1)
+        code = sum(earlier[back] * (SYMBOLS + 1) ** back for back in distances) + number
+        contexts[number] = mix(code.view(np.uint64)) & np.uint64(BUCKETS - 1)
+    return contexts
+
+
+def _batches(symbols: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The decisions of a few tokens at a time, all classes first.
+
+    Gives their rows of the bias, their rows for each feature, and their outcomes as places among all their choices.
+    """
     for start in range(0, len(symbols), _TOKENS_PER_BATCH):
         batch = slice(start, start + _TOKENS_PER_BATCH)
         classes, places = np.divmod(symbols[batch], WIDTH)
         decisions = np.concatenate([np.zeros_like(classes), classes + 1])
-        features = np.tile(contexts[:, batch], 2) + decisions
-        yield decisions, mix(features.view(np.uint64)).view(np.int64) & (BUCKETS - 1), np.concatenate([classes, places])
+        rows = (np.hstack([contexts[:, batch]] * 2) + decisions) & (BUCKETS - 1)
+        yield decisions, rows, np.arange(len(decisions)) * WIDTH + np.concatenate([classes, places])

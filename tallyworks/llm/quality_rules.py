@@ -20,17 +20,18 @@ BUCKETS = 1 << 14
 
 _SYMBOLS = "[#*$%&|<>]"
 _REPEAT_WORDS = 5
+_NGRAMS_PER_WORD = 3
 # The trusted counts are smoothed with this many n-grams of the raw corpus.
 _PRIOR_NGRAMS = 2_000
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame) -> list[float]:
-    """For each bucket, the logarithm of its probability in all ``trusted`` texts over that in all ``raw`` texts.
+def fit_log_ratios(docs: DataFrame, trusted: Column, raw: Column | None = None) -> list[float]:
+    """For each bucket, the logarithm of its probability in the ``trusted`` texts over that in the ``raw`` ones.
 
-    The n-grams are words, pairs of words and the last two characters of words, all as they are written.
-    Without trusted words every ratio is 0.
+    Both are conditions on ``docs``, and by default all rows are raw. The n-grams are words, pairs of words and the last
+    two characters of words, all as they are written. Without trusted words every ratio is 0.
     """
-    trusted_counts, raw_counts = _count_ngrams(trusted), _count_ngrams(raw)
+    trusted_counts, raw_counts = _count_ngrams(docs, trusted, F.lit(True) if raw is None else raw)
     trusted_total, raw_total = sum(trusted_counts) + _PRIOR_NGRAMS, sum(raw_counts) + BUCKETS
     return [
         math.log((own * raw_total / (other + 1) + _PRIOR_NGRAMS) / trusted_total)
@@ -73,7 +74,7 @@ def with_quality_verdicts(
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), ratio)
 
     def of_words(words: Column) -> Column:
-        return let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: measures(words, hashes))
+        return let(F.transform(words, lambda word: F.hash(word)), lambda hashes: measures(words, hashes))
 
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
@@ -83,40 +84,43 @@ def with_quality_verdicts(
 
 def _buckets(word: Column, word_hash: Column, previous_hash: Column) -> list[Column]:
     """The buckets of the n-grams that end with a word. ``previous_hash`` is null at the start of a text."""
-    pair = word_hash.bitwiseXOR(F.coalesce(F.shiftright(previous_hash, 32), F.lit(1)))
-    ending = F.shiftright(F.xxhash64(F.substring(word, -2, 2)), 16)
-    return [ngram.bitwiseAND(BUCKETS - 1).cast("int") for ngram in (word_hash, pair, ending)]
+    ngrams = word_hash, F.hash(previous_hash, word_hash), F.bitwise_not(F.hash(F.substring(word, -2, 2)))
+    return [ngram.bitwiseAND(BUCKETS - 1) for ngram in ngrams]
 
 
-def _count_ngrams(docs: DataFrame) -> list[int]:
-    worded = with_pinned(docs.select("text"), words=blank_separated_words(body()))
-    placed = worded.select("words", F.posexplode("words").alias("at", "word"))
-    previous_hash = F.when(F.col("at") > 0, F.xxhash64(F.get("words", F.col("at") - 1)))
-    buckets = placed.select(F.explode(F.array(_buckets(F.col("word"), F.xxhash64("word"), previous_hash))).alias("bucket"))
-    counted = dict(buckets.groupBy("bucket").count().collect())
-    return [counted.get(bucket, 0) for bucket in range(BUCKETS)]
+def _count_ngrams(docs: DataFrame, trusted: Column, raw: Column) -> tuple[list[int], list[int]]:
+    """The n-grams in each bucket for both kinds of text, from one pass in which each task sums its own."""
+    flagged = docs.select("text", trusted.alias("trusted"), raw.alias("raw"))
+    worded = with_pinned(flagged, words=blank_separated_words(body()))
+    placed = worded.select("trusted", "raw", "words", F.posexplode("words").alias("at", "word"))
+    previous_hash = F.when(F.col("at") > 0, F.hash(F.get("words", F.col("at") - 1)))
+    ngrams = placed.withColumn("bucket", F.explode(F.array(_buckets(F.col("word"), F.hash("word"), previous_hash))))
+    trusted_counts, raw_counts = [0] * BUCKETS, [0] * BUCKETS
+    for bucket, *counts in ngrams.groupBy("bucket").agg(F.count_if("trusted"), F.count_if("raw")).collect():
+        trusted_counts[bucket], raw_counts[bucket] = counts
+    return trusted_counts, raw_counts
 
 
 def _mean_log_ratio(words: Column, hashes: Column, ratios: Column) -> Column:
-    def at_word(word: Column, at: Column) -> Column:
-        first, *others = (F.get(ratios, bucket) for bucket in _buckets(word, hashes[at], F.get(hashes, at - 1)))
-        return sum(others, first) / (1 + len(others))
+    def at_word(word_hash: Column, at: Column) -> Column:
+        first, *others = (F.get(ratios, bucket) for bucket in _buckets(words[at], word_hash, F.get(hashes, at - 1)))
+        return sum(others, first)
 
-    total = F.aggregate(F.transform(words, at_word), F.lit(0.0), lambda so_far, ratio: so_far + ratio)
-    return total / F.greatest(F.size(words), F.lit(1))
+    total = F.aggregate(F.transform(hashes, at_word), F.lit(0.0), lambda so_far, ratio: so_far + ratio)
+    return total / _NGRAMS_PER_WORD / F.greatest(F.size(words), F.lit(1))
 
 
 def _repeated_words(words: Column, hashes: Column) -> Column:
     """The number of words inside repeated runs.
 
-    Each run's hash is rounded down to a multiple of the text's length and has its position added. Sorting these
-    plain integers makes equal runs neighbours, and only neighbours with equal hashes have their words compared.
+    In most texts all runs hash differently. In the others, each run's hash is rounded down to a multiple of the text's
+    length and has its position added. Sorting these plain integers makes equal runs neighbours, and only neighbours with
+    equal hashes have their words compared.
     """
     count = F.size(words)
 
-    def key(at: Column) -> Column:
-        run_hash = F.shiftrightunsigned(F.xxhash64(F.slice(hashes, at + 1, _REPEAT_WORDS)), 2)
-        return F.call_function("div", run_hash, count) * count + at
+    def key(run_hash: Column, at: Column) -> Column:
+        return F.call_function("div", F.shiftrightunsigned(run_hash, 2), count) * count + at
 
     def run(of_key: Column) -> Column:
         return F.slice(words, (of_key % count).cast("int") + 1, _REPEAT_WORDS)
@@ -131,5 +135,9 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
         new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WORDS)))
         return F.aggregate(new_words, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
 
-    keys = F.sort_array(F.transform(positions(count - _REPEAT_WORDS + 1), key))
-    return let(F.sort_array(let(keys, repeated_starts)), covered)
+    def of_runs(runs: Column) -> Column:
+        starts = F.sort_array(let(F.sort_array(F.transform(runs, key)), repeated_starts))
+        return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(let(starts, covered))
+
+    firsts = positions(count - _REPEAT_WORDS + 1)
+    return let(F.transform(firsts, lambda at: F.xxhash64(F.slice(hashes, at + 1, _REPEAT_WORDS))), of_runs)

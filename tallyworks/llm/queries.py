@@ -126,8 +126,9 @@ def documents_without_repeated_paragraphs(spark: SparkSession, sf_dir: str) -> D
 def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's surface statistics, and whether it is like enough to those labelled good."""
     docs = _documents(spark, sf_dir).select("doc_id", "text")
-    good = read_corpus_table(spark, sf_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    judged = with_quality_verdicts(docs, fit_log_ratios(join_few(docs, good, "doc_id", "left_semi"), docs))
+    is_good = F.col("quality") == 1
+    good = read_corpus_table(spark, sf_dir, "labels").where(is_good).select("doc_id", "quality").distinct()
+    judged = with_quality_verdicts(docs, fit_log_ratios(join_few(docs, good, "doc_id", "left"), is_good))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 
