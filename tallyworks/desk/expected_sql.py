@@ -32,6 +32,20 @@ def _cells(table: str, column: str, value: str) -> str:
         FROM {table}"""
 
 
+def _redated(table: str, time: str, readings: dict[str, str]) -> str:
+    work_date = f"coalesce({', '.join(readings.values())})"
+    winner = " ".join(f"WHEN ({date}) IS NOT NULL THEN '{name}'" for name, date in readings.items())
+    return f"""
+        SELECT '{table}' AS source_table, slno, agent, {work_date} AS work_date, CASE {winner} END AS date_format,
+            work_date::TIMESTAMP + to_seconds({_clock(time)}) AS typed_time
+        FROM {table}"""
+
+
+def _iso_date(column: str) -> str:
+    return rf"""CASE WHEN regexp_full_match({column}, '\d\d\d\d-\d\d-\d\d') AND {column} NOT LIKE '0000%'
+        THEN TRY_CAST({column} AS DATE) END"""
+
+
 _LOGIN_DATE = r"""CASE WHEN regexp_full_match(login_date, '\d{1,2}-[A-Za-z]{3}-\d\d')
     THEN try_strptime(login_date[:-3] || '20' || login_date[-2:], '%d-%b-%Y')::DATE END"""
 _REPORT_DATE = r"""CASE WHEN regexp_full_match(report_date, '\d{1,2}/\d{1,2}/\d{4}') AND report_date NOT LIKE '%0000'
@@ -49,6 +63,22 @@ AGENT_PERFORMANCE_LOAD = f"""
         {_span("response_time")} AS response_seconds, {_span("resolution_time")} AS resolution_seconds
     FROM agent_performance"""
 
+_LOGIN_READINGS = {
+    "d-MMM-yy": _LOGIN_DATE,
+    "d MMM yy": r"""CASE WHEN regexp_full_match(login_date, '\d{1,2} [A-Za-z]{3} \d\d')
+        THEN try_strptime(login_date[:-3] || '20' || login_date[-2:], '%d %b %Y')::DATE END""",
+    "yyyy-MM-dd": _iso_date("login_date"),
+}
+_REPORT_READINGS = {
+    "M/d/yyyy": _REPORT_DATE,
+    "d/M/yyyy": _REPORT_DATE.replace("%m/%d", "%d/%m"),
+    "yyyy-MM-dd": _iso_date("report_date"),
+}
+
+DESK_DATES_BACKFILL = f"""
+    {_redated("agent_logins", "login_time", _LOGIN_READINGS)}
+    UNION ALL {_redated("agent_performance", "response_time", _REPORT_READINGS)}"""
+
 _SESSIONS = f"""
     SELECT agent, login_time AS began, login_time + to_seconds(duration_seconds) AS ended FROM ({AGENT_LOGINS_LOAD})
     WHERE agent IS NOT NULL AND login_time IS NOT NULL AND duration_seconds IS NOT NULL"""

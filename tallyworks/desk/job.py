@@ -1,28 +1,87 @@
 """The support-desk job from staged CSV files to typed tables, exports and the scorecard."""
 
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.desk.joins import export_joined_names
-from tallyworks.desk.layouts import DATE_BUCKETS, store_by_agent
-from tallyworks.desk.loading import LOGINS, PERFORMANCE, load_new_files
+from tallyworks.desk.layouts import append_by_agent
+from tallyworks.desk.loading import EXPORTS
 from tallyworks.desk.reports import scorecard
+from tallyworks.desk.typed_tables import TypedTable
 from tallyworks.plans.concurrency import run_together
+from tallyworks.sources.folders import Folder
+from tallyworks.sources.named_tables import table_name
 
+# The date formats to try, in order, by the name of the export.
+DateFormats = Mapping[str, Sequence[str] | None]
 
-def run_desk_job(spark: SparkSession, staged: str, output: str, table: str | None = None) -> DataFrame:
-    """Load ``staged/agent_logins`` and ``staged/agent_performance``, refresh the outputs, return the scorecard.
 
-    Below ``output`` are the two typed tables, the name lists in ``joined_names`` and, in ``logins_by_agent``,
-    the partitioned and bucketed catalog table ``table``. Files are loaded once and the other outputs are
-    replaced, so the job can be repeated after a stop.
+def load_desk_tables(
+    spark: SparkSession,
+    staged: str,
+    output: str,
+    database: str | None = None,
+    date_formats: DateFormats | None = None,
+    line_breaks: bool = True,
+) -> list[TypedTable]:
+    """Load the new files of ``staged/agent_logins`` and ``staged/agent_performance``; returns the two tables.
+
+    In a ``database``, SQL can then query them as ``agentlogin`` and ``agentperformance``.
     """
-    loads = (partial(load_new_files, spark, export, staged, output) for export in (LOGINS, PERFORMANCE))
-    logins, performance = run_together(spark, *loads)
-    run_together(
-        spark,
-        partial(export_joined_names, logins, performance, f"{output}/joined_names"),
-        partial(store_by_agent, logins, output, table, DATE_BUCKETS),
-    )
-    return scorecard(logins, performance)
+    tables = {export.name: TypedTable(spark, export, output) for export in EXPORTS}
+    formats = date_formats or {}
+    loads = (partial(table.load_new_files, staged, formats.get(name), line_breaks) for name, table in tables.items())
+    run_together(spark, *loads)
+    _register(spark, tables, database)
+    return list(tables.values())
+
+
+def run_desk_job(
+    spark: SparkSession,
+    staged: str,
+    output: str,
+    table: str | None = None,
+    database: str | None = None,
+    date_formats: DateFormats | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Run :func:`load_desk_tables`, bring the outputs up to date and return the scorecard.
+
+    Below ``output`` are the two typed tables, the name lists in ``joined_names`` and, in ``logins_by_agent``, the
+    partitioned and bucketed catalog table ``table``. Only new batches are added to that, and the lists are replaced
+    only if a typed table has changed: a run without new files writes nothing, and a stopped one can be repeated.
+    """
+    logins, performance = load_desk_tables(spark, staged, output, database, date_formats, line_breaks)
+
+    def export_names() -> None:
+        state = "_".join(f"{typed.version}-{len(typed.batches())}" for typed in (logins, performance))
+        exported = Folder(spark, f"{output}/progress/joined_names/{state}")
+        if not exported.exists():
+            export_joined_names(logins.read(), performance.read(), f"{output}/joined_names")
+            exported.create()
+
+    by_agent = f"{output}/logins_by_agent/{logins.version}"
+    run_together(spark, export_names, partial(append_by_agent, spark, logins.batches(), by_agent, table))
+    return scorecard(logins.read(), performance.read())
+
+
+def repair_desk_dates(
+    spark: SparkSession, output: str, date_formats: DateFormats, database: str | None = None
+) -> dict[str, Counter[str]]:
+    """Recover the dates, and the timestamps formed from them, that the loads into ``output`` could not read.
+
+    Returns each table's ``repaired`` and still ``undated`` rows. The next desk job rebuilds its other outputs.
+    """
+    tables = {export.name: TypedTable(spark, export, output) for export in EXPORTS}
+    formats = {export.name: date_formats.get(export.name) or [export.date_format] for export in EXPORTS}
+    counts = run_together(spark, *(partial(table.repair_dates, formats[name]) for name, table in tables.items()))
+    _register(spark, tables, database)
+    return dict(zip(tables, counts))
+
+
+def _register(spark: SparkSession, tables: Mapping[str, TypedTable], database: str | None) -> None:
+    for export in EXPORTS if database else []:
+        tables[export.name].register(table_name(spark, database, export.sql_name))

@@ -1,15 +1,32 @@
-"""Storing the typed logins so that one agent's sessions can be read alone."""
+"""Storing the typed logins so that one agent's sessions can be read alone.
+
+An ordinary agent is written by one task and so gets one file per bucket, while a shared account is cut into slices.
+Null and empty names share Spark's default partition and both read back as null. A name too long for a folder gets a
+partition whose location is named by its digest.
+"""
 
 import hashlib
+import uuid
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.operators.skew import with_slices
-from tallyworks.session import list_files_per_core, shuffle_width
+from tallyworks.session import shuffle_width
+from tallyworks.sources.folders import Folder
+from tallyworks.sources.named_tables import register_folder, sql_text
 
 DATE_BUCKETS = 4
+
+_SESSION = "slno bigint, login_date date, login_time timestamp_ntz, logout_time timestamp_ntz, duration timestamp_ntz"
 _COLUMNS = ["agent", "slno", "login_date", "login_time", "logout_time", "duration"]
+_ROWS_PER_TASK = 25_000
+# Even with every byte escaped as three, a name of this length fits the 255 bytes of a folder's name.
+_LONGEST_NAME = 80
+_LONG_NAMES = "long_names"
 
 
 def store_by_agent(
@@ -17,26 +34,77 @@ def store_by_agent(
     folder: str,
     table: str | None = None,
     date_buckets: int | None = None,
-    rows_per_task: int = 25_000,
+    rows_per_task: int = _ROWS_PER_TASK,
 ) -> DataFrame:
-    """Replace the catalog table ``table``, stored in ``folder/logins_by_agent``, by one partitioned by agent.
+    """Make the catalog table ``table`` hold exactly ``logins``, partitioned by agent, and return it.
 
-    With ``date_buckets``, each partition is also bucketed by ``login_date``. An ordinary agent is written by
-    one task and so gets one file per bucket, while a shared account is cut into slices of ``rows_per_task``.
-    Null and empty names share Spark's default partition and both read back as null. Without a name, the
-    table gets one that is derived from the folder. Returns the stored table.
+    With ``date_buckets``, each partition is also bucketed by ``login_date``. The files go to a new subfolder of
+    ``folder/logins_by_agent``, and the table moves there only once they are complete. Without a name, the table gets
+    one that is derived from the folder.
     """
-    spark = logins.sparkSession
-    table = table or f"logins_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
-    sliced = with_slices(logins.select(*_COLUMNS), "agent", rows_per_task)
-    writer = sliced.repartition(shuffle_width(spark), "agent", "slice").select(*_COLUMNS).write.partitionBy("agent")
-    if date_buckets:
-        writer = writer.bucketBy(date_buckets, "login_date").sortBy("login_date")
-    list_files_per_core(spark)
-    writer.saveAsTable(table, format="parquet", mode="overwrite", path=f"{folder}/logins_by_agent")
-    return spark.table(table).select(*_COLUMNS)
+    versions = Folder(logins.sparkSession, f"{folder}/logins_by_agent")
+    version = f"copy-{uuid.uuid4().hex}"
+    versions.publish(version, partial(_write, logins, date_buckets, rows_per_task))
+    return _register(logins.sparkSession, table or _default_name(folder), versions / version, date_buckets)
+
+
+def append_by_agent(
+    spark: SparkSession, batches: Mapping[str, DataFrame], folder: str, table: str | None = None
+) -> DataFrame:
+    """Keep a table in ``folder`` that is partitioned by batch and agent and bucketed by date, and return it.
+
+    ``batches`` has the logins under names of the form ``batch=N``. Only those that the table lacks are written.
+    """
+    root = Folder(spark, folder)
+    for name, logins in batches.items():
+        root.publish(name, partial(_write, logins, DATE_BUCKETS, _ROWS_PER_TASK))
+    return _register(spark, table or _default_name(folder), root, DATE_BUCKETS, by_batch=True)
 
 
 def stored_bucket() -> Column:
     """For a row read from a bucketed table, its bucket, which Spark records in the file's name."""
     return F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.c[0-9]+\.", 1).cast("int")
+
+
+def _write(logins: DataFrame, date_buckets: int | None, rows_per_task: int, path: str) -> None:
+    """Write a folder per agent. Those of long names go to ``long_names``, with a table that says whose they are."""
+    spark = logins.sparkSession
+    is_long = F.octet_length("agent") > _LONGEST_NAME
+    # The digest is itself longer than any name that is kept, so the two cannot be confused.
+    digest = F.sha2("agent", 384)
+    sliced = with_slices(logins.select(*_COLUMNS), "agent", rows_per_task)
+    rows = sliced.repartition(shuffle_width(spark), "agent", "slice")
+    # Spark writes buckets only into a catalog table.
+    scaffold = f"pending_{uuid.uuid4().hex}"
+    _register(spark, scaffold, Folder(spark, path), date_buckets)
+    try:
+        rows.select(*_COLUMNS[1:], F.when(is_long, digest).otherwise(F.col("agent"))).write.insertInto(scaffold)
+    finally:
+        spark.sql(f"DROP TABLE {scaffold}")
+
+    written = Folder(spark, path)
+    long_names = logins.where(is_long).select("agent", digest.alias("digest")).distinct()
+    for row in long_names.collect():
+        (written / f"agent={row.digest}").rename((written / _LONG_NAMES).create() / row.digest)
+    if (written / _LONG_NAMES).exists():
+        long_names.write.parquet((written / _LONG_NAMES / "index").uri)
+
+
+def _register(
+    spark: SparkSession, table: str, root: Folder, date_buckets: int | None, by_batch: bool = False
+) -> DataFrame:
+    partitions = {"batch": "bigint", "agent": "string"} if by_batch else {"agent": "string"}
+    schema = StructType.fromDDL(", ".join([_SESSION, *(f"{name} {kind}" for name, kind in partitions.items())]))
+    bucketing = f"CLUSTERED BY (login_date) SORTED BY (login_date) INTO {date_buckets} BUCKETS" if date_buckets else ""
+    register_folder(spark, table, root.uri, schema, partition_by=list(partitions), bucketing=bucketing)
+    parents = {f"{batch}, ": root / batch for batch in root.names()} if by_batch else {"": root}
+    for leading, parent in parents.items():
+        if (parent / _LONG_NAMES).exists():
+            for agent, digest in spark.read.parquet((parent / _LONG_NAMES / "index").uri).collect():
+                location = sql_text((parent / _LONG_NAMES / digest).uri)
+                spark.sql(f"ALTER TABLE {table} ADD PARTITION ({leading}agent={sql_text(agent)}) LOCATION {location}")
+    return spark.table(table).select(*_COLUMNS)
+
+
+def _default_name(folder: str) -> str:
+    return f"logins_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"

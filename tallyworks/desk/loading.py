@@ -3,25 +3,24 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.temporal import (
+    MONTH_FIRST,
+    NAMED_MONTH,
     at_clock_time,
     clock_seconds,
     month_first_date,
     named_month_date,
     span_seconds,
 )
-from tallyworks.sources.csv_files import stream_csv
-from tallyworks.sources.tables import SCHEMAS
-from tallyworks.streaming.runner import run_stream
 
 TextReader = Callable[[Column], Column]
 
 
-def type_logins(staged: DataFrame, read_date: TextReader = named_month_date) -> DataFrame:
-    """Type a login export. An unreadable value becomes null; no row is dropped.
+def type_logins(staged: DataFrame, read_date: TextReader = named_month_date, *carried: str) -> DataFrame:
+    """Type a login export, keeping the ``carried`` columns too. An unreadable value becomes null; no row is dropped.
 
     ``login_time``, ``logout_time`` and ``duration`` are times of day on the login date, so ``duration`` cannot
     hold 24 hours or more. ``duration_seconds`` is the true length of the session.
@@ -34,10 +33,11 @@ def type_logins(staged: DataFrame, read_date: TextReader = named_month_date) ->
         "login_date",
         *(at_clock_time(F.col("login_date"), F.col(name)).alias(name) for name in times),
         span_seconds(F.col("duration")).alias("duration_seconds"),
+        *carried,
     )
 
 
-def type_performance(staged: DataFrame, read_date: TextReader = month_first_date) -> DataFrame:
+def type_performance(staged: DataFrame, read_date: TextReader = month_first_date, *carried: str) -> DataFrame:
     """Type a performance export, keeping each span both as a time on the report date and in seconds."""
     dated = staged.withColumn("report_date", read_date(F.col("report_date")))
     times = ["response_time", "resolution_time"]
@@ -51,20 +51,27 @@ def type_performance(staged: DataFrame, read_date: TextReader = month_first_date
         "feedback",
         span_seconds(F.col("response_time")).alias("response_seconds"),
         span_seconds(F.col("resolution_time")).alias("resolution_seconds"),
+        *carried,
     )
 
 
 @dataclass(frozen=True)
 class Export:
-    """A staged export: its table name, its typing, and how each of its date and time columns is read."""
+    """A staged export: its names, its usual date format, its typing, and how each date and time column is read."""
 
     name: str
-    typed: Callable[[DataFrame], DataFrame]
+    sql_name: str
+    date_column: str
+    date_format: str
+    typed: Callable[..., DataFrame]
     readers: Mapping[str, TextReader]
 
 
 LOGINS = Export(
     "agent_logins",
+    "agentlogin",
+    "login_date",
+    NAMED_MONTH,
     type_logins,
     {
         "login_date": named_month_date,
@@ -75,17 +82,10 @@ LOGINS = Export(
 )
 PERFORMANCE = Export(
     "agent_performance",
+    "agentperformance",
+    "report_date",
+    MONTH_FIRST,
     type_performance,
     {"report_date": month_first_date, "response_time": span_seconds, "resolution_time": span_seconds},
 )
-
-
-def load_new_files(spark: SparkSession, export: Export, staged: str, output: str) -> DataFrame:
-    """Append the files in ``staged/NAME`` that no earlier run has loaded to the typed table ``output/NAME``.
-
-    Returns the whole typed table.
-    """
-    typed = export.typed(stream_csv(spark, f"{staged}/{export.name}", SCHEMAS[export.name]))
-    table = f"{output}/{export.name}"
-    run_stream(spark, typed.writeStream.format("parquet").option("path", table), f"{output}/progress/{export.name}")
-    return spark.read.schema(typed.schema).parquet(table)
+EXPORTS = [LOGINS, PERFORMANCE]

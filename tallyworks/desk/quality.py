@@ -7,7 +7,7 @@ from tallyworks.desk.loading import Export
 from tallyworks.functions.nulls import all_present
 from tallyworks.functions.text import plain_form
 from tallyworks.operators.components import connected_components
-from tallyworks.operators.skew import join_summary
+from tallyworks.operators.skew import salted_join, with_group_totals
 from tallyworks.operators.spelling import one_edit_links
 from tallyworks.plans.workspace import materialize
 
@@ -48,9 +48,7 @@ def cluster_names(logins: DataFrame, performance: DataFrame) -> DataFrame:
     counted = stored.groupBy("agent").agg(F.count("*").alias("row_count"))
     names = materialize(counted.withColumn("node", plain_form(F.col("agent"))))
     roots = connected_components(one_edit_links(names.select(F.col("node").alias("text")).distinct()))
-    clustered = join_summary(names, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
-    clusters = clustered.groupBy("root").agg(
-        F.min_by("agent", F.struct(-F.col("row_count"), "agent")).alias("canonical_agent"),
-        F.count("*").alias("spellings"),
-    )
-    return join_summary(clustered, clusters, ["root"]).select("agent", "row_count", "canonical_agent", "spellings")
+    clustered = salted_join(names, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    commonest = F.min_by("agent", F.struct(-F.col("row_count"), "agent"))
+    named = with_group_totals(clustered, "root", canonical_agent=commonest, spellings=F.count("*"))
+    return named.select("agent", "row_count", "canonical_agent", "spellings")

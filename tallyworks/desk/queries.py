@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.desk import joins, layouts, models, presence, quality, reports
-from tallyworks.desk.job import run_desk_job
-from tallyworks.desk.loading import LOGINS, PERFORMANCE, Export, load_new_files
+from tallyworks.desk.job import load_desk_tables, repair_desk_dates, run_desk_job
+from tallyworks.desk.loading import LOGINS, PERFORMANCE, Export
+from tallyworks.desk.typed_tables import TypedTable
 from tallyworks.plans.concurrency import run_together
 from tallyworks.plans.workspace import new_folder
 from tallyworks.sources.csv_files import write_csv
-from tallyworks.sources.tables import read_for_parsing, read_table, stream_table
+from tallyworks.sources.tables import read_table, stream_table
 
 logger = logging.getLogger(__name__)
 
+# The ways in which the desk has written its dates over time, in the order in which to try them.
+KNOWN_DATE_FORMATS = {
+    LOGINS.name: ["d-MMM-yy", "d MMM yy", "yyyy-MM-dd"],
+    PERFORMANCE.name: ["M/d/yyyy", "d/M/yyyy", "yyyy-MM-dd"],
+}
+
 
 def _logins(spark: SparkSession, sf_dir: str) -> DataFrame:
     return LOGINS.typed(read_table(spark, sf_dir, LOGINS.name))
@@ -27,11 +34,17 @@ def _performance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _staged_as_csv(spark: SparkSession, sf_dir: str, *exports: Export) -> str:
     staged = new_folder(spark, "desk-staged")
-    tables = {export.name: read_for_parsing(spark, sf_dir, export.name) for export in exports}
+    tables = {export.name: read_table(spark, sf_dir, export.name) for export in exports}
     run_together(spark, *(partial(write_csv, rows, f"{staged}/{name}") for name, rows in tables.items()))
     return staged
 
 
+def _loaded(spark: SparkSession, sf_dir: str, export: Export) -> DataFrame:
+    table = TypedTable(spark, export, new_folder(spark, "desk"))
+    table.load_new_files(_staged_as_csv(spark, sf_dir, export))
+    return table.read()
+
+
 def _exported_pairs(spark: SparkSession, sf_dir: str, how: str) -> DataFrame:
     folder = new_folder(spark, f"desk-{how}-join")
     return joins.export_pairs(_logins(spark, sf_dir), _performance(spark, sf_dir), how, folder)
@@ -39,12 +52,12 @@ def _exported_pairs(spark: SparkSession, sf_dir: str, how: str) -> DataFrame:
 
 def agent_logins_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed login table, loaded from the export staged as CSV files."""
-    return load_new_files(spark, LOGINS, _staged_as_csv(spark, sf_dir, LOGINS), new_folder(spark, "desk"))
+    return _loaded(spark, sf_dir, LOGINS)
 
 
 def agent_performance_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed performance table, loaded from the export staged as CSV files."""
-    return load_new_files(spark, PERFORMANCE, _staged_as_csv(spark, sf_dir, PERFORMANCE), new_folder(spark, "desk"))
+    return _loaded(spark, sf_dir, PERFORMANCE)
 
 
 def support_desk_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,6 +65,26 @@ def support_desk_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_desk_job(spark, _staged_as_csv(spark, sf_dir, LOGINS, PERFORMANCE), new_folder(spark, "desk"))
 
 
+def desk_dates_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each row of both stored tables with its date, after a repair with all the known date formats."""
+    output = new_folder(spark, "desk")
+    logins, performance = load_desk_tables(spark, _staged_as_csv(spark, sf_dir, LOGINS, PERFORMANCE), output)
+    for name, counts in repair_desk_dates(spark, output, KNOWN_DATE_FORMATS).items():
+        logger.info("%s: %d rows repaired, %d still undated", name, counts["repaired"], counts["undated"])
+
+    def dates(table: TypedTable, export: Export, time: str) -> DataFrame:
+        return table.read_with_formats().select(
+            F.lit(export.name).alias("source_table"),
+            "slno",
+            "agent",
+            F.col(export.date_column).alias("work_date"),
+            "date_format",
+            F.col(time).alias("typed_time"),
+        )
+
+    return dates(logins, LOGINS, "login_time").union(dates(performance, PERFORMANCE, "response_time"))
+
+
 def agent_join_names_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exported login-side names of the inner, left and right join of logins with reports."""
     folder = new_folder(spark, "desk-joined-names")

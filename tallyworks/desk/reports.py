@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import all_present, sum_or_zero
 from tallyworks.functions.temporal import epoch_seconds, week_start
-from tallyworks.operators.skew import join_summary
+from tallyworks.operators.skew import salted_join
 from tallyworks.plans.barriers import with_pinned
 
 # The desk's rating bands: low is below the middle band, and there is a gap between middle and high.
@@ -117,11 +117,12 @@ def weekly_leaderboard(performance: DataFrame) -> DataFrame:
         in_weeks(performance.where(all_present("agent", "total_chats")), "report_date")
         .groupBy("week_start", "agent")
         .agg(F.sum("total_chats").alias("chats"))
+        .withColumn("total", F.struct("week_start", "chats"))
     )
     place = F.dense_rank().over(Window.partitionBy("week_start").orderBy(F.desc("chats")))
-    places = weekly.select("week_start", "chats").distinct().withColumn("place", place)
+    places = weekly.drop("agent").distinct().select("total", place.alias("place"))
     week_before = Window.partitionBy("agent").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    return join_summary(weekly, places, ["week_start", "chats"]).select(
+    return salted_join(weekly, places, "total").select(
         "week_start", "agent", "chats", "place", F.max("place").over(week_before).alias("previous_place")
     )
 

@@ -3,25 +3,61 @@
 Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import has_form
 
+NAMED_MONTH = "d-MMM-yy"
+MONTH_FIRST = "M/d/yyyy"
+
 _YEAR = "(?!0000)[0-9]{4}"
 _HOUR = "(?:[01][0-9]|2[0-3])"
 _SIXTY = "[0-5][0-9]"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# What the text may be for each field of a date format. Months are English, in any case, and yy is 20yy.
+_DATE_FIELDS = {
+    "d": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "MM": "[0-9]{2}",
+    "MMM": "[A-Za-z]{3}",
+    "yy": "[0-9]{2}",
+    "yyyy": _YEAR,
+}
+
+
+def formatted_date(text: Column, date_format: str) -> Column:
+    """Read a real date that is written exactly in a format such as ``d-MMM-yy``, without outer blanks."""
+    pieces = [piece[0] for piece in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]", date_format)]
+    if unknown := [piece for piece in pieces if piece not in _DATE_FIELDS and piece not in " ,./-"]:
+        raise ValueError(f"Unsupported part of the date format {date_format!r}: {unknown[0]}")
+    form = "".join(_DATE_FIELDS.get(piece, f"[{piece}]") for piece in pieces)
+    return F.when(has_form(text, form), F.try_to_date(text, date_format))
+
+
+def first_readable_date(text: Column, date_formats: Sequence[str]) -> Column:
+    """The first ``format`` that reads the text, and the ``date`` it gives; null if none does."""
+    dates = {date_format: formatted_date(text, date_format) for date_format in date_formats}
+    readings = (
+        F.when(date.isNotNull(), F.struct(F.lit(date_format).alias("format"), date.alias("date")))
+        for date_format, date in dates.items()
+    )
+    return F.coalesce(*readings)
+
 
 def named_month_date(text: Column) -> Column:
-    """Read ``d-MMM-yy``, such as ``7-Jan-24``, with the month in any case and the year as 20yy."""
-    return F.when(has_form(text, "[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}"), F.try_to_date(text, "d-MMM-yy"))
+    """Read a date such as ``7-Jan-24``."""
+    return formatted_date(text, NAMED_MONTH)
 
 
 def month_first_date(text: Column) -> Column:
-    """Read ``M/d/yyyy``."""
-    return F.when(has_form(text, f"[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}"), F.try_to_date(text, "M/d/yyyy"))
+    """Read a date such as ``1/7/2024``, the seventh of January."""
+    return formatted_date(text, MONTH_FIRST)
 
 
 def partial_date(text: Column) -> Column:
@@ -85,11 +121,6 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH))
 
 
-def to_instant(timestamp: Column) -> Column:
-    """A UTC timestamp without zone as an instant, to the second, which is what watermarks need."""
-    return F.timestamp_seconds(epoch_seconds(timestamp))
-
-
 def from_instant(instant: Column) -> Column:
     """An instant as a UTC timestamp without zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))

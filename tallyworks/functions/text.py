@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, IntegralType
 
 INTEGER = "-?[0-9]+"
 NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
+WHOLE_NUMBER = r"-?[0-9]+(?:\.0+)?"
 
 
 def has_form(text: Column, pattern: str) -> Column:

@@ -2,11 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyworks.operators.skew import join_summary
-from tallyworks.plans.workspace import materialize, materialized
+from tallyworks.operators.skew import with_group_totals
+from tallyworks.plans.workspace import Workspace
+
+# A node's links are joined in slices of about this many, so that a hub is shared between tasks.
+_LINKS_PER_SLICE = 1000
+
+# A gain in modularity up to this size is the rounding error of its sum.
+_NO_GAIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -21,40 +27,49 @@ class Communities:
     modularity: float
 
 
-def find_communities(links: DataFrame, max_sweeps: int = 6, min_gain: float = 0.05) -> Communities:
+def find_communities(links: DataFrame) -> Communities:
     """Group the two sides of distinct ``links`` (``holder``, ``item``) so that most links stay in their group.
 
     Every item starts alone. Holders and items then take turns to join the community to which they have the
     most links beyond what chance would give, which raises bipartite modularity (Barber and Clark, 2009) and
     stops a ubiquitous item from swallowing the rest. A sweep costs two passes over the links; items are never
-    paired with each other. Sweeps end once the modularity grows by less than ``min_gain``.
+    paired with each other. Sweeps go on until one gains nothing.
     """
-    links = _with_degrees(links)
-    link_count = max(links.count(), 1)
-    items = links.select("item", F.col("item_degree").alias("degree"), F.xxhash64("item").alias("community")).distinct()
-    modularity = 0.0
-    for _ in range(max_sweeps):
-        holders, _ = _follow(links, "holder", items, "item", link_count)
-        items, reached = _follow(links, "item", holders, "holder", link_count)
-        gain, modularity = reached - modularity, reached
-        if gain < min_gain:
-            break
-    return Communities(holders, items, modularity)
-
-
-def _with_degrees(links: DataFrame) -> DataFrame:
-    with materialized(links) as plain:
-        holders, items = (plain.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in ("holder", "item"))
-        return materialize(join_summary(join_summary(plain, holders, ["holder"]), items, ["item"]))
-
-
-def _follow(links: DataFrame, side: str, leaders: DataFrame, leader: str, link_count: int) -> tuple[DataFrame, float]:
+    with Workspace(links.sparkSession) as work:
+        for side in ("holder", "item"):
+            links = work.store(links)
+            links = with_group_totals(links, side, **{f"{side}_degree": F.count("*")})
+        links = work.store(links)
+        link_count = max(links.count(), 1)
+        alone = F.xxhash64("item").alias("community")
+        items = links.select("item", F.col("item_degree").alias("degree"), alone).distinct()
+        modularity = 0.0
+        while True:
+            holders, _ = _follow(work, links, "holder", items, "item", link_count)
+            work.release(items)
+            items, reached = _follow(work, links, "item", holders, "holder", link_count)
+            if reached - modularity <= _NO_GAIN:
+                return Communities(work.result(holders), work.result(items), reached)
+            work.release(holders)
+            modularity = reached
+
+
+def _follow(
+    work: Workspace, links: DataFrame, side: str, leaders: DataFrame, leader: str, link_count: int
+) -> tuple[DataFrame, float]:
     """Move each node of ``side`` to the best community of its neighbours; returns them and the modularity."""
-    volumes = leaders.groupBy("community").agg(F.sum("degree").alias("volume"))
-    weighed = join_summary(leaders.select(leader, "community"), volumes, ["community"])
+
+    def slices(degree: str) -> Column:
+        return F.ceil(F.col(degree) / _LINKS_PER_SLICE)
+
+    own_slice = F.pmod(F.xxhash64(side), slices(f"{leader}_degree"))
+    sliced = links.withColumn("slice", own_slice).withColumnRenamed(f"{side}_degree", "degree")
+    weighed = with_group_totals(leaders, "community", volume=F.sum("degree"))
+    every_slice = F.explode(F.sequence(F.lit(0), slices("degree") - 1))
+    copied = weighed.select(leader, "community", "volume", every_slice.alias("slice"))
     surplus = F.col("inside") - F.col("degree") / link_count * F.col("volume")
     chosen = (
-        join_summary(links.withColumnRenamed(f"{side}_degree", "degree"), weighed, [leader])
+        sliced.join(copied, [leader, "slice"])
         .groupBy(side, "degree", "community", "volume")
         .agg(F.count("*").alias("inside"))
         .groupBy(side, "degree")
@@ -62,5 +77,5 @@ def _follow(links: DataFrame, side: str, leaders: DataFrame, leader: str, link_c
         .select(side, "degree", "best.*")
     )
     total = Observation()
-    followers = materialize(chosen.observe(total, F.sum("surplus").alias("surplus")).drop("surplus"))
+    followers = work.store(chosen.observe(total, F.sum("surplus").alias("surplus")).drop("surplus"))
     return followers, (total.get["surplus"] or 0.0) / link_count

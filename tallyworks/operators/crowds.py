@@ -3,39 +3,55 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.skew import grid_join, join_summary
-from tallyworks.plans.workspace import materialize
+from tallyworks.operators.skew import grid_join, salted_join
+from tallyworks.plans.workspace import Workspace
+
+_CIRCLES_PER_ROW = 1024
 
 
 class Crowds:
     """Large, possibly overlapping groups, each an array ``members`` of distinct nodes.
 
-    Nodes that belong to exactly the same crowds form a circle and have the same fellows. Adding up by circle
-    counts a fellow once however many crowds are shared, and a crowd that overlaps no other is a single circle.
+    Nodes that belong to exactly the same crowds form a circle and have the same fellows. A circle takes its largest
+    crowd as one sum, and adds the circles outside that crowd with which it shares another. So a fellow counts once
+    however many crowds are shared, and only circles in several crowds are ever paired with others.
     """
 
-    def __init__(self, crowds: DataFrame):
-        crowd = F.unhex(F.sha2(F.to_json("members"), 224))
-        memberships = crowds.select(crowd.alias("crowd"), "members").select("crowd", F.explode("members").alias("node"))
-        self._circles = materialize(
-            memberships.groupBy("node").agg(F.sort_array(F.collect_list("crowd")).alias("circle"))
-        )
-        within = self._circles.select("circle").distinct().select(F.explode("circle").alias("crowd"), "circle")
-        self._overlaps = materialize(grid_join(within, within.toDF("crowd", "other"), "crowd").drop("crowd").distinct())
+    def __init__(self, crowds: DataFrame, work: Workspace):
+        # Crowds get odd numbers and circles even ones, so that either can be a part of a sum.
+        number = 2 * F.monotonically_increasing_id()
+        crowds = work.store(crowds.select((number + 1).alias("crowd"), "members"))
+        by_size = F.struct(F.size("members").alias("size"), "crowd").alias("by_size")
+        belonging = crowds.select(by_size, F.explode("members").alias("node")).groupBy("node")
+        largest_first = F.sort_array(F.collect_list("by_size"), asc=False)["crowd"].alias("crowds")
+        # A circle lies within one crowd, so its array is no longer than one of the input's.
+        circles = belonging.agg(largest_first).groupBy("crowds").agg(F.collect_list("node").alias("nodes"))
+        self._circles = work.store(circles.withColumn("circle", number))
+        self.members = self._circles.select(F.explode("nodes").alias("node"), "circle", "crowds")
+
+        placed = self._circles.select("circle", F.col("crowds")[0].alias("largest"), "crowds")
+        lesser = placed.withColumn("crowd", F.explode(F.array_remove("crowds", F.col("largest")))).drop("crowds")
+        others = self._circles.select(F.col("circle").alias("part"), "crowds", F.explode("crowds").alias("crowd"))
+        outside = grid_join(lesser, others, "crowd").where(~F.array_contains("crowds", F.col("largest")))
+        parts = outside.select("circle", "part").distinct().union(placed.select("circle", "largest"))
+        bundled = parts.groupBy("part", F.floor(F.col("circle") / (2 * _CIRCLES_PER_ROW)))
+        self._listeners = work.store(bundled.agg(F.collect_list("circle").alias("circles")).select("part", "circles"))
 
     def sum_over_fellows(self, values: DataFrame) -> DataFrame:
-        """For each member in ``values`` (``node``, ``value``), the sum of its fellows' values as ``from_fellows``."""
-        placed = values.join(self._circles, "node")
-        own_totals = placed.groupBy(F.col("circle").alias("other")).agg(F.sum("value").alias("total"))
-        overlapping = join_summary(self._overlaps, own_totals, ["other"])
-        reached = overlapping.groupBy("circle").agg(F.sum("total").alias("total"))
-        return join_summary(placed, reached, ["circle"]).select(
-            "node", (F.col("total") - F.col("value")).alias("from_fellows")
+        """For each member in ``values`` (``node``, ``value``), the ``value`` of all in its crowds, its own included."""
+        parts = values.join(self.members, "node").select(
+            F.explode(F.array_append("crowds", F.col("circle"))).alias("part"), "value"
         )
+        total = F.sum("value").alias("value")
+        heard = parts.groupBy("part").agg(total).join(self._listeners, "part")
+        reached = heard.select(F.explode("circles").alias("circle"), "value").groupBy("circle").agg(total)
+        return reached.join(self._circles, "circle").select(F.explode("nodes").alias("node"), "value")
 
     def without_fellows(self, arcs: DataFrame) -> DataFrame:
         """Drop the arcs (``source``, ``target``) between two different members of one crowd."""
-        sources, targets = self._circles.toDF("source", "source_circle"), self._circles.toDF("target", "target_circle")
-        fellows = F.arrays_overlap("source_circle", "target_circle") & (F.col("source") != F.col("target"))
-        placed = arcs.join(sources, "source", "left").join(targets, "target", "left")
+        placed = arcs
+        for end in ("source", "target"):
+            belonging = self.members.select(F.col("node").alias(end), F.col("crowds").alias(f"{end}_crowds"))
+            placed = salted_join(placed, belonging, end, "left", hot_keys_from=arcs)
+        fellows = F.arrays_overlap("source_crowds", "target_crowds") & (F.col("source") != F.col("target"))
         return placed.where(~fellows.eqNullSafe(True)).select("source", "target")

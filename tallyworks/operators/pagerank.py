@@ -1,6 +1,5 @@
 """PageRank of the graph that joins the members of each group, to a guaranteed relative error for every node."""
 
-import itertools
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -8,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.crowds import Crowds
 from tallyworks.operators.skew import with_slices
-from tallyworks.plans.workspace import materialize, materialized
+from tallyworks.plans.workspace import Workspace
 
 _TARGETS_PER_ROW = 1024
-_STEPS_PER_TABLE = 5
 
 
 def pagerank(groups: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, crowd_above: int = 64) -> DataFrame:
@@ -19,66 +17,75 @@ def pagerank(groups: DataFrame, damping: float = 0.85, tolerance: float = 5e-4,
 
     Each group is an array ``members`` of distinct nodes, and two nodes are neighbours if any group holds both.
     Nodes without neighbours spread their score over all nodes. Only small groups are turned into edges; those
-    with more than ``crowd_above`` members pass their scores on as sums, with the same result.
+    with more than ``crowd_above`` members pass their scores on as sums, with the same result. Every step is the same
+    with and without such groups, which add only their own rows to it.
 
     The scores are proportional to the x with x = 1 + damping * (sum of x / degree over the neighbours).
     Since the graph is undirected, that system has real eigenvalues and Chebyshev acceleration solves it in
     under a third of the steps of power iteration.
     """
     is_crowd = F.size("members") > crowd_above
-    sizes = Observation()
-    with materialized(groups.observe(sizes, F.count_if(is_crowd).alias("crowds"))) as stored:
-        crowds = Crowds(stored.where(is_crowd)) if sizes.get["crowds"] else None
-        adjacency = _adjacency(stored, is_crowd, crowds)
-
-    degrees = adjacency.groupBy("node", "slices").agg((F.sum(F.size("targets")) - 1).alias("degree"))
-    degrees = _add_fellows(degrees, "degree", F.lit(1), crowds)
-    start = F.when(F.col("degree") > 0, 1 / (1 - damping)).otherwise(1.0)
-    state = degrees.withColumns({"current": start, "previous": start})
-
-    measures = _error_bound(damping).alias("error"), F.sum("previous").alias("total")
-    weights = _chebyshev_weights(damping)
-    while True:
-        # With crowds a step reads its input several times, so each one is stored.
-        for weight in itertools.islice(weights, 1 if crowds else _STEPS_PER_TABLE):
-            received = _add_fellows(_send(state, adjacency), "inflow", F.try_divide("current", "degree"), crowds)
-            state = _advance(received, damping, weight)
-        check = Observation()
-        state = materialize(state.observe(check, *measures))
-        if (check.get["error"] or 0.0) <= tolerance:
-            score = F.col("previous") / F.lit(check.get["total"])
-            return state.select("node", F.col("degree").alias("neighbours"), score.alias("score"))
-
-
-def _adjacency(groups: DataFrame, is_crowd: Column, crowds: Crowds | None) -> DataFrame:
+    with Workspace(groups.sparkSession) as work:
+        groups = work.store(groups)
+        crowds = Crowds(groups.where(is_crowd), work)
+        adjacency = _adjacency(work, groups, is_crowd, crowds)
+
+        listed = adjacency.select("node", "slices", F.size("targets").alias("value"))
+        fellows = crowds.sum_over_fellows(crowds.members.select("node", F.lit(1).alias("value")))
+        counted = listed.unionByName(fellows.withColumn("value", F.col("value") - 1), allowMissingColumns=True)
+        degrees = counted.groupBy("node").agg(
+            F.max("slices").alias("slices"),
+            (F.sum("value") - 1).alias("degree"),
+            F.bool_or(F.isnull("slices")).alias("in_crowd"),
+        )
+        start = F.when(F.col("degree") > 0, 1 / (1 - damping)).otherwise(1.0)
+        state = work.store(degrees.withColumns({"current": start, "previous": start}))
+
+        measures = _error_bound(damping).alias("error"), F.sum("previous").alias("total")
+        weights = _chebyshev_weights(damping)
+        while True:
+            check = Observation()
+            advanced = _advance(_send(state, adjacency, crowds), damping, next(weights))
+            state, before = work.store(advanced.observe(check, *measures)), state
+            work.release(before)
+            if (check.get["error"] or 0.0) <= tolerance:
+                score = F.col("previous") / F.lit(check.get["total"])
+                return work.result(state.select("node", F.col("degree").alias("neighbours"), score.alias("score")))
+
+
+def _adjacency(work: Workspace, groups: DataFrame, is_crowd: Column, crowds: Crowds) -> DataFrame:
     """Each ``node`` with its ``targets``, a hub's cut into several slices. Every node is its own target too."""
     targets = F.when(is_crowd, F.array("source")).otherwise(F.col("members"))
     arcs = groups.withColumn("source", F.explode("members")).select("source", F.explode(targets).alias("target"))
-    with materialized(crowds.without_fellows(arcs.distinct()) if crowds else arcs.distinct()) as distinct:
-        sliced = with_slices(distinct.withColumnRenamed("source", "node"), "node", _TARGETS_PER_ROW)
-        return materialize(sliced.groupBy("node", "slice", "slices").agg(F.collect_list("target").alias("targets")))
+    distinct = work.store(arcs.distinct())
+    needed = work.store(crowds.without_fellows(distinct).withColumnRenamed("source", "node"))
+    sliced = with_slices(needed, "node", _TARGETS_PER_ROW).groupBy("node", "slice", "slices")
+    adjacency = work.store(sliced.agg(F.collect_list("target").alias("targets")))
+    work.release(groups, distinct, needed)
+    return adjacency
+
 
+def _send(state: DataFrame, adjacency: DataFrame, crowds: Crowds) -> DataFrame:
+    """Add each node's ``inflow``.
 
-def _send(state: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """Add each node's ``inflow``. Its arc to itself carries its state along, which saves joining that back."""
-    kept = ["slices", "degree", "current", "previous"]
-    return (
-        state.selectExpr("node", *kept, "explode(sequence(0, slices - 1)) AS slice")
+    Its arc to itself carries its state along, which saves joining that back, and takes its own share out of the sum
+    over its crowds.
+    """
+    kept = ["slices", "degree", "in_crowd", "current", "previous"]
+    shares = state.withColumn("value", F.try_divide("current", "degree"))
+    along_edges = (
+        shares.selectExpr("node", *kept, "value", "explode(sequence(0, slices - 1)) AS slice")
         .join(adjacency.drop("slices"), ["node", "slice"])
-        .selectExpr("node AS source", *kept, "explode(targets) AS node")
-        .groupBy("node")
-        .agg(
-            F.expr("sum(if(source = node, 0, current / degree)) AS inflow"),
-            *(F.expr(f"max(if(source = node, {name}, NULL)) AS {name}") for name in kept),
+        .selectExpr("node AS source", *kept, "value", "explode(targets) AS node")
+        .selectExpr(
+            "node",
+            "CASE WHEN source != node THEN value WHEN in_crowd THEN -value ELSE 0 END AS value",
+            *(f"if(source = node, {name}, NULL) AS {name}" for name in kept),
         )
     )
-
-
-def _add_fellows(nodes: DataFrame, name: str, value: Column, crowds: Crowds | None) -> DataFrame:
-    if crowds is None:
-        return nodes
-    joined = nodes.join(crowds.sum_over_fellows(nodes.select("node", value.alias("value"))), "node", "left")
-    return joined.withColumn(name, F.col(name) + F.zeroifnull("from_fellows")).drop("from_fellows")
+    within_crowds = crowds.sum_over_fellows(shares.where("in_crowd").select("node", "value"))
+    received = along_edges.unionByName(within_crowds, allowMissingColumns=True).groupBy("node")
+    return received.agg(F.sum("value").alias("inflow"), *(F.max(name).alias(name) for name in kept))
 
 
 def _advance(received: DataFrame, damping: float, weight: float) -> DataFrame:
@@ -88,6 +95,7 @@ def _advance(received: DataFrame, damping: float, weight: float) -> DataFrame:
         "node",
         "slices",
         "degree",
+        "in_crowd",
         f"previous + {weight}D * ({plain_step} - previous) AS current",
         "current AS previous",
         f"{plain_step} - current AS residual",

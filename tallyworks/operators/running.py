@@ -2,6 +2,7 @@
 
 The rows are cut into consecutive ranges of the order. A window runs within each range, and one summary row
 per range carries in what came before. The order must be total: ties would land in the same range.
+The ranges are stored in the given workspace, or else until the application ends.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,30 +10,36 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.plans.workspace import materialize
+from tallyworks.plans.workspace import Workspace, materialize
 
 
-def with_sums_before(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
+def with_sums_before(
+    rows: DataFrame, order: Sequence[Column | str], work: Workspace | None = None, /, **values: Column
+) -> DataFrame:
     """Add, under each name in ``values``, its sum over all earlier rows; 0 for the first row."""
     return _with_totals_before(
-        rows, order, values, F.sum, lambda carried, own: F.zeroifnull(carried) + F.zeroifnull(own)
+        rows, order, work, values, F.sum, lambda carried, own: F.zeroifnull(carried) + F.zeroifnull(own)
     )
 
 
-def with_maxima_before(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
+def with_maxima_before(
+    rows: DataFrame, order: Sequence[Column | str], work: Workspace | None = None, /, **values: Column
+) -> DataFrame:
     """Add, under each name in ``values``, its maximum over all earlier rows; null for the first row."""
-    return _with_totals_before(rows, order, values, F.max, F.greatest)
+    return _with_totals_before(rows, order, work, values, F.max, F.greatest)
 
 
 def _with_totals_before(
     rows: DataFrame,
     order: Sequence[Column | str],
+    work: Workspace | None,
     values: dict[str, Column],
     total: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     # Range bounds come from a sample, so the ranges are stored to be the same for both of their readers.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    store = work.store if work else materialize
+    ranged = store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

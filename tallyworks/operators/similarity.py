@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.skew import grid_join, join_summary
+from tallyworks.operators.skew import grid_join, salted_join, with_group_totals
 from tallyworks.plans.workspace import materialize
 
 # Prefixes are long enough that a qualifying pair shares this many items in them. Chance rarely gives two.
@@ -25,8 +25,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
     equal = distinct.where(F.col("copies") > 1).select("content", "content", F.size("items"), F.lit(1.0))
-    matches = _verify(_candidates(distinct, threshold), distinct, threshold).union(equal)
-    firsts = materialize(matches.join(members.select(F.col("content").alias("small"), "id"), "small"))
+    matches = materialize(_verify(materialize(_candidates(distinct, threshold)), distinct, threshold).union(equal))
+    firsts = materialize(grid_join(matches, members.select(F.col("content").alias("small"), "id"), "small"))
     seconds = members.select(F.col("content").alias("large"), F.col("id").alias("other_id"))
     pairs = grid_join(firsts, seconds, "large")
     return pairs.where((F.col("small") != F.col("large")) | (F.col("id") < F.col("other_id"))).select(
@@ -40,7 +40,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     held = distinct.select("content", F.explode("items").alias("item"))
     rarest_first = (
-        join_summary(held, held.groupBy("item").count(), ["item"])
+        with_group_totals(held, "item", count=F.count("*"))
         .groupBy("content")
         .agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("ordered"))
         .withColumn("size", F.size("ordered"))
@@ -72,9 +72,9 @@ def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _verify(candidates: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
     contents = distinct.select("content", "items")
-    compared = candidates.join(contents.toDF("small", "small_items"), "small").join(
-        contents.toDF("large", "large_items"), "large"
-    )
+    compared = candidates
+    for side in ("small", "large"):
+        compared = salted_join(compared, contents.toDF(side, f"{side}_items"), side, hot_keys_from=candidates)
     shared = F.size(F.array_intersect("small_items", "large_items"))
     either = F.size("small_items") + F.size("large_items") - shared
     return compared.where(shared >= _share_of(either, threshold)).select(

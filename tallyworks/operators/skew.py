@@ -1,11 +1,8 @@
 """Spreading the rows of hot keys over many tasks."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.plans.barriers import with_pinned
 from tallyworks.session import shuffle_width
 
 # Bounds the broadcast list of hot keys. A key that misses the list is handled unsplit, with the same
@@ -19,17 +16,6 @@ _CELLS_PER_TASK = 32
 _HOT_ROWS = 100
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to an aggregate with one row per key.
-
-    Adaptive execution broadcasts the summary if it measures small and otherwise splits skewed partitions,
-    but only where both sides come straight from a shuffle. Pinning the keys makes the join shuffle the
-    summary afresh instead of running in the aggregate's tasks. As the left side, ``rows`` is never broadcast,
-    however much Spark underestimates an exploded input.
-    """
-    return rows.join(with_pinned(summary, **{key: F.col(key) for key in keys}), list(keys), how)
-
-
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, hot_keys_from: DataFrame | None = None
 ) -> DataFrame:
@@ -48,7 +34,9 @@ def salted_join(
     return sliced.drop("_salt", "_slices").join(copied.drop("_salt", "_slices"), [key, "_slice"], how).drop("_slice")
 
 
-def with_group_totals(rows: DataFrame, key: str, *, hot_keys_from: DataFrame | None = None, **totals: Column) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, key: str, /, *, hot_keys_from: DataFrame | None = None, **totals: Column
+) -> DataFrame:
     """Add aggregates over all rows of the same ``key`` to each row, as a window would, but gather no hot key.
 
     The totals of hot keys are combined across tasks and broadcast, and their rows are scattered. All other keys
@@ -67,8 +55,10 @@ def with_group_totals(rows: DataFrame, key: str, *, hot_keys_from: DataFrame | N
     is_hot = F.col("_slices").isNotNull()
     salted = marked.withColumn("_salt", F.when(is_hot, F.xxhash64(*rows.columns, F.spark_partition_id())))
     group = Window.partitionBy(key, "_salt")
-    chosen = {name: F.when(is_hot, F.col(f"_hot_{name}")).otherwise(total.over(group)) for name, total in totals.items()}
-    return salted.select(*rows.columns, *(total.alias(name) for name, total in chosen.items()))
+    for_each_row = (
+        F.when(is_hot, F.col(f"_hot_{name}")).otherwise(total.over(group)).alias(name) for name, total in totals.items()
+    )
+    return salted.select(*rows.columns, *for_each_row)
 
 
 def with_slices(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.skew import join_summary
+from tallyworks.operators.skew import with_group_totals
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -18,12 +18,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     head_length = F.shiftright(cut, 1)
     head, tail = F.left(text, head_length), F.substr(text, cut - head_length + 1)
     gaps = texts.select(text, F.explode(F.sequence(F.lit(0), 2 * F.length(text))).alias("cut")).select(
-        text, head_length.alias("position"), F.concat(head, tail).alias("around")
+        text, F.struct(head_length.alias("position"), F.concat(head, tail).alias("around")).alias("gap")
     )
-    shared = (
-        gaps.groupBy("position", "around")
-        .agg(F.min(text).alias("least"), F.count("*").alias("texts"))
-        .where(F.col("texts") > 1)
-    )
-    linked = join_summary(gaps, shared, ["position", "around"])
-    return linked.select(text.alias("source"), F.coalesce("least", text).alias("target")).where("source != target")
+    linked = with_group_totals(gaps, "gap", target=F.min(text))
+    return linked.select(text.alias("source"), "target").where("source != target")

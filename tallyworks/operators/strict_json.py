@@ -44,10 +44,15 @@ def with_members(rows: DataFrame, payload: Column) -> DataFrame:
 
 
 def has_json_type(value: Column, json_type: str) -> Column:
-    """Whether a variant is a JSON ``string``, ``number`` or ``boolean``; null for a missing value."""
+    """Whether a variant is a JSON ``string``, ``number``, ``integer`` (2.0 too) or ``boolean``; null if missing."""
     found = F.schema_of_variant(value)
+    is_number = F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
     if json_type == "number":
-        return F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+        return is_number
+    if json_type == "integer":
+        # The decimal sees the fractions that a double rounds away.
+        no_fraction = F.coalesce(value.try_cast("decimal(38, 18)") % 1 == 0, F.lit(True))
+        return is_number & (value.try_cast("double") % 1 == 0) & no_fraction
     if json_type in ("string", "boolean"):
         return found == json_type.upper()
     raise ValueError(f"Unsupported JSON type: {json_type}")

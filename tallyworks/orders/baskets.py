@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import all_present
 from tallyworks.operators.itemsets import frequent_itemsets
-from tallyworks.operators.skew import grid_join, join_summary
+from tallyworks.operators.skew import salted_join
 from tallyworks.plans.workspace import materialize
+from tallyworks.session import shuffle_width
 
-_DISHES_PER_TASK = 300
+_DISHES_PER_BLOCK = 300
 
 
 def pair_rules(export: DataFrame, min_baskets: int = 5) -> DataFrame:
@@ -19,9 +20,9 @@ def pair_rules(export: DataFrame, min_baskets: int = 5) -> DataFrame:
     Dishes too rare to qualify are dropped first, and equal baskets are counted once.
     """
     contents = materialize(_contents(export))
-    all_baskets = _count_baskets(export)
+    all_baskets = _count_baskets(contents)
     dishes = materialize(_common_dishes(contents, min_baskets))
-    common = contents.join(dishes, "item_name").select("order_number", "dish")
+    common = salted_join(contents, dishes, "item_name").select("order_number", "dish")
 
     by_size = common.groupBy("order_number").count().orderBy(F.desc("count"), "order_number").take(min_baskets)
     in_largest = F.col("order_number").isin([basket.order_number for basket in by_size[:-1]])
@@ -29,8 +30,8 @@ def pair_rules(export: DataFrame, min_baskets: int = 5) -> DataFrame:
     details = dishes.join(memberships, "dish", "left").select("dish", "item_name", "holders", "largest")
     other_details = details.toDF("other_dish", "other_item", "other_holders", "other_largest")
 
-    pairs = _count_pairs(common.where(~in_largest), longest=by_size[-1]["count"] if by_size else 0)
-    pairs = join_summary(join_summary(pairs, details, ["dish"]), other_details, ["other_dish"])
+    # No dish is hot among the counted pairs: it has at most one with each other dish on the menu.
+    pairs = _count_pairs(common.where(~in_largest)).join(details, "dish").join(other_details, "other_dish")
     also_in_largest = F.zeroifnull(F.array_size(F.array_intersect("largest", "other_largest")))
     qualified = pairs.withColumn("baskets", F.col("baskets") + also_in_largest).where(F.col("baskets") >= min_baskets)
 
@@ -42,8 +43,8 @@ def pair_rules(export: DataFrame, min_baskets: int = 5) -> DataFrame:
 def frequent_sets(export: DataFrame, min_baskets: int = 5, one_in: int = 200) -> DataFrame:
     """All sets of dishes, of any size, in at least ``min_baskets`` baskets and at least one basket in ``one_in``."""
     contents = materialize(_contents(export))
-    needed = max(min_baskets, -(-_count_baskets(export) // one_in))
-    common = join_summary(contents, _common_dishes(contents, needed), ["item_name"], "left_semi")
+    needed = max(min_baskets, -(-_count_baskets(contents) // one_in))
+    common = salted_join(contents, _common_dishes(contents, needed), "item_name", "left_semi")
     baskets = materialize(_distinct_baskets(common.withColumnRenamed("item_name", "dish")))
     found = frequent_itemsets(baskets.withColumnRenamed("dishes", "items"), needed)
     return found.select(F.col("items").alias("dishes"), F.size("items").alias("set_size"), "baskets")
@@ -58,9 +59,8 @@ def _contents(export: DataFrame) -> DataFrame:
     return export.where(all_present("order_number", "item_name")).select("order_number", "item_name").distinct()
 
 
-def _count_baskets(export: DataFrame) -> int:
-    """Counted in the export, where an order's lines still lie together and combine before the shuffle."""
-    return export.where(all_present("item_name")).agg(F.count_distinct("order_number")).first()[0]
+def _count_baskets(contents: DataFrame) -> int:
+    return contents.agg(F.count_distinct("order_number")).first()[0]
 
 
 def _common_dishes(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -75,17 +75,20 @@ def _distinct_baskets(common: DataFrame) -> DataFrame:
     return baskets.groupBy("dishes").agg(F.count("*").alias("copies"))
 
 
-def _count_pairs(common: DataFrame, longest: int) -> DataFrame:
+def _count_pairs(common: DataFrame) -> DataFrame:
     """Count the baskets that hold each ``dish`` with each greater ``other_dish``.
 
-    Pairs are summed up in the task that meets them, so only one row per task and pair is ever shuffled.
-    If the ``longest`` basket is too much for one task, baskets are cut into slices instead of gathered.
+    A basket is cut into blocks, of which an ordinary one has a single one, and its pairs of blocks are dealt out to
+    the tasks. Pairs of dishes are summed up where they are met, so only one row per task and pair is shuffled.
     """
-    if longest > _DISHES_PER_TASK:
-        others = common.withColumnRenamed("dish", "other_dish")
-        met = grid_join(common, others, "order_number", rows_per_slice=_DISHES_PER_TASK)
-        return met.where("dish < other_dish").groupBy("dish", "other_dish").agg(F.count("*").alias("baskets"))
-    firsts = _distinct_baskets(common).select("*", F.posexplode("dishes").alias("position", "dish"))
-    later = F.slice("dishes", F.col("position") + 2, F.size("dishes"))
-    pairs = firsts.select("dish", F.explode(later).alias("other_dish"), "copies")
-    return pairs.groupBy("dish", "other_dish").agg(F.sum("copies").alias("baskets"))
+
+    def starts_from(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.size("dishes"), F.lit(_DISHES_PER_BLOCK)))
+
+    starts = _distinct_baskets(common).withColumn("first", starts_from(F.lit(1)))
+    blocks = starts.withColumn("second", starts_from(F.col("first"))).select(
+        "copies", *(F.slice("dishes", F.col(name), _DISHES_PER_BLOCK).alias(name) for name in ("first", "second"))
+    )
+    dealt = blocks.repartition(shuffle_width(common.sparkSession), "first", "second")
+    pairs = dealt.withColumn("dish", F.explode("first")).withColumn("other_dish", F.explode("second"))
+    return pairs.where("dish < other_dish").groupBy("dish", "other_dish").agg(F.sum("copies").alias("baskets"))

@@ -41,11 +41,11 @@ class ConsumerGroup:
 
     def inspected_records(self) -> DataFrame:
         """The stream of all records, each with its outcome under the latest schema."""
-        return messages.inspect(self.topic.stream(self.spark), self._schema())
+        return messages.inspect(self.topic.stream(self.spark), self.schema())
 
     def order_lines(self) -> DataFrame:
         """The stream of valid records, decoded by the latest schema."""
-        return messages.decode(self.topic.stream(self.spark), self._schema())
+        return messages.decode(self.topic.stream(self.spark), self.schema())
 
     def append(self, rows: DataFrame, settings: dict[str, str] | None = None) -> Consumed:
         """Append a stream to the group's Parquet output, each row exactly once."""
@@ -64,24 +64,26 @@ class ConsumerGroup:
     def output(self) -> str:
         return f"{self.folder}/output"
 
-    def _schema(self) -> MessageSchema:
+    def schema(self) -> MessageSchema:
+        """The latest schema that is registered now."""
         return latest_schema(self.registry, messages.SUBJECT)
 
 
 def consume_to_table(group: ConsumerGroup) -> Consumed:
-    """Store each valid record, decoded, with its position and key."""
+    """Store each valid record with its position, its key and all registered members, null in rows stored before."""
     return group.append(_keyed_lines(group))
 
 
-def consume_to_console(group: ConsumerGroup, rows_shown: int = 100) -> int:
-    """Print the first ``rows_shown`` valid records of each batch, and return the number consumed."""
+def consume_to_console(group: ConsumerGroup) -> int:
+    """Print every valid record as a line of JSON, and return the number consumed."""
     consumed = 0
 
-    # Spark's console sink would fetch the whole batch just to print its start.
+    # Spark's console sink would fetch a whole batch at once. This holds one task's share of it at a time.
     def show(lines: DataFrame, _batch_id: int) -> None:
         nonlocal consumed
-        lines.show(rows_shown, truncate=False)
-        consumed += lines.count()
+        for (record,) in lines.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(record)
+            consumed += 1
 
     group.run(_keyed_lines(group).writeStream.foreachBatch(show))
     return consumed
@@ -127,4 +129,6 @@ def tally_partitions(group: ConsumerGroup) -> DataFrame:
 
 def _keyed_lines(group: ConsumerGroup) -> DataFrame:
     key = messages.key_text().alias("msg_key")
-    return group.order_lines().select("partition_id", "msg_offset", key, *messages.LINE_COLUMNS)
+    schema = group.schema()
+    columns = (member.column for member in messages.members_of(schema))
+    return messages.decode(group.topic.stream(group.spark), schema).select("partition_id", "msg_offset", key, *columns)

@@ -55,6 +55,24 @@ _BASKETS = """
         SELECT DISTINCT order_number, item_name FROM takeaway_orders
         WHERE order_number IS NOT NULL AND item_name IS NOT NULL)"""
 
+_TIMELY = f"""
+    WITH {_RECORDS}
+    SELECT *, coalesce(
+        max(order_time) OVER (ORDER BY msg_time RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+            <= order_time + INTERVAL 2 HOUR, true) AS in_time
+    FROM lines WHERE order_time <= msg_time + INTERVAL 2 HOUR"""
+
+
+def judged_records() -> str:
+    """Common table expressions that parse the topic and hold its ``records`` against the registered schemas."""
+    return _RECORDS
+
+
+def records_beyond_the_cutoff() -> str:
+    """The positions of the records that are over two hours late."""
+    return f"SELECT partition_id, msg_offset FROM ({_TIMELY}) WHERE NOT in_time"
+
+
 ORDERS_CONSUME = f"WITH {_RECORDS} SELECT partition_id, msg_offset, try(decode(msg_key)) AS msg_key, {_LINE} FROM lines"
 
 ORDERS_TOPIC_TO_CSV = f"WITH {_RECORDS} SELECT {_LINE} FROM lines"
@@ -120,6 +138,12 @@ STREAM_HOURLY_REVENUE = f"""
         coalesce(sum(quantity * product_price), 0) AS revenue
     FROM lines WHERE order_time IS NOT NULL GROUP BY ALL"""
 
+STREAM_REVENUE_WITH_CUTOFF = f"""
+    SELECT date_trunc('hour', order_time) AS hour_start, count(*) AS line_count, coalesce(sum(quantity), 0) AS units,
+        coalesce(sum(quantity * product_price), 0) AS revenue
+    FROM ({_TIMELY}) WHERE in_time GROUP BY hour_start
+    QUALIFY hour_start + INTERVAL 3 HOUR <= max(max(order_time)) OVER ()"""
+
 STREAM_TRENDING_DISHES = f"""
     WITH {_RECORDS},
     windows AS (

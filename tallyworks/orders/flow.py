@@ -10,14 +10,14 @@ from tallyworks.sources.topics import Topic
 
 
 def run_order_flow(
-    spark: SparkSession, export: str, topic: Topic, registry: DataFrame, output: str
+    spark: SparkSession, export: str, topic: Topic, registry: DataFrame, output: str, line_breaks: bool = True
 ) -> tuple[DataFrame, Counter[str]]:
     """Publish the new files in ``export`` and append the topic's new records to ``output/consumer/output``.
 
     Both sides keep their progress below ``output``, so the flow can be stopped anywhere and run again.
     Returns all rows of the CSV output and this run's ``published``, ``rejected`` and ``consumed`` counts.
     """
-    counts = publish(spark, export, topic, registry, f"{output}/publisher")
+    counts = publish(spark, export, topic, registry, f"{output}/publisher", line_breaks=line_breaks)
     consumed = consume_to_csv(ConsumerGroup(spark, topic, registry, f"{output}/consumer"))
     counts["consumed"] = consumed.records
     return consumed.output, counts

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import all_present, sum_or_zero
-from tallyworks.functions.temporal import from_instant, to_instant
 from tallyworks.operators.selection import top_places
 from tallyworks.orders.consumers import Consumed, ConsumerGroup
 from tallyworks.orders.messages import LINE_COLUMNS, key_text, with_order_time
 from tallyworks.orders.redeliveries import without_redeliveries
-from tallyworks.streaming.state import large_state, small_state
+from tallyworks.streaming.state import large_state
 
 # From here on a double no longer tells neighbouring whole numbers apart.
 _EXACT_DOUBLES_BELOW = 2**53
@@ -28,22 +27,6 @@ def hourly_revenue(group: ConsumerGroup) -> DataFrame:
     return group.serve(totals, ["hour_start"])
 
 
-def final_hourly_revenue(group: ConsumerGroup, cutoff: str = "2 hours") -> DataFrame:
-    """Append each hour's takings once, when the stream's order time has passed the hour's end by ``cutoff``.
-
-    The hour's state is then released and later records for it are dropped, so the state stays bounded on an
-    endless stream. A record dated more than ``cutoff`` after it was sent is dropped too: one mistyped year
-    would otherwise close every hour for good.
-    """
-    lines = with_order_time(group.order_lines())
-    plausible = lines.where(F.col("order_time") <= F.col("msg_time") + F.lit(cutoff).cast("interval"))
-    # Watermarks need an instant. Nothing is filtered after it is set, so only plausible records move it.
-    timed = plausible.withColumn("ordered_at", to_instant(F.col("order_time"))).withWatermark("ordered_at", cutoff)
-    hours = timed.groupBy(F.window("ordered_at", "1 hour")).agg(*_takings())
-    closed = hours.select(from_instant(F.col("window.start")).alias("hour_start"), "line_count", "units", "revenue")
-    return group.append(closed, small_state(group.spark)).output
-
-
 def trending_dishes(group: ConsumerGroup, places: int = 3) -> DataFrame:
     """The best-selling dishes in 24-hour windows of order time that start every six hours; ties all appear."""
     lines = with_order_time(group.order_lines()).where(all_present("item_name", "quantity"))

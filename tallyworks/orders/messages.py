@@ -1,6 +1,7 @@
 """The order message: a frame (byte 0 and a four-byte schema id) followed by one JSON object."""
 
 import operator
+import re
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,6 +16,11 @@ from tallyworks.sources.registry import MessageSchema
 SUBJECT = "takeaway-value"
 _MAGIC = b"\x00"
 _FRAME_BYTES = 5
+_COLUMN_TYPES = {"string": "string", "number": "double", "integer": "bigint", "boolean": "boolean"}
+# The columns that a record has on its way through the consumers, which no member's column may be named as.
+_RECORD_COLUMNS = """
+    partition_id msg_offset msg_time msg_key msg_value framed well_formed members outcome values
+    place reason schema_version conforms order_time identity lane""".split()
 
 
 class Member(NamedTuple):
@@ -26,7 +32,7 @@ class Member(NamedTuple):
 
     @property
     def column_type(self) -> str:
-        return "double" if self.json_type == "number" else "string"
+        return _COLUMN_TYPES[self.json_type]
 
     def type_in(self, schema: MessageSchema) -> str:
         return schema.member_types.get(self.name, self.json_type)
@@ -45,6 +51,18 @@ LINE_COLUMNS = [member.column for member in MEMBERS]
 LINE_SCHEMA = ", ".join(f"{member.column} {member.column_type}" for member in MEMBERS)
 
 
+def members_of(schema: MessageSchema) -> list[Member]:
+    """The members of an order line, then all others that ``schema`` registers, with their names in snake case."""
+    members = list(MEMBERS)
+    for name, json_type in schema.member_types.items():
+        if all(name != member.name for member in MEMBERS):
+            column = re.sub("[^a-z0-9]+|^(?=[0-9])", "_", name.lower()) or "_"
+            while column in (*_RECORD_COLUMNS, *(member.column for member in members)):
+                column += "_"
+            members.append(Member(name, column, json_type))
+    return members
+
+
 def framed(json_text: Column, schema: MessageSchema) -> Column:
     """The message value for a JSON text that was written to ``schema``."""
     return F.concat(F.lit(_MAGIC + schema.schema_id.to_bytes(4, "big")), json_text.cast("binary"))
@@ -61,12 +79,17 @@ def key_text() -> Column:
 
 
 def schema_fault(schema: MessageSchema) -> Column:
-    """Why the parsed ``members`` break ``schema``: ``unknown_member``, ``wrong_type``, or null if they do not."""
+    """Why the parsed ``members`` break ``schema``: ``unknown_member``, ``wrong_type``, ``missing_member`` or null."""
     members = F.col("members")
     listed = sum((members[name].isNotNull().cast("int") for name in schema.member_types), F.lit(0))
     mistyped = (~has_json_type(members[name], json_type) for name, json_type in schema.member_types.items())
     unknown = F.lit(False) if schema.allows_other_members else F.size(members) > listed
-    return F.when(unknown, "unknown_member").when(reduce(operator.or_, mistyped, F.lit(False)), "wrong_type")
+    missing = (members[name].isNull() for name in sorted(schema.required))
+    return (
+        F.when(unknown, "unknown_member")
+        .when(reduce(operator.or_, mistyped, F.lit(False)), "wrong_type")
+        .when(reduce(operator.or_, missing, F.lit(False)), "missing_member")
+    )
 
 
 def parse_framed(records: DataFrame) -> DataFrame:
@@ -78,8 +101,8 @@ def parse_framed(records: DataFrame) -> DataFrame:
 def inspect(records: DataFrame, schema: MessageSchema) -> DataFrame:
     """Add each record's ``outcome``: ``valid``, ``tombstone``, or the first reason to reject it.
 
-    The reasons are ``bad_frame``, ``bad_json``, ``not_object``, ``unknown_member`` and ``wrong_type``.
-    A record is held to ``schema`` whatever id its frame names, and missing members are no fault.
+    The reasons are ``bad_frame``, ``bad_json``, ``not_object`` and those of :func:`schema_fault`.
+    A record is held to ``schema`` whatever id its frame names, and only a required member may not be missing.
     """
     outcome = (
         F.when(F.col("msg_value").isNull(), "tombstone")
@@ -104,12 +127,21 @@ def is_rejected() -> Column:
 
 
 def decode(records: DataFrame, schema: MessageSchema) -> DataFrame:
-    """The valid records, in a batch or a stream, with the six columns of their order line added."""
-    valid = _with_values(inspect(records, schema).where(is_valid()), _after_frame(), schema)
-    columns = (
+    """The valid records, in a batch or a stream, with a column added for each of :func:`members_of` the schema."""
+    return select_members(inspect(records, schema).where(is_valid()), schema, *records.columns)
+
+
+def select_members(inspected: DataFrame, schema: MessageSchema, *carried: Column | str) -> DataFrame:
+    """The ``carried`` columns of inspected records, and their members' columns, null in invalid records."""
+    parsed = _with_values(inspected, F.when(is_valid(), _after_frame()), schema)
+    usual = (
         _value(member) if member.name in schema.member_types else _value_if_typed(member, schema) for member in MEMBERS
     )
-    return valid.select(*records.columns, *columns)
+    further = (
+        F.when(is_valid(), F.col("members")[member.name].try_cast(member.column_type)).alias(member.column)
+        for member in members_of(schema)[len(MEMBERS) :]
+    )
+    return parsed.select(*carried, *usual, *further)
 
 
 def decode_leniently(records: DataFrame, schema: MessageSchema) -> DataFrame:
@@ -147,7 +179,7 @@ def _after_frame() -> Column:
 
 def _with_values(records: DataFrame, payload: Column, schema: MessageSchema) -> DataFrame:
     """Add the struct ``values``. This second, typed parse is cheaper than casting the variants one by one."""
-    fields = (f"`{member.name}` {'double' if member.type_in(schema) == 'number' else 'string'}" for member in MEMBERS)
+    fields = (f"`{member.name}` {'string' if member.type_in(schema) == 'string' else 'double'}" for member in MEMBERS)
     return with_pinned(records, values=F.from_json(payload.cast("string"), ", ".join(fields)))
 
 

@@ -1,54 +1,72 @@
 """Publishing the restaurant's CSV export, one schema-checked message per line."""
 
+import json
 import math
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType, StructField
 
-from tallyworks.functions.text import read_number
-from tallyworks.orders.messages import MEMBERS, SUBJECT, framed
+from tallyworks.functions.text import NUMBER, WHOLE_NUMBER, has_form
+from tallyworks.orders.messages import LINE_COLUMNS, MEMBERS, SUBJECT, framed
 from tallyworks.plans.barriers import with_pinned
 from tallyworks.plans.workspace import materialized
-from tallyworks.sources.csv_files import stream_csv
+from tallyworks.sources.csv_files import stream_export
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.registry import MessageSchema, latest_schema
-from tallyworks.sources.tables import SCHEMAS
 from tallyworks.sources.topics import Topic
 from tallyworks.streaming.runner import run_stream, running_query_id
 
+# Every cell is read as text, so only a wrong number of fields makes a line malformed.
+_EXPORT_SCHEMA = ", ".join(f"{column} string" for column in [*LINE_COLUMNS, "malformed_line"])
+
+# A longer number is sent as the nearest double, since JSON readers limit a number's length.
+_LONGEST_NUMBER = 38
+
 
 def encode(lines: DataFrame, schema: MessageSchema) -> DataFrame:
     """Add to each export line either its ``msg_value`` or the ``rejected_member`` that ``schema`` does not allow.
 
-    A cell is refused if it cannot be written with its member's JSON type, or if the schema has no place for
-    it. Null cells are left out of the message.
+    A cell is refused if its text cannot be written with its member's JSON type, or if the schema has no place for
+    it. Null cells are left out of the message, and refused only where their member is required.
     """
-    values = []
+    values, refused = [], []
     for member in MEMBERS:
         allowed = schema.allows_other_members or member.name in schema.member_types
-        value = _as_json_type(lines.schema[member.column], member.type_in(schema))
-        values.append(F.when(F.lit(allowed), value).alias(member.name))
-    refused = (F.when(F.col(m.column).isNotNull() & F.col("message")[m.name].isNull(), m.name) for m in MEMBERS)
-    checked = with_pinned(lines, message=F.struct(*values)).withColumn("rejected_member", F.coalesce(*refused))
-    encoded = framed(F.to_json("message", {"ignoreNullFields": "true"}), schema)
+        value = _as_json(F.col(member.column).cast("string"), member.type_in(schema))
+        values.append(F.when(F.lit(allowed), F.concat(F.lit(f"{json.dumps(member.name)}:"), value)))
+        expected = F.col(member.column).isNotNull() | F.lit(member.name in schema.required)
+        refused.append(F.when(expected & F.col("message")[len(refused)].isNull(), member.name))
+    never_exported = sorted(schema.required - {member.name for member in MEMBERS})
+    checked = with_pinned(lines, message=F.array(*values)).withColumn(
+        "rejected_member", F.coalesce(*refused, *map(F.lit, never_exported))
+    )
+    encoded = framed(F.concat(F.lit("{"), F.array_join("message", ","), F.lit("}")), schema)
     return checked.withColumn("msg_value", F.when(F.col("rejected_member").isNull(), encoded)).drop("message")
 
 
 def publish(
-    spark: SparkSession, export: str, topic: Topic, registry: DataFrame, folder: str, every: str | None = None
+    spark: SparkSession,
+    export: str,
+    topic: Topic,
+    registry: DataFrame,
+    folder: str,
+    every: str | None = None,
+    line_breaks: bool = True,
 ) -> Counter[str]:
     """Publish the CSV files in ``export`` that no earlier run with the same ``folder`` has published.
 
-    Columns are named by position and every message gets a fresh UUID as its key. Rejected lines go to
-    ``folder/rejected`` and the rest carry on. Returns this run's ``published`` and ``rejected`` counts.
+    Columns are named by position and every message gets a fresh UUID as its key. Lines with a refused cell or
+    without exactly six fields go to ``folder/rejected`` and the rest carry on. Turn ``line_breaks`` off if no value
+    holds one, and a large file is read by many tasks. Returns this run's ``published`` and ``rejected`` counts.
     """
-    lines = stream_csv(spark, export, SCHEMAS["takeaway_orders"])
-    refused = F.col("rejected_member").isNotNull()
+    lines = stream_export(spark, export, _EXPORT_SCHEMA, line_breaks, columnNameOfCorruptRecord="malformed_line")
+    sound = F.col("rejected_member").isNull() & F.col("malformed_line").isNull()
     encoded = encode(lines, latest_schema(registry, SUBJECT)).select(
-        "msg_value", "rejected_member", F.when(refused, F.struct(*lines.columns)).alias("line")
+        F.when(sound, F.col("msg_value")).alias("msg_value"),
+        F.when(~sound, F.struct(*LINE_COLUMNS, "rejected_member", "malformed_line")).alias("line"),
     )
+    refused = F.col("msg_value").isNull()
     rejected = Folder(spark, f"{folder}/rejected")
     totals = Counter(published=0, rejected=0)
 
@@ -59,7 +77,7 @@ def publish(
         # The keys are stored before sending, so a retried task repeats its messages under the same keys
         # and consumers can tell them for redeliveries.
         with materialized(counted.withColumn("msg_key", F.expr("uuid()").cast("binary"))) as outbox:
-            rejected.publish(delivery, outbox.where(refused).select("line.*", "rejected_member").write.parquet)
+            rejected.publish(delivery, outbox.where(refused).select("line.*").write.parquet)
             if topic.send(outbox.where(~refused), delivery):
                 totals.update(counts.get)
 
@@ -67,14 +85,14 @@ def publish(
     return totals
 
 
-def _as_json_type(field: StructField, json_type: str) -> Column:
-    cell = F.col(field.name)
+def _as_json(cell: Column, json_type: str) -> Column:
+    """The JSON text of a cell; null if the cell is null or not of that type."""
     if json_type == "string":
-        return cell.cast("string")
-    if json_type != "number":
-        raise ValueError(f"Cannot publish {field.name} as JSON type {json_type}")
-    if isinstance(field.dataType, NumericType):
-        return cell
-    # Too many digits overflow to infinity, for which JSON has no number.
-    number = read_number(cell, DoubleType())
-    return F.when(F.abs(number) < math.inf, number)
+        return F.when(cell.isNotNull(), F.btrim(F.to_json(F.array(cell)), F.lit("[]")))
+    if json_type not in ("number", "integer"):
+        raise ValueError(f"Cannot publish a cell as JSON type {json_type}")
+    nearest = cell.try_cast("double")
+    digits = F.when(F.length(cell) > _LONGEST_NUMBER, nearest.cast("string")).otherwise(cell)
+    # JSON allows no leading zeros, and has no number for the infinity that too many digits overflow to.
+    readable = has_form(cell, WHOLE_NUMBER if json_type == "integer" else NUMBER) & (F.abs(nearest) < math.inf)
+    return F.when(readable, F.regexp_replace(digits, "^(-?)0+(?=[0-9])", "$1"))

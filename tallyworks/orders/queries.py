@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import sum_or_zero
 from tallyworks.functions.temporal import epoch_seconds
-from tallyworks.orders import audits, baskets, consumers, forecast, live, messages
+from tallyworks.orders import audits, baskets, consumers, cutoff, forecast, live, messages
 from tallyworks.orders.consumers import ConsumerGroup
 from tallyworks.orders.flow import run_order_flow
 from tallyworks.orders.publisher import publish
@@ -18,7 +18,7 @@ from tallyworks.plans.concurrency import run_together
 from tallyworks.plans.workspace import new_folder
 from tallyworks.sources.csv_files import write_csv
 from tallyworks.sources.registry import MessageSchema, latest_schema, schema_versions
-from tallyworks.sources.tables import read_for_parsing, read_table, table_path
+from tallyworks.sources.tables import read_table, table_path
 from tallyworks.sources.topics import FolderTopic
 from tallyworks.streaming.replay import instalments
 
@@ -32,7 +32,7 @@ def _export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_for_parsing(spark, sf_dir, "order_topic")
+    return read_table(spark, sf_dir, "order_topic")
 
 
 def _registry(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def _schema(spark: SparkSession, sf_dir: str) -> MessageSchema:
 
 def _export_as_csv(spark: SparkSession, sf_dir: str) -> str:
     folder = new_folder(spark, "orders-export")
-    write_csv(read_for_parsing(spark, sf_dir, "takeaway_orders"), folder)
+    write_csv(read_table(spark, sf_dir, "takeaway_orders"), folder)
     return folder
 
 
@@ -85,7 +85,7 @@ def orders_consume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the topic that meets the latest schema, decoded."""
     consumed = consumers.consume_to_table(_new_group(spark, sf_dir, "orders-consumer"))
     logger.info("Consumed %d records", consumed.records)
-    return consumed.output
+    return consumed.output.select("partition_id", "msg_offset", "msg_key", *messages.LINE_COLUMNS)
 
 
 def orders_topic_to_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -161,8 +161,10 @@ def stream_hourly_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_revenue_with_cutoff(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hours closed with a two-hour cutoff while the topic arrives in three stretches of sending time."""
-    return _backfill(spark, sf_dir, live.final_hourly_revenue, epoch_seconds(F.col("msg_time")), runs=3)[-1]
+    """The hours closed with a two-hour cutoff while the topic arrives in two stretches of sending time."""
+    final = _backfill(spark, sf_dir, cutoff.final_hourly_revenue, epoch_seconds(F.col("msg_time")), runs=2)[-1]
+    logger.info("Records set aside: %s", dict(final.set_aside.groupBy("reason").count().collect()) or "none")
+    return final.hours
 
 
 def stream_trending_dishes(spark: SparkSession, sf_dir: str) -> DataFrame:

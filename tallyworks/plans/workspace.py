@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.session import is_single_machine, session_settings
+from tallyworks.session import default_settings, is_single_machine
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.tables import store_table
 
@@ -63,7 +63,7 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Cut the lineage of ``rows`` by writing them to the shared folder."""
         folder = Folder(self._spark, new_folder(self._spark, "intermediate"))
-        with session_settings(self._spark, _FREE_SHUFFLES):
+        with default_settings(self._spark, _FREE_SHUFFLES):
             table = store_table(rows, folder.uri)
         self._tables.append((table, folder))
         return table
@@ -77,7 +77,7 @@ class Workspace:
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a table that outlives the block, until the application ends."""
-        with session_settings(self._spark, _FREE_SHUFFLES):
+        with default_settings(self._spark, _FREE_SHUFFLES):
             return materialize(rows)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.communities import find_communities
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.pagerank import pagerank
-from tallyworks.operators.skew import join_summary
+from tallyworks.operators.skew import with_group_totals
 from tallyworks.playlists import flatten
 from tallyworks.playlists.history import latest_fetches
 
@@ -34,9 +34,8 @@ def collaboration_groups(fetches: DataFrame) -> DataFrame:
     """Group the artists that chains of shared tracks connect; ``group_id`` is the group's least artist id."""
     # Linking a line-up to its first artist connects it as well as linking all its pairs would.
     stars = _line_ups(fetches).select(F.explode("line_up").alias("source"), F.get("line_up", 0).alias("target"))
-    members = connected_components(stars)
-    groups = members.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return join_summary(members, groups, ["root"]).select(F.col("node").alias("artist_id"), "group_id", "group_size")
+    members = with_group_totals(connected_components(stars), "root", group_id=F.min("node"), group_size=F.count("*"))
+    return members.select(F.col("node").alias("artist_id"), "group_id", "group_size")
 
 
 def influence(fetches: DataFrame) -> DataFrame:
@@ -52,10 +51,8 @@ def scenes(fetches: DataFrame) -> tuple[DataFrame, float]:
     """
     links = _current_credits(fetches).select(F.col("playlist_id").alias("holder"), F.col("artist_id").alias("item"))
     found = find_communities(links.distinct())
-    named = found.items.groupBy("community").agg(
-        F.min_by("item", F.struct(-F.col("degree"), "item")).alias("scene_id"), F.count("*").alias("scene_size")
-    )
-    members = join_summary(found.items, named, ["community"]).select(
+    best_known = F.min_by("item", F.struct(-F.col("degree"), "item"))
+    members = with_group_totals(found.items, "community", scene_id=best_known, scene_size=F.count("*")).select(
         F.col("item").alias("artist_id"),
         "scene_id",
         "scene_size",

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.playlists.documents import parse_playlists
+from tallyworks.plans.workspace import Workspace
+from tallyworks.playlists.documents import SUFFIX, parse_playlists
 from tallyworks.playlists.flatten import songs
+from tallyworks.sources import objects
 from tallyworks.sources.upsert_table import UpsertTable
-from tallyworks.streaming.runner import run_stream
+from tallyworks.streaming.runner import poll
 
 _VALUES = ["song_name", "song_duration", "song_popularity", "album_id"]
 _SCHEMA = """
@@ -22,6 +24,7 @@ class CurrentSongs:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._folder = folder
         self._table = UpsertTable(spark, f"{folder}/songs", _SCHEMA, _newest, max_pending=8)
 
@@ -29,10 +32,19 @@ class CurrentSongs:
         """Apply one batch of files."""
         self._table.upsert(_sightings(files))
 
-    def follow(self, arriving: DataFrame, every: str | None = None) -> None:
-        """Apply a stream of files, resuming after the last batch applied."""
-        writer = arriving.writeStream.foreachBatch(lambda files, _batch_id: self.merge(files))
-        run_stream(arriving.sparkSession, writer, f"{self._folder}/progress", every)
+    def follow(self, files: str, every: str | None = None) -> None:
+        """Apply the files below the folder ``files`` that no earlier run has applied, once or at an interval."""
+        applied = UpsertTable(self._spark, f"{self._folder}/applied", objects.LISTING, lambda rows: rows, max_pending=8)
+
+        def catch_up() -> None:
+            with Workspace(self._spark) as work:
+                listed = objects.list_files(self._spark, work, files, SUFFIX)
+                new = work.store(listed.join(applied.read(), objects.IDENTITY, "left_anti"))
+                if not new.isEmpty():
+                    self.merge(objects.read_files(new, files))
+                    applied.upsert(new)
+
+        poll(self._spark, catch_up, f"{self._folder}/watch", every)
 
     def read(self) -> DataFrame:
         """One row per song, with the first and last landing of a file that held it."""

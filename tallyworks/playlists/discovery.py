@@ -9,7 +9,7 @@ from tallyworks.operators.communities import find_communities
 from tallyworks.operators.evaluation import HeldOutQuality
 from tallyworks.operators.running import with_sums_before
 from tallyworks.operators.similarity import similar_sets
-from tallyworks.operators.skew import join_summary
+from tallyworks.operators.skew import salted_join
 from tallyworks.plans.barriers import with_pinned
 from tallyworks.plans.workspace import materialize
 from tallyworks.playlists import flatten
@@ -46,16 +46,16 @@ def suggest_songs(playlists: DataFrame, count: int = 10) -> DataFrame:
     extents = charts.groupBy("community").agg(F.min("position").alias("first"), F.count("*").alias("length"))
     overall_length = found.items.count()
 
-    members = playlists.join(communities.withColumnRenamed("holder", "playlist_id"), "playlist_id")
-    depth = F.size("songs") + count
+    members = found.holders.select(F.col("holder").alias("playlist_id"), "community", "degree")
+    depth = F.col("degree") + count
     own_chart = F.sequence(F.col("first"), F.col("first") + F.least(depth, "length") - 1)
     overall_chart = F.sequence(F.lit(0), F.least(depth, F.lit(overall_length)) - 1)
-    consulted = join_summary(members, extents, ["community"]).select(
-        "playlist_id", F.explode(F.concat(own_chart, overall_chart)).alias("position")
-    )
+    placed = materialize(salted_join(members, extents, "community", "left", hot_keys_from=communities))
+    consulted = placed.select("playlist_id", F.explode(F.concat(own_chart, overall_chart)).alias("position"))
     offer = F.struct(F.col("community").isNull().alias("is_overall"), "position", "item")
+    # Every playlist consults the top of the overall chart, so those positions are hot.
     offers = (
-        consulted.join(charts, "position", "left")
+        salted_join(consulted, charts, "position", "left")
         .groupBy("playlist_id")
         .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
     )

@@ -9,21 +9,26 @@ from tallyworks.sources.tables import PLAYLIST_TRACKS
 
 SUFFIX = ".json"
 
+# The member of ``external_urls`` that holds the link, in parsed tracks and by default in landed files.
+LINK_MEMBER = "web"
+
 _AUDITED_MEMBERS = "external_urls: struct<web: string>, tracks: struct<items: array<struct<track: struct<id: string>>>>"
 
 
-def parse_playlists(files: DataFrame) -> DataFrame:
+def parse_playlists(files: DataFrame, link_member: str = LINK_MEMBER) -> DataFrame:
     """Replace the body of each ``.json`` file by its ``tracks``, null unless it is one well-formed JSON object."""
-    parsed = with_document(files.where(_is_json_file()), F.col("body"), f"tracks: {PLAYLIST_TRACKS}")
-    return parsed.withColumn("tracks", F.col("document.tracks")).drop("body", "document")
+    members = _with_link_member(f"tracks: {PLAYLIST_TRACKS}", link_member)
+    parsed = with_document(files.where(_is_json_file()), F.col("body"), members)
+    return parsed.withColumn("tracks", F.col("document.tracks").cast(PLAYLIST_TRACKS)).drop("body", "document")
 
 
-def audit_files(files: DataFrame) -> DataFrame:
+def audit_files(files: DataFrame, link_member: str = LINK_MEMBER) -> DataFrame:
     """Say of every file whether it is ``skipped``, ``malformed``, has ``no_entries`` or is ``ok``.
 
     Usable files also get the playlist's id, taken from its link, and their counts of entries.
     """
-    parsed = with_document(files, F.when(_is_json_file(), F.col("body")), _AUDITED_MEMBERS)
+    members = _with_link_member(_AUDITED_MEMBERS, link_member)
+    parsed = with_document(files, F.when(_is_json_file(), F.col("body")), members)
     usable = F.col("document").isNotNull()
     ids = F.col("document.tracks.items.track.id")
     entries, with_song = F.zeroifnull(F.array_size(ids)), F.zeroifnull(F.array_size(F.array_compact(ids)))
@@ -32,11 +37,15 @@ def audit_files(files: DataFrame) -> DataFrame:
         "object_key",
         last_segment(F.col("object_key")).alias("file_name"),
         status.otherwise("ok").alias("status"),
-        last_segment(F.col("document.external_urls.web")).alias("playlist_id"),
+        last_segment(F.col("document.external_urls")[link_member]).alias("playlist_id"),
         F.when(usable, entries).alias("entries"),
         F.when(usable, entries - with_song).alias("entries_without_song"),
     )
 
 
+def _with_link_member(members: str, link_member: str) -> str:
+    return members.replace(f"<{LINK_MEMBER}:", f"<`{link_member.replace('`', '``')}`:")
+
+
 def _is_json_file() -> Column:
     return F.col("object_key").endswith(SUFFIX)

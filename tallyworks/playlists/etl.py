@@ -1,94 +1,109 @@
-"""The playlist job: landed JSON files to dated album, song and artist folders, then into the warehouse.
+"""The playlist job: landed JSON files to dated album, song and artist folders.
 
 Below one base folder, files land in ``raw/to_process``, records go to ``transformed``, and the files end up
-in ``raw/processed``.
+in ``raw/processed``. ``link_member`` names the member of ``external_urls`` that holds a song's or album's link.
 """
 
 import datetime
-from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.running import with_sums_before
 from tallyworks.plans.concurrency import run_together
-from tallyworks.plans.workspace import materialize, materialized
+from tallyworks.plans.workspace import Workspace
 from tallyworks.playlists.dated_folders import DatedFolders
-from tallyworks.playlists.documents import SUFFIX, parse_playlists
-from tallyworks.playlists.flatten import ENTITIES, Entity
-from tallyworks.session import session_settings, unless_set
+from tallyworks.playlists.documents import LINK_MEMBER, SUFFIX, parse_playlists
+from tallyworks.playlists.flatten import ENTITIES
 from tallyworks.sources import objects
-from tallyworks.streaming.runner import counted_writer, run_stream
+from tallyworks.sources.folders import Folder
+from tallyworks.sources.scans import batch_bytes
+from tallyworks.streaming.runner import poll
 
 LANDING = "raw/to_process"
 ARCHIVE = "raw/processed"
 
+_TRANSFORMED, _ARCHIVED = ".transformed", ".archived"
 
-def run_daily(spark: SparkSession, base: str, run_date: datetime.date | None = None) -> int:
+
+def run_daily(
+    spark: SparkSession, base: str, run_date: datetime.date | None = None, link_member: str = LINK_MEMBER
+) -> int:
     """Transform all landed ``.json`` files under one run date, today by default; returns how many were archived.
 
-    Only files that were read are archived, and only after all three outputs are written. Running again
-    finishes a stopped run, and changes nothing after a complete one.
+    The folder is listed once. Only files of that list that were read and have not changed since are archived, and
+    only after all three outputs are written. Running again finishes a stopped run, and changes nothing after a
+    complete one.
     """
     run_date = run_date or datetime.datetime.now(datetime.timezone.utc).date()
-    files = objects.read_files(spark, f"{base}/{LANDING}", SUFFIX)
-    with session_settings(spark, unless_set(spark, objects.MANY_SMALL_FILES)):
-        playlists = materialize(_parsed(files.withColumn("run_date", F.lit(run_date))))
-    return _transform(playlists, base) + _archive_empty_files(spark, base)
-
-
-def run_on_arrival(spark: SparkSession, base: str, arrivals: DataFrame | None = None, every: str | None = None) -> int:
+    archived = _archive_transformed(spark, base)
+    with Workspace(spark) as work:
+        listed = objects.list_files(spark, work, f"{base}/{LANDING}", SUFFIX)
+        if not listed.isEmpty():
+            archived += _transform(listed.withColumn("run_date", F.lit(run_date)), base, link_member)
+    return archived
+
+
+def run_on_arrival(
+    spark: SparkSession,
+    base: str,
+    arrivals: DataFrame | None = None,
+    every: str | None = None,
+    link_member: str = LINK_MEMBER,
+) -> int:
     """Transform and archive files as they land, each under the date of its landing.
 
     That is the file's modification time, unless ``arrivals`` (``object_key``, ``landed_at``) records another,
-    as it must for files that were restored or copied. A late file extends its own date's folders.
-    A file is remembered by its name, so one that lands under a used name stays for :func:`run_daily`.
-    Returns how many files this run archived.
+    as it must for files that were restored or copied. A late file extends its own date's folders, and a backlog is
+    worked off oldest first in bounded batches. With an interval for ``every`` the folder is watched until the job is
+    interrupted. Returns how many files this run archived.
     """
-    archived = 0
+    archived = _archive_transformed(spark, base)
 
-    def transform_batch(files: DataFrame, _batch_id: int) -> None:
+    def catch_up() -> None:
         nonlocal archived
-        if arrivals is not None:
-            recorded = arrivals.select("object_key", F.col("landed_at").alias("recorded_at"))
-            files = files.join(recorded, "object_key", "left")
-            files = files.withColumn("landed_at", F.coalesce("recorded_at", "landed_at"))
-        with materialized(_parsed(files.withColumn("run_date", F.col("landed_at").cast("date")))) as playlists:
-            archived += _transform(playlists, base)
-
-    writer = objects.stream_files(spark, f"{base}/{LANDING}", SUFFIX).writeStream.foreachBatch(transform_batch)
-    run_stream(spark, writer, f"{base}/progress/transform", every)
-    return archived + _archive_empty_files(spark, base)
-
-
-def load_warehouse(spark: SparkSession, base: str, warehouse: str) -> Counter[str]:
-    """Append each transformed file not yet loaded to the table ``warehouse/E``; returns the rows added to each."""
-
-    def load(entity: Entity) -> int:
-        records = DatedFolders(spark, base, entity).stream()
-        writer = counted_writer(records).format("parquet").option("path", f"{warehouse}/{entity.name}")
-        return run_stream(spark, writer, f"{warehouse}/progress/{entity.name}")
-
-    loaded = run_together(spark, *(partial(load, entity) for entity in ENTITIES))
-    return Counter({entity.name: rows for entity, rows in zip(ENTITIES, loaded)})
-
-
-def read_warehouse(spark: SparkSession, warehouse: str, entity: Entity) -> DataFrame:
-    """An entity's warehouse table: all its columns and the ``run_date``."""
-    return spark.read.schema(f"{entity.schema}, run_date date").parquet(f"{warehouse}/{entity.name}")
-
-
-def _parsed(files: DataFrame) -> DataFrame:
-    """Stored once, this serves all three outputs and says exactly which files were read."""
-    return parse_playlists(files).select("object_key", "size", "run_date", "tracks")
-
-
-def _transform(playlists: DataFrame, base: str) -> int:
-    spark = playlists.sparkSession
-    run_together(spark, *(partial(DatedFolders(spark, base, entity).extend, playlists) for entity in ENTITIES))
-    return objects.archive_files(playlists, f"{base}/{LANDING}", f"{base}/{ARCHIVE}")
-
-
-def _archive_empty_files(spark: SparkSession, base: str) -> int:
-    empty = objects.list_empty_files(spark, f"{base}/{LANDING}", SUFFIX)
-    return objects.archive_files(empty, f"{base}/{LANDING}", f"{base}/{ARCHIVE}")
+        with Workspace(spark) as work:
+            listed = objects.list_files(spark, work, f"{base}/{LANDING}", SUFFIX)
+            if listed.isEmpty():
+                return
+            queue = with_sums_before(listed, ["landed_at", "object_key"], work, bytes_ahead=F.col("size"))
+            batch = F.floor(F.col("bytes_ahead") / batch_bytes(spark)).alias("batch")
+            queue = work.store(_with_run_dates(queue, arrivals).select(*objects.IDENTITY, "run_date", batch))
+            for (number,) in sorted(queue.select("batch").distinct().collect()):
+                archived += _transform(queue.where(F.col("batch") == number), base, link_member)
+
+    poll(spark, catch_up, f"{base}/progress/watch", every)
+    return archived
+
+
+def _with_run_dates(listed: DataFrame, arrivals: DataFrame | None) -> DataFrame:
+    if arrivals is None:
+        return listed.withColumn("run_date", F.col("landed_at").cast("date"))
+    recorded = listed.join(arrivals.select("object_key", F.col("landed_at").alias("recorded_at")), "object_key", "left")
+    return recorded.withColumn("run_date", F.coalesce("recorded_at", "landed_at").cast("date"))
+
+
+def _transform(listed: DataFrame, base: str, link_member: str) -> int:
+    """Write the three outputs of the listed files, record which files were read, and archive those."""
+    spark = listed.sparkSession
+    with Workspace(spark) as work:
+        playlists = work.store(parse_playlists(objects.read_files(listed, f"{base}/{LANDING}"), link_member))
+        run_together(spark, *(partial(DatedFolders(spark, base, entity).extend, playlists) for entity in ENTITIES))
+        done = _done_files(spark, base)
+        done.publish(f"{len(done.names()):09d}{_TRANSFORMED}", playlists.select(*objects.IDENTITY).write.parquet)
+    return _archive_transformed(spark, base)
+
+
+def _archive_transformed(spark: SparkSession, base: str) -> int:
+    """Archive the files of every batch whose outputs are complete, such as one that a stop interrupted."""
+    done, archived = _done_files(spark, base), 0
+    for name in (name for name in done.names() if name.endswith(_TRANSFORMED)):
+        files = spark.read.schema(objects.LISTING).parquet((done / name).uri)
+        archived += objects.archive_files(files, f"{base}/{LANDING}", f"{base}/{ARCHIVE}")
+        (done / name).rename(done / name.replace(_TRANSFORMED, _ARCHIVED))
+    return archived
+
+
+def _done_files(spark: SparkSession, base: str) -> Folder:
+    return Folder(spark, f"{base}/progress/files")

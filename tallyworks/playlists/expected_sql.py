@@ -44,6 +44,8 @@ _ALBUM = """track.album.id AS album_id, track.album.name AS album_name, track.al
 _SONG = """track.id AS song_id, track.name AS song_name, track.duration_ms AS song_duration,
     track.external_urls.web AS song_url, track.popularity AS song_popularity, added_at AS song_added,
     track.album.id AS album_id, track.album.artists[1].id AS artist_id"""
+_RELEASE_DATE = r"""CASE WHEN regexp_full_match(album_release_date, '\d\d\d\d(-\d\d)?(-\d\d)?')
+    AND album_release_date NOT LIKE '0000%' THEN TRY_CAST((album_release_date || '-01-01')[:10] AS DATE) END"""
 _ARTIST = "artist.id AS artist_id, artist.name AS artist_name, artist.href AS external_url"
 
 
@@ -52,6 +54,16 @@ def _export(columns: str, source: str, key: str) -> str:
     return f"WITH {_FILES} SELECT DISTINCT ON ({key}) * FROM (SELECT {columns} FROM {source}) ORDER BY ALL NULLS FIRST"
 
 
+def _current(columns: str, source: str, key: str) -> str:
+    """Of the records with one id on its latest date, the least."""
+    return f"""
+        SELECT DISTINCT ON ({key}) * FROM (
+            SELECT *, count(DISTINCT run_date) OVER same_id AS days_loaded
+            FROM (SELECT {columns}, landed_at::DATE AS run_date FROM {source})
+            WINDOW same_id AS (PARTITION BY {key}) QUALIFY run_date = max(run_date) OVER same_id)
+        ORDER BY ALL NULLS FIRST"""
+
+
 PLAYLIST_ALBUMS_EXPORT = _export(_ALBUM, "entries", "album_id")
 
 PLAYLIST_SONGS_EXPORT = _export(_SONG, "entries", "song_id")
@@ -73,6 +85,15 @@ PLAYLIST_WAREHOUSE_LOAD = f"""
     SELECT entity, id, count(*) AS loaded_rows, min(run_date) AS first_run_date, max(run_date) AS last_run_date
     FROM ids GROUP BY ALL"""
 
+PLAYLIST_SONG_MART = f"""
+    WITH {_FILES}
+    SELECT song_id, s.run_date, s.days_loaded, song_name, song_duration, song_url, song_popularity,
+        s.album_id, album_name, {_RELEASE_DATE} AS release_date, s.artist_id, artist_name
+    FROM ({_current(_SONG, "entries", "song_id")}) s
+    LEFT JOIN ({_current(_ALBUM, "entries", "album_id")}) b ON s.album_id = b.album_id
+    LEFT JOIN ({_current(_ARTIST, "credits", "artist_id")}) a ON s.artist_id = a.artist_id
+    WHERE song_id IS NOT NULL"""
+
 PLAYLIST_SONGS_UPSERT = f"""
     WITH {_FILES}
     SELECT track.id AS song_id, track.name AS song_name, track.duration_ms AS song_duration,
@@ -110,11 +131,8 @@ ENTRY_ARTIST_CREDITS = f"""
         track.album.name AS album_name, {_ARTIST}
     FROM credits"""
 
-ALBUMS_FIRST_SEEN = rf"""
-    SELECT DISTINCT ON (album_id) album_id, album_name AS name,
-        CASE WHEN regexp_full_match(album_release_date, '\d\d\d\d(-\d\d)?(-\d\d)?')
-            AND album_release_date NOT LIKE '0000%'
-            THEN TRY_CAST((album_release_date || '-01-01')[:10] AS DATE) END AS release_date,
+ALBUMS_FIRST_SEEN = f"""
+    SELECT DISTINCT ON (album_id) album_id, album_name AS name, {_RELEASE_DATE} AS release_date,
         album_total_tracks AS total_tracks, album_url AS url
     FROM ({ENTRY_ALBUMS}) ORDER BY fetch_id, entry_no"""
 

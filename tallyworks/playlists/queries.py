@@ -2,6 +2,7 @@
 
 import datetime
 import logging
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.temporal import epoch_seconds
-from tallyworks.functions.text import has_form, last_segment
+from tallyworks.functions.text import last_segment
 from tallyworks.plans.workspace import new_folder
-from tallyworks.playlists import artists, catalog, discovery, etl, flatten, history
+from tallyworks.playlists import artists, catalog, discovery, etl, flatten, history, warehouse
 from tallyworks.playlists.current_songs import CurrentSongs
 from tallyworks.playlists.dated_folders import DatedFolders
 from tallyworks.playlists.documents import SUFFIX, audit_files, parse_playlists
@@ -36,14 +37,16 @@ def _last_landing_date(files: DataFrame) -> datetime.date | None:
 
 
 def _restore_landing_folder(files: DataFrame, base: str) -> DataFrame:
-    """Put the stored files into the landing folder; returns them by file name, with their ``stored_key``.
+    """Put the stored files into the landing folder; returns them by their path in it, with their ``stored_key``.
 
-    A key that would not make a plain, visible file name is replaced by its digest.
+    Only a key that no file system could hold there is replaced by its digest: one outside the landing folder, or with
+    a NUL or a segment that is empty, only dots or too long.
     """
     key = F.col("stored_key")
-    is_plain = has_form(key, f"{etl.LANDING}/[A-Za-z0-9][A-Za-z0-9_.-]{{0,200}}")
+    path = F.substr(key, F.lit(len(etl.LANDING) + 2))
+    impossible = F.exists(F.split(path, "/"), lambda name: name.isin("", ".", "..") | (F.octet_length(name) > 255))
     digest = F.concat(F.sha2(key, 256), F.when(key.endswith(SUFFIX), SUFFIX).otherwise(""))
-    name = F.when(is_plain, last_segment(key)).otherwise(digest)
+    name = F.when(key.startswith(f"{etl.LANDING}/") & ~impossible & ~key.contains("\0"), path).otherwise(digest)
     named = files.withColumnRenamed("object_key", "stored_key").withColumn("object_key", name)
     objects.restore_files(named, f"{base}/{etl.LANDING}")
     return named
@@ -78,11 +81,12 @@ def playlist_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     records = _ids_of_all_entities(lambda entity: DatedFolders(spark, base, entity).read())
     folder = F.format_string("transformed/%1$s/%1$s_transformed_%2$s", "entity", F.col("run_date").cast("string"))
-    located = records.select(folder.alias("location"), "id")
-    for place in (etl.LANDING, etl.ARCHIVE):
-        found = objects.find_files(files, f"{base}/{place}").join(files, "object_key")
-        located = located.union(found.select(F.lit(place), "stored_key"))
-    return located
+    name = F.col("object_key")
+    places = F.create_map(F.lit(etl.LANDING), name, F.lit(etl.ARCHIVE), last_segment(name))
+    sought = files.select("stored_key", F.explode(places).alias("location", "name"))
+    sought = sought.withColumn("object_key", F.concat_ws("/", "location", "name"))
+    found = sought.join(objects.find_files(sought, base), "object_key", "left_semi")
+    return records.select(folder.alias("location"), "id").union(found.select("location", "stored_key"))
 
 
 def playlist_albums_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,9 +112,9 @@ def playlist_etl_on_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def playlist_warehouse_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each album, song and artist, its rows in the warehouse and their first and last run date."""
-    warehouse = new_folder(spark, "playlist-warehouse")
-    etl.load_warehouse(spark, _transformed_on_arrival(spark, sf_dir), warehouse)
-    loaded = _ids_of_all_entities(lambda entity: etl.read_warehouse(spark, warehouse, entity))
+    folder = new_folder(spark, "playlist-warehouse")
+    warehouse.load_warehouse(spark, _transformed_on_arrival(spark, sf_dir), folder)
+    loaded = _ids_of_all_entities(lambda entity: warehouse.read_warehouse(spark, folder, entity))
     return loaded.groupBy("entity", "id").agg(
         F.count("*").alias("loaded_rows"),
         F.min("run_date").alias("first_run_date"),
@@ -118,6 +122,13 @@ def playlist_warehouse_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def playlist_song_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each song's current row with its album and artist, joined from the named warehouse tables."""
+    base = new_folder(spark, "playlists")
+    arrivals = _restore_landing_folder(_files(spark, sf_dir), base)
+    return warehouse.refresh_song_mart(spark, base, f"music_{uuid.uuid4().hex}", arrivals)
+
+
 def playlist_songs_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current-songs table after all landed files were merged into it in three batches."""
     table = CurrentSongs(spark, new_folder(spark, "current-songs"))

@@ -1,20 +1,30 @@
 """Screening landed sales lines and merging the sound ones into the stored history."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import all_present
+from tallyworks.operators.prefilter import with_may_match
 from tallyworks.operators.selection import last_per_key
-from tallyworks.operators.skew import join_summary
+from tallyworks.operators.skew import salted_join
 from tallyworks.plans.workspace import materialized
 from tallyworks.sales.lines import order_schema, validate, without_headers
+from tallyworks.sources.parted_table import PartedTable
 from tallyworks.sources.tables import SCHEMAS, store_table
-from tallyworks.sources.text_lines import number_lines, stream_text
+from tallyworks.sources.text_lines import number_lines, position_lines, stream_text
 from tallyworks.sources.upsert_table import UpsertTable
 from tallyworks.streaming.runner import run_stream
 
 LINE_KEY = ["ordernumber", "orderlinenumber"]
-_HISTORY_SCHEMA = f"{SCHEMAS['sales_orders']}, source_file string, source_line bigint"
+HISTORY_SCHEMA = f"{SCHEMAS['sales_orders']}, source_file string, source_line bigint"
+
+# Runs of this many order numbers are dealt in turn to this many parts. A stored history depends on both.
+ORDERS_PER_RUN = 10_000
+_PARTS = 4096
+_KEYLESS_PART = -1
+
 _SET_ASIDE_SCHEMA = f"{SCHEMAS['sales_csv_lines']}, verdict string, bad_column string"
 
 
@@ -37,30 +47,43 @@ def screen_lines(lines: DataFrame, output: str) -> DataFrame:
     return store_table(screened, output, "outcome").select("file_name", "line_no", "verdict", "bad_column")
 
 
-def latest_deliveries(rows: DataFrame) -> DataFrame:
-    """Let the latest delivery of each order line replace all other rows with its key.
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Validate landed lines for merging: one that is sound but lacks a part of its key has the verdict ``keyless``."""
+    keyless = (F.col("verdict") == "ok") & ~all_present(*LINE_KEY)
+    verdict = F.when(keyless, "keyless").otherwise(F.col("verdict"))
+    return validate(without_headers(lines)).withColumn("verdict", verdict)
 
-    Rows without a ``source_file`` are the original history; those that no delivery corrects all stay.
-    """
-    delivered = rows.where(F.col("source_file").isNotNull())
-    original = rows.where(F.col("source_file").isNull())
-    untouched = join_summary(original, delivered.select(*LINE_KEY).distinct(), LINE_KEY, "left_anti")
-    return last_per_key(delivered, LINE_KEY, ["source_file", "source_line"]).unionByName(untouched)
+
+def as_changes(judged: DataFrame) -> DataFrame:
+    """The usable ones of judged lines, as rows of the history."""
+    source = F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line")
+    return judged.where(F.col("verdict") == "ok").select(*order_schema().names, *source)
+
+
+def follow_files(spark: SparkSession, landing: str, apply: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Pass the numbered lines of the files in ``landing`` that ``checkpoint`` has not seen to ``apply``, in batches."""
+
+    def apply_batch(text: DataFrame, _batch_id: int) -> None:
+        with materialized(position_lines(text)) as positioned:
+            apply(number_lines(positioned))
+
+    run_stream(spark, stream_text(spark, landing).writeStream.foreachBatch(apply_batch), checkpoint)
 
 
 class SalesHistory:
     """The sales history as an ORC table in ``folder/orders`` that landed lines are merged into.
 
-    A merge writes a new version beside the last, so a stopped merge leaves that one readable. Rows remember
-    the delivery they came from: sending files again, or out of order, never undoes a later correction.
-    For a large history, set ``max_pending``: that many merges then store only their own lines, which are
-    applied on reading, before one writes the whole history anew.
+    The table is cut into parts by order number. A merge writes only the parts that it corrects, as a new version beside
+    the last, so a stopped merge leaves that one readable. Rows remember the delivery they came from: sending files
+    again, or out of order, never undoes a later correction.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_pending: int = 0):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._table = UpsertTable(spark, f"{folder}/orders", _HISTORY_SCHEMA, latest_deliveries, max_pending, "orc")
+        by_order = F.pmod(F.floor(F.col("ordernumber") / ORDERS_PER_RUN), F.lit(_PARTS))
+        part = F.when(all_present(*LINE_KEY), by_order).otherwise(_KEYLESS_PART)
+        self._table = PartedTable(spark, f"{folder}/orders", HISTORY_SCHEMA, part, "orc")
         self._set_aside = UpsertTable(
             spark, f"{folder}/set_aside", _SET_ASIDE_SCHEMA, DataFrame.distinct, max_pending=8
         )
@@ -68,25 +91,41 @@ class SalesHistory:
     def start_from(self, orders: DataFrame) -> None:
         """Store ``orders`` as the first version, unless there is one."""
         no_source = {"source_file": F.lit(None).cast("string"), "source_line": F.lit(None).cast("bigint")}
-        self._table.create(orders.withColumns(no_source))
+        if not self._table.versions():
+            self._table.replace_parts(orders.withColumns(no_source))
 
     def merge(self, lines: DataFrame) -> None:
         """Apply landed lines. Those rejected or ``keyless`` are set aside instead."""
         passed = F.col("verdict") == "ok"
-        verdict = F.when(passed & ~all_present(*LINE_KEY), "keyless").otherwise(F.col("verdict"))
-        checked = validate(without_headers(lines)).withColumn("verdict", verdict)
-        with materialized(checked.withColumn("line_text", F.when(~passed, F.col("line_text")))) as screened:
-            self._set_aside.upsert(screened.where(~passed).select(*lines.columns, "verdict", "bad_column"), merged=True)
-            changes = screened.where(passed).select(
-                *order_schema().names, F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line")
-            )
-            self._table.upsert(changes)
+        with materialized(judge_lines(lines).withColumn("line_text", F.when(~passed, F.col("line_text")))) as judged:
+            self._set_aside.upsert(judged.where(~passed).select(*lines.columns, "verdict", "bad_column"), merged=True)
+            self.apply_changes(as_changes(judged))
 
     def merge_new_files(self, landing: str) -> None:
         """Apply the files in ``landing`` that no earlier run has applied."""
-        files = stream_text(self._spark, landing)
-        writer = files.writeStream.foreachBatch(lambda text, _batch_id: self.merge(number_lines(text)))
-        run_stream(self._spark, writer, f"{self._folder}/progress")
+        follow_files(self._spark, landing, self.merge, f"{self._folder}/progress")
+
+    def apply_changes(self, changes: DataFrame) -> None:
+        """Let the latest delivery of each order line in ``changes`` replace all other rows with its key.
+
+        Nearly all rows that no change touches are copied to the new version without passing through a join.
+        """
+        parts = self._table.parts_of(changes)
+        if not parts:
+            return
+        key = F.struct(*LINE_KEY).alias("key")
+        corrected = changes.select(key, F.lit(True).alias("corrected")).distinct()
+        stored = with_may_match(self._table.read(parts).withColumn("key", key), corrected, "key")
+        suspects = salted_join(stored.where("may_match"), corrected, "key", "left")
+        rivals = suspects.where("corrected").select(changes.columns).union(changes)
+        winners = last_per_key(rivals, LINE_KEY, ["source_file", "source_line"])
+        passed_by = stored.where(~F.col("may_match")).select(changes.columns)
+        cleared = suspects.where(F.isnull("corrected")).select(changes.columns)
+        self._table.replace_parts(winners.union(passed_by).union(cleared))
+
+    def rows_near(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the parts that ``changes`` belong to, which include all that have one of their keys."""
+        return self._table.read(self._table.parts_of(changes))
 
     def read(self) -> DataFrame:
         """The current history; ``source_file`` names the delivery of a corrected or added row."""
@@ -95,3 +134,7 @@ class SalesHistory:
     def read_set_aside(self) -> DataFrame:
         """Every line that a merge could not use, once, with its text and verdict."""
         return self._set_aside.read()
+
+    def superseded(self) -> list[str]:
+        """The subfolders that are no longer read and may be expired. A run removes only those that it wrote itself."""
+        return self._table.superseded() + self._set_aside.superseded()

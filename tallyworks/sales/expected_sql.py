@@ -155,3 +155,38 @@ SALES_CORRECTIONS_MERGE = f"""
     SELECT * FROM winners
     UNION ALL
     SELECT *, NULL FROM sales_orders ANTI JOIN winners USING (ordernumber, orderlinenumber)"""
+
+SALES_MONTHLY_RESTATEMENTS = f"""
+    WITH {_CHECKED_LINES},
+    winners AS (
+        SELECT ordernumber, orderlinenumber, year_id, month_id, sales, file_name FROM checked
+        WHERE verdict = 'ok' AND ordernumber IS NOT NULL AND orderlinenumber IS NOT NULL
+        QUALIFY line_no = max(line_no) OVER (PARTITION BY ordernumber, orderlinenumber, file_name)),
+    versions AS (
+        SELECT ordernumber, orderlinenumber, year_id, month_id, sales, NULL AS added_by FROM sales_orders
+        UNION ALL SELECT * FROM winners),
+    lives AS (
+        SELECT *, (
+            SELECT min(file_name) FROM winners w
+            WHERE w.ordernumber = v.ordernumber AND w.orderlinenumber = v.orderlinenumber
+                AND coalesce(file_name > added_by, true)) AS removed_by
+        FROM versions v),
+    touched AS (SELECT DISTINCT unnest([added_by, removed_by]) AS file_name, year_id, month_id FROM lives),
+    states AS (
+        SELECT *, coalesce(added_by <= file_name, true) AND coalesce(removed_by > file_name, true) AS present
+        FROM touched t JOIN lives l
+            ON t.year_id IS NOT DISTINCT FROM l.year_id AND t.month_id IS NOT DISTINCT FROM l.month_id)
+    SELECT file_name, year_id, month_id, count(*) FILTER (added_by = file_name) AS rows_added,
+        count(*) FILTER (removed_by = file_name) AS rows_removed, count(*) FILTER (present) AS line_count,
+        coalesce(sum(sales::DOUBLE) FILTER (present), 0) AS total_sales
+    FROM states WHERE file_name IS NOT NULL GROUP BY ALL"""
+
+BUYER_COHORT_RETENTION = f"""
+    WITH bought AS (
+        SELECT *, min([year_id, month_id]) OVER (PARTITION BY phone) AS cohort FROM sales_orders
+        WHERE phone IS NOT NULL AND year_id IS NOT NULL AND month_id BETWEEN 1 AND 12),
+    sizes AS (SELECT cohort, count(DISTINCT phone) AS cohort_buyers FROM bought GROUP BY ALL)
+    SELECT cohort[1] AS cohort_year, cohort[2] AS cohort_month,
+        12 * (year_id::BIGINT - cohort[1]) + month_id - cohort[2] AS months_since, cohort_buyers,
+        count(DISTINCT phone) AS active_buyers, active_buyers / cohort_buyers AS retention, {_SALES}
+    FROM bought JOIN sizes USING (cohort) GROUP BY cohort, year_id, month_id, cohort_buyers"""

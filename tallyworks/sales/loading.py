@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.sales.lines import order_schema, split_plainly, without_headers
+from tallyworks.sales.lines import order_schema, split_plainly
 from tallyworks.sales.reports import standing_answers
 from tallyworks.session import shuffle_width
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.tables import SCHEMAS
-from tallyworks.sources.text_lines import number_lines, stream_text
+from tallyworks.sources.named_tables import register_folder, table_name
+from tallyworks.sources.text_lines import POSITIONED_LINES, is_first_line, position_lines, stream_text
 from tallyworks.streaming.runner import run_stream
 
+ORDERS_TABLE = "sales_order_orc"
+
 
 def land_lines(lines: DataFrame, landing: str, lines_per_file: int = 100_000) -> None:
     """Restore stored deliveries to text files below ``landing``, one subfolder per file.
@@ -37,24 +39,32 @@ def land_lines(lines: DataFrame, landing: str, lines_per_file: int = 100_000) ->
     )
 
 
-def load_new_files(spark: SparkSession, landing: str, output: str) -> DataFrame:
+def load_new_files(spark: SparkSession, landing: str, output: str, database: str | None = None) -> DataFrame:
     """Load the files in ``landing`` that no earlier run has loaded, and return the whole ORC table.
 
-    ``output/staging`` keeps each line's text with its file and number, without the headers.
-    ``output/orders`` is the typed ORC table. Both are partitioned by the ``batch`` that loaded them.
+    ``output/staging`` keeps each line's text with its file and its place in it, without the headers; the files are read
+    once and nothing is shuffled. ``output/orders`` is the typed ORC table, which SQL can query as ``sales_order_orc``
+    if a ``database`` is given. Both are partitioned by the ``batch`` that loaded them.
     """
     staging, orders = Folder(spark, f"{output}/staging"), Folder(spark, f"{output}/orders").create()
 
     def load_batch(text: DataFrame, batch_id: int) -> None:
         batch = f"batch={batch_id}"
-        staging.publish(batch, without_headers(number_lines(text)).write.parquet)
-        staged = spark.read.schema(SCHEMAS["sales_csv_lines"]).parquet((staging / batch).uri)
+        staging.publish(batch, data_lines(text).write.parquet)
+        staged = spark.read.schema(POSITIONED_LINES).parquet((staging / batch).uri)
         orders.publish(batch, split_plainly(staged).write.orc)
 
     run_stream(spark, stream_text(spark, landing).writeStream.foreachBatch(load_batch), f"{output}/progress")
+    if database:
+        return register_folder(spark, table_name(spark, database, ORDERS_TABLE), orders.uri, order_schema(), "orc")
     return spark.read.schema(order_schema()).orc(orders.uri).drop("batch")
 
 
-def run_sales_job(spark: SparkSession, landing: str, output: str) -> DataFrame:
+def data_lines(text: DataFrame) -> DataFrame:
+    """A micro-batch of text without the first line of each file, whatever that says."""
+    return position_lines(text).where(~is_first_line())
+
+
+def run_sales_job(spark: SparkSession, landing: str, output: str, database: str | None = None) -> DataFrame:
     """Load what has newly landed and answer the standing questions from the ORC table."""
-    return standing_answers(load_new_files(spark, landing, output))
+    return standing_answers(load_new_files(spark, landing, output, database))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.functions.nulls import all_present
 from tallyworks.plans.workspace import new_folder
 from tallyworks.sales import corrections, deal_size, loading, reach, reports
-from tallyworks.sources.tables import read_for_parsing, read_table
+from tallyworks.sales.restatements import MonthlySales
+from tallyworks.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -17,12 +18,12 @@ def _orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_for_parsing(spark, sf_dir, "sales_csv_lines")
+    return read_table(spark, sf_dir, "sales_csv_lines")
 
 
 def _landed_files(spark: SparkSession, sf_dir: str) -> str:
     landing = new_folder(spark, "sales-landing")
-    loading.land_lines(read_table(spark, sf_dir, "sales_csv_lines"), landing)
+    loading.land_lines(_lines(spark, sf_dir), landing)
     return landing
 
 
@@ -92,6 +93,11 @@ def product_revenue_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.revenue_classes(_orders(spark, sf_dir))
 
 
+def buyer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each month's new buyers, how many buy again in each later month, and for how much."""
+    return reports.cohort_retention(_orders(spark, sf_dir))
+
+
 def approx_orders_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct orders and buyers per country, by year and overall, from stored summaries."""
     return reach.estimate_reach(reach.store_summaries(_orders(spark, sf_dir), new_folder(spark, "sales-reach")))
@@ -125,3 +131,11 @@ def sales_corrections_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     history.start_from(_orders(spark, sf_dir))
     history.merge(_lines(spark, sf_dir))
     return history.read()
+
+
+def sales_monthly_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each delivered file changes the line count and the sales of each month."""
+    monthly = MonthlySales(spark, new_folder(spark, "monthly-sales"))
+    monthly.start_from(_orders(spark, sf_dir))
+    monthly.apply(_lines(spark, sf_dir))
+    return monthly.log()

@@ -144,3 +144,30 @@ def revenue_classes(orders: DataFrame) -> DataFrame:
         .otherwise("C")
         .alias("revenue_class"),
     )
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Follow the buyers, known by their phone, who first bought in the same month through each later month.
+
+    Lines are summed per buyer and month first, so the windows that follow are bounded by the calendar.
+    """
+    dated = orders.where(all_present("phone", "year_id") & F.col("month_id").between(1, 12))
+    month = (F.col("year_id").cast("bigint") * 12 + F.col("month_id") - 1).alias("month")
+    cohort, active = F.col("cohort"), F.col("active_buyers")
+    months = (
+        dated.groupBy("phone", month)
+        .agg(F.sum("sales").alias("sales"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("phone")))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("active_buyers"), F.sum("sales").alias("total_sales"))
+        .withColumn("cohort_buyers", F.max(active).over(Window.partitionBy("cohort")))
+    )
+    return months.select(
+        F.floor(cohort / 12).cast("int").alias("cohort_year"),
+        (F.pmod(cohort, F.lit(12)) + 1).cast("int").alias("cohort_month"),
+        (F.col("month") - cohort).alias("months_since"),
+        "cohort_buyers",
+        active,
+        (active / F.col("cohort_buyers")).alias("retention"),
+        "total_sales",
+    )

@@ -1,6 +1,7 @@
 """Creating a Spark session and adjusting its settings for the length of a step."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,11 +18,15 @@ SESSION_SETTINGS = {
 }
 
 _settings_lock = threading.RLock()
+_default_holders: Counter[tuple[int, str]] = Counter()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; the master is left to ``spark-submit``."""
-    return SparkSession.builder.appName("tallyworks").config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName("tallyworks").config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
+    for key, value in unless_set(spark, listing_per_core(spark)).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,15 +66,32 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
         return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
-def list_files_per_core(spark: SparkSession) -> None:
-    """Have the session list many paths with one task per core, where Spark would start one task per path.
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``defaults`` that the session has no value for, until the last block that asked for them ends.
 
-    Streams and catalog tables list long after they are defined, so the setting stays. A value that the
-    session already has is kept.
+    Unlike with :func:`session_settings`, blocks in several threads run at the same time.
     """
-    per_core = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    for key, value in unless_set(spark, per_core).items():
-        spark.conf.set(key, value)
+    session = spark._jsparkSession.hashCode()
+    with _settings_lock:
+        held = [key for key in defaults if _default_holders[session, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            spark.conf.set(key, defaults[key])
+            _default_holders[session, key] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in held:
+                _default_holders[session, key] -= 1
+                if not _default_holders[session, key]:
+                    del _default_holders[session, key]
+                    spark.conf.unset(key)
+
+
+def listing_per_core(spark: SparkSession) -> dict[str, str]:
+    """The setting that lists many paths with one task per core, where Spark would start one task per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.session import list_files_per_core
+from tallyworks.session import default_settings, listing_per_core, shuffle_width
 from tallyworks.sources.scans import arriving_files
 
 _DIALECT = {
@@ -35,10 +35,23 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None
 
 def read_csv(spark: SparkSession, folders: str | list[str], schema: StructType | str, **options: str) -> DataFrame:
     """Read CSV files with a declared schema; a malformed number becomes null and its row stays."""
-    list_files_per_core(spark)
-    return spark.read.schema(schema).options(**READ_OPTIONS | options).csv(folders)
+    with default_settings(spark, listing_per_core(spark)):
+        return spark.read.schema(schema).options(**READ_OPTIONS | options).csv(folders)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType | str, **options: str) -> DataFrame:
     """Like :func:`read_csv`, for files as they appear below ``folder``."""
     return arriving_files(spark).schema(schema).options(**READ_OPTIONS | options).csv(folder)
+
+
+def stream_export(
+    spark: SparkSession, folder: str, schema: StructType | str, line_breaks: bool = True, **options: str
+) -> DataFrame:
+    """Like :func:`stream_csv`, for another system's files, each of which may be too large for one task.
+
+    If no value holds ``line_breaks``, many tasks read one file. Otherwise only one can tell where its records
+    start, and deals them out to the others before any further work.
+    """
+    if not line_breaks:
+        return stream_csv(spark, folder, schema, multiLine="false", **options)
+    return stream_csv(spark, folder, schema, **options).repartition(shuffle_width(spark))

@@ -3,9 +3,12 @@
 import copy
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_RENAMES_AT_ONCE = 16
+
 
 class Folder:
     """A path on a Hadoop-compatible file system, reached with the session's own credentials."""
@@ -24,9 +27,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def file_size(self) -> int | None:
-        """The size in bytes if the path turns out to be a single file, else None."""
-        return self._files.getFileStatus(self._path).getLen() if self._files.isFile(self._path) else None
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self._files.isFile(self._path)
 
     def create(self) -> "Folder":
         self._files.mkdirs(self._path)
@@ -65,10 +68,12 @@ class Folder:
             raise OSError(f"Could not rename {self.uri} to {target.uri}")
 
     def move_files_to(self, target: "Folder") -> None:
-        """Move the part files of a finished write into ``target``, each by one rename."""
-        target.create()
-        for name in self.names():
-            (self / name).rename(target / name)
+        """Move the part files of a finished write into ``target``: by one rename if that is new, else one each."""
+        if not target.exists():
+            self.rename(target)
+            return
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(lambda name: (self / name).rename(target / name), self.names()))
 
     def remove(self) -> None:
         """Remove the folder. Only for folders that the running job has named and made itself."""

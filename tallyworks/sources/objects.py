@@ -1,7 +1,9 @@
-"""Whole files in a landing folder: reading them, restoring them from a table and archiving them.
+"""Whole files in a landing folder: listing, reading, restoring and archiving them.
 
-Per-file work runs in Spark tasks, which reach the storage through Arrow's file systems. A file must appear
-complete, by upload or rename; as everywhere in Spark, a name that starts with ``_`` or ``.`` is not seen.
+All of it runs in Spark tasks, which reach the storage through Arrow's file systems. Spark's own readers would not
+do: they skip empty files and names that start with ``_`` or ``.``, and fail on a colon, which any timestamped name has.
+A file is known by its ``object_key`` (its path within the folder), its ``size`` and when it ``landed_at``, so a new
+file under a used name is a new file. A file must appear complete, by upload or rename.
 """
 
 import itertools
@@ -10,48 +12,72 @@ from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.temporal import from_instant
+from tallyworks.plans.workspace import Workspace
 from tallyworks.session import shuffle_width
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.scans import arriving_files
 
-# Spark charges 4 MiB for opening a file, which would start a task for every 32 documents of a few KiB.
-MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+IDENTITY = ["object_key", "size", "landed_at"]
+LISTING = "object_key string, size bigint, landed_at timestamp_ntz"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A task hands the bodies it has read on to Spark whenever they reach this size.
+_BYTES_PER_BATCH = 16 * 1024 * 1024
 
 # Hadoop's URI schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The non-empty files below ``folder`` that end in ``suffix``.
-
-    Gives ``object_key`` (the path within the folder), ``landed_at``, ``size`` and ``body``, which is null
-    unless the file is UTF-8 text.
-    """
-    root = Folder(spark, folder).create().uri
-    return _as_objects(spark.read.load(root, "binaryFile", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True), root)
-
-
-def stream_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """Like :func:`read_files`, as files arrive. A replayed batch leaves out the files archived meanwhile."""
-    root = Folder(spark, folder).create().uri
-    reader = arriving_files(spark).options(pathGlobFilter=f"*{suffix}", ignoreMissingFiles=True)
-    return _as_objects(reader.load(root, "binaryFile", _BINARY_FILE), root)
-
-
-def list_empty_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """``object_key`` and ``size`` of the empty files, which Spark's readers pass over."""
-    storage, root = _open(spark, folder)
-    listed = storage.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
-    empty = (info.path[len(root) :] for info in listed if info.size == 0 and info.path.endswith(suffix))
-    keys = [path[1:] for path in empty if "/_" not in path and "/." not in path]
-    return spark.createDataFrame(pa.table({"object_key": pa.array(keys, pa.string())})).withColumn("size", F.lit(0))
+def list_files(spark: SparkSession, work: Workspace, folder: str, suffix: str) -> DataFrame:
+    """A stored list of the files below ``folder`` that end in ``suffix``. Tasks list one level of folders at a time."""
+    storage, root = _open(spark, Folder(spark, folder).create().uri)
+
+    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parent in (key for batch in batches for key in batch["object_key"].to_pylist()):
+            inside = storage.get_file_info(FileSelector(f"{root}/{parent}".rstrip("/"), allow_not_found=True))
+            found = [info for info in inside if info.type == FileType.Directory]
+            found += [info for info in inside if info.is_file and info.path.endswith(suffix)]
+            columns = [
+                pa.array([info.path[len(root) + 1 :] for info in found], pa.string()),
+                pa.array([info.size for info in found], pa.int64()),
+                pa.array(list(map(_microseconds, found)), pa.timestamp("us")),
+            ]
+            yield pa.record_batch(columns, IDENTITY)
+
+    is_folder = F.col("size").isNull()
+    folders, listed = spark.range(0, 1, 1, 1).select(F.lit("").alias("object_key")), None
+    while True:
+        below = Observation()
+        entries = folders.mapInArrow(list_level, LISTING)
+        level = work.store(entries.observe(below, F.count_if(is_folder).alias("folders")))
+        listed = level if listed is None else listed.union(level)
+        if not below.get["folders"]:
+            return listed.where(~is_folder)
+        folders = level.where(is_folder).repartition(shuffle_width(spark), "object_key")
+
+
+def read_files(listed: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body`` of each listed file, null unless it is UTF-8. A file that is gone or changed is left out."""
+    storage, root = _open(listed.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, bodies, held = [], [], 0
+            for row, (object_key, size, landed_at) in enumerate(_rows(batch.select(IDENTITY))):
+                if _is_as_listed(storage, f"{root}/{object_key}", size, landed_at):
+                    with storage.open_input_file(f"{root}/{object_key}") as file:
+                        bodies.append(file.read())
+                    rows.append(row)
+                    held += size
+                if rows and (held >= _BYTES_PER_BATCH or row == batch.num_rows - 1):
+                    yield batch.take(rows).append_column("body", pa.array(bodies, pa.binary()))
+                    rows, bodies, held = [], [], 0
+
+    spread = listed.repartition(shuffle_width(listed.sparkSession), "object_key")
+    files = spread.mapInArrow(read, listed.schema.toNullable().add("body", "binary"))
+    return files.withColumn("body", F.try_validate_utf8(F.col("body").cast("string")))
 
 
 def restore_files(objects: DataFrame, folder: str) -> int:
@@ -59,6 +85,8 @@ def restore_files(objects: DataFrame, folder: str) -> int:
     storage, root = _open(objects.sparkSession, Folder(objects.sparkSession, folder).create().uri)
 
     def write(object_key: str, body: str) -> bool:
+        if "/" in object_key:
+            storage.create_dir(f"{root}/{posixpath.dirname(object_key)}")
         with storage.open_output_stream(f"{root}/{object_key}", compression=None) as file:
             file.write(body.encode())
         return True
@@ -66,26 +94,26 @@ def restore_files(objects: DataFrame, folder: str) -> int:
     return _for_each_file(objects.select("object_key", "body"), write).count()
 
 
-def archive_files(objects: DataFrame, folder: str, archive: str) -> int:
-    """Move the files that were read from ``folder`` to ``archive``, under their base names; returns how many.
+def archive_files(listed: DataFrame, folder: str, archive: str) -> int:
+    """Move listed files from ``folder`` to ``archive``, under their base names; returns how many.
 
-    A file that is gone, or no longer has the ``size`` it was read with, is left alone, so the step can be
-    repeated. An archived file is never replaced: a second one of the same name gets a number.
+    A file that is gone or has changed since it was listed is left alone, so the step can be repeated.
+    An archived file is never replaced: a second one of the same name gets a number.
     """
-    spark = objects.sparkSession
+    spark = listed.sparkSession
     storage, root = _open(spark, folder)
     _, archive_root = _open(spark, Folder(spark, archive).create().uri)
 
-    def move(object_key: str, size: int) -> bool:
+    def move(object_key: str, size: int, landed_at: int) -> bool:
         source = f"{root}/{object_key}"
-        if storage.get_file_info(source).size != size:
+        if not _is_as_listed(storage, source, size, landed_at):
             return False
         stem, ending = posixpath.splitext(f"{archive_root}/{posixpath.basename(object_key)}")
         targets = (f"{stem}.{number}{ending}" if number else stem + ending for number in itertools.count())
         storage.move(source, next(target for target in targets if not storage.get_file_info(target).is_file))
         return True
 
-    return _for_each_file(objects.select("object_key", "size"), move).count()
+    return _for_each_file(listed.select(*IDENTITY), move).count()
 
 
 def find_files(objects: DataFrame, folder: str) -> DataFrame:
@@ -96,26 +124,32 @@ def find_files(objects: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _as_objects(files: DataFrame, root: str) -> DataFrame:
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-        from_instant(F.col("modificationTime")).alias("landed_at"),
-        F.col("length").alias("size"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
 def _open(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
     scheme, _, location = Folder(spark, folder).uri.partition(":")
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
 
 
+def _microseconds(info: FileInfo) -> int:
+    return (info.mtime_ns or 0) // 1000
+
+
+def _is_as_listed(storage: FileSystem, path: str, size: int, landed_at: int) -> bool:
+    info = storage.get_file_info(path)
+    return (info.size, _microseconds(info)) == (size, landed_at)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows as tuples, with timestamps in microseconds."""
+    columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in batch.columns)
+    return zip(*(column.to_pylist() for column in columns))
+
+
 def _for_each_file(objects: DataFrame, action: Callable[..., bool]) -> DataFrame:
-    """Call ``action`` with each row's columns, and keep the ``object_key`` where it returns True."""
+    """Call ``action`` with each row's columns, and keep the first, ``object_key``, where it returns True."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [row["object_key"] for row in batch.to_pylist() if action(**row)]
+            keys = [row[0] for row in _rows(batch) if action(*row)]
             yield pa.record_batch({"object_key": pa.array(keys, pa.string())})
 
     # Files of one base name meet in one task, so they cannot race for a place in the archive.

@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class MessageSchema:
-    """A registered JSON Schema of a flat object: the JSON type of each member, and whether others may occur."""
+    """A registered JSON Schema of a flat object: each member's type, whether others may occur and which must."""
 
     schema_id: int
     version: int
     member_types: Mapping[str, str]
     allows_other_members: bool
+    required: frozenset[str]
 
     @classmethod
     def from_row(cls, row: Row) -> "MessageSchema":
         document = json.loads(row.schema_text)
-        if document.get("required"):
-            raise ValueError(f"Schema {row.schema_id} has required members, which are not supported")
         member_types = {name: member["type"] for name, member in document.get("properties", {}).items()}
-        return cls(row.schema_id, row.schema_version, member_types, document.get("additionalProperties") is not False)
+        is_open = document.get("additionalProperties") is not False
+        return cls(row.schema_id, row.schema_version, member_types, is_open, frozenset(document.get("required", [])))
 
 
 def schema_versions(registry: DataFrame, subject: str) -> list[MessageSchema]:

@@ -3,34 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyworks.session import list_files_per_core
 from tallyworks.sources.folders import Folder
 
-_MIB = 1024 * 1024
-_BATCH_BYTES_PER_CORE = 512 * _MIB
-_SMALL_FILE_BYTES = 32 * _MIB
-_SMALL_FILE_BYTES_PER_TASK = _MIB // 16
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files one batch takes."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def arriving_files(spark: SparkSession) -> DataStreamReader:
     """A file stream that works a backlog off in bounded batches and ignores no file for being old."""
-    list_files_per_core(spark)
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    limits = {"maxBytesPerTrigger": batch_bytes(spark), "maxFileAge": "36500d"}
+    return spark.readStream.options(recursiveFileLookup=True, **limits)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the Parquet files at or below ``path``, present and future."""
     parent, _, name = path.rpartition("/")
     # The file source takes folders and patterns, but no plain file.
-    pattern = f"{parent}/{{{name}}}" if Folder(spark, path).file_size() is not None else path
-    return spread_small_file(arriving_files(spark).schema(schema).parquet(pattern), path)
-
-
-def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """Spread the rows of one small file, which Spark would leave to a task or two. Other input is not shuffled."""
-    size = Folder(rows.sparkSession, path).file_size()
-    if size is None or size > _SMALL_FILE_BYTES:
-        return rows
-    tasks = min(size // _SMALL_FILE_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    pattern = f"{parent}/{{{name}}}" if Folder(spark, path).is_file() else path
+    return arriving_files(spark).schema(schema).parquet(pattern)

@@ -1,8 +1,11 @@
 """The staged input tables: one ``NAME.parquet`` file or folder each, side by side."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyworks.sources.scans import spread_small_file, stream_parquet
+from tallyworks.sources.scans import stream_parquet
 
 PLAYLIST_TRACKS = """struct<items: array<struct<
     added_at: string,
@@ -46,9 +49,9 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
-def read_for_parsing(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for work that costs far more per row than the scan does."""
-    return spread_small_file(read_table(spark, tables, name), table_path(tables, name))
+def read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType | str) -> DataFrame:
+    """Read the Parquet files of any number of folders; none gives an empty table."""
+    return spark.read.format("parquet").schema(schema).load(list(folders))
 
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:

@@ -1,14 +1,20 @@
 """Text files as numbered lines, empty ones included, which Spark's CSV reader would drop."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.scans import arriving_files
 
+POSITIONED_LINES = "file_path string, split_start bigint, line_text string, position bigint"
+
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the lines of all files below ``folder``; pass each micro-batch to :func:`number_lines`."""
+    """Stream the lines of all files below ``folder``; pass each micro-batch to :func:`position_lines`."""
     text = arriving_files(spark).text(Folder(spark, folder).create().uri)
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -17,23 +23,44 @@ def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def number_lines(batch: DataFrame) -> DataFrame:
-    """Give ``file_name``, ``line_no`` (from 1) and ``line_text`` for a micro-batch of :func:`stream_text`.
+def position_lines(batch: DataFrame) -> DataFrame:
+    """Add each line's ``position`` in its split, from 0, in the pass that reads it and without a shuffle.
 
-    A large file is read in many splits, each by one task and in order. Counting the lines of each split
-    tells where the next one starts, so no file has to be gathered or sorted in one place.
+    A large file is read in many splits, each by one task and in order. The text itself never leaves the JVM.
     """
-    lines = batch.withColumn("position", F.monotonically_increasing_id())
-    splits = lines.groupBy("file_path", "split_start").agg(
-        F.min("position").alias("first_position"), F.count("*").alias("lines")
-    )
+    counter = F.arrow_udf(_positions_in_runs, "bigint").asNondeterministic()
+    return batch.withColumn("position", counter(F.xxhash64("file_path", "split_start")))
+
+
+def is_first_line() -> Column:
+    """Whether a positioned line is the first of its file."""
+    return (F.col("split_start") == 0) & (F.col("position") == 0)
+
+
+def number_lines(positioned: DataFrame) -> DataFrame:
+    """Give ``file_name``, ``line_no`` (from 1) and ``line_text`` for stored rows of :func:`position_lines`.
+
+    Counting the lines of each split tells where the next one starts, so no file is gathered or sorted in one place.
+    """
+    splits = positioned.groupBy("file_path", "split_start").agg(F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
     shifts = splits.select(
         "file_path",
         "split_start",
         F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        (lines_before + 1 - F.col("first_position")).alias("shift"),
+        (lines_before + 1).alias("shift"),
     )
-    return lines.join(shifts, ["file_path", "split_start"]).select(
+    return positioned.join(shifts, ["file_path", "split_start"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def _positions_in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """How many equal values come directly before each value."""
+    last_value, next_position = None, 0
+    for batch in batches:
+        values, rows = batch.to_numpy(), np.arange(len(batch))
+        starts_run = np.append(values[0] != last_value, values[1:] != values[:-1])
+        positions = rows - np.maximum.accumulate(np.where(starts_run, rows, -next_position))
+        last_value, next_position = values[-1], positions[-1] + 1
+        yield pa.array(positions)

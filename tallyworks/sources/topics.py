@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.temporal import from_instant
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.tables import SCHEMAS, stream_parquet
+from tallyworks.sources.scans import stream_parquet
+from tallyworks.sources.tables import SCHEMAS
 
 PARTITIONS = 3
 _BATCH_RECORDS_PER_CORE = 2_000_000

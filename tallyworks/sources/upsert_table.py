@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.sources.folders import Folder
+from tallyworks.sources.tables import read_folders
 
 _FULL = ".full"
 _CHANGES = ".changes"
@@ -27,14 +28,12 @@ class UpsertTable:
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
         max_pending: int = 0,
-        file_format: str = "parquet",
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._merge = merge
         self._max_pending = max_pending
-        self._format = file_format
         self._written: set[str] = set()
 
     def read(self) -> DataFrame:
@@ -42,10 +41,10 @@ class UpsertTable:
         parts = self._live_parts()
         return self._merge(self._load(parts)) if len(parts) > 1 else self._load(parts)
 
-    def create(self, rows: DataFrame) -> None:
-        """Store ``rows`` as they are as batch 0, unless the table exists."""
-        if self._next_batch_id() == 0:
-            self._publish(rows, 0, _FULL)
+    def superseded(self) -> list[str]:
+        """The subfolders that the table no longer reads. Those of earlier runs are left to the owner to expire."""
+        live = self._live_parts()
+        return [(self._folder / name).uri for name in self._folder.names() if name not in live]
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None, *, merged: bool = False) -> bool:
         """Apply a batch, by default as the next one. Returns False, changing nothing, for an id applied before.
@@ -74,12 +73,11 @@ class UpsertTable:
         return [name for name in names if name >= last_full]
 
     def _load(self, parts: list[str]) -> DataFrame:
-        reader = self._spark.read.format(self._format).schema(self._schema)
-        return reader.load([f"{self._folder.uri}/{part}" for part in parts])
+        return read_folders(self._spark, ((self._folder / part).uri for part in parts), self._schema)
 
     def _publish(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         name = f"{batch_id:012d}{kind}"
-        if self._folder.publish(name, rows.write.format(self._format).save):
+        if self._folder.publish(name, rows.write.parquet):
             self._written.add(name)
 
     def _remove_own_parts(self, before: str) -> None:

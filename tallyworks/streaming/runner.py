@@ -1,7 +1,7 @@
 """Running a streaming query from its stored progress to its end, and reporting what it wrote."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,18 @@ def run_stream(
     return tally.rows
 
 
+def poll(spark: SparkSession, catch_up: Callable[[], None], checkpoint: str, every: str | None = None) -> None:
+    """Call ``catch_up`` once or, with an interval for ``every``, at each trigger of a stream until it is interrupted.
+
+    This is for inputs that Spark's streaming sources cannot follow; ``catch_up`` keeps its own progress.
+    """
+    if not every:
+        catch_up()
+        return
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    run_stream(spark, ticks.writeStream.foreachBatch(lambda _tick, _batch_id: catch_up()), checkpoint, every)
+
+
 def running_query_id(spark: SparkSession) -> str:
     """Within ``foreachBatch``, the query's id, which lasts exactly as long as its checkpoint and batch ids do."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")

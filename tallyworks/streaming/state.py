@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from tallyworks.session import shuffle_width, unless_set
 
 _STORES = "spark.sql.shuffle.partitions"
-_CORES_PER_SMALL_STORE = 16
+_PARTITIONS_PER_SMALL_STORE = 16
 _ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -16,8 +16,11 @@ _ON_DISK = {
 
 
 def small_state(spark: SparkSession) -> dict[str, str]:
-    """For totals by hour or by dish. Little is left of a batch after combining, and each store costs a commit."""
-    return {_STORES: str(max(2, spark.sparkContext.defaultParallelism // _CORES_PER_SMALL_STORE))}
+    """For totals by hour or by dish. Little is left of a batch after combining, and each store costs a commit.
+
+    The number follows the shuffle partitions, not the executors that happen to be up when the query first starts.
+    """
+    return {_STORES: str(max(2, shuffle_width(spark) // _PARTITIONS_PER_SMALL_STORE))}
 
 
 def large_state(spark: SparkSession) -> dict[str, str]:
