@@ -11,20 +11,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.desk import queries as desk_queries
-from tallyworks.desk.job import run_desk_job
-from tallyworks.orders import consumers, live
+from tallyworks.desk.job import DateFormats, repair_desk_dates, run_desk_job
+from tallyworks.desk.loading import LOGINS, PERFORMANCE
+from tallyworks.monitoring import profiles
+from tallyworks.monitoring import queries as monitoring_queries
+from tallyworks.orders import consumers, cutoff, live, upgrades
 from tallyworks.orders import queries as order_queries
 from tallyworks.orders.flow import run_order_flow
 from tallyworks.orders.publisher import publish
-from tallyworks.playlists import etl
+from tallyworks.playlists import etl, warehouse
 from tallyworks.playlists import queries as playlist_queries
 from tallyworks.playlists.current_songs import CurrentSongs
-from tallyworks.playlists.documents import SUFFIX
+from tallyworks.playlists.documents import LINK_MEMBER
 from tallyworks.sales import loading
 from tallyworks.sales import queries as sales_queries
 from tallyworks.sales.corrections import SalesHistory
+from tallyworks.sales.restatements import MonthlySales
 from tallyworks.session import build_session
-from tallyworks.sources.objects import stream_files
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallyworks.views import register_views
@@ -34,10 +37,11 @@ CONSUMERS = {
     "table": consumers.consume_to_table,
     "csv": consumers.consume_to_csv,
     "quarantine": consumers.quarantine_rejects,
+    "store-and-replay": upgrades.consume_and_replay,
     "tally": consumers.tally_partitions,
     "drop-redeliveries": live.drop_redeliveries,
     "hourly-revenue": live.hourly_revenue,
-    "final-hourly-revenue": live.final_hourly_revenue,
+    "final-hourly-revenue": lambda group: cutoff.final_hourly_revenue(group).hours,
     "trending-dishes": live.trending_dishes,
     "dish-totals": live.dish_totals,
     "assemble-orders": live.assemble_orders,
@@ -47,10 +51,10 @@ Counts = Mapping[str, int]
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the four ``queries`` modules."""
+    """The public functions of the ``queries`` modules."""
     return {
         name: function
-        for module in (sales_queries, desk_queries, order_queries, playlist_queries)
+        for module in (sales_queries, desk_queries, order_queries, playlist_queries, monitoring_queries)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -63,7 +67,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    result = args.run(spark, args)
+    if getattr(args, "sql", None):
+        result = spark.sql(args.sql)
     if not isinstance(result, DataFrame):
         print(json.dumps(result))
     elif args.save:
@@ -85,64 +92,101 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sales_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load newly landed sales files into ORC and answer the standing questions."""
-    return loading.run_sales_job(spark, args.landing, args.output)
+    return loading.run_sales_job(spark, args.landing, args.output, args.database)
 
 
 def _sales_merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge newly landed sales files into the stored history."""
-    history = SalesHistory(spark, args.history, args.max_pending)
+    history = SalesHistory(spark, args.history)
     if args.start_from:
         history.start_from(spark.read.schema(SCHEMAS["sales_orders"]).parquet(args.start_from))
     history.merge_new_files(args.landing)
     return history.read()
 
 
+def _sales_superseded(spark: SparkSession, args: argparse.Namespace) -> list[str]:
+    """List the subfolders of a sales history that are no longer read and may be expired."""
+    return SalesHistory(spark, args.history).superseded()
+
+
+def _sales_restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply newly landed sales files to the monthly totals, and give the log of restatements."""
+    monthly = MonthlySales(spark, args.folder)
+    if args.start_from:
+        monthly.start_from(spark.read.schema(SCHEMAS["sales_orders"]).parquet(args.start_from))
+    monthly.apply_new_files(args.landing)
+    return monthly.log()
+
+
 def _desk_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the desk's staged exports, refresh its outputs and give the scorecard."""
-    return run_desk_job(spark, args.staged, args.output, args.table)
+    reading = _date_formats(args), not args.single_line
+    return run_desk_job(spark, args.staged, args.output, args.table, args.database, *reading)
+
+
+def _desk_repair(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, Counts]:
+    """Recover the dates that the desk job could not read, with further date formats."""
+    return repair_desk_dates(spark, args.output, _date_formats(args), args.database)
+
+
+def _load_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the desk and sales tables into one database and profile their columns."""
+    tables = profiles.load_named_tables(spark, args.staged, args.landing, args.output, args.into)
+    return profiles.profile_tables(spark, args.into, tables)
 
 
 def _publish_orders(spark: SparkSession, args: argparse.Namespace) -> Counts:
     """Publish new files of the restaurant's export to the topic."""
-    return publish(spark, args.export, _topic(args), _registry(spark, args), args.folder, args.every)
+    registry = _registry(spark, args)
+    return publish(spark, args.export, _topic(args), registry, args.folder, args.every, not args.single_line)
 
 
 def _consume_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Counts:
     """Run one consumer of the order topic."""
     group = consumers.ConsumerGroup(spark, _topic(args), _registry(spark, args), args.folder, args.every)
     result = CONSUMERS[args.consumer](group)
-    if isinstance(result, DataFrame):
+    if isinstance(result, DataFrame | Mapping):
         return result
     return {"records": result.records if isinstance(result, consumers.Consumed) else result}
 
 
 def _order_flow(spark: SparkSession, args: argparse.Namespace) -> Counts:
     """Publish the export and consume the topic to CSV."""
-    return run_order_flow(spark, args.export, _topic(args), _registry(spark, args), args.output)[1]
+    registry = _registry(spark, args)
+    return run_order_flow(spark, args.export, _topic(args), registry, args.output, not args.single_line)[1]
 
 
 def _playlists_daily(spark: SparkSession, args: argparse.Namespace) -> Counts:
     """Transform and archive all landed playlist files under one run date."""
-    return {"archived": etl.run_daily(spark, args.base, args.run_date)}
+    return {"archived": etl.run_daily(spark, args.base, args.run_date, args.link_member)}
 
 
 def _playlists_on_arrival(spark: SparkSession, args: argparse.Namespace) -> Counts:
     """Transform and archive playlist files as they land, each under its landing date."""
-    return {"archived": etl.run_on_arrival(spark, args.base, every=args.every)}
+    return {"archived": etl.run_on_arrival(spark, args.base, every=args.every, link_member=args.link_member)}
 
 
 def _playlists_warehouse(spark: SparkSession, args: argparse.Namespace) -> Counts:
     """Append new transformed files to the album, song and artist tables."""
-    return etl.load_warehouse(spark, args.base, args.warehouse)
+    return warehouse.load_warehouse(spark, args.base, args.warehouse, args.database)
+
+
+def _song_mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry new playlist files through to the warehouse, and join songs, albums and artists."""
+    return warehouse.refresh_song_mart(spark, args.base, args.into, link_member=args.link_member)
 
 
 def _current_songs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge new playlist files into the table of current songs."""
     table = CurrentSongs(spark, args.folder)
-    table.follow(stream_files(spark, args.files, SUFFIX), args.every)
+    table.follow(args.files, args.every)
     return table.read()
 
 
+def _date_formats(args: argparse.Namespace) -> DateFormats:
+    return {LOGINS.name: args.login_dates, PERFORMANCE.name: args.report_dates}
+
+
 def _topic(args: argparse.Namespace) -> Topic:
     return KafkaTopic(args.topic, json.loads(args.kafka.read_text())) if args.kafka else FolderTopic(args.topic)
 
@@ -169,7 +213,13 @@ _ARGUMENTS = {
     "--registry": {"required": True, "help": "Parquet table of the registered schemas"},
     "--kafka": {"type": Path, "help": "JSON file with the options for Spark's Kafka connector"},
     "--start-from": {"help": "Parquet table of order lines that a new history starts with"},
-    "--max-pending": {"type": int, "default": 8, "help": "merges to store as changes before the history is rewritten"},
+    "--into": {"required": True, "metavar": "DATABASE", "help": "database that gets the job's tables"},
+    "--database": {"help": "database in which SQL can query the job's tables by name"},
+    "--sql": {"help": "a statement to run after the job, such as one over its named tables"},
+    "--login-dates": {"nargs": "+", "metavar": "FORMAT", "help": "formats to try in order; d-MMM-yy by default"},
+    "--report-dates": {"nargs": "+", "metavar": "FORMAT", "help": "formats to try in order; M/d/yyyy by default"},
+    "--single-line": {"action": "store_true", "help": "no value holds a line break, so large files can be split"},
+    "--link-member": {"default": LINK_MEMBER, "help": "member of external_urls that holds the link"},
     "--table": {"help": "catalog name for the partitioned logins"},
     "--run-date": {"type": datetime.date.fromisoformat, "help": "yyyy-mm-dd; today by default"},
     "--every": {"help": "keep running and poll at this interval, such as '30 seconds'"},
@@ -179,15 +229,23 @@ _ARGUMENTS = {
 _COMMANDS = {
     "query": (_query, "name --tables --save"),
     "sql": (_sql, "statement --tables --save"),
-    "sales-job": (_sales_job, "--landing --output --save"),
-    "sales-merge": (_sales_merge, "--landing --history --start-from --max-pending --save"),
-    "desk-job": (_desk_job, "--staged --output --table --save"),
-    "publish-orders": (_publish_orders, "--export --topic --registry --folder --kafka --every"),
+    "sales-job": (_sales_job, "--landing --output --database --sql --save"),
+    "sales-merge": (_sales_merge, "--landing --history --start-from --save"),
+    "sales-superseded": (_sales_superseded, "--history"),
+    "sales-restate": (_sales_restate, "--landing --folder --start-from --save"),
+    "desk-job": (
+        _desk_job,
+        "--staged --output --table --database --login-dates --report-dates --single-line --sql --save",
+    ),
+    "desk-repair": (_desk_repair, "--output --login-dates --report-dates --database"),
+    "load-tables": (_load_tables, "--staged --landing --output --into --sql --save"),
+    "publish-orders": (_publish_orders, "--export --topic --registry --folder --kafka --every --single-line"),
     "consume-orders": (_consume_orders, "consumer --topic --registry --folder --kafka --every --save"),
-    "order-flow": (_order_flow, "--export --topic --registry --output --kafka"),
-    "playlists-daily": (_playlists_daily, "--base --run-date"),
-    "playlists-on-arrival": (_playlists_on_arrival, "--base --every"),
-    "playlists-warehouse": (_playlists_warehouse, "--base --warehouse"),
+    "order-flow": (_order_flow, "--export --topic --registry --output --kafka --single-line"),
+    "playlists-daily": (_playlists_daily, "--base --run-date --link-member"),
+    "playlists-on-arrival": (_playlists_on_arrival, "--base --every --link-member"),
+    "playlists-warehouse": (_playlists_warehouse, "--base --warehouse --database --sql --save"),
+    "song-mart": (_song_mart, "--base --into --link-member --sql --save"),
     "current-songs": (_current_songs, "--files --folder --every --save"),
 }
 
