@@ -21,13 +21,14 @@ def with_may_match(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An ``inner``, ``left_semi`` or ``left`` join that shuffles little more of ``rows`` than what ``few`` matches.
+    """An inner or left join of any kind that shuffles little more of ``rows`` than what ``few`` matches.
 
-    A left join reads ``rows`` a second time, to pass the rest by.
+    ``few`` may be of any size, since only its bitmap is broadcast. Where rows without a partner are kept, ``rows`` is
+    read a second time to pass them by.
     """
     marked = with_may_match(rows, few, key)
-    joined = marked.where("may_match").drop("may_match").join(few, key, how)
-    if how != "left":
+    joined = marked.where("may_match").drop("may_match").join(few.hint("merge"), key, how)
+    if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(marked.where(~F.col("may_match")).drop("may_match"), allowMissingColumns=True)
 
