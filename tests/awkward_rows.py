@@ -10,6 +10,7 @@ START = datetime(2024, 3, 9, 22, 0)
 AGENTS = [
     *[None, "", " ", "Ada Vale", "ada  vale ", "Ada Vala", "Ada Val", "Ava Val", "Zoë", "Zoe\u0308", "Zo😀"],
     *["007", "7", "a/b=c", "50%41", 'Bo "B", Jr', "O'Neil", "two\nlines", "_x", "[x]*", "null"],
+    *["Lóng ${name} 'it\\s' 😀/" * 14, "%" * 80, "%" * 81],
 ]
 SPANS = [
     *["0:00:00", "0:30:00", "00:59:59", "1:00:00", "1:30:00", "1:30:01", "2:30:00", "9:05:07", "23:59:59"] * 3,
@@ -19,10 +20,11 @@ SPANS = [
 LOGIN_DATES = [
     *["9-Mar-24", "09-MAR-24", "10-mar-24", "11-Mar-24", "29-Feb-24", "31-Dec-99"] * 4,
     *[None, "", "29-Feb-23", "0-Jan-24", "1-Sept-24", "1-Foo-24", "1-Jan-2024", "1-Jan-24 "],
+    *["9 mar 24", "2024-03-09", "2024-3-9", "2023-02-29"],
 ]
 REPORT_DATES = [
     *["1/1/2024", "1/7/2024", "01/08/2024", "1/22/2024", "2/29/2024", "3/10/2024"] * 4,
-    *[None, "", "13/1/2024", "2/30/2024", "1/1/24", "1/1/0000", " 1/1/2024"],
+    *[None, "", "13/1/2024", "2/30/2024", "1/1/24", "1/1/0000", " 1/1/2024", "2024-01-13", "13/13/2024"],
 ]
 
 _PROPERTIES = {
@@ -212,6 +214,7 @@ def _playlist_files(draw):
     files = {f"f{number}.json": body for number, body in enumerate(bodies)}
     files |= {name: lost for name in ("upper.JSON", "part.json.tmp", "json")}
     files |= {name: playlist_body(entry(name)) for name in ("_hidden.json", "a b:c[1]%20.json", "sub/f0.json", ".json")}
+    files |= {name: playlist_body(entry(name)) for name in ("../up.json", "x" * 300 + ".json", "Zoë 12:00:00.5.json")}
     return [
         (f"raw/to_process/{name}", START + timedelta(hours=draw.randrange(4)), body) for name, body in files.items()
     ]

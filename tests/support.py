@@ -32,9 +32,9 @@ def write_tables(folder, **tables):
 def run_sql(tables, sql):
     """The column names and rows of a DuckDB query over the input tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if Path(table_path(tables, name)).exists():
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(tables, name)}'")
+        for path in Path(tables).glob("*.parquet"):
+            if path.stem in sql:
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 
@@ -77,3 +77,8 @@ def forget_last_commit(checkpoint):
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
+
+
+def data_files(folder):
+    """Every part file below a folder with its modification time, to tell what a run has written."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("part-*")}

@@ -7,6 +7,7 @@ import pytest
 
 from tallyworks.cli import main
 from tests.awkward_rows import entry, playlist_body, sales_line
+from tests.support import data_files
 
 
 @pytest.fixture
@@ -45,6 +46,20 @@ def test_sales_and_desk_jobs(run):
     merged = run("sales-merge --landing {tmp}/sales --history {tmp}/history --start-from {tables}/sales_orders.parquet")
     assert "source_file" in merged
     assert "Ada" in run("desk-job --staged {tmp}/desk --output {tmp}/typed")
+    assert len(json.loads(run("sales-superseded --history {tmp}/history"))) == 1
+    assert "a.csv" in run("sales-restate --landing {tmp}/sales --folder {tmp}/months")
+    repaired = run("desk-repair --output {tmp}/typed --login-dates 'd MMM yy' yyyy-MM-dd")
+    assert json.loads(repaired)["agent_logins"] == {"repaired": 0, "undated": 0}
+
+
+def test_loaded_tables_answer_to_sql_by_name_and_take_each_file_once(run, tmp_path):
+    count = "SELECT 'rows=' || (SELECT count(*) FROM shop.sales_order_orc) || (SELECT max(agent) FROM shop.agentlogin)"
+    load = f'load-tables --staged {{tmp}}/desk --landing {{tmp}}/sales --output {{tmp}}/out --into shop --sql "{count}"'
+    assert "rows=1Ada" in run(load)
+    (tmp_path / "sales/b.csv").write_text(f"header\n{sales_line(2)}\n")
+    assert "rows=2Ada" in run(load)
+    written = data_files(tmp_path)
+    assert "rows=2Ada" in run(load) and data_files(tmp_path) == written
 
 
 def test_order_jobs(run):
@@ -63,3 +78,4 @@ def test_playlist_jobs(run):
     loaded = run("playlists-warehouse --base {tmp}/music --warehouse {tmp}/warehouse")
     assert json.loads(loaded) == {"album": 1, "songs": 2, "artist": 1}
     assert "s2" in run("current-songs --files {tmp}/music/raw/processed --folder {tmp}/songs")
+    assert "lead-b1" in run("song-mart --base {tmp}/music --into reporting")

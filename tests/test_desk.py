@@ -4,7 +4,7 @@ import itertools
 import math
 import re
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -12,12 +12,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyworks.desk import expected_sql, joins, layouts, models, presence, quality, queries
-from tallyworks.desk.job import run_desk_job
+from tallyworks.desk.job import repair_desk_dates, run_desk_job
 from tallyworks.desk.loading import LOGINS, PERFORMANCE
 from tallyworks.sources.csv_files import stream_csv
+from tallyworks.sources.folders import Folder
 from tallyworks.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.support import assert_same_rows, executed_plan, forget_last_commit, frame, sql_rows
+from tests.support import assert_same_rows, data_files, executed_plan, forget_last_commit, frame, sql_rows
 
 
 def stage(folder, name, *lines):
@@ -30,6 +31,7 @@ def test_the_job_doubles_nothing_when_it_is_run_again(spark, tmp_path):
     stage(staged / "agent_logins", "1.csv", "1,Ada,7-Jan-24,9:00:00,10:00:00,1:00:00")
     stage(staged / "agent_performance", "1.csv", "1,1/7/2024,Ada,5,0:01:00,0:09:00,4.5,many")
     run_desk_job(spark, str(staged), output, "desk_logins")
+    first_batch = data_files(f"{output}/logins_by_agent")
     forget_last_commit(f"{output}/progress/agent_logins")
     stage(staged / "agent_logins", "2.csv", "2,Ada,07-JAN-24,,,", "3,Bo,,,,")
 
@@ -38,6 +40,36 @@ def test_the_job_doubles_nothing_when_it_is_run_again(spark, tmp_path):
     assert_same_rows(spark.table("desk_logins").select("slno", "agent"), [(1, "Ada"), (2, "Ada"), (3, "Bo")])
     assert_same_rows(spark.read.csv(f"{output}/joined_names/left", header=True), [("left", "Ada"), ("left", "Bo")])
 
+    written = data_files(output)
+    assert first_batch and first_batch < written
+    assert_same_rows(run_desk_job(spark, str(staged), output, "desk_logins"), scorecard)
+    assert data_files(output) == written
+
+
+def test_dates_are_read_and_repaired_with_the_callers_formats(spark, tmp_path, monkeypatch):
+    def stop(*_arguments):
+        raise OSError("stopped")
+
+    staged, output, long_name = tmp_path / "staged", str(tmp_path / "output"), "é" * 150
+    stage(staged / "agent_logins", "1.csv", f"1,{long_name},2024-01-07,9:00:00,,", "2,Bo,7-Jan-24,,,", "3,Bo,soon,,,")
+    stage(staged / "agent_performance", "1.csv", "1,2/1/2024,Bo,5,0:01:00,,,")
+    run_desk_job(spark, str(staged), output, database="desk", date_formats={PERFORMANCE.name: ["d/M/yyyy"]})
+    formats = {LOGINS.name: ["yyyy-MM-dd"], PERFORMANCE.name: ["M/d/yyyy"]}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "rename", stop)
+        repair_desk_dates(spark, output, formats, "desk")
+    assert_same_rows(spark.sql("SELECT count(*), count(login_date) FROM desk.agentlogin"), [(3, 1)])
+
+    assert repair_desk_dates(spark, output, formats, "desk")[LOGINS.name] == Counter(repaired=1, undated=1)
+    written = data_files(output)
+    assert repair_desk_dates(spark, output, formats, "desk")[LOGINS.name] == Counter(repaired=0, undated=1)
+    assert data_files(output) == written
+    logins = [(long_name, datetime(2024, 1, 7, 9)), ("Bo", None), ("Bo", None)]
+    assert_same_rows(spark.sql("SELECT agent, login_time FROM desk.agentlogin"), logins)
+    assert_same_rows(spark.sql("SELECT report_date FROM desk.agentperformance"), [(date(2024, 1, 2),)])
+    run_desk_job(spark, str(staged), output, "desk.by_agent")
+    assert_same_rows(spark.sql("SELECT agent, login_time FROM desk.by_agent"), logins)
+
 
 def test_an_export_replaces_the_one_before(spark, awkward_tables, tmp_path):
     logins, performance = (kind.typed(read_table(spark, awkward_tables, kind.name)) for kind in (LOGINS, PERFORMANCE))
@@ -130,8 +162,12 @@ def test_every_held_out_report_gets_a_rating_on_the_scale(spark, tables):
 
 def test_the_saved_rating_model_beats_the_mean_without_seeing_the_latest_ratings(spark, large_tables, tmp_path):
     performance = PERFORMANCE.typed(read_table(spark, large_tables, PERFORMANCE.name))
-    scored, held_out = models.predict_latest_ratings(performance, f"{tmp_path}/model")
-    assert held_out.model <= 0.8 * held_out.baseline
+    scored, _ = models.predict_latest_ratings(performance, f"{tmp_path}/model")
+    held_out = scored.toPandas()
+    earlier = f"""SELECT avg(rating) FROM ({expected_sql.AGENT_PERFORMANCE_LOAD})
+        WHERE feedback > 0 AND rating BETWEEN 1 AND 5 AND report_date < DATE '{held_out.report_date.min()}'"""
+    ((mean,),) = sql_rows(large_tables, earlier)
+    assert np.linalg.norm(held_out.rating - held_out.predicted_rating) <= 0.8 * np.linalg.norm(held_out.rating - mean)
 
     is_latest = F.col("report_date") >= scored.agg(F.min("report_date")).first()[0]
     flipped = performance.withColumn("rating", F.when(is_latest, 6 - F.col("rating")).otherwise(F.col("rating")))

@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, run_sql
 
 
 def stated_queries():
-    for package in ("sales", "desk", "orders", "playlists"):
+    for package in ("sales", "desk", "orders", "playlists", "monitoring"):
         queries = importlib.import_module(f"tallyworks.{package}.queries")
         statements = importlib.import_module(f"tallyworks.{package}.expected_sql")
         for name, sql in vars(statements).items():

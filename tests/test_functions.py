@@ -89,7 +89,7 @@ def test_time_arithmetic_ignores_the_sessions_summer_time(spark):
     row = frame(spark, [(skipped_locally,)], "moment timestamp_ntz").select(
         temporal.epoch_seconds(moment),
         temporal.from_epoch_seconds(temporal.epoch_seconds(moment)),
-        temporal.from_instant(temporal.to_instant(moment)),
+        temporal.from_instant(F.timestamp_seconds(temporal.epoch_seconds(moment))),
     )
     assert tuple(row.first()) == (1_710_037_800, skipped_locally, skipped_locally)
 

@@ -1,24 +1,30 @@
 """The order jobs beyond what one SQL comparison shows: restarts, publishing, cutoffs, baskets and forecasts."""
 
 import itertools
+import json
 import os
 import signal
 import threading
 import uuid
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.functions.temporal import epoch_seconds
 from tallyworks.orders import audits, baskets, consumers, expected_sql, forecast, live, messages, queries
 from tallyworks.orders.consumers import ConsumerGroup
+from tallyworks.orders.cutoff import final_hourly_revenue
 from tallyworks.orders.flow import run_order_flow
 from tallyworks.orders.publisher import encode, publish
+from tallyworks.orders.upgrades import OrderStore, consume_and_replay
 from tallyworks.sources.registry import latest_schema
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.topics import FolderTopic
-from tests.awkward_rows import REGISTRY, order_value, schema_text
+from tallyworks.streaming.replay import instalments
+from tests.awkward_rows import REGISTRY, frame_bytes, order_value, schema_text
 from tests.support import assert_same_rows, forget_last_commit, frame, run_sql, sql_rows
 
 
@@ -38,6 +44,13 @@ def write_export(folder, name, *lines):
     (folder / name).write_text("\n".join(["Order ID,When,What,How many,Price,Lines", *lines]))
 
 
+def with_new_version(group, required=(), **member_types):
+    schema = json.loads(schema_text()) | {"required": list(required)}
+    schema["properties"] |= {name: {"type": json_type} for name, json_type in member_types.items()}
+    versions = [*REGISTRY, (77, messages.SUBJECT, 11, json.dumps(schema))]
+    return replace(group, registry=frame(group.spark, versions, "schema_registry"))
+
+
 def rejects_with_size(group):
     return consumers.quarantine_rejects(group).output.withColumn("value_bytes", F.length("msg_value"))
 
@@ -76,6 +89,43 @@ def test_each_run_reports_only_its_own_records(group):
     assert consumers.consume_to_console(group) == 1
 
 
+def test_every_consumed_record_is_printed_once(group, capsys):
+    deliver(group, 0, *map(order_value, range(350)))
+    assert consumers.consume_to_console(group) == 350
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert sorted(record["order_number"] for record in printed) == list(range(350))
+
+
+def test_newly_registered_members_reach_the_consumers_table(group):
+    deliver(group, 0, order_value(1))
+    consumers.consume_to_table(group)
+    deliver(group, 1, frame_bytes('{"Order Number":2,"Paid":true,"Msg_Key":"not the key"}'))
+    table = consumers.consume_to_table(with_new_version(group, Paid="boolean", Msg_Key="string")).output
+    assert_same_rows(table.select("order_number", "paid", "msg_key_"), [(1.0, None, None), (2.0, True, "not the key")])
+
+
+def test_a_new_version_recovers_what_it_admits_from_the_quarantine(group):
+    tables = ["4", "2.0", "1e2", "9007199254740993", "1e30", "2.5", "9007199254740993.5", '"4"']
+    seated = [frame_bytes(f'{{"Order Number":{n},"Table":{table}}}') for n, table in enumerate(tables, 10)]
+    earlier = [order_value(1), order_value(2, quantity=0.5), order_value(None)]
+    deliver(group, 0, *earlier, *seated, frame_bytes('{"Table":1}'), b"not a message", None)
+    assert consume_and_replay(group) == Counter(stored=3, recovered=0, quarantined=10)
+
+    upgraded = with_new_version(group, ["Order Number"], Table="integer", Quantity="integer")
+    forget_last_commit(f"{group.folder}/progress")
+    assert consume_and_replay(upgraded) == Counter(stored=8, recovered=5, quarantined=5)
+    deliver(group, 1, order_value(3), order_value(None))
+    assert consume_and_replay(upgraded) == Counter(stored=9, recovered=0, quarantined=6)
+
+    store = OrderStore(upgraded)
+    kept = [(1.0, 10, True, None), (2.0, 10, False, None), (None, 10, False, None), (3.0, 11, True, None)]
+    recovered = [(float(n), 11, True, table) for n, table in enumerate([4, 2, 100, 2**53 + 1, None], 10)]
+    flagged = store.with_conformance().select("order_number", "schema_version", "conforms", "table")
+    assert_same_rows(flagged, kept + recovered)
+    reasons = dict(store.quarantined().select("msg_value", "reason").collect())
+    assert (reasons[seated[-1]], reasons[order_value(None)]) == ("wrong_type", "missing_member")
+
+
 def test_an_interrupted_consumer_stops_and_reports_its_total(spark, group, request):
     def interrupt_after_the_first_batch():
         while not finished.wait(0.2):
@@ -107,10 +157,31 @@ def test_the_publisher_follows_a_newly_registered_schema(spark, group, tmp_path)
     registry = frame(spark, [*REGISTRY, narrower], "schema_registry")
     counts = publish(spark, f"{tmp_path}/export", group.topic, registry, f"{tmp_path}/publisher")
     assert counts == {"published": 1, "rejected": 1}
-    value = b'\x00\x00\x00\x00\x4d{"Order Number":2,"Item Name":"Tea","Quantity":1.0}'
+    value = b'\x00\x00\x00\x00\x4d{"Order Number":2,"Item Name":"Tea","Quantity":1}'
     assert_same_rows(group.topic.read(spark).select("msg_value"), [(value,)])
     rejected = spark.read.parquet(f"{tmp_path}/publisher/rejected", recursiveFileLookup=True)
-    assert_same_rows(rejected, [(1, None, "Soup", "2", "3.5", 1, "Total products")])
+    assert_same_rows(rejected, [("1", None, "Soup", "2", "3.5", "1", "Total products", None)])
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_every_cell_is_checked_as_text_and_every_line_for_its_fields(spark, group, tmp_path, line_breaks):
+    lines = ["A-17,,Soup,2,3.5,1", "16118.0,,[Tea],002,-00.50,1", "3,,Fish,Chips,1,1,1", "4,,Pie,1", "5,,Pie,1,1,all"]
+    write_export(tmp_path / "export", "1.csv", *lines)
+    folder = f"{tmp_path}/publisher"
+    counts = publish(spark, f"{tmp_path}/export", group.topic, group.registry, folder, line_breaks=line_breaks)
+    assert counts == {"published": 1, "rejected": 4}
+    published = messages.decode(group.topic.read(spark), group.schema()).select(messages.LINE_COLUMNS)
+    assert_same_rows(published, [(16118.0, None, "[Tea]", 2.0, -0.5, 1.0)])
+    rejected = spark.read.parquet(f"{folder}/rejected", recursiveFileLookup=True).collect()
+    faults = {row.order_number: (row.malformed_line or row.rejected_member).strip() for row in rejected}
+    assert faults == {"A-17": "Order Number", "3": lines[2], "4": lines[3], "5": "Total products"}
+
+
+def test_required_members_and_whole_numbers_are_checked_before_sending(spark, group):
+    schema = with_new_version(group, ["Order Number"], Quantity="integer").schema()
+    rows = [(number, None, None, quantity, None, None) for number, quantity in [(1, "2.0"), (2, "2.5"), (None, "2")]]
+    encoded = encode(frame(spark, rows, "takeaway_orders"), schema).select("order_number", "rejected_member")
+    assert_same_rows(encoded, [(1, None), (2, "Quantity"), (None, "Order Number")])
 
 
 def test_a_number_too_large_for_json_is_rejected_instead_of_sent_as_text(spark, group):
@@ -156,20 +227,28 @@ def test_an_hour_is_emitted_once_after_its_cutoff(group):
         return order_value(date=f"{day} {clock}", quantity=1, price=2.0)
 
     deliver(group, 0, at("10:15"), at("12:59"), at("10:00", day="09/03/2042"))
-    assert live.final_hourly_revenue(group).count() == 0
-    deliver(group, 1, at("10:30"), at("13:01"))
+    assert final_hourly_revenue(group).hours.count() == 0
+    deliver(group, 1, at("10:58"), at("10:59"), at("13:01"))
     ten_o_clock = (datetime(2024, 3, 9, 10), 2, 2.0, 4.0)
-    assert_same_rows(live.final_hourly_revenue(group), [ten_o_clock])
+    assert_same_rows(final_hourly_revenue(group).hours, [ten_o_clock])
+    forget_last_commit(f"{group.folder}/progress")
     deliver(group, 2, at("10:45"), at("12:00"), at("15:30"))
-    assert_same_rows(live.final_hourly_revenue(group), [ten_o_clock, (datetime(2024, 3, 9, 12), 2, 2.0, 4.0)])
+    final = final_hourly_revenue(group)
+    assert_same_rows(final.hours, [ten_o_clock, (datetime(2024, 3, 9, 12), 2, 2.0, 4.0)])
+    assert_same_rows(final.set_aside.select("msg_offset", "reason"), [(2, "postdated"), (100, "late"), (200, "late")])
 
 
-def test_the_cutoff_loses_only_late_records_and_the_open_hours(spark, sample_tables):
-    complete = {row[0]: row[1] for row in sql_rows(sample_tables, expected_sql.STREAM_HOURLY_REVENUE)}
-    closed = queries.stream_revenue_with_cutoff(spark, sample_tables).collect()
-    assert len({row.hour_start for row in closed}) == len(closed)
-    assert all(row.line_count <= complete[row.hour_start] for row in closed)
-    assert sum(row.line_count for row in closed) >= 0.95 * sum(complete.values())
+@pytest.mark.parametrize("batches", [1, 4])
+def test_the_cutoff_drops_exactly_the_late_records_however_they_are_batched(spark, sample_tables, group, batches):
+    group = replace(group, registry=read_table(spark, sample_tables, "schema_registry"))
+    records = read_table(spark, sample_tables, "order_topic")
+    for number, stretch in enumerate(instalments(records, epoch_seconds(F.col("msg_time")), batches)):
+        group.topic.append(stretch, f"delivery-{number}")
+        final = final_hourly_revenue(group)
+    late = sql_rows(sample_tables, expected_sql.records_beyond_the_cutoff())
+    assert late
+    assert_same_rows(final.set_aside.select("partition_id", "msg_offset"), late)
+    assert_same_rows(final.hours, sql_rows(sample_tables, expected_sql.STREAM_REVENUE_WITH_CUTOFF))
 
 
 def test_frequent_sets_match_counting_level_by_level(spark, tables):
@@ -207,14 +286,17 @@ def test_baskets_too_long_for_one_task_are_counted_in_slices(spark):
     assert_same_rows(baskets.pair_rules(lines), [(*pair, 6, 1.0, 1.0) for pair in itertools.permutations(menu, 2)])
 
 
+DEMAND = r"""
+    SELECT item_name, try_strptime(order_date, '%d/%m/%Y %H:%M')::DATE AS day, quantity::DOUBLE AS units
+    FROM takeaway_orders WHERE item_name IS NOT NULL AND regexp_full_match(quantity, '-?\d+(\.\d+)?')
+        AND regexp_full_match(order_date, '\d\d/\d\d/[12]\d\d\d ([01]\d|2[0-3]):\d\d')"""
+
+
 def test_every_known_dish_gets_a_forecast_for_every_held_out_day(spark, tables):
     compared = queries.dish_demand_forecast(spark, tables).collect()
     actual = sql_rows(
         tables,
-        r"""WITH lines AS (
-            SELECT item_name, try_strptime(order_date, '%d/%m/%Y %H:%M')::DATE AS day, quantity::DOUBLE AS units
-            FROM takeaway_orders WHERE item_name IS NOT NULL AND regexp_full_match(quantity, '-?\d+(\.\d+)?')
-                AND regexp_full_match(order_date, '\d\d/\d\d/[12]\d\d\d ([01]\d|2[0-3]):\d\d')),
+        f"""WITH lines AS ({DEMAND}),
         days AS (SELECT max(day) - unnest(range(14))::INTEGER AS day FROM lines),
         dishes AS (SELECT DISTINCT item_name FROM lines WHERE day < (SELECT min(day) FROM days))
         SELECT item_name, day, coalesce(sum(units), 0)
@@ -225,8 +307,13 @@ def test_every_known_dish_gets_a_forecast_for_every_held_out_day(spark, tables):
 
 
 def test_the_forecast_halves_the_error_of_the_plain_mean(spark, large_tables):
-    _, quality = forecast.backtest(read_table(spark, large_tables, "takeaway_orders"))
-    assert quality.model <= 0.5 * quality.baseline
+    compared = queries.dish_demand_forecast(spark, large_tables).collect()
+    first_held_out = f"DATE '{min(row.demand_date for row in compared)}'"
+    daily_means = f"""SELECT item_name, sum(units) / ({first_held_out} - min(min(day)) OVER ())
+        FROM ({DEMAND}) WHERE day < {first_held_out} GROUP BY item_name"""
+    means = dict(sql_rows(large_tables, daily_means))
+    error = sum((row.forecast_units - row.actual_units) ** 2 for row in compared)
+    assert error <= 0.5 * sum((means[row.item_name] - row.actual_units) ** 2 for row in compared)
 
 
 def test_a_steady_weekly_rhythm_is_continued(spark):

@@ -1,20 +1,22 @@
 """The playlist jobs beyond what SQL can state: stops and restarts, networks and recommendations."""
 
+import itertools
 import os
 from collections import Counter, defaultdict
 from datetime import date, datetime, timezone
 
 import pytest
 
-from tallyworks.playlists import artists, catalog, discovery, etl, expected_sql, queries
+from tallyworks.playlists import artists, catalog, etl, expected_sql, queries
 from tallyworks.playlists.current_songs import CurrentSongs
 from tallyworks.playlists.dated_folders import DatedFolders
 from tallyworks.playlists.flatten import ARTIST, SONGS
-from tallyworks.sources import scans
+from tallyworks.playlists.warehouse import load_warehouse, read_warehouse, refresh_song_mart
+from tallyworks.sources import objects, scans
 from tallyworks.sources.tables import read_table
 from tests import brute_force
 from tests.awkward_rows import START, entry, playlist_body
-from tests.support import assert_same_rows, forget_last_commit, frame, sql_rows
+from tests.support import assert_same_rows, data_files, forget_last_commit, frame, sql_rows
 
 JANUARY, MARCH = date(2024, 1, 5), date(2024, 3, 9)
 
@@ -48,19 +50,96 @@ def test_the_daily_job_archives_what_it_read_and_can_be_repeated(spark, tmp_path
     land(tmp_path, "cut.json", body='{"tracks":')
     land(tmp_path, "empty.json", body="")
     land(tmp_path, "upload.tmp", "s9")
-    land(tmp_path, "_uploading.json", body="")
     assert etl.run_daily(spark, str(tmp_path), MARCH) == 3
     written = sorted(tmp_path.rglob("*"))
     assert etl.run_daily(spark, str(tmp_path), MARCH) == 0
     assert sorted(tmp_path.rglob("*")) == written
 
     assert names_in(tmp_path, etl.ARCHIVE) == ["a.json", "cut.json", "empty.json"]
-    assert names_in(tmp_path, etl.LANDING) == ["_uploading.json", "upload.tmp"]
+    assert names_in(tmp_path, etl.LANDING) == ["upload.tmp"]
     assert_same_rows(stored_songs(spark, tmp_path), [(MARCH, "s1"), (MARCH, "s2")])
     (artist_file,) = tmp_path.glob("transformed/artist/artist_transformed_2024-03-09/*.csv")
     assert artist_file.read_text() == "artist_id,artist_name,external_url\na1,,\n"
 
 
+JOBS = pytest.mark.parametrize("job", [etl.run_daily, etl.run_on_arrival])
+
+
+@JOBS
+def test_files_keep_their_own_names_and_a_name_can_be_used_again(spark, tmp_path, job):
+    names = ["raw_2024-03-09 12:00:00.123456.json", "_x.json", "Zoë 50%41 [1]*.json"]
+    for name in names:
+        land(tmp_path, name, name)
+    assert job(spark, str(tmp_path)) == 3
+    assert names_in(tmp_path, etl.ARCHIVE) == sorted(names)
+    land(tmp_path, "_x.json", "_y.json")
+    assert job(spark, str(tmp_path)) == 1
+    assert_same_rows(stored_songs(spark, tmp_path).select("song_id"), [(song,) for song in [*names, "_y.json"]])
+
+
+@JOBS
+def test_a_file_that_appears_or_grows_during_a_run_waits_for_the_next(spark, tmp_path, monkeypatch, job):
+    extend = DatedFolders.extend
+
+    def upload_meanwhile(folders, playlists):
+        land(tmp_path, "opened.json", body="")
+        land(tmp_path, "growing.json", "s2")
+        extend(folders, playlists)
+
+    land(tmp_path, "a.json", "s1")
+    land(tmp_path, "growing.json", body="")
+    with monkeypatch.context() as patch:
+        patch.setattr(DatedFolders, "extend", upload_meanwhile)
+        assert job(spark, str(tmp_path)) == 1
+    assert names_in(tmp_path, etl.LANDING) == ["growing.json", "opened.json"]
+    land(tmp_path, "opened.json", "s3")
+    assert job(spark, str(tmp_path)) == 2
+    assert_same_rows(stored_songs(spark, tmp_path).select("song_id"), [("s1",), ("s2",), ("s3",)])
+
+
+def test_files_that_were_done_before_a_stop_are_archived_without_being_read_again(spark, tmp_path, monkeypatch):
+    def stop(*_arguments):
+        raise OSError("stopped")
+
+    land(tmp_path, "a.json", "s1")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(objects, "archive_files", stop)
+        etl.run_daily(spark, str(tmp_path), JANUARY)
+    assert etl.run_daily(spark, str(tmp_path), MARCH) == 1
+    assert_same_rows(stored_songs(spark, tmp_path), [(JANUARY, "s1")])
+
+
+def test_a_watched_folder_is_emptied_at_every_trigger(spark, tmp_path, monkeypatch):
+    list_files, bodies = objects.list_files, {"a.json": None, "empty.json": ""}
+
+    def land_one_more(*arguments):
+        if not bodies:
+            raise OSError("stopped")
+        name, body = bodies.popitem()
+        land(tmp_path, name, "s1", body=body)
+        return list_files(*arguments)
+
+    monkeypatch.setattr(objects, "list_files", land_one_more)
+    with pytest.raises(Exception, match="stopped"):
+        etl.run_on_arrival(spark, str(tmp_path), every="1 second")
+    assert names_in(tmp_path, etl.ARCHIVE) == ["a.json", "empty.json"]
+
+
+def test_the_song_mart_follows_new_files_under_the_callers_link_member(spark, tmp_path):
+    def refresh():
+        refresh_song_mart(spark, str(tmp_path), "music", link_member="page")
+        return spark.sql("SELECT song_id, run_date, days_loaded, song_url FROM music.song_mart")
+
+    land(tmp_path, "a.json", "s1", on=JANUARY)
+    assert_same_rows(refresh(), [("s1", JANUARY, 1, None)])
+    land(tmp_path, "b.json", body=playlist_body(entry("s1"), entry(None)).replace('"web"', '"page"'))
+    expected = [("s1", MARCH, 2, "https://music.example/track/s1")]
+    assert_same_rows(refresh(), expected)
+    written = data_files(tmp_path)
+    assert_same_rows(refresh(), expected)
+    assert data_files(tmp_path) == written and spark.table("music.songs").count() == 3
+
+
 def test_nothing_is_archived_until_all_three_outputs_are_written(spark, tmp_path, monkeypatch):
     extend = DatedFolders.extend
 
@@ -87,18 +166,17 @@ def test_late_files_extend_their_date_and_reach_the_warehouse_once(spark, tmp_pa
     land(tmp_path, "a.json", "s1", None, "", on=JANUARY)
     land(tmp_path, "b.json", "s1")
     assert etl.run_on_arrival(spark, base) == 2
-    assert etl.load_warehouse(spark, base, warehouse) == {"album": 2, "songs": 4, "artist": 2}
+    assert load_warehouse(spark, base, warehouse) == {"album": 2, "songs": 4, "artist": 2}
 
-    forget_last_commit(f"{base}/progress/transform")
     forget_last_commit(f"{warehouse}/progress/songs")
     land(tmp_path, "late.json", "s1", None, "", "s2", on=JANUARY)
     assert etl.run_on_arrival(spark, base) == 1
-    assert etl.load_warehouse(spark, base, warehouse) == {"album": 0, "songs": 1, "artist": 0}
-    assert etl.load_warehouse(spark, base, warehouse).total() == 0
+    assert load_warehouse(spark, base, warehouse) == {"album": 0, "songs": 1, "artist": 0}
+    assert load_warehouse(spark, base, warehouse).total() == 0
 
     expected = [(MARCH, "s1"), *((JANUARY, song) for song in ("s1", None, "", "s2"))]
     assert_same_rows(stored_songs(spark, tmp_path), expected)
-    assert_same_rows(etl.read_warehouse(spark, warehouse, SONGS), DatedFolders(spark, base, SONGS).read())
+    assert_same_rows(read_warehouse(spark, warehouse, SONGS), DatedFolders(spark, base, SONGS).read())
     assert names_in(tmp_path, etl.LANDING) == []
 
 
@@ -108,13 +186,13 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch
         land(tmp_path, f"{number}.json", "shared", f"s{number}")
     land(tmp_path, "empty.json", body="")
     assert etl.run_on_arrival(spark, str(tmp_path)) == 4
-    assert len(list(tmp_path.glob("progress/transform/commits/[0-9]*"))) >= 3
+    assert len(list(tmp_path.glob("progress/files/*.archived"))) >= 3
     assert_same_rows(stored_songs(spark, tmp_path), [(MARCH, song) for song in ("shared", "s0", "s1", "s2")])
 
     abandoned = tmp_path / "transformed/songs/_pending-of-a-killed-run/run_date=2024-03-09"
     abandoned.mkdir(parents=True)
     (abandoned / "part-0.csv").write_text("song_id\nhalf-written\n")
-    assert etl.load_warehouse(spark, str(tmp_path), f"{tmp_path}/warehouse")["songs"] == 4
+    assert load_warehouse(spark, str(tmp_path), f"{tmp_path}/warehouse")["songs"] == 4
 
 
 def test_current_songs_ignore_batch_order_and_replays(spark, awkward_tables, tmp_path):
@@ -180,5 +258,17 @@ def test_each_playlist_is_offered_ten_known_songs_that_it_lacks(spark, tables):
 
 
 def test_recommendations_find_more_hidden_songs_than_the_overall_chart(spark, large_tables):
-    _, quality = discovery.recommend_with_holdout(read_table(spark, large_tables, "playlist_snapshots"))
-    assert quality.cases >= 500 and quality.model >= 1.25 * quality.baseline > 0
+    held, hidden = {}, {}
+    for playlist, tracks in current_entries(large_tables).items():
+        held[playlist] = list(dict.fromkeys(track["id"] for track in tracks if track["id"] is not None))
+        if len(held[playlist]) >= 5:
+            hidden[playlist] = held[playlist].pop()
+    holders = Counter(itertools.chain(*held.values()))
+    chart = sorted(holders, key=lambda song: (-holders[song], song))
+    chart_hits = sum(
+        song in itertools.islice((other for other in chart if other not in held[playlist]), 10)
+        for playlist, song in hidden.items()
+    )
+    offered = queries.playlist_song_recommendations(spark, large_tables).collect()
+    hits = sum(hidden.get(playlist) == song for playlist, _, song in offered)
+    assert len(hidden) >= 500 and hits >= 1.25 * chart_hits > 0

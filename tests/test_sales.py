@@ -4,12 +4,13 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tallyworks.sales import deal_size, queries, reach, reports
-from tallyworks.sales.corrections import SalesHistory, screen_lines
+from tallyworks.sales import deal_size, expected_sql, queries, reach, reports
+from tallyworks.sales.corrections import ORDERS_PER_RUN, SalesHistory, screen_lines
 from tallyworks.sales.loading import land_lines, load_new_files
+from tallyworks.sales.restatements import MonthlySales
 from tallyworks.sources.tables import read_table
 from tests.awkward_rows import sales_line
-from tests.support import assert_same_rows, forget_last_commit, frame, sql_rows
+from tests.support import assert_same_rows, data_files, forget_last_commit, frame, sql_rows
 
 
 def delivery(spark, name, *texts):
@@ -44,12 +45,12 @@ def test_screening_stores_typed_rows_and_a_quarantine(spark, tmp_path):
     assert_same_rows(quarantined.select("line_text", "verdict", "bad_column"), [(bad, "bad_number", "quantityordered")])
 
 
-@pytest.mark.parametrize("max_pending", [0, 2, 8])
-def test_a_later_correction_outlasts_repeats_and_older_files(spark, tmp_path, max_pending):
-    def stored(order, amount):
-        return (order, None, None, 1, amount, *[None] * 16)
+def stored(order, amount):
+    return (order, None, None, 1, amount, *[None] * 16)
 
-    history = SalesHistory(spark, f"{tmp_path}/history", max_pending)
+
+def test_a_later_correction_outlasts_repeats_and_older_files(spark, tmp_path):
+    history = SalesHistory(spark, f"{tmp_path}/history")
     original = frame(spark, [stored(1, 1.0)] * 2 + [stored(2, 2.0)] * 2 + [stored(None, 3.0)], "sales_orders")
     later = delivery(spark, "2024-02.csv", sales_line(1, sales="7"), sales_line(1, sales="6"), sales_line(""), '"')
     for _ in range(2):
@@ -67,6 +68,49 @@ def test_a_later_correction_outlasts_repeats_and_older_files(spark, tmp_path, ma
     assert_same_rows(set_aside.select("line_text", "verdict"), [(sales_line(""), "keyless"), ('"', "bad_quotes")])
 
 
+def test_a_correction_rewrites_only_its_own_part_and_old_copies_can_go(spark, tmp_path):
+    orders = [n * ORDERS_PER_RUN + offset for n in range(5) for offset in (0, 1)] + [None]
+    SalesHistory(spark, str(tmp_path)).start_from(frame(spark, [stored(n, 1.0) for n in orders], "sales_orders"))
+    history = SalesHistory(spark, str(tmp_path))
+    for amount in range(2, 6):
+        before = data_files(tmp_path / "orders")
+        history.merge(delivery(spark, f"{amount}.csv", sales_line(orders[4], sales=str(amount))))
+        assert {path.parent.name for path, _ in data_files(tmp_path / "orders") - before} == {"part=2"}
+    amounts = [(n, 5.0 if n == orders[4] else 1.0) for n in orders]
+    assert_same_rows(history.read().select("ordernumber", "sales"), amounts)
+    superseded = [path.split("/")[-2:] for path in history.superseded()]
+    assert superseded == [["000000000000", "part=2"], ["000000000003", "part=2"]]
+
+
+def test_restatements_ignore_batching_stops_and_repeats(spark, sample_tables, tmp_path, monkeypatch):
+    def stop(*_arguments):
+        raise OSError("stopped")
+
+    lines = read_table(spark, sample_tables, "sales_csv_lines")
+    names = sorted(name for (name,) in lines.select("file_name").distinct().collect())
+    monthly = MonthlySales(spark, str(tmp_path))
+    monthly.start_from(read_table(spark, sample_tables, "sales_orders"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(SalesHistory, "apply_changes", stop)
+        monthly.apply(lines.where(F.col("file_name") < names[len(names) // 2]))
+    MonthlySales(spark, str(tmp_path)).apply(lines)
+    written = data_files(tmp_path)
+    MonthlySales(spark, str(tmp_path)).apply(lines)
+    assert data_files(tmp_path) == written
+
+    assert_same_rows(monthly.log(), sql_rows(sample_tables, expected_sql.SALES_MONTHLY_RESTATEMENTS))
+    merged = f"""SELECT year_id, month_id, count(*), coalesce(sum(sales::DOUBLE), 0)
+        FROM ({expected_sql.SALES_CORRECTIONS_MERGE}) GROUP BY ALL"""
+    assert_same_rows(monthly.totals(), sql_rows(sample_tables, merged))
+
+
+def test_an_older_file_restates_only_the_lines_that_no_later_one_has_corrected(spark, tmp_path):
+    monthly = MonthlySales(spark, str(tmp_path))
+    monthly.apply(delivery(spark, "b.csv", sales_line(1, sales="5")))
+    monthly.apply(delivery(spark, "a.csv", sales_line(1, sales="9"), sales_line(2, sales="1")))
+    assert_same_rows(monthly.log(), [("b.csv", 2020, 2, 1, 0, 1, 5.0), ("a.csv", 2020, 2, 1, 0, 2, 6.0)])
+
+
 def test_ties_keep_every_month_but_only_the_smallest_product(spark):
     rows = [(2020, 1, "b", 5), (2020, 2, "a", 5), (2020, 3, "c", 4), (2021, 1, "d", None)]
     orders = frame(spark, rows, "year_id int, month_id int, productcode string, quantityordered int")
@@ -106,8 +150,12 @@ def test_every_line_of_the_latest_year_gets_a_size(spark, tables):
 
 def test_the_saved_model_beats_the_baseline_without_seeing_the_latest_labels(spark, sample_tables, tmp_path):
     orders = read_table(spark, sample_tables, "sales_orders")
-    scored, quality = deal_size.score_latest_year(orders, f"{tmp_path}/model")
-    assert quality.model >= quality.baseline + 0.2
+    scored, _ = deal_size.score_latest_year(orders, f"{tmp_path}/model")
+    earlier = "SELECT mode(dealsize) FROM sales_orders WHERE year_id < (SELECT max(year_id) FROM sales_orders)"
+    ((commonest,),) = sql_rows(sample_tables, earlier)
+    labelled = [row for row in scored.collect() if row.dealsize in deal_size.SIZES]
+    advantage = sum((row.predicted_size == row.dealsize) - (commonest == row.dealsize) for row in labelled)
+    assert advantage >= 0.2 * len(labelled) > 0
 
     is_latest = F.col("year_id") == orders.agg(F.max("year_id")).first()[0]
     relabelled = orders.withColumn("dealsize", F.when(is_latest, "Large").otherwise(F.col("dealsize")))

@@ -1,6 +1,7 @@
 """Files, folders and stored tables. All texts, however garbled, are made up for the tests."""
 
 import itertools
+from contextlib import ExitStack
 from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,19 +9,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.plans.workspace import materialize, materialized, new_folder
-from tallyworks.session import session_settings, unless_set
+from tallyworks.plans.workspace import Workspace, materialize, materialized, new_folder
+from tallyworks.sales.loading import data_lines
+from tallyworks.session import default_settings, session_settings, unless_set
 from tallyworks.sources import objects
-from tallyworks.sources.csv_files import read_csv, write_csv
+from tallyworks.sources.csv_files import read_csv, stream_export, write_csv
 from tallyworks.sources.folders import Folder
+from tallyworks.sources.named_tables import register_folder
 from tallyworks.sources.registry import latest_schema
-from tallyworks.sources.text_lines import number_lines, stream_text
+from tallyworks.sources.text_lines import number_lines, position_lines, stream_text
 from tallyworks.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
 from tallyworks.sources.upsert_table import UpsertTable
 from tallyworks.streaming.replay import instalments
 from tallyworks.streaming.runner import run_stream
 from tests.awkward_rows import REGISTRY
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, executed_plan, frame
 
 
 def test_csv_gives_back_every_short_text_unchanged(spark, tmp_path):
@@ -48,16 +51,35 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for name, lines in files.items():
         (tmp_path / "in" / name).write_text("".join(f"{line}\n" for line in lines))
-    numbered, splits = [], set()
+    numbered, headless, plans, splits = [], [], [], set()
 
     def keep(batch, _batch_id):
         splits.update(batch.select("split_start").collect())
-        numbered.extend(number_lines(batch).collect())
+        numbered.extend(number_lines(materialize(position_lines(batch))).collect())
+        headless.extend(data_lines(batch).select("line_text").collect())
+        plans.append(executed_plan(data_lines(batch)))
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+    tiny = {"files.maxPartitionBytes": "1000", "files.openCostInBytes": "1", "execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, {f"spark.sql.{name}": value for name, value in tiny.items()}):
         run_stream(spark, stream_text(spark, f"{tmp_path}/in").writeStream.foreachBatch(keep), f"{tmp_path}/progress")
     assert len(splits) > 3
     assert_same_rows(numbered, [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)])
+    assert_same_rows(headless, [(line,) for lines in files.values() for line in lines[1:]])
+    assert [(plan.count("Scan"), plan.count("Exchange")) for plan in plans] == [(1, 0)]
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_one_large_export_file_is_shared_between_tasks(spark, tmp_path, line_breaks):
+    rows = [(n, f"a,\n{n}" if line_breaks else f"a,{n}") for n in range(2000)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "all.csv").write_text("n,text\n" + "".join(f'{n},"{text}"\n' for n, text in rows))
+    read = stream_export(spark, f"{tmp_path}/in", "n int, text string", line_breaks)
+    writer = read.withColumn("task", F.spark_partition_id()).writeStream.option("path", f"{tmp_path}/out")
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        run_stream(spark, writer, f"{tmp_path}/progress")
+    stored = spark.read.parquet(f"{tmp_path}/out")
+    assert_same_rows(stored.drop("task"), rows)
+    assert stored.select("task").distinct().count() >= 4
 
 
 def summed(rows):
@@ -91,6 +113,7 @@ def test_a_failed_upsert_leaves_the_last_version_and_can_be_repeated(spark, tmp_
         table.upsert(changes, batch_id)
     assert_same_rows(table.read(), [(1, 4)])
     assert (tmp_path / "000000000000.full").exists(), "a writer removes only versions of its own"
+    assert [Path(path).name for path in table.superseded()] == ["000000000000.full", "000000000002.full"]
 
 
 def test_archiving_never_replaces_a_file_or_moves_a_changed_one(spark, tmp_path):
@@ -100,7 +123,8 @@ def test_archiving_never_replaces_a_file_or_moves_a_changed_one(spark, tmp_path)
         (landing / path).write_text(body)
     archive.mkdir()
     (archive / "a.json").write_text("old")
-    read = materialize(objects.read_files(spark, str(landing), ".json"))
+    with Workspace(spark) as work:
+        read = work.result(objects.read_files(objects.list_files(spark, work, str(landing), ".json"), str(landing)))
     (landing / "c.json").write_text("rewritten")
 
     assert objects.archive_files(read, str(landing), str(archive)) == 3
@@ -156,6 +180,22 @@ def test_intermediate_tables_live_in_the_shared_folder(spark):
     assert not path.parent.exists()
 
 
+def test_a_workspace_removes_all_its_tables_but_the_result(spark):
+    with Workspace(spark) as work:
+        tables = [work.store(spark.range(3)), work.store(spark.range(4)), work.result(spark.range(5))]
+        paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+        work.release(tables[0], tables[2])
+        assert [path.exists() for path in paths] == [False, True, True]
+    assert [path.exists() for path in paths] == [False, False, True]
+
+
+def test_a_name_never_takes_the_place_of_a_managed_table(spark, tmp_path):
+    spark.range(3).write.saveAsTable("someone_elses")
+    with pytest.raises(ValueError, match="managed"):
+        register_folder(spark, "someone_elses", str(tmp_path), spark.range(1).schema)
+    assert spark.table("someone_elses").count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -168,3 +208,13 @@ def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
         assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "5"
     assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+
+
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as second:
+        with default_settings(spark, {key: "5", "spark.sql.shuffle.partitions": "99"}):
+            second.enter_context(default_settings(spark, {key: "5"}))
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None
