@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.prefilter import join_few
 from tallyworks.plans.barriers import with_pinned
 from tallyworks.sources.tables import table_path
 
@@ -40,15 +41,19 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     return _unpacked(with_pinned(docs, **{name: fields}), name)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, document: Column | None = None) -> DataFrame:
+def with_findings(docs: DataFrame, findings: DataFrame, document: Column | None = None, few: bool = False) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``document``; null where it has none.
 
-    A document is known by its :func:`identity`, unless another expression is given.
+    A document is known by its :func:`identity`, unless another expression is given. If only ``few`` documents have
+    findings, the others are not shuffled.
     """
-    key, name = spare_name(), spare_name()
-    packed = findings.select(F.col("document").alias(key), F.struct(*findings.drop("document").columns).alias(name))
-    keyed = docs.withColumn(key, identity() if document is None else document)
-    return _unpacked(keyed.join(packed, key, "left").drop(key), name)
+    key, name, document = spare_name(), spare_name(), identity() if document is None else document
+    packed = findings.select("document", F.struct(*findings.drop("document").columns).alias(name))
+    if few:
+        return _unpacked(join_few(_keyed(docs, document), packed, "document", "left").select("row.*", name), name)
+    # Findings grow with the corpus, so they are not broadcast however small their files look.
+    joined = docs.withColumn(key, document).join(packed.toDF(key, name).hint("merge"), key, "left")
+    return _unpacked(joined.drop(key), name)
 
 
 def without_repeated_rows(docs: DataFrame) -> DataFrame:
@@ -58,5 +63,9 @@ def without_repeated_rows(docs: DataFrame) -> DataFrame:
     return numbered.where(F.col(name) == 1).drop(name)
 
 
+def _keyed(docs: DataFrame, document: Column) -> DataFrame:
+    return docs.select(document.alias("document"), F.struct("*").alias("row"))
+
+
 def _unpacked(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)

@@ -37,7 +37,7 @@ def remove_repeated_chunks(docs: DataFrame, *, min_lines: int = 2, window: int =
         numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
         removed = F.sort_array(F.flatten(F.collect_set(numbers))).alias("removed_lines")
         removals = work.result(_later_copies(_with_bytes(docs, suspects)).groupBy("document").agg(removed))
-    return with_lines_removed(with_findings(docs, removals))
+    return with_lines_removed(with_findings(docs, removals, few=True))
 
 
 def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:
