@@ -10,12 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.decontamination import with_contamination
-from tallyworks.llm.documents import read_corpus_table, without_repeated_rows
+from tallyworks.llm.decontamination import without_contaminated
+from tallyworks.llm.documents import read_corpus_table
 from tallyworks.llm.language_id import fit_language_tagger, with_languages
 from tallyworks.llm.line_dedup import remove_repeated_chunks
 from tallyworks.llm.mixing import cyclic_weights, repeat_copies, with_mix_copies
-from tallyworks.llm.near_duplicates import with_duplicate_groups
+from tallyworks.llm.near_duplicates import without_near_duplicates
 from tallyworks.llm.queries import SOURCE_WEIGHTS
 from tallyworks.plans.workspace import Workspace
 
@@ -51,13 +51,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are like no other and stay, once for each id.
     """
-    return _unpacked(without_repeated_rows(with_duplicate_groups(_packed(docs)).where("kept")))
+    return without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a twentieth of their words in passages of ``benchmark``. Texts without words stay."""
-    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return _unpacked(with_contamination(_packed(docs), benchmark).where(~F.col("contaminated")))
+    return without_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.documents import body, identity, with_findings
+from tallyworks.llm.documents import body, identity, with_findings, without_documents
 from tallyworks.llm.expressions import alphanumeric_words, let, positions
 from tallyworks.operators.prefilter import with_may_match
 from tallyworks.operators.skew import salted_join
@@ -20,15 +20,15 @@ from tallyworks.plans.workspace import Workspace
 _SHINGLE_WORDS = 3
 
 
-def with_contamination(
+def find_contamination(
     docs: DataFrame, benchmark: DataFrame, *, window_words: int = 13, min_hit_share: float = 0.05
 ) -> DataFrame:
     """Find every occurrence of a window of ``benchmark`` (``item_id``, ``text``) in every document.
 
     A window is ``window_words`` consecutive words of an item, or all the words of a shorter one. Case of A to Z and
-    ASCII punctuation do not matter. Adds ``n_words``; ``n_hit``, the words inside any occurrence; ``hit_spans``, their
-    runs as ``first_word`` and ``last_word`` from 0; ``item_ids``, the sorted distinct items that occur; and
-    ``contaminated``, true if some words and at least ``min_hit_share`` of them are hit.
+    ASCII punctuation do not matter. Gives each ``document`` its ``n_words``; ``n_hit``, the words inside any occurrence;
+    ``hit_spans``, their runs as ``first_word`` and ``last_word`` from 0; ``item_ids``, the sorted distinct items that
+    occur; and ``contaminated``, true if some words and at least ``min_hit_share`` of them are hit.
 
     Null and empty texts have no words on either side. An item with a null id hits words but is not listed.
     """
@@ -49,7 +49,17 @@ def with_contamination(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
         lengths = probes.groupBy("document").agg(F.max("n_words").cast("long").alias("n_words"))
-        return with_findings(docs, work.result(_report(lengths.join(hits, "document", "left"), min_hit_share)))
+        return work.result(_report(lengths.join(hits, "document", "left"), min_hit_share))
+
+
+def with_contamination(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
+    """Add the columns of :func:`find_contamination` to every row."""
+    return with_findings(docs, find_contamination(docs, benchmark, **options))
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
+    """The rows, unchanged, that :func:`find_contamination` does not find contaminated."""
+    return without_documents(docs, find_contamination(docs, benchmark, **options).where("contaminated"))
 
 
 def _shingle(words: str, at: str) -> Column:

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.prefilter import join_few
@@ -56,11 +56,14 @@ def with_findings(docs: DataFrame, findings: DataFrame, document: Column | None
     return _unpacked(joined.drop(key), name)
 
 
-def without_repeated_rows(docs: DataFrame) -> DataFrame:
-    """Keep one row of each document. Each task first drops the repeats among its own rows."""
-    name = spare_name()
-    numbered = docs.withColumn(name, F.row_number().over(Window.partitionBy(identity()).orderBy("doc_id")))
-    return numbered.where(F.col(name) == 1).drop(name)
+def without_documents(docs: DataFrame, few: DataFrame) -> DataFrame:
+    """Drop the rows of each ``document`` in ``few``. Hardly any of the others are shuffled."""
+    return join_few(_keyed(docs, identity()), few, "document", "left_anti").select("row.*")
+
+
+def one_row_each(docs: DataFrame, few: DataFrame) -> DataFrame:
+    """One row of each ``document`` in ``few``. Each task first drops the repeats among its own rows."""
+    return join_few(_keyed(docs, identity()), few, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
 
 
 def _keyed(docs: DataFrame, document: Column) -> DataFrame:

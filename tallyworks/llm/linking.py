@@ -37,7 +37,8 @@ _DRAWS = 1 << 40
 def group_alike(items: DataFrame, likeness: Likeness, signature: Signature, banding: Banding) -> DataFrame:
     """Group the ``text`` of ``items``, each known by a sortable ``place``, into components of alike texts.
 
-    Returns a row per distinct place with its ``n_shingles``, and the ``first_place`` and ``last_place`` of its group.
+    Returns a row per distinct place with its ``n_shingles``, its ``n_rows`` among the items, and the ``first_place``
+    and ``last_place`` of its group.
     """
     with Workspace(items.sparkSession) as work:
         sketches = work.store(_sketch(items, likeness, signature, banding))
@@ -56,7 +57,8 @@ def group_alike(items: DataFrame, likeness: Likeness, signature: Signature, band
             roots = _settle(work, _rare_shingles(work, texts.join(unsettled, "node"), likeness), texts, links, roots, likeness)
 
         rooted = salted_join(nodes.drop("buckets"), roots, "node", "left")
-        grouped = work.store(rooted.select("place", "n_shingles", F.coalesce("root", "node").alias("root")).distinct())
+        places = rooted.groupBy("place", "n_shingles", F.coalesce("root", "node").alias("root"))
+        grouped = work.store(places.agg(F.count("*").alias("n_rows")))
         ends = with_group_totals(grouped, "root", first_place=F.min("place"), last_place=F.max("place"))
         return work.result(ends.drop("root"))
 

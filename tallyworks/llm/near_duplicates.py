@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.documents import body, identity, with_findings
+from tallyworks.llm.documents import body, identity, one_row_each, with_findings, without_documents
 from tallyworks.llm.linking import group_alike
 from tallyworks.llm.shingles import Likeness
 from tallyworks.llm.signatures import superminhash, tune_banding
 
 
-def with_duplicate_groups(
+def find_duplicate_groups(
     docs: DataFrame,
     *,
     shingle_words: int = 5,
@@ -22,18 +22,31 @@ def with_duplicate_groups(
     The bands are tuned so that a pair right at the threshold fails to collide with probability ``miss_rate``; more
     similar pairs fail far less often. No link is made without comparing the whole sets.
 
-    Adds ``n_shingles``; ``component_id``, the smallest ``doc_id`` that links reach, null only if all of them are;
-    ``has_duplicates``; and ``kept``, true for the first document of each group. A text without words has no shingles
-    and is a group of its own. A text shorter than a shingle is one shingle.
+    Gives each ``document`` its ``n_rows`` and ``n_shingles``; ``component_id``, the smallest ``doc_id`` that links
+    reach, null only if all of them are; ``has_duplicates``; and ``kept``, true for the first document of each group.
+    A text without words has no shingles and is a group of its own. A text shorter than a shingle is one shingle.
     """
     items = docs.select(identity().alias("place"), body().alias("text"))
     likeness = Likeness(shingle_words, threshold)
     groups = group_alike(items, likeness, superminhash, tune_banding(threshold, miss_rate, max_signature_size))
-    findings = groups.select(
+    return groups.select(
         F.col("place").alias("document"),
+        "n_rows",
         "n_shingles",
         F.col("first_place.doc_id").alias("component_id"),
         (F.col("first_place") != F.col("last_place")).alias("has_duplicates"),
         (F.col("place") == F.col("first_place")).alias("kept"),
     )
-    return with_findings(docs, findings)
+
+
+def with_duplicate_groups(docs: DataFrame, **options: float) -> DataFrame:
+    """Add the columns of :func:`find_duplicate_groups` to every row."""
+    return with_findings(docs, find_duplicate_groups(docs, **options))
+
+
+def without_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
+    """Keep one row, unchanged, of each group that :func:`find_duplicate_groups` finds."""
+    groups = find_duplicate_groups(docs, **options)
+    kept, repeated = F.col("kept"), F.col("n_rows") > 1
+    single = without_documents(docs, groups.where(~kept | repeated))
+    return single.union(one_row_each(docs, groups.where(kept & repeated)))

@@ -45,4 +45,5 @@ def remove_repeated_paragraphs(
         F.sort_array(F.collect_list(F.when(F.col("place") != first, line))).alias("removed_lines"),
         F.sort_array(F.collect_list(repeat)).alias("repeats"),
     )
-    return with_lines_removed(with_findings(docs, findings)).withColumn("repeats", F.coalesce("repeats", F.array()))
+    cleaned = with_lines_removed(with_findings(docs, findings, few=True))
+    return cleaned.withColumn("repeats", F.coalesce("repeats", F.array()))
