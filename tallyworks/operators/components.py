@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tallyworks.operators.skew import salted_join
 from tallyworks.plans.workspace import Workspace
 
+# A pass gets one task for this many edges. Spread any thinner, a task would find little to join up.
+_EDGES_PER_TASK = 250_000
+
 # A task joins up at most this many edges at a time, however large its partition is.
 _EDGES_IN_MEMORY = 1_000_000
 
@@ -24,16 +27,19 @@ def connected_components(edges: DataFrame, into: Workspace | None = None) -> Dat
     The result is stored in the workspace ``into``, or else until the application ends.
     """
     with Workspace(edges.sparkSession) as work:
+        edges = work.store(edges.select("source", "target"))
+        edge_count = edges.count()
         levels: list[DataFrame] = []
         for seed in itertools.count():
             # A node has one row per share of the edges here, however many edges it has.
-            local = _local_roots(edges, seed)
+            local = _local_roots(edges, 1 + edge_count // _EDGES_PER_TASK, seed)
             rooted = local.withColumn("root", F.min("local_root").over(Window.partitionBy("node")))
             is_link = F.col("local_root") != F.col("root")
             remaining = Observation()
             rooted = work.store(rooted.distinct().observe(remaining, F.count_if(is_link).alias("links")))
             levels.append(rooted.where(~is_link).select("node", "root"))
-            if not remaining.get["links"]:
+            edge_count = remaining.get["links"]
+            if not edge_count:
                 break
             edges = rooted.where(is_link).select(F.col("local_root").alias("source"), F.col("root").alias("target"))
 
@@ -73,9 +79,9 @@ def _union_find(held: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "local_root": nodes.take(root)})
 
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+def _local_roots(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     # Any division of the edges is correct. Rebalancing keeps most neighbourhoods together, yet cuts up a hub's.
-    shares = edges.select("source", "target").hint("rebalance", "source")
+    shares = edges.hint("rebalance", "source").coalesce(tasks)
     drawn = shares.withColumns({f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
     schema = shares.toDF("node", "local_root").schema.toNullable()
     return drawn.mapInArrow(lambda batches: map(_union_find, _bounded_shares(batches)), schema)

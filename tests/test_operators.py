@@ -7,22 +7,27 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators import communities, components
 from tallyworks.operators.communities import find_communities
 from tallyworks.operators.components import connected_components
+from tallyworks.operators.crowds import Crowds
 from tallyworks.operators.heavy_hitters import heavy_hitters
 from tallyworks.operators.itemsets import frequent_itemsets
 from tallyworks.operators.pagerank import pagerank
+from tallyworks.operators.prefilter import join_few, with_may_match
 from tallyworks.operators.running import with_maxima_before, with_sums_before
 from tallyworks.operators.selection import first_per_key, last_per_key
 from tallyworks.operators.similarity import similar_sets
-from tallyworks.operators.skew import grid_join, join_summary, with_slices
+from tallyworks.operators.skew import grid_join, salted_join, with_group_totals, with_slices
 from tallyworks.operators.spelling import one_edit_links
 from tallyworks.operators.strict_json import with_document, with_members
+from tallyworks.plans.workspace import Workspace
 from tallyworks.session import session_settings
 from tests import brute_force
-from tests.support import assert_same_rows, executed_plan, frame
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture(autouse=True)
@@ -88,17 +93,54 @@ def test_only_hot_keys_are_sliced(spark):
     assert sizes["rare", 0] == 2 and len(sizes) == 11 and max(sizes.values()) < 150
 
 
-def test_spark_can_split_the_hot_key_of_a_summary_join(spark):
-    rows = spark.range(0, 30_000, 1, 8).select(F.greatest(F.col("id") - 29_000, F.lit(0)).alias("key"), "id")
-    sensitive = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, sensitive):
-        assert "skew=true" in executed_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
+@pytest.fixture
+def skewed(spark):
+    """Key 0 holds nine tenths of the rows, and some have none."""
+    key = F.when(F.col("id") >= 300, F.greatest(F.floor((F.col("id") - 9300) / 2), F.lit(0)))
+    return spark.range(0, 10_000, 1, 8).select(key.alias("key"), "id")
+
+
+def largest_task_share(rows):
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_the_plain_join_and_splits_the_hot_key_itself(spark, skewed, how):
+    table = spark.range(0, 500, 3).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])).alias("name"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(skewed, table, "key", how)
+        assert_same_rows(joined, skewed.join(table, "key", how))
+        assert largest_task_share(joined) < 0.6
+
+
+@pytest.mark.parametrize("sampled", [None, 0.01, 0.0])
+def test_group_totals_equal_a_window_whichever_keys_are_found_hot(skewed, sampled):
+    totals = {"rows": F.count("*"), "first": F.min(F.struct("id"))}
+    sample = None if sampled is None else skewed.sample(sampled, seed=1)
+    found = with_group_totals(skewed, "key", hot_keys_from=sample, **totals)
+    assert_same_rows(found, skewed.select("*", *(total.over(Window.partitionBy("key")) for total in totals.values())))
+    assert sampled == 0 or largest_task_share(found) < 0.3
+
 
+def test_the_prefilter_loses_no_partner_and_stops_nearly_all_other_rows(spark):
+    rows, few = spark.range(50_000), spark.range(0, 60_000, 20).withColumn("found", F.lit(True))
+    for how in ("inner", "left", "left_anti"):
+        assert_same_rows(join_few(rows, few, "id", how), rows.join(few, "id", how))
+    assert with_may_match(rows, few, "id").where("may_match").count() < 2520
 
-def test_components_of_long_chains_hubs_and_loners(spark, draw):
+
+def test_components_do_not_depend_on_how_many_edges_a_task_holds(spark, draw, monkeypatch):
+    monkeypatch.setattr(components, "_EDGES_IN_MEMORY", 20)
+    edges = [(draw.randrange(400), draw.randrange(400)) for _ in range(300)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        roots = connected_components(frame(spark, edges, "source int, target int"))
+    found = {frozenset(nodes) for _, nodes in roots.groupBy("root").agg(F.collect_list("node")).collect()}
+    assert found == brute_force.components(set(itertools.chain(*edges)), edges)
+
+
+def test_components_of_long_chains_hubs_and_loners(spark, draw, monkeypatch):
+    monkeypatch.setattr(components, "_EDGES_PER_TASK", 10)
     chain = [(n, n + 1) for n in range(300)]
     hub = [(400, n) for n in range(401, 600)]
     tangle = [(draw.randrange(600, 900), draw.randrange(600, 900)) for _ in range(200)]
@@ -131,6 +173,15 @@ def test_pagerank_is_close_to_the_exact_solution_for_every_node(spark, draw, cro
     assert {row.node: row.score for row in ranked} == pytest.approx(brute_force.pagerank(neighbours), rel=5e-4)
 
 
+def test_overlapping_crowds_count_each_fellow_once(spark, draw):
+    groups = [draw.sample(range(300), size) for size in range(100, 220, 10)] + [[300, 301], [300, 301]]
+    with Workspace(spark) as work:
+        crowds = Crowds(frame(spark, [(members,) for members in groups], "members array<int>"), work)
+        sums = crowds.sum_over_fellows(spark.range(400).selectExpr("int(id) AS node", "id AS value"))
+        fellows = {node: set().union(*(group for group in groups if node in group)) for node in set().union(*groups)}
+        assert_same_rows(sums, [(node, sum(others)) for node, others in fellows.items()])
+
+
 def test_links_connect_exactly_the_texts_one_edit_apart(spark, draw):
     texts = {"".join(draw.choices("ab😀é ", k=draw.randrange(4, 8))) for _ in range(300)} | {"", "q", "xy", "yx"}
     links = one_edit_links(frame(spark, [(text,) for text in texts], "text string")).collect()
@@ -175,6 +226,23 @@ def test_communities_are_found_despite_an_item_that_everyone_holds(spark, draw):
     assert found.modularity == pytest.approx(6 / 7 - 1 / 5 + 1 / 35)
 
 
+def test_communities_are_swept_until_no_node_could_gain_by_moving(spark, draw, monkeypatch):
+    turns, follow = [], communities._follow
+    monkeypatch.setattr(communities, "_follow", lambda *arguments: turns.append(1) or follow(*arguments))
+    links = [(holder, item) for holder in range(300) for item in draw.sample(range(200), 14)]
+    found = find_communities(frame(spark, links, "holder int, item int"))
+    assert len(turns) > 2 * 6
+
+    sides = [dict(rows.select(rows.columns[0], "community").collect()) for rows in (found.holders, found.items)]
+    for own, other in [(0, 1), (1, 0)]:
+        degrees = Counter(link[own] for link in links)
+        volumes = Counter(sides[other][link[other]] for link in links)
+        inside = Counter((link[own], sides[other][link[other]]) for link in links)
+        for node, community in sides[own].items():
+            surplus = {rival: inside[node, rival] * len(links) - degrees[node] * volumes[rival] for rival in volumes}
+            assert surplus[community] == max(surplus.values())
+
+
 def corrupted_documents(draw):
     sound = ['{"a":1,"s":{"t":[1,2]},"u":[{"v":"x\\n"},null,true,-0.5e3]}', '{"u":"é"}', "{}", "[1]", '"x"']
     damage = ["", "NaN", "{}", "/**/", *"{}[],:\"'\\ \n\t\f01.e-+"]
