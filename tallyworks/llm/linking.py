@@ -4,7 +4,8 @@
 2. Each node that shares a bucket is compared with one partner: the most central node of its buckets. That joins
    most of a group of near copies with as many comparisons as it has members.
 3. Buckets that still hold several groups are settled exactly. A prefix filter on the rarest shingles of their
-   members leaves the pairs that could be alike, and those across groups are compared.
+   members and a bitmap filter (Sandes et al., 2020) leave the pairs that could be alike, and those across groups are
+   compared.
 
 Every link is confirmed on the whole shingle sets, and no colliding pair that is alike ends in two groups.
 """
@@ -32,6 +33,8 @@ _SPOTTING_SHARE = 0.02
 # The first turn of step 3 tries this many pairs per prefix shingle, and each later turn this many times more.
 _FIRST_TRIES, _GROWTH = 64, 16
 _DRAWS = 1 << 40
+_HOLDERS_PER_SLICE = 64
+_BITMAP_WORDS = 16
 
 
 def group_alike(items: DataFrame, likeness: Likeness, signature: Signature, banding: Banding) -> DataFrame:
@@ -103,18 +106,29 @@ def _link_to_centres(
 
 
 def _rare_shingles(work: Workspace, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The shingles that can be the rarest one that two alike texts share. ``rest`` counts it and all commoner ones."""
+    """The shingles that can be the rarest one that two alike texts share. ``rest`` counts it and all commoner ones.
 
-    def shingle_sets(own: pa.Array) -> pa.Array:
-        owners, hashes = likeness.hashed_sets(own)
-        return as_lists(hashes.view(np.int64), owners, len(own))
+    Each shingle of a text also flips one bit of its ``bitmap``.
+    """
 
-    sets = work.store(texts.select("node", "centrality", text_udf(shingle_sets, "array<bigint>")("text").alias("set")))
+    def describe(own: pa.Array) -> pa.Array:
+        owners, hashes = likeness.hashed_sets(own)
+        bitmaps = np.zeros(len(own) * _BITMAP_WORDS, np.int64)
+        word, bit = np.divmod(hashes.view(np.int64) % (64 * _BITMAP_WORDS), 64)
+        np.bitwise_xor.at(bitmaps, owners * _BITMAP_WORDS + word, 1 << bit)
+        return as_struct(
+            set=as_lists(hashes.view(np.int64), owners, len(own)),
+            bitmap=as_lists(bitmaps, np.arange(len(bitmaps)) // _BITMAP_WORDS, len(own)),
+        )
+
+    described = text_udf(describe, "struct<set: array<bigint>, bitmap: array<bigint>>")("text")
+    sets = work.store(with_fields(texts, described).drop("text"))
     uses = sets.select("node", "centrality", F.size("set").cast("long").alias("size"), F.explode("set").alias("shingle"))
     rarer = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle")) - 1
     ranked = with_group_totals(uses, "shingle", holders=F.count("*")).withColumn("rest", F.col("size") - rarer)
     in_prefix = likeness.reached(F.col("rest"), F.col("size"), F.col("rest"))
-    return work.store(ranked.where(in_prefix & (F.col("holders") > 1)).drop("holders"))
+    shared = ranked.where(in_prefix & (F.col("holders") > 1)).drop("holders")
+    return work.store(shared.join(sets.select("node", "bitmap"), "node"))
 
 
 def _settle(
@@ -131,7 +145,7 @@ def _settle(
         holders = with_group_totals(_with_roots(prefixes, roots), "shingle", centre=centre, smallest=F.min("size"))
         holders = holders.where(likeness.reached(F.col("rest"), F.col("size"), F.col("smallest")))
         outside = (F.col("root") != F.col("centre.root")).alias("outside")
-        holders = work.store(holders.select("shingle", "node", "root", "size", "rest", outside))
+        holders = work.store(holders.select("shingle", "node", "root", "size", "rest", "bitmap", outside))
         sizes = holders.groupBy("shingle").agg(F.count("*").alias("all"), F.count_if("outside").alias("outside"))
         rows, pairs_left = sizes.agg(F.sum("all"), F.sum(F.col("all").cast("double") * F.col("outside"))).first()
         if not pairs_left:
@@ -150,10 +164,16 @@ def _settle(
 
 
 def _feasible_pairs(outsiders: DataFrame, holders: DataFrame, likeness: Likeness) -> DataFrame:
-    """Distinct pairs across groups that would be alike if all their commoner shingles were shared too."""
-    member = F.struct("node", "root", "size", "rest")
-    met = grid_join(outsiders.select("shingle", member.alias("a")), holders.select("shingle", member.alias("b")), "shingle")
-    feasible = likeness.reached(F.least("a.rest", "b.rest"), F.col("a.size"), F.col("b.size"))
+    """Distinct pairs across groups that two upper bounds on their shared shingles do not rule out.
+
+    They share no more than the shorter ``rest``, and each bit in which their bitmaps differ stands for an unshared one.
+    """
+    member = F.struct("node", "root", "size", "rest", "bitmap")
+    sides = outsiders.select("shingle", member.alias("a")), holders.select("shingle", member.alias("b"))
+    met = grid_join(*sides, "shingle", rows_per_slice=_HOLDERS_PER_SLICE)
+    size, other_size = F.col("a.size"), F.col("b.size")
+    unshared = sum(F.bit_count(F.col("a.bitmap")[n].bitwiseXOR(F.col("b.bitmap")[n])) for n in range(_BITMAP_WORDS))
+    feasible = likeness.reached(F.least("a.rest", "b.rest", (size + other_size - unshared) / 2), size, other_size)
     ends = F.least("a.node", "b.node").alias("source"), F.greatest("a.node", "b.node").alias("target")
     return met.where((F.col("a.root") != F.col("b.root")) & feasible).select(*ends).distinct()
 
