@@ -26,9 +26,9 @@ def find_contamination(
     """Find every occurrence of a window of ``benchmark`` (``item_id``, ``text``) in every document.
 
     A window is ``window_words`` consecutive words of an item, or all the words of a shorter one. Case of A to Z and
-    ASCII punctuation do not matter. Gives each ``document`` its ``n_words``; ``n_hit``, the words inside any occurrence;
-    ``hit_spans``, their runs as ``first_word`` and ``last_word`` from 0; ``item_ids``, the sorted distinct items that
-    occur; and ``contaminated``, true if some words and at least ``min_hit_share`` of them are hit.
+    ASCII punctuation do not matter. Gives each ``document`` its ``n_words``; ``n_hit``, the words inside any
+    occurrence; ``hit_spans``, their runs as ``first_word`` and ``last_word`` from 0; ``item_ids``, the sorted distinct
+    items that occur; and ``contaminated``, true if some words and at least ``min_hit_share`` of them are hit.
 
     Null and empty texts have no words on either side. An item with a null id hits words but is not listed.
     """

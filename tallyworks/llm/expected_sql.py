@@ -11,10 +11,11 @@ BENCHMARK_CONTAMINATION = f"""
         SELECT DISTINCT item_id, width, array_to_string(words[start:start + width - 1], ' ') AS passage
         FROM items, unnest(range(1, len(words) - width + 2)) AS starts(start)
         WHERE width > 0),
+    widths AS (SELECT DISTINCT width FROM item_windows),
     text_windows AS (
         SELECT doc_id, unnest(starts) AS start,
-            unnest(list_transform(starts, lambda first: array_to_string(words[first:first + width - 1], ' '))) AS passage
-        FROM (SELECT *, range(1, len(words) - width + 2) AS starts FROM texts, (SELECT DISTINCT width FROM item_windows))),
+            unnest(list_transform(starts, lambda n: array_to_string(words[n:n + width - 1], ' '))) AS passage
+        FROM (SELECT *, range(1, len(words) - width + 2) AS starts FROM texts, widths)),
     hit_words AS (
         SELECT doc_id, CAST(item_id AS VARCHAR) AS item, unnest(range(start, start + width)) AS word
         FROM text_windows JOIN item_windows USING (passage)),

@@ -31,11 +31,13 @@ _BUCKETS = 1 << 16
 _LONGEST_GRAM = 3
 _PASSAGE_CHARACTERS = 200
 _CHAINS_PER_UPDATE = 64
+_FEATURE_RATE, _TRANSITION_RATE = 0.1, 1.0
 # A text is labelled in consecutive chains of this many words, so that long texts need no more steps than short ones.
 _CHAIN_WORDS = 128
 
 _TAGS = """struct<
-    lang_pred: string, score: double, n_words: bigint, spans: array<struct<lang: string, start: bigint, end: bigint>>>"""
+    lang_pred: string, score: double, n_words: bigint,
+    spans: array<struct<lang: string, start: bigint, end: bigint>>>"""
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,8 @@ def _sample_passages(texts: DataFrame, available: dict[str, int], wanted: int) -
 def _fit_weights(tagger: LanguageTagger, passages: pa.Array, labels: np.ndarray, epochs: int) -> None:
     """Raise the conditional likelihood of chains of about two passages each, by AdaGrad."""
     random = np.random.default_rng(0)
-    learned = [(tagger.weights, np.ones_like(tagger.weights), 0.1), (tagger.transitions, np.ones_like(tagger.transitions), 1.0)]
+    rates = (tagger.weights, _FEATURE_RATE), (tagger.transitions, _TRANSITION_RATE)
+    learned = [(values, np.ones_like(values), rate) for values, rate in rates]
     for _ in range(epochs):
         updates = max(len(passages) // (2 * _CHAINS_PER_UPDATE), 8)
         for chosen in filter(len, np.array_split(random.permutation(len(passages)), updates)):
@@ -196,7 +199,8 @@ def _tag(tagger: LanguageTagger, texts: pa.Array) -> pa.Array:
         labels = marginals.argmax(axis=1)
     else:
         marginals, labels = np.zeros((len(tokens.owners), 1)), np.zeros(0, np.intp)
-    shares = np.array([np.bincount(tokens.owners, column, len(texts)) for column in marginals.T]) / np.maximum(counts, 1)
+    expected_words = np.array([np.bincount(tokens.owners, column, len(texts)) for column in marginals.T])
+    shares = expected_words / np.maximum(counts, 1)
     return as_struct(
         lang_pred=names.take(np.where(counts > 0, shares.argmax(axis=0), len(names) - 1)),
         # Rounding hides the last bits, which depend on the other texts in the slice.

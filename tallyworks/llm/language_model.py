@@ -204,5 +204,5 @@ def _mean_change(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
             weighted += np.frombuffer(change, np.float16).reshape(weighted.shape) * own_uses
             total_uses += own_uses
             shards += 1
-    mean = (weighted / np.maximum(total_uses, 1)).astype(np.float16)
-    yield pa.record_batch({"block": [key[0].as_py()], "change": [mean.tobytes()], "uses": [(total_uses // shards).tobytes()]})
+    change, uses = (weighted / np.maximum(total_uses, 1)).astype(np.float16), total_uses // shards
+    yield pa.record_batch({"block": [key[0].as_py()], "change": [change.tobytes()], "uses": [uses.tobytes()]})

@@ -57,7 +57,8 @@ def group_alike(items: DataFrame, likeness: Likeness, signature: Signature, band
         texts = work.store(join_few(items, wanted, "place").dropDuplicates(["place"]).select("node", "text"))
         links, roots, unsettled = _link_to_centres(work, members, texts, likeness)
         if not unsettled.isEmpty():
-            roots = _settle(work, _rare_shingles(work, texts.join(unsettled, "node"), likeness), texts, links, roots, likeness)
+            prefixes = _rare_shingles(work, texts.join(unsettled, "node"), likeness)
+            roots = _settle(work, prefixes, texts, links, roots, likeness)
 
         rooted = salted_join(nodes.drop("buckets"), roots, "node", "left")
         places = rooted.groupBy("place", "n_shingles", F.coalesce("root", "node").alias("root"))
@@ -123,7 +124,8 @@ def _rare_shingles(work: Workspace, texts: DataFrame, likeness: Likeness) -> Dat
 
     described = text_udf(describe, "struct<set: array<bigint>, bitmap: array<bigint>>")("text")
     sets = work.store(with_fields(texts, described).drop("text"))
-    uses = sets.select("node", "centrality", F.size("set").cast("long").alias("size"), F.explode("set").alias("shingle"))
+    size = F.size("set").cast("long").alias("size")
+    uses = sets.select("node", "centrality", size, F.explode("set").alias("shingle"))
     rarer = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle")) - 1
     ranked = with_group_totals(uses, "shingle", holders=F.count("*")).withColumn("rest", F.col("size") - rarer)
     in_prefix = likeness.reached(F.col("rest"), F.col("size"), F.col("rest"))

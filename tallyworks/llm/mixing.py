@@ -8,7 +8,6 @@ may be any number of them.
 
 import math
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -24,11 +23,14 @@ _DRAWS = 1 << 31
 # Newton's method stops within one word or this share of each target.
 _TOLERANCE = 1e-6
 
+_ROUNDED_CELLS = """
+    group struct<source: string>, size bigint, source_size bigint, target double, rate double, extra bigint"""
+
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     """Give each ``source`` of ``docs`` a ``weight`` from a repeating cycle, in code point order with null last."""
     ranked = with_sums_before(docs.select("source").distinct(), [F.col("source").asc_nulls_last()], rank=F.lit(1))
-    return ranked.select("source", F.lit([float(weight) for weight in cycle])[F.col("rank") % len(cycle)].alias("weight"))
+    return ranked.select("source", F.lit(list(map(float, cycle)))[F.col("rank") % len(cycle)].alias("weight"))
 
 
 def with_mix_copies(
@@ -38,8 +40,9 @@ def with_mix_copies(
 
     The sources share ``budget_share`` times the words of the corpus by their ``weight``. No target exceeds
     ``max_copies`` times its source; the excess goes to the other sources, again by weight. A null source is a source
-    like any other, and one without a positive weight gets nothing. Tilting by size takes long documents first where a
-    source grows and drops them first where it shrinks; ``length_tilt`` is the power of the size, and 0 treats all alike.
+    like any other, and one without a positive weight gets nothing. Tilting by size repeats long documents first where
+    a source grows and drops them first where it shrinks. ``length_tilt`` is the power of the size in the exponent; 0
+    gives all documents of a source the same rate.
 
     Also adds ``size`` (blank-separated words), ``source_size``, the source's ``target`` and the unrounded ``rate``.
     A text without words gets no copy. Repeated rows each count, and get the same number of copies. The result
@@ -50,17 +53,15 @@ def with_mix_copies(
     size = text_udf(lambda texts: pa.array(split_words(texts, BLANKS).counts), "bigint")(body())
     # Two sources may hold the same document. As a struct, a null source joins like any other.
     member = F.struct(identity().alias("document"), _group().alias("group"))
-    sized = docs.select(member.alias("document"), size.alias("size")).groupBy("document", "size").agg(F.count("*").alias("rows"))
+    sizes = docs.select(member.alias("document"), size.alias("size")).groupBy("document", "size")
     with Workspace(docs.sparkSession) as work:
-        sized = work.store(sized.withColumn("group", F.col("document.group")))
+        sized = work.store(sizes.agg(F.count("*").alias("rows")).withColumn("group", F.col("document.group")))
         cells = work.store(sized.groupBy("group", "size").agg(F.sum("rows").alias("rows")))
         cells = cells.withColumn("exposure", F.pow("size", length_tilt))
-        targets = _targets(cells, weights, budget_share, max_copies)
+        targets = _targets(work, cells, weights, budget_share, max_copies)
         tilts = _solve_tilts(work, cells, targets, max_copies)
-        rated = cells.join(tilts, "group").select(
-            "group", "size", "rows", "source_size", "target", _rate(max_copies).alias("rate"), F.lit(0).cast("long").alias("extra")
-        )
-        rounded = rated.groupBy("group").applyInArrow(_round_cells, rated.schema.toNullable())
+        rated = cells.join(tilts, "group").withColumn("rate", _rate(max_copies))
+        rounded = rated.groupBy("group").applyInArrow(_round_cells, _ROUNDED_CELLS)
         return with_findings(docs, work.result(_deal_copies(sized, rounded)), member)
 
 
@@ -73,7 +74,7 @@ def _group() -> Column:
     return F.struct(F.col("source").cast("string").alias("source"))
 
 
-def _targets(cells: DataFrame, weights: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
+def _targets(work: Workspace, cells: DataFrame, weights: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
     """Each source's size and target, by water filling: all sources below their limit get the same words per weight."""
     given = weights.groupBy(_group().alias("group")).agg(F.max(F.col("weight").cast("double")).alias("weight"))
     sizes = cells.groupBy("group").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
@@ -81,7 +82,8 @@ def _targets(cells: DataFrame, weights: DataFrame, budget_share: float, max_copi
     words, total_weight = sources.agg(F.zeroifnull(F.sum("source_size")), F.zeroifnull(F.sum("weight"))).first()
     limit, weight = F.col("source_size") * max_copies, F.col("weight")
     # Sources reach their limit in this order. Supposing that too few or too many do understates the level.
-    filled = with_sums_before(sources.where(weight > 0), [limit / weight, "group"], full=limit, full_weight=weight)
+    order = [limit / weight, "group"]
+    filled = with_sums_before(sources.where(weight > 0), order, work, full=limit, full_weight=weight)
     level = (budget_share * words - F.col("full")) / F.greatest(total_weight - F.col("full_weight"), weight)
     highest = filled.agg(F.zeroifnull(F.max(level))).first()[0]
     return sources.select("group", "source_size", F.least(limit.cast("double"), weight * highest).alias("target"))
@@ -98,7 +100,8 @@ def _solve_tilts(work: Workspace, cells: DataFrame, targets: DataFrame, max_copi
     words = F.col("size") * F.col("rows")
     growth = F.zeroifnull(F.log(F.try_divide(target, "source_size")))
     saturating = F.lit(math.log(max_copies) + 1)
-    exposures = cells.groupBy("group").agg(F.try_divide(F.sum(words * F.col("exposure")), F.sum(words)).alias("typical"))
+    typical = F.try_divide(F.sum(words * F.col("exposure")), F.sum(words))
+    exposures = cells.groupBy("group").agg(typical.alias("typical"))
     guess = F.when(target >= F.col("source_size") * max_copies, saturating).otherwise(growth / F.col("typical"))
     state = work.store(
         targets.join(exposures, "group")
@@ -106,16 +109,17 @@ def _solve_tilts(work: Workspace, cells: DataFrame, targets: DataFrame, max_copi
         .drop("typical")
     )
     rate = _rate(max_copies)
-    gradient = F.sum(words * rate) - target
-    curvature = F.sum(F.when(rate < max_copies, words * rate * F.col("exposure")))
+    gradient = (F.sum(words * rate) - target).alias("excess")
+    curvature = F.sum(F.when(rate < max_copies, words * rate * F.col("exposure"))).alias("curvature")
     unmet = F.abs(excess) > F.greatest(target * _TOLERANCE, F.lit(1.0))
     low, high = F.when(excess < 0, tilt).otherwise(F.col("low")), F.when(excess > 0, tilt).otherwise(F.col("high"))
     newton = tilt - F.try_divide(excess, "curvature")
     step = F.when(~unmet, tilt).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
     while True:
-        sums = cells.join(state, "group").groupBy(state.columns).agg(gradient.alias("excess"), curvature.alias("curvature"))
         progress = Observation()
-        stepped = sums.observe(progress, F.count_if(unmet).alias("unmet")).withColumns({"tilt": step, "low": low, "high": high})
+        sums = cells.join(state, "group").groupBy(state.columns).agg(gradient, curvature)
+        watched = sums.observe(progress, F.count_if(unmet).alias("unmet"))
+        stepped = watched.withColumns({"tilt": step, "low": low, "high": high})
         state, before = work.store(stepped.select(state.columns)), state
         work.release(before)
         if not progress.get["unmet"]:
@@ -123,7 +127,7 @@ def _solve_tilts(work: Workspace, cells: DataFrame, targets: DataFrame, max_copi
 
 
 def _round_cells(cells: pa.Table) -> pa.Table:
-    """Fill in how many rows of each size in one source get an ``extra`` copy above the whole part of their rate.
+    """Add how many rows of each size in one source get an ``extra`` copy above the whole part of their rate.
 
     What rounding gains or loses on long documents is carried on to shorter ones. A source has one cell per
     distinct size, so fewer than the square root of twice its words.
@@ -134,7 +138,8 @@ def _round_cells(cells: pa.Table) -> pa.Table:
         owed += rate % 1 * size * rows
         extras.append(min(max(round(owed / size), 0), rows) if rate % 1 else 0)
         owed -= extras[-1] * size
-    return cells.drop_columns("extra").append_column("extra", pa.array(np.array(extras, np.int64)))
+    kept = cells.select(["group", "size", "source_size", "target", "rate"])
+    return kept.append_column("extra", pa.array(extras, pa.int64()))
 
 
 def _deal_copies(sized: DataFrame, rounded: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ def _deal_copies(sized: DataFrame, rounded: DataFrame) -> DataFrame:
         return F.sum("rows").over(Window.partitionBy(group).orderBy(*order)) - F.col("rows")
 
     by_lane = laned.groupBy(*cell, "lane").agg(F.sum("rows").alias("rows"))
-    shares = by_lane.select(*cell, "lane", rows_before(cell, "lane").alias("ahead")).join(rounded.drop("rows"), cell)
+    shares = by_lane.select(*cell, "lane", rows_before(cell, "lane").alias("ahead")).join(rounded, cell)
     gets_extra = F.col("ahead") + rows_before([*cell, "lane"], "draw", "document") + F.col("rows") / 2 < F.col("extra")
     copies = (F.floor("rate") + gets_extra.cast("int")).cast("int").alias("copies")
     return laned.join(shares, [*cell, "lane"]).select("document", "size", "source_size", "target", "rate", copies)

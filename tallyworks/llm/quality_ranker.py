@@ -46,7 +46,7 @@ def preferences_from_labels(labels: DataFrame, *, opponents: int = 4, max_pairs:
     """
 
     def numbered(quality: int, role: str) -> DataFrame:
-        ids = labels.where((F.col("quality") == quality) & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias(role))
+        ids = labels.where(F.col("quality") == quality).select(F.col("doc_id").alias(role)).dropna()
         drawn = ids.distinct().orderBy(F.xxhash64(role), role).limit(max_pairs)
         return drawn.withColumn(f"{role}_number", F.row_number().over(Window.orderBy(F.xxhash64(role), role)) - 1)
 
@@ -94,7 +94,7 @@ def with_utility(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def quantile_threshold(scored: DataFrame, quantile: float) -> Threshold:
-    """The highest threshold that at most the share ``quantile`` of all ``scored`` rows lies below. Ties stay together."""
+    """The highest threshold with at most the share ``quantile`` of all ``scored`` rows below. Ties stay together."""
     cuts, below = _cuts(scored, rows=F.lit(True))
     shares = below["rows"] / max(below["rows"][-1], 1)
     chosen = np.searchsorted(shares, quantile, side="right") - 1

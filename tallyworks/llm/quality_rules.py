@@ -114,8 +114,8 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
     """The number of words inside repeated runs.
 
     In most texts all runs hash differently. In the others, each run's hash is rounded down to a multiple of the text's
-    length and has its position added. Sorting these plain integers makes equal runs neighbours, and only neighbours with
-    equal hashes have their words compared.
+    length and has its position added. Sorting these plain integers makes equal runs neighbours, and only neighbours
+    with equal hashes have their words compared.
     """
     count = F.size(words)
 
@@ -127,7 +127,8 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
 
     def repeated_starts(keys: Column) -> Column:
         def starts_if_equal(own: Column, following: Column) -> Column:
-            return F.when((following - own < count) & (run(own) == run(following)), F.array(own % count, following % count))
+            equal = (following - own < count) & (run(own) == run(following))
+            return F.when(equal, F.array(own % count, following % count))
 
         return F.flatten(F.array_compact(F.zip_with(keys, F.slice(keys, 2, count), starts_if_equal)))
 

@@ -50,9 +50,11 @@ class Likeness:
         words = split_words(pc.ascii_lower(pa.concat_arrays([texts, others])), BLANKS)
         owners, columns = self._shingles(words, words.strings().dictionary_encode().indices.to_numpy() + 1)
         spelt = np.column_stack(columns)
-        as_bytes = pa.Array.from_buffers(pa.binary(spelt.itemsize * len(columns)), len(spelt), [None, pa.py_buffer(spelt)])
+        whole_row = pa.binary(spelt.itemsize * len(columns))
+        numbers = pa.Array.from_buffers(whole_row, len(spelt), [None, pa.py_buffer(spelt)]).dictionary_encode().indices
+        # With its side as the last bit, a shingle of both texts of a row sorts into two neighbouring members.
         side, row = np.divmod(owners, len(texts))
-        row, members, _ = count_by_owner(row, 2 * as_bytes.dictionary_encode().indices.to_numpy().astype(np.int64) + side)
+        row, members, _ = count_by_owner(row, 2 * numbers.to_numpy().astype(np.int64) + side)
         sizes = (np.bincount(row[members % 2 == own], minlength=len(texts)) for own in (0, 1))
         on_both_sides = (row[1:] == row[:-1]) & (members[1:] // 2 == members[:-1] // 2)
         shared = np.bincount(row[1:][on_both_sides], minlength=len(texts))

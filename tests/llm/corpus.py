@@ -6,7 +6,7 @@ from collections import Counter
 
 from tests.support import frame
 
-LONG_TEXT = "\n".join(" ".join(f"w{(line * 7919 + word * word) % 50_021}" for word in range(60)) for line in range(1500))
+LONG_TEXT = "\n".join(" ".join(f"w{(line * 7919 + n * n) % 50_021}" for n in range(60)) for line in range(1500))
 REPEATED_TEXT = "\n".join(" ".join(f"line{line}word{word}" for word in range(30)) for line in range(4))
 
 # Names that the operators give to their outputs and working columns, and one that needs quoting.

@@ -30,8 +30,8 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark, samp
     for doc_id, row in found.items():
         assert (row.held_out, row.train_tokens) == (fold(doc_id, 5) == 1, counts.total())
         assert (row.n_tokens, row.n_known, row.base_score) == by_counts_alone(sample_documents[doc_id]["text"], counts)
-    gain, tokens = np.sum([(row.score - row.base_score, row.n_tokens) for row in found.values() if row.held_out], axis=0)
-    assert gain / tokens > 0.15
+    held_out = [row for row in found.values() if row.held_out]
+    assert sum(row.score - row.base_score for row in held_out) > 0.15 * sum(row.n_tokens for row in held_out)
 
 
 def test_the_next_symbols_sum_to_one_after_training():
@@ -45,8 +45,8 @@ def test_the_next_symbols_sum_to_one_after_training():
 
 def test_shards_learn_word_order_and_skips_and_rare_counts_are_joined(spark, draw, as_on_large_data):
     def phrases(closing=0):
-        numbers = draw.choices(range(5), k=40)
-        return " ".join(f"open{n} {word} close{(n + closing) % 5}" for n, word in zip(numbers, draw.choices(rare, k=40)))
+        drawn = zip(draw.choices(range(5), k=40), draw.choices(rare, k=40))
+        return " ".join(f"open{n} {word} close{(n + closing) % 5}" for n, word in drawn)
 
     rare = invented_words(draw, 3000)
     training = [phrases() for _ in range(900)]

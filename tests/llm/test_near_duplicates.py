@@ -147,7 +147,8 @@ def test_no_long_line_of_the_sample_corpus_is_left_twice(spark, sample_tables, s
         return [line for text in texts for line in text.split("\n") if len(blank_separated(line)) >= 25]
 
     found = by_id(queries.documents_without_repeated_paragraphs(spark, sample_tables))
-    before, after = long_lines(row["text"] for row in sample_documents.values()), long_lines(row.text for row in found.values())
+    before = long_lines(row["text"] for row in sample_documents.values())
+    after = long_lines(row.text for row in found.values())
     assert found.keys() == sample_documents.keys()
     assert 0.9 * len(set(before)) < len(after) == len(set(after)) < len(set(before))
     assert sum(row.n_removed for row in found.values()) == len(before) - len(after)
