@@ -44,6 +44,10 @@ def current_entries(tables):
     return {playlist: tracks or [] for playlist, tracks in sql_rows(tables, latest)}
 
 
+def artists_of(tracks):
+    return {credit["id"] for track in tracks for credit in track["artists"] or [] if credit} - {None}
+
+
 def test_the_daily_job_archives_what_it_read_and_can_be_repeated(spark, tmp_path):
     assert etl.run_daily(spark, str(tmp_path), MARCH) == 0
     land(tmp_path, "a.json", "s1", "s2", "s1")
@@ -222,11 +226,7 @@ def test_influence_solves_the_pagerank_equations(spark, tables):
 
 
 def test_every_current_artist_is_in_one_scene_named_after_a_member(spark, tables):
-    reach = Counter(
-        artist
-        for tracks in current_entries(tables).values()
-        for artist in {credit["id"] for track in tracks for credit in track["artists"] or [] if credit} - {None}
-    )
+    reach = Counter(artist for tracks in current_entries(tables).values() for artist in artists_of(tracks))
     members = queries.artist_scenes(spark, tables).collect()
     assert_same_rows([(row.artist_id, row.playlists) for row in members], reach.items())
     scene_of = {row.artist_id: row.scene_id for row in members}
@@ -237,8 +237,17 @@ def test_every_current_artist_is_in_one_scene_named_after_a_member(spark, tables
 
 
 def test_scenes_hold_far_more_of_their_playlists_than_chance_would(spark, large_tables):
-    members, modularity = artists.scenes(read_table(spark, large_tables, "playlist_snapshots"))
-    assert modularity > 0.5
+    members, claimed = artists.scenes(read_table(spark, large_tables, "playlist_snapshots"))
+    scene_of = dict(members.select("artist_id", "scene_id").collect())
+    playlists = [Counter(map(scene_of.get, artists_of(tracks))) for tracks in current_entries(large_tables).values()]
+    volumes = sum(playlists, Counter())
+    links = volumes.total()
+    best_surpluses = (
+        max((inside - scenes.total() * volumes[scene] / links for scene, inside in scenes.items()), default=0)
+        for scenes in playlists
+    )
+    modularity = sum(best_surpluses) / links
+    assert modularity > 0.5 and claimed == pytest.approx(modularity)
     assert members.where("scene_size < 5").count() < 0.05 * members.count()
 
 
