@@ -55,12 +55,14 @@ def group_alike(items: DataFrame, likeness: Likeness, signature: Signature, band
         members = work.store(_shared_buckets(originals))
         wanted = work.store(originals.join(members.select("node").distinct(), "node").select("place", "node"))
         texts = work.store(join_few(items, wanted, "place").dropDuplicates(["place"]).select("node", "text"))
+        # What is joined to the texts grows with the corpus, so it is not broadcast however small its files look.
+        texts = texts.hint("merge")
         links, roots, unsettled = _link_to_centres(work, members, texts, likeness)
         if not unsettled.isEmpty():
             prefixes = _rare_shingles(work, texts.join(unsettled, "node"), likeness)
             roots = _settle(work, prefixes, texts, links, roots, likeness)
 
-        rooted = salted_join(nodes.drop("buckets"), roots, "node", "left")
+        rooted = salted_join(nodes.drop("buckets"), roots.hint("merge"), "node", "left")
         places = rooted.groupBy("place", "n_shingles", F.coalesce("root", "node").alias("root"))
         grouped = work.store(places.agg(F.count("*").alias("n_rows")))
         ends = with_group_totals(grouped, "root", first_place=F.min("place"), last_place=F.max("place"))
@@ -190,4 +192,4 @@ def _confirm(work: Workspace, pairs: DataFrame, texts: DataFrame, likeness: Like
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return rows.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
