@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.decontamination import without_contaminated
-from tallyworks.llm.documents import read_corpus_table
+from tallyworks.llm.documents import identity, read_corpus_table, without_documents
 from tallyworks.llm.language_id import fit_language_tagger, with_languages
 from tallyworks.llm.line_dedup import remove_repeated_chunks
 from tallyworks.llm.mixing import cyclic_weights, repeat_copies, with_mix_copies
@@ -30,7 +30,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """
     tagger = fit_language_tagger(docs)
     least = MIN_LANGUAGE_SHARE if tagger.languages else 0.0
-    return _unpacked(with_languages(_packed(docs), tagger).where((F.col("n_words") > 0) & (F.col("score") >= least)))
+    tagged = with_languages(docs.select(identity().alias("document"), "text"), tagger)
+    rejected = tagged.where((F.col("n_words") == 0) | (F.col("score") < least)).select("document")
+    with Workspace(spark) as work:
+        return without_documents(docs, work.result(rejected))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
