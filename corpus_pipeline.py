@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import small_batches
 from tallyworks.llm.decontamination import without_contaminated
 from tallyworks.llm.documents import identity, read_corpus_table, without_documents
 from tallyworks.llm.language_id import fit_language_tagger, with_languages
@@ -32,7 +33,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     least = MIN_LANGUAGE_SHARE if tagger.languages else 0.0
     tagged = with_languages(docs.select(identity().alias("document"), "text"), tagger)
     rejected = tagged.where((F.col("n_words") == 0) | (F.col("score") < least)).select("document")
-    with Workspace(spark) as work:
+    with Workspace(spark) as work, small_batches(spark):
         return without_documents(docs, work.result(rejected))
 
 

@@ -1,14 +1,17 @@
 """The words of many texts as flat NumPy arrays, so that a task works on them without a loop over rows."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.session import default_settings
+
 # A task works on about this much text at a time, which bounds its memory and keeps its arrays in cache.
 SLICE_BYTES = 1 << 19
 
@@ -17,6 +20,11 @@ CODE_BITS = 52
 _SLICE_ROWS = 1 << (64 - CODE_BITS)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand texts to Python a few MiB at a time within a block. Both sides keep several buffers of a batch's size."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4000k"})
+
+
 def slices(*texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs that hold about ``size`` bytes of the given columns. No row is ever cut."""
     lengths = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in texts)

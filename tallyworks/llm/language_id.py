@@ -14,7 +14,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import Words, as_lists, as_struct, expand, joined_bytes, mix, slices, split_words, text_udf
+from tallyworks.llm.batches import (
+    Words,
+    as_lists,
+    as_struct,
+    expand,
+    joined_bytes,
+    mix,
+    slices,
+    small_batches,
+    split_words,
+    text_udf,
+)
 from tallyworks.llm.crf import forward_backward
 from tallyworks.llm.documents import body, with_fields
 from tallyworks.llm.expressions import NON_ALPHANUMERIC
@@ -99,7 +110,7 @@ def _count_lexicons(texts: DataFrame, languages: list[str], lexicon_size: int) -
                     yield pa.record_batch([pa.repeat(lang, len(counted)), *counted.flatten()], ["lang", "word", "uses"])
 
     counts = texts.mapInArrow(count_words, "lang string, word string, uses bigint")
-    with Workspace(texts.sparkSession) as work:
+    with Workspace(texts.sparkSession) as work, small_batches(texts.sparkSession):
         # A word that is listed for one or two uses would only tell the training passages their own label.
         counts = work.store(counts.groupBy("lang", "word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 2))
         totals = F.broadcast(counts.groupBy("lang").agg(F.sum("uses").alias("total")))

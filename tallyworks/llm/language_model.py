@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import maxent
-from tallyworks.llm.batches import as_lists, as_struct, joined_bytes, mix, slices, split_words, text_udf
+from tallyworks.llm.batches import as_lists, as_struct, joined_bytes, mix, slices, small_batches, split_words, text_udf
 from tallyworks.llm.documents import body, identity, with_fields, with_findings
 from tallyworks.llm.expressions import BLANKS
 from tallyworks.operators.skew import salted_join
@@ -74,7 +74,7 @@ def fit_language_model(
     Without documents the model knows no token and finds all symbols equally likely.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), body().alias("text"))
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession) as work, small_batches(docs.sparkSession):
         counted = texts.select("text").mapInArrow(_count_tokens, "token string, uses bigint")
         counts = work.result(counted.groupBy("token").agg(F.sum("uses").alias("uses")))
         total, distinct, frequent = _summarise(counts, frequent_tokens)
@@ -112,7 +112,7 @@ def with_log_probabilities(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     texts = docs.select(identity().alias("document"), body().alias("text"))
     scored = with_fields(texts, text_udf(score_without_rare_counts, _SCORES, _SLICE_BYTES)("text")).drop("text")
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession) as work, small_batches(docs.sparkSession):
         scored = work.store(scored.withColumn("row", F.monotonically_increasing_id()))
         # Rare tokens were scored as unknown ones; those that training saw get the difference.
         seen = salted_join(scored.select("row", F.explode("rare").alias("token")), model.counts, "token")
@@ -185,9 +185,9 @@ def _learn_round(work: Workspace, shards: DataFrame, frequent: FrequentTokens, w
         own = maxent.Weights(weights.bias, weights.rows.copy(), weights.uses.copy())
         for tokens, lengths in _token_slices(batches):
             maxent.learn(own, frequent.look_up(tokens)[1], lengths)
-        change, uses = (own.rows - weights.rows).astype(np.float16), own.uses - weights.uses
-        parts = ([block.tobytes() for block in values.reshape(blocks, -1)] for values in (change, uses))
-        yield pa.record_batch([np.arange(blocks), *parts], ["block", "change", "uses"])
+        for block in range(blocks):
+            rows = slice(block * _ROWS_PER_BLOCK, (block + 1) * _ROWS_PER_BLOCK)
+            yield _block(block, own.rows[rows] - weights.rows[rows], own.uses[rows] - weights.uses[rows])
 
     changes = shards.mapInArrow(learn_shard, _BLOCK).groupBy("block").applyInArrow(_mean_change, _BLOCK)
     for block, change, uses in work.store(changes).collect():
@@ -204,5 +204,9 @@ def _mean_change(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
             weighted += np.frombuffer(change, np.float16).reshape(weighted.shape) * own_uses
             total_uses += own_uses
             shards += 1
-    change, uses = (weighted / np.maximum(total_uses, 1)).astype(np.float16), total_uses // shards
-    yield pa.record_batch({"block": [key[0].as_py()], "change": [change.tobytes()], "uses": [uses.tobytes()]})
+    yield _block(key[0].as_py(), weighted / np.maximum(total_uses, 1), total_uses // shards)
+
+
+def _block(number: int, change: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    halved = change.astype(np.float16)
+    return pa.record_batch({"block": [number], "change": [halved.tobytes()], "uses": [uses.tobytes()]})

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import as_lists, as_struct, text_udf
+from tallyworks.llm.batches import as_lists, as_struct, small_batches, text_udf
 from tallyworks.llm.documents import with_fields
 from tallyworks.llm.shingles import Likeness
 from tallyworks.llm.signatures import Banding
@@ -43,7 +43,7 @@ def group_alike(items: DataFrame, likeness: Likeness, signature: Signature, band
     Returns a row per distinct place with its ``n_shingles``, its ``n_rows`` among the items, and the ``first_place``
     and ``last_place`` of its group.
     """
-    with Workspace(items.sparkSession) as work:
+    with Workspace(items.sparkSession) as work, small_batches(items.sparkSession):
         sketches = work.store(_sketch(items, likeness, signature, banding))
         numbered = with_group_totals(sketches, "digest", first_row=F.min("row"))
         node = F.when(F.col("n_shingles") > 0, F.col("first_row")).otherwise(F.col("row"))

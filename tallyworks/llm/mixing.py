@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import split_words, text_udf
+from tallyworks.llm.batches import small_batches, split_words, text_udf
 from tallyworks.llm.documents import body, identity, with_findings
 from tallyworks.llm.expressions import BLANKS, positions
 from tallyworks.operators.running import with_sums_before
@@ -54,7 +54,7 @@ def with_mix_copies(
     # Two sources may hold the same document. As a struct, a null source joins like any other.
     member = F.struct(identity().alias("document"), _group().alias("group"))
     sizes = docs.select(member.alias("document"), size.alias("size")).groupBy("document", "size")
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession) as work, small_batches(docs.sparkSession):
         sized = work.store(sizes.agg(F.count("*").alias("rows")).withColumn("group", F.col("document.group")))
         cells = work.store(sized.groupBy("group", "size").agg(F.sum("rows").alias("rows")))
         cells = cells.withColumn("exposure", F.pow("size", length_tilt))
