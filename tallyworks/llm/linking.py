@@ -45,10 +45,10 @@ def group_alike(items: DataFrame, likeness: Likeness, signature: Signature, band
     """
     with Workspace(items.sparkSession) as work, small_batches(items.sparkSession):
         sketches = work.store(_sketch(items, likeness, signature, banding))
-        numbered = with_group_totals(sketches, "digest", first_row=F.min("row"))
+        numbered = with_group_totals(sketches, "digest", first_row=F.min("row"), copies=F.count("*"))
         node = F.when(F.col("n_shingles") > 0, F.col("first_row")).otherwise(F.col("row"))
-        buckets = F.when(F.col("row") == node, F.col("buckets"))
-        nodes = work.store(numbered.select("place", "n_shingles", node.alias("node"), buckets.alias("buckets")))
+        buckets = F.when(F.col("row") == node, F.col("buckets")).alias("buckets")
+        nodes = work.store(numbered.select("place", "n_shingles", "copies", node.alias("node"), buckets))
         work.release(sketches)
 
         originals = nodes.where(F.col("buckets").isNotNull())
@@ -61,12 +61,18 @@ def group_alike(items: DataFrame, likeness: Likeness, signature: Signature, band
         if not unsettled.isEmpty():
             prefixes = _rare_shingles(work, texts.join(unsettled, "node"), likeness)
             roots = _settle(work, prefixes, texts, links, roots, likeness)
-
-        rooted = salted_join(nodes.drop("buckets"), roots.hint("merge"), "node", "left")
-        places = rooted.groupBy("place", "n_shingles", F.coalesce("root", "node").alias("root"))
-        grouped = work.store(places.agg(F.count("*").alias("n_rows")))
-        ends = with_group_totals(grouped, "root", first_place=F.min("place"), last_place=F.max("place"))
-        return work.result(ends.drop("root"))
+        return work.result(_groups(work, nodes.drop("buckets"), roots))
+
+
+def _groups(work: Workspace, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The first and last place of each item's group. Most items have no copy and no link, and are not shuffled."""
+    unique, copied = nodes.where(F.col("copies") == 1), nodes.where(F.col("copies") > 1)
+    rooted = join_few(unique, roots, "node").unionByName(salted_join(copied, roots.hint("merge"), "node", "left"))
+    places = rooted.groupBy("place", "n_shingles", F.coalesce("root", "node").alias("root"))
+    grouped = work.store(places.agg(F.count("*").alias("n_rows")))
+    ends = with_group_totals(grouped, "root", first_place=F.min("place"), last_place=F.max("place"))
+    alone = join_few(unique, roots, "node", "left_anti")
+    return ends.drop("root").union(alone.select("place", "n_shingles", "copies", "place", "place"))
 
 
 def _sketch(items: DataFrame, likeness: Likeness, signature: Signature, banding: Banding) -> DataFrame:
