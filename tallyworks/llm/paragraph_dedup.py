@@ -1,33 +1,44 @@
-"""Removing passages that repeat across a corpus, exactly or nearly, by MinHash banding of paragraphs."""
+"""Removing what repeats across a corpus: alike paragraphs by MinHash banding, and verbatim passages anywhere."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.documents import body, identity, with_findings
+from tallyworks.llm.documents import body, identity, spare_name, with_findings
 from tallyworks.llm.lines import lines, with_lines_removed
 from tallyworks.llm.linking import group_alike
+from tallyworks.llm.passages import find_repeated_passages
 from tallyworks.llm.shingles import Likeness
 from tallyworks.llm.signatures import minhash, tune_banding
 from tallyworks.plans.barriers import with_pinned
+from tallyworks.plans.workspace import materialize
 
 
 def remove_repeated_paragraphs(
     docs: DataFrame,
     *,
     min_words: int = 25,
+    passage_words: int = 51,
     shingle_words: int = 5,
     threshold: float = 0.8,
     miss_rate: float = 1e-3,
     max_signature_size: int = 128,
 ) -> DataFrame:
-    """Cluster alike paragraphs, and remove all of a cluster but its first, by document and then by line.
+    """Remove all but the first, by document and then by position, of alike paragraphs and of repeated passages.
 
-    A paragraph is a line of at least ``min_words`` words; shorter lines, such as headings, always stay. Paragraphs
-    are linked if their sets of word shingles have a Jaccard similarity of at least ``threshold``. The bands are tuned
-    so that a pair right at the threshold is missed with probability ``miss_rate``.
+    A paragraph is a line of at least ``min_words`` words. Paragraphs are clustered by linking those whose sets of word
+    shingles have a Jaccard similarity of at least ``threshold``. The bands are tuned so that a pair right at the
+    threshold is missed with probability ``miss_rate``.
+
+    A passage is a run of at least ``passage_words`` words that repeats word for word, whatever the line breaks. None
+    is missed. Its words are cut out of their lines, and a line that has no others goes.
+
+    Rewrites ``text`` and adds these columns, in which lines and words are numbered from 0 as they stood before:
+
+    * ``n_lines``, and the sorted ``removed_lines`` that went whole.
+    * ``removed_spans``: the ``first_word`` and ``n_words`` of each stretch that went as a passage.
+    * ``repeated_lines``: those in a cluster or with a part of a passage, removed or not.
+    * ``repeats``: each ``line`` in a cluster, with the ``kept_doc_id`` and ``kept_line`` that stand for it.
 
-    Rewrites ``text`` and adds ``n_lines`` (before), ``removed_lines`` (their sorted numbers, from 0) and ``repeats``:
-    each ``line`` that is in a cluster, removed or not, with the ``kept_doc_id`` and ``kept_line`` that stand for it.
     A null text stays null and has no lines; a text that loses all its lines becomes empty.
     """
     numbered = with_pinned(docs.select("doc_id", "text"), document=identity()).select(
@@ -41,9 +52,24 @@ def remove_repeated_paragraphs(
     line, first = F.col("place.line"), F.col("first_place")
     repeat = F.struct(line, first["document"]["doc_id"].alias("kept_doc_id"), first["line"].alias("kept_line"))
     clustered = groups.where(first != F.col("last_place")).groupBy(F.col("place.document").alias("document"))
-    findings = clustered.agg(
-        F.sort_array(F.collect_list(F.when(F.col("place") != first, line))).alias("removed_lines"),
+    paragraphs = clustered.agg(
+        F.collect_list(F.when(F.col("place") != first, line)).alias("later_lines"),
         F.sort_array(F.collect_list(repeat)).alias("repeats"),
     )
-    cleaned = with_lines_removed(with_findings(docs, findings, few=True))
-    return cleaned.withColumn("repeats", F.coalesce("repeats", F.array()))
+    trimmed = spare_name()
+    findings = paragraphs.join(find_repeated_passages(docs, passage_words), "document", "full").select(
+        "document",
+        _united("later_lines", "emptied_lines").alias("removed_lines"),
+        "removed_spans",
+        _united("repeats.line", "touched_lines").alias("repeated_lines"),
+        "repeats",
+        F.col("trimmed").alias(trimmed),
+    )
+    found = with_findings(docs, materialize(findings), few=True)
+    found = found.withColumn("text", F.coalesce(trimmed, F.col("text").cast("string"))).drop(trimmed)
+    lists = {name: F.coalesce(name, F.array()) for name in ("removed_spans", "repeated_lines", "repeats")}
+    return with_lines_removed(found).withColumns(lists)
+
+
+def _united(numbers: str, others: str) -> Column:
+    return F.sort_array(F.array_union(F.coalesce(numbers, F.array()), F.coalesce(others, F.array())))

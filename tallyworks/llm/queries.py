@@ -117,10 +117,10 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's text without the paragraphs that are like an earlier one in the corpus."""
+    """Each document's text without the paragraphs that are like an earlier one and the passages that repeat one."""
     cleaned = remove_repeated_paragraphs(_documents(spark, sf_dir))
-    counts = _count("removed_lines").alias("n_removed"), _count("repeats").alias("n_repeated")
-    return cleaned.select("doc_id", "text", "n_lines", *counts, "removed_lines")
+    counts = _count("removed_lines").alias("n_removed"), _count("repeated_lines").alias("n_repeated")
+    return cleaned.select("doc_id", "text", "n_lines", *counts, "removed_lines", "removed_spans")
 
 
 def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

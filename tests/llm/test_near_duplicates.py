@@ -43,6 +43,26 @@ def first_of_group(texts, size):
     return {place: min(group) for group in brute_force.components(sets, links) for place in group}
 
 
+def copied_words(documents):
+    """For documents given as lists of lines, the numbers of each one's words that lie in a copy of a passage."""
+    seen, copied = {}, [set() for _ in documents]
+    for n, lines in enumerate(documents):
+        for start, run in enumerate(runs(blank_separated(lowered("\n".join(lines))), 51)):
+            if seen.setdefault(run, (n, start + len(run))) <= (n, start):
+                copied[n].update(range(start, start + len(run)))
+    return copied
+
+
+def remaining_lines(lines, copied, removed=()):
+    """The words left in each line that stays, by its number."""
+    left, end = {}, 0
+    for line, words in enumerate(map(blank_separated, lines)):
+        start, end = end, end + len(words)
+        if line not in removed and not copied.issuperset(range(start, end) or (start - 1, start)):
+            left[line] = [word for number, word in enumerate(words, start) if number not in copied]
+    return left
+
+
 def edited(draw, words, edits):
     words = list(words)
     for _ in range(edits):
@@ -134,11 +154,12 @@ def test_only_the_first_paragraph_of_each_cluster_stays(spark, draw):
     firsts = first_of_group({place: text for place, text in placed.items() if len(text.split()) >= 25}, 5)
     clusters = {first for place, first in firsts.items() if place != first}
     found = by_id(remove_repeated_paragraphs(texts_frame(spark, ["\n".join(lines) for lines in documents])))
-    for n, lines in enumerate(documents):
+    for n, (lines, copied) in enumerate(zip(documents, copied_words(documents))):
         repeats = [(line, *firsts[n, line]) for line in range(len(lines)) if firsts.get((n, line)) in clusters]
-        removed = [line for line, *first in repeats if first != [n, line]]
+        left = remaining_lines(lines, copied, [line for line, *first in repeats if first != [n, line]])
+        removed = [line for line in range(len(lines)) if line not in left]
         assert (found[n].repeats, found[n].removed_lines) == (repeats, removed)
-        assert found[n].text == "\n".join(text for line, text in enumerate(lines) if line not in removed)
+        assert found[n].text == "\n".join(map(" ".join, left.values()))
     assert len(clusters) >= 4
 
 
@@ -151,7 +172,28 @@ def test_no_long_line_of_the_sample_corpus_is_left_twice(spark, sample_tables, s
     after = long_lines(row.text for row in found.values())
     assert found.keys() == sample_documents.keys()
     assert 0.9 * len(set(before)) < len(after) == len(set(after)) < len(set(before))
-    assert sum(row.n_removed for row in found.values()) == len(before) - len(after)
+    documents = [row["text"].split("\n") for _, row in sorted(sample_documents.items())]
+    for (_, row), lines, copied in zip(sorted(found.items()), documents, copied_words(documents)):
+        left = remaining_lines(lines, copied, row.removed_lines)
+        assert list(map(blank_separated, row.text.split("\n"))) == (list(left.values()) or [[]])
+        assert row.n_removed == len(lines) - len(left) <= row.n_repeated
+
+
+def test_passages_go_from_inside_lines_and_across_them(spark, draw, as_on_large_data):
+    def own(count=90):
+        return " ".join(invented_words(draw, count))
+
+    words = [*invented_words(draw, 50), "grün"]
+    passage, broken = " ".join(words), " ".join(words[:20]).upper() + "\n\n" + "\t ".join(words[20:])
+    sides = [(own(60 + shift), own()) for shift in range(60)]
+    texts = [f"{before} {broken if n % 2 else passage} {after}" for n, (before, after) in enumerate(sides)]
+    too_short = " ".join([own(), *words[:50], own()])
+    found = by_id(remove_repeated_paragraphs(texts_frame(spark, [*texts, too_short, "la " * 200])))
+    assert (found[0].text, found[0].repeated_lines, found[0].removed_spans) == (texts[0], [0], [])
+    for n in range(1, len(texts)):
+        assert (found[n].text, found[n].removed_spans) == (("\n" if n % 2 else " ").join(sides[n]), [(60 + n, 51)])
+        assert (found[n].repeated_lines, found[n].removed_lines) == (([0, 1, 2], [1]) if n % 2 else ([0], []))
+    assert (found[60].text, found[60].repeated_lines, found[61].text) == (too_short, [], "la " * 51)
 
 
 def test_odd_paragraphs(odd_docs, no_docs):
