@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import small_batches
 from tallyworks.llm.documents import body, identity, spare_name, with_findings
+from tallyworks.llm.expressions import let, positions
 from tallyworks.llm.lines import lines, with_lines_removed
 from tallyworks.llm.linking import group_alike
 from tallyworks.llm.passages import find_repeated_passages
 from tallyworks.llm.shingles import Likeness
 from tallyworks.llm.signatures import minhash, tune_banding
+from tallyworks.operators.prefilter import join_few
+from tallyworks.operators.skew import salted_join
 from tallyworks.plans.barriers import with_pinned
-from tallyworks.plans.workspace import materialize
+from tallyworks.plans.workspace import Workspace
 
 
 def remove_repeated_paragraphs(
@@ -25,51 +29,106 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Remove all but the first, by document and then by position, of alike paragraphs and of repeated passages.
 
-    A paragraph is a line of at least ``min_words`` words. Paragraphs are clustered by linking those whose sets of word
-    shingles have a Jaccard similarity of at least ``threshold``. The bands are tuned so that a pair right at the
-    threshold is missed with probability ``miss_rate``.
+    A paragraph has at least ``min_words`` words. It is one line, or all the shorter lines between such lines and blank
+    ones. Paragraphs are clustered by linking those whose sets of word shingles have a Jaccard similarity of at least
+    ``threshold``. The bands are tuned so that a pair right at the threshold is missed with probability ``miss_rate``.
+    Of a later paragraph of several lines, a line stays if it lies in no shingle of the cluster's first.
 
-    A passage is a run of at least ``passage_words`` words that repeats word for word, whatever the line breaks. None
-    is missed. Its words are cut out of their lines, and a line that has no others goes.
+    A passage repeats word for word: at least ``passage_words`` words, whatever the line breaks, or whole lines with
+    ``min_words`` in all. None is missed. Its words are cut out of their lines, and a line that has no others goes.
 
     Rewrites ``text`` and adds these columns, in which lines and words are numbered from 0 as they stood before:
 
     * ``n_lines``, and the sorted ``removed_lines`` that went whole.
     * ``removed_spans``: the ``first_word`` and ``n_words`` of each stretch that went as a passage.
     * ``repeated_lines``: those in a cluster or with a part of a passage, removed or not.
-    * ``repeats``: each ``line`` in a cluster, with the ``kept_doc_id`` and ``kept_line`` that stand for it.
+    * ``repeats``: each ``line`` in a cluster, with the ``kept_doc_id`` and ``kept_line`` where its first starts.
 
     A null text stays null and has no lines; a text that loses all its lines becomes empty.
     """
-    numbered = with_pinned(docs.select("doc_id", "text"), document=identity()).select(
-        "document", F.posexplode(lines(body())).alias("line", "text")
-    )
-    long_enough = numbered.where(F.octet_length("text") >= 2 * min_words - 1)
-    items = long_enough.select(F.struct("document", "line").alias("place"), "text")
+    texts = with_pinned(docs.select("doc_id", "text"), document=identity()).select("document", body().alias("text"))
     likeness = Likeness(shingle_words, threshold, min_words)
-    groups = group_alike(items, likeness, minhash, tune_banding(threshold, miss_rate, max_signature_size))
-
-    line, first = F.col("place.line"), F.col("first_place")
-    repeat = F.struct(line, first["document"]["doc_id"].alias("kept_doc_id"), first["line"].alias("kept_line"))
-    clustered = groups.where(first != F.col("last_place")).groupBy(F.col("place.document").alias("document"))
-    paragraphs = clustered.agg(
-        F.collect_list(F.when(F.col("place") != first, line)).alias("later_lines"),
-        F.sort_array(F.collect_list(repeat)).alias("repeats"),
-    )
+    banding = tune_banding(threshold, miss_rate, max_signature_size)
+    groups = group_alike(_paragraphs(texts, min_words), likeness, minhash, banding)
+    passages = find_repeated_passages(docs, passage_words, min_words)
     trimmed = spare_name()
-    findings = paragraphs.join(find_repeated_passages(docs, passage_words), "document", "full").select(
-        "document",
-        _united("later_lines", "emptied_lines").alias("removed_lines"),
-        "removed_spans",
-        _united("repeats.line", "touched_lines").alias("repeated_lines"),
-        "repeats",
-        F.col("trimmed").alias(trimmed),
-    )
-    found = with_findings(docs, materialize(findings), few=True)
+    with Workspace(docs.sparkSession) as work, small_batches(docs.sparkSession):
+        clustered = _clustered_lines(work, texts, groups.where(F.col("first_place") != F.col("last_place")), likeness)
+        findings = clustered.join(passages, "document", "full").select(
+            "document",
+            _united("later_lines", "emptied_lines").alias("removed_lines"),
+            "removed_spans",
+            _united("repeats.line", "touched_lines").alias("repeated_lines"),
+            "repeats",
+            F.col("trimmed").alias(trimmed),
+        )
+        found = with_findings(docs, work.result(findings), few=True)
     found = found.withColumn("text", F.coalesce(trimmed, F.col("text").cast("string"))).drop(trimmed)
     lists = {name: F.coalesce(name, F.array()) for name in ("removed_spans", "repeated_lines", "repeats")}
     return with_lines_removed(found).withColumns(lists)
 
 
+def _paragraphs(texts: DataFrame, min_words: int) -> DataFrame:
+    """The ``place`` and ``text`` of each long line and of each unbroken run of short ones."""
+    short_line = rf"\A\s*+(?=\S)(?!(?:\S++\s++){{{min_words - 1}}}\S)"
+
+    def cuts(short: Column) -> Column:
+        def parts_paragraphs(line: Column) -> Column:
+            return ~F.coalesce(F.get(short, line - 1) & F.get(short, line), F.lit(False))
+
+        return F.filter(positions(F.size(short) + 1), parts_paragraphs)
+
+    def between(own_lines: Column, edges: Column) -> Column:
+        def paragraph(number: Column) -> Column:
+            first, size = edges[number], edges[number + 1] - edges[number]
+            text = F.array_join(F.transform(positions(size), lambda line: own_lines[first + line]), "\n")
+            return F.struct(first.alias("line"), size.alias("n_lines"), text.alias("text"))
+
+        return F.transform(positions(F.size(edges) - 1), paragraph)
+
+    def of_lines(own_lines: Column) -> Column:
+        short = F.transform(own_lines, lambda line: line.rlike(short_line))
+        return let(let(short, cuts), lambda edges: between(own_lines, edges))
+
+    numbered = texts.select("document", F.inline(let(lines(F.col("text")), of_lines)))
+    long_enough = numbered.where(F.octet_length("text") >= 2 * min_words - 1)
+    return long_enough.select(F.struct("document", "line", "n_lines").alias("place"), "text")
+
+
+def _clustered_lines(work: Workspace, texts: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``repeats`` of each ``document`` that has ``members`` of clusters, and its ``later_lines``, which go."""
+    place, first, line = F.col("place"), F.col("first_place"), F.col("line")
+    joined = members.where((place != first) & (place["n_lines"] > 1)).select(place, first)
+    wanted = work.store(joined.select(F.explode(F.array(place, first)).alias("place")).distinct())
+    holders = join_few(texts, wanted.select("place.document"), "document", "left_semi").dropDuplicates(["document"])
+    spelt = work.store(_paragraphs(holders, likeness.min_words).join(wanted.hint("merge"), "place")).hint("merge")
+    firsts = spelt.toDF("first_place", "first_text")
+    paired = salted_join(joined.join(spelt, "place"), firsts, "first_place", hot_keys_from=joined)
+    own_lines = F.udf(_own_lines, "array<int>", useArrow=True)("text", "first_text", F.lit(likeness.shingle_words))
+    spared = paired.select(place, F.explode(own_lines).alias("offset")).hint("merge")
+
+    each_line = members.select(place, first, F.explode(positions(place["n_lines"])).alias("offset"))
+    shared = each_line.join(spared, ["place", "offset"], "left_anti")
+    repeat = F.struct(line, first["document"]["doc_id"].alias("kept_doc_id"), first["line"].alias("kept_line"))
+    numbered = shared.withColumns({"document": place["document"], "line": place["line"] + F.col("offset")})
+    return numbered.groupBy("document").agg(
+        F.collect_list(F.when(place != first, line)).alias("later_lines"),
+        F.sort_array(F.collect_list(repeat)).alias("repeats"),
+    )
+
+
+def _own_lines(text: str, other: str, shingle_words: int) -> list[int]:
+    """The lines of ``text`` that have no word in a shingle of ``other``."""
+    words, others = (either.encode().lower().split() for either in (text, other))
+    size = min(shingle_words, len(words))
+    known = set(zip(*(others[step:] for step in range(size))))
+    line_of = [number for number, line in enumerate(text.encode().split(b"\n")) for _ in line.split()]
+    own = set(line_of)
+    for start, shingle in enumerate(zip(*(words[step:] for step in range(size)))):
+        if shingle in known:
+            own.difference_update(line_of[start : start + size])
+    return sorted(own)
+
+
 def _united(numbers: str, others: str) -> Column:
     return F.sort_array(F.array_union(F.coalesce(numbers, F.array()), F.coalesce(others, F.array())))

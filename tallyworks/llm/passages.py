@@ -7,6 +7,8 @@ A passage is covered by overlapping windows of words. Comparing them all would s
    occurs nowhere else holds no repeat.
 2. The other segments are compared whole, by the SHA-256 of their words. That settles the inside of long copies.
 3. Segments that differ but still share an anchor are compared window by window, which gives a repeat's exact ends.
+
+Overlapping blocks of whole lines take the same steps, each as a segment of a single window.
 """
 
 import re
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import as_lists, as_struct, expand, mix, small_batches, split_words, text_udf
+from tallyworks.llm.batches import Words, as_lists, as_struct, expand, mix, small_batches, split_words, text_udf
 from tallyworks.llm.documents import body, identity, with_fields
 from tallyworks.llm.expressions import BLANKS, let, lower_case_words
 from tallyworks.operators.prefilter import join_few
@@ -35,18 +37,20 @@ _SEGMENTS = "array<struct<first_word: bigint, n_words: bigint, width: bigint, an
 _EDITS = "struct<trimmed: string, emptied_lines: array<int>, touched_lines: array<int>>"
 
 
-def find_repeated_passages(docs: DataFrame, passage_words: int) -> DataFrame:
+def find_repeated_passages(docs: DataFrame, passage_words: int, block_words: int) -> DataFrame:
     """A row for each ``document`` that holds a run of ``passage_words`` words which also stands elsewhere.
 
+    For a run that fills two or more whole lines in both places, ``block_words`` words are enough.
+
     Words are blank-separated, with A to Z in lower case. A run is a later copy if it starts after the end of its first
     occurrence. ``removed_spans`` has the ``first_word`` (from 0) and ``n_words`` of what later copies cover, and
     ``emptied_lines`` the lines that they cover whole. ``trimmed`` is the text with their words cut out of all other
     lines, or null if that changes nothing. ``touched_lines`` hold a part of any occurrence, the first included.
     """
-    if passage_words < 1:
+    if passage_words < 1 or block_words < 1:
         raise ValueError("A passage has at least one word.")
     texts = with_pinned(docs.select("doc_id", "text"), document=identity()).select("document", body().alias("text"))
-    segments_of = text_udf(lambda own: _segments(own, passage_words), _SEGMENTS)
+    segments_of = text_udf(lambda own: _segments(own, passage_words, block_words), _SEGMENTS)
     with Workspace(docs.sparkSession) as work, small_batches(docs.sparkSession):
         segments = work.store(texts.select("document", F.inline(segments_of("text"))))
         suspects = work.store(_sharing_an_anchor(segments))
@@ -69,8 +73,8 @@ def find_repeated_passages(docs: DataFrame, passage_words: int) -> DataFrame:
         return work.result(with_fields(texts.join(spans, "document"), edits).drop("text", "kept_spans"))
 
 
-def _segments(texts: pa.Array, width: int) -> pa.Array:
-    """For each text, the stretches of words whose windows of ``width`` words have one anchor."""
+def _segments(texts: pa.Array, width: int, block_words: int) -> pa.Array:
+    """For each text, the stretches whose windows of ``width`` words have one anchor, and its blocks of lines."""
     words = split_words(pc.ascii_lower(texts), BLANKS)
     hashes = words.hashes()
     powers, inverses = (np.cumprod(np.full(len(hashes), pow(_BASE, n, 1 << 64), np.uint64)) for n in (1, -1))
@@ -86,13 +90,32 @@ def _segments(texts: pa.Array, width: int) -> pa.Array:
     least = _sliding_minimum(ranked, width - anchor_words + 1)[words.bounds[owners] + position]
     chosen = (least & _POSITION_BITS).astype(np.int64)
     opening = np.flatnonzero(np.diff(chosen, prepend=-1))
+    block_owners, firsts, sizes = _blocks(words, block_words)
     segments = as_struct(
-        first_word=position[opening],
-        n_words=np.diff(opening, append=len(chosen)) + width - 1,
-        width=np.full(len(opening), width),
-        anchor=run_hashes(chosen[opening], anchor_words).view(np.int64),
+        first_word=np.append(position[opening], firsts - words.bounds[block_owners]),
+        n_words=np.append(np.diff(opening, append=len(chosen)) + width - 1, sizes),
+        width=np.append(np.full(len(opening), width), sizes),
+        anchor=np.append(run_hashes(chosen[opening], anchor_words), run_hashes(firsts, sizes)).view(np.int64),
     )
-    return as_lists(segments, owners[opening], len(texts))
+    owners = np.append(owners[opening], block_owners)
+    order = np.argsort(owners, kind="stable")
+    return as_lists(segments.take(order), owners[order], len(texts))
+
+
+def _blocks(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and size of the fewest lines with ``min_words`` words that begin or end with each line.
+
+    Single lines are left out, since they are paragraphs.
+    """
+    edges = np.union1d(words.bounds, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
+    line = np.arange(len(edges) - 1)
+    first = np.append(line, np.searchsorted(edges, edges[1:] - min_words, side="right") - 1)
+    end = np.append(np.searchsorted(edges, edges[:-1] + min_words), line + 1)
+    several = (first >= 0) & (end < len(edges)) & (end - first > 1)
+    first, end = (edges[numbers] for numbers in np.divmod(np.unique((first * len(edges) + end)[several]), len(edges)))
+    owners = np.searchsorted(words.bounds, first, side="right") - 1
+    in_one_text = end <= words.bounds[owners + 1]
+    return owners[in_one_text], first[in_one_text], (end - first)[in_one_text]
 
 
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:

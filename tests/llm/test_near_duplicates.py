@@ -47,12 +47,34 @@ def copied_words(documents):
     """For documents given as lists of lines, the numbers of each one's words that lie in a copy of a passage."""
     seen, copied = {}, [set() for _ in documents]
     for n, lines in enumerate(documents):
-        for start, run in enumerate(runs(blank_separated(lowered("\n".join(lines))), 51)):
-            if seen.setdefault(run, (n, start + len(run))) <= (n, start):
-                copied[n].update(range(start, start + len(run)))
+        words = blank_separated(lowered("\n".join(lines)))
+        edges = sorted({0, *itertools.accumulate(len(blank_separated(line)) for line in lines)})
+        blocks = [
+            (edges[first], tuple(words[edges[first] : edges[end]]))
+            for first, end in itertools.combinations(range(len(edges)), 2)
+            if end - first > 1
+            and edges[end] - edges[first] >= 25 > min(edges[end - 1] - edges[first], edges[end] - edges[first + 1])
+        ]
+        for kind, placed in enumerate([enumerate(runs(words, 51)), blocks]):
+            for start, run in placed:
+                if seen.setdefault((kind, run), (n, start + len(run))) <= (n, start):
+                    copied[n].update(range(start, start + len(run)))
     return copied
 
 
+def paragraphs_of(lines):
+    """The first line and the text of each long line and of each run of short ones."""
+    for _, group in itertools.groupby(range(len(lines)), lambda n: None if 0 < len(lines[n].split()) < 25 else n):
+        numbers = list(group)
+        yield numbers[0], "\n".join(lines[n] for n in numbers)
+
+
+def lines_in_common(text, other):
+    placed = [(line, word) for line, own in enumerate(lowered(text).split("\n")) for word in own.split()]
+    known = shingles(other, 5)
+    return sorted({line for run in runs(placed, 5) if tuple(word for _, word in run) in known for line, _ in run})
+
+
 def remaining_lines(lines, copied, removed=()):
     """The words left in each line that stays, by its number."""
     left, end = {}, 0
@@ -150,13 +172,19 @@ def test_only_the_first_paragraph_of_each_cluster_stays(spark, draw):
         return " ".join(draw.choice([repeated, invented_words(draw, 40), ["A", "heading"], []]))
 
     documents = [[paragraph() for _ in range(draw.randrange(1, 8))] for _ in range(150)]
-    placed = {(n, line): text for n, lines in enumerate(documents) for line, text in enumerate(lines)}
+    placed = {(n, line): text for n, lines in enumerate(documents) for line, text in paragraphs_of(lines)}
     firsts = first_of_group({place: text for place, text in placed.items() if len(text.split()) >= 25}, 5)
     clusters = {first for place, first in firsts.items() if place != first}
     found = by_id(remove_repeated_paragraphs(texts_frame(spark, ["\n".join(lines) for lines in documents])))
     for n, (lines, copied) in enumerate(zip(documents, copied_words(documents))):
-        repeats = [(line, *firsts[n, line]) for line in range(len(lines)) if firsts.get((n, line)) in clusters]
-        left = remaining_lines(lines, copied, [line for line, *first in repeats if first != [n, line]])
+        members = [
+            (line, offset)
+            for line in range(len(lines))
+            if firsts.get((n, line)) in clusters
+            for offset in lines_in_common(placed[n, line], placed[firsts[n, line]])
+        ]
+        repeats = [(line + offset, *firsts[n, line]) for line, offset in members]
+        left = remaining_lines(lines, copied, [line + offset for line, offset in members if (n, line) not in clusters])
         removed = [line for line in range(len(lines)) if line not in left]
         assert (found[n].repeats, found[n].removed_lines) == (repeats, removed)
         assert found[n].text == "\n".join(map(" ".join, left.values()))
@@ -196,6 +224,19 @@ def test_passages_go_from_inside_lines_and_across_them(spark, draw, as_on_large_
     assert (found[60].text, found[60].repeated_lines, found[61].text) == (too_short, [], "la " * 51)
 
 
+def test_passages_in_short_lines_go_and_their_neighbours_stay(spark, draw):
+    def wrapped(words, width):
+        return "\n".join(" ".join(words[start : start + width]) for start in range(0, len(words), width))
+
+    essay, block = invented_words(draw, 100), wrapped(invented_words(draw, 27), 5)
+    own = [wrapped(invented_words(draw, 30), 6) for _ in range(4)]
+    near_copy = "Its own heading\n" + wrapped([*essay[:70], *essay[71:]], 9)
+    texts = [wrapped(essay, 7), f"{own[0]}\n{block}\n{own[1]}", f"{own[2]}\n{block}\n{own[3]}", block, near_copy]
+    found = by_id(remove_repeated_paragraphs(texts_frame(spark, texts)))
+    assert [found[n].text for n in range(5)] == [*texts[:2], f"{own[2]}\n{own[3]}", "", "Its own heading"]
+    assert found[1].repeated_lines == found[2].repeated_lines == found[2].removed_lines == list(range(5, 11))
+
+
 def test_odd_paragraphs(odd_docs, no_docs):
     found = all_odd_rows(remove_repeated_paragraphs(odd_docs))
     assert [found[n].text for n in (1, 2, 5, 6, 7, None)] == [None, "", LONG_TEXT, REPEATED_TEXT, "", ""]
