@@ -1,7 +1,8 @@
 """Removing blocks of lines that repeat across the corpus, by content-defined chunking. Built-in functions only.
 
 A rolling hash runs over the hashes of a text's lines, and the text is cut where that hash has a local minimum.
-A cut depends only on the lines around it, so a copied block is cut alike wherever it stands.
+A cut depends only on the lines around it, so a copied block is cut alike wherever it stands. Short blocks and
+the edges of long ones share a chunk with their surroundings, so the overlapping runs of a few lines are compared too.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,16 +18,17 @@ from tallyworks.session import shuffle_width
 
 
 def remove_repeated_chunks(docs: DataFrame, *, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """Remove every chunk of lines that equals, byte for byte, an earlier chunk of the corpus.
+    """Remove every block of ``min_lines`` lines or more that stands earlier in the corpus, byte for byte.
 
     Chunks have at least ``min_lines`` lines and about twice as many on average; the rolling hash covers ``window``
-    lines. The first occurrence, by document and then by line, stays. Texts of fewer lines and chunks of nothing but
-    white space are left alone.
+    lines. The first occurrence, by document and then by line, stays, as does a copy that overlaps it. Texts of fewer
+    lines, and chunks and runs of nothing but white space, are left alone.
 
     Rewrites ``text`` and adds ``n_lines`` (before) and ``removed_lines`` (their sorted numbers, from 0). A null text
     stays null and has no lines; a text that loses all its lines becomes empty.
     """
-    chunks = F.inline(line_chunks(body(), min_lines, window))
+    longer = F.filter(line_chunks(body(), min_lines, window), lambda chunk: chunk["n_lines"] > min_lines)
+    chunks = F.inline(F.concat(longer, line_runs(body(), min_lines)))
     with Workspace(docs.sparkSession) as work:
         # Only fingerprints are shuffled to find the suspects, and only the suspects' bytes to compare them.
         placed = work.store(docs.select(identity().alias("document"), "text").select("document", chunks))
@@ -35,7 +37,7 @@ def remove_repeated_chunks(docs: DataFrame, *, min_lines: int = 2, window: int =
         suspects = work.store(suspects.groupBy("document").agg(F.collect_set(chunk).alias("suspects")))
         work.release(placed)
         numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-        removed = F.sort_array(F.flatten(F.collect_set(numbers))).alias("removed_lines")
+        removed = F.sort_array(F.array_distinct(F.flatten(F.collect_set(numbers)))).alias("removed_lines")
         removals = work.result(_later_copies(_with_bytes(docs, suspects)).groupBy("document").agg(removed))
     return with_lines_removed(with_findings(docs, removals, few=True))
 
@@ -47,6 +49,20 @@ def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:
     return let(lines(text), lambda own_lines: _chunks(own_lines, min_lines, window))
 
 
+def line_runs(text: Column, size: int) -> Column:
+    """Like :func:`line_chunks`, for every run of ``size`` consecutive lines; empty for too few lines."""
+
+    def of_hashes(hashes: Column) -> Column:
+        return F.transform(positions(F.size(hashes) - size + 1), lambda first: _chunk(hashes, first, F.lit(size)))
+
+    return let(F.transform(lines(text), lambda line: F.xxhash64(line)), of_hashes)
+
+
+def _chunk(hashes: Column, first: Column, size: Column) -> Column:
+    fingerprint = F.xxhash64(F.slice(hashes, first + 1, size))
+    return F.struct(first.alias("first_line"), size.alias("n_lines"), fingerprint.alias("fingerprint"))
+
+
 def _chunks(own_lines: Column, min_lines: int, window: int) -> Column:
     count = F.size(own_lines)
 
@@ -71,9 +87,7 @@ def _chunks(own_lines: Column, min_lines: int, window: int) -> Column:
 
     def between(hashes: Column, cuts: Column) -> Column:
         def chunk(number: Column) -> Column:
-            first, size = cuts[number], cuts[number + 1] - cuts[number]
-            fingerprint = F.xxhash64(F.slice(hashes, first + 1, size))
-            return F.struct(first.alias("first_line"), size.alias("n_lines"), fingerprint.alias("fingerprint"))
+            return _chunk(hashes, cuts[number], cuts[number + 1] - cuts[number])
 
         return F.transform(positions(F.size(cuts) - 1), chunk)
 
@@ -97,11 +111,13 @@ def _with_bytes(docs: DataFrame, suspects: DataFrame) -> DataFrame:
 
 
 def _later_copies(chunks: DataFrame) -> DataFrame:
-    """All but the first chunk of each content. Copies are compared in lanes; only each lane's first meets the rest."""
+    """Chunks that start after the first of their content ends. Only those unbeaten in their lane meet the rest."""
     place = ["document", "first_line"]
     laned = chunks.withColumn("lane", F.pmod(F.xxhash64(*place), F.lit(shuffle_width(chunks.sparkSession))))
     in_lane = Window.partitionBy("fingerprint", "lane", "content").orderBy(*place)
-    judged = laned.withColumn("beaten", F.rank().over(in_lane) > 1)
+    document, line = (F.first(name).over(in_lane) for name in place)
+    after_first = (F.col("document") != document) | (F.col("first_line") >= line + F.col("n_lines"))
+    judged = laned.withColumn("beaten", after_first)
     beaten = F.col("beaten")
     merged = judged.withColumns({"lane": F.when(beaten, F.col("lane")), "content": F.when(~beaten, F.col("content"))})
-    return merged.withColumn("beaten", beaten | (F.rank().over(in_lane) > 1)).where(beaten)
+    return merged.withColumn("beaten", beaten | after_first).where(beaten)

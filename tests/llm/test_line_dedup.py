@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,16 +17,17 @@ def test_the_result_equals_keeping_a_set_of_the_chunks_seen(spark, sample_tables
     docs = spark.read.parquet(f"{sample_tables}/documents.parquet")
     chunked = dict(docs.select("doc_id", line_dedup.line_chunks(F.col("text"))).collect())
     result = queries.documents_without_repeated_lines(spark, sample_tables)
-    found, seen = by_id(result), set()
+    found, seen = by_id(result), {}
     for doc_id, document in sorted(sample_documents.items()):
         lines, removed = document["text"].split("\n"), []
         spans = [range(first, first + size) for first, size, _ in chunked[doc_id] or []]
         assert len(lines) == 1 or [line for span in spans for line in span] == list(range(len(lines)))
-        for span in spans:
+        pairs = [range(line, line + 2) for line in range(len(lines) - 1)]
+        for span in sorted(spans + pairs, key=min):
             content = tuple(lines[span.start : span.stop])
             assert len(content) >= 2
-            removed += span if content in seen else []
-            seen.add(content)
+            if seen.setdefault(content, (doc_id, span.stop)) <= (doc_id, span.start):
+                removed = sorted({*removed, *span})
         text = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         assert found[doc_id] == (doc_id, text, len(lines), len(removed), removed)
     assert sum(row.n_removed > 0 for row in found.values()) > 50
@@ -48,13 +50,21 @@ def test_a_block_is_found_wherever_it_stands_and_nothing_else_goes(spark, draw,
         assert inner <= set(gone) <= set(block)
 
 
-def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
-    chunks = line_dedup.line_chunks
+def test_short_blocks_go_whole_whatever_surrounds_them(spark, draw, as_on_large_data):
+    blocks = [[f"block {size} line {n}" for n in range(size)] for size in (2, 3, 4, 9)]
+    sides = [(invented_words(draw, n % 5), [f"own {n}", f"end {n}"]) for n in range(80)]
+    texts = ["\n".join(before + blocks[n % 4] + after) for n, (before, after) in enumerate(sides)]
+    found = by_id(remove_repeated_chunks(texts_frame(spark, [*texts, "\n".join("xxxxx")])))
+    trimmed = ["\n".join(before + after) for before, after in sides[4:]]
+    assert [found[n].text for n in range(81)] == [*texts[:4], *trimmed, "x\nx"]
+
 
-    def colliding(*arguments):
+def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
+    def colliding(chunks, *arguments):
         return F.transform(chunks(*arguments), lambda chunk: chunk.withField("fingerprint", F.lit(0)))
 
-    monkeypatch.setattr(line_dedup, "line_chunks", colliding)
+    for name in ("line_chunks", "line_runs"):
+        monkeypatch.setattr(line_dedup, name, partial(colliding, getattr(line_dedup, name)))
     texts = ["a\nb", "a\nB", "a\nb", "a\nb ", "\n ", "\n ", "one line", "one line"]
     found = by_id(remove_repeated_chunks(texts_frame(spark, texts)))
     assert [found[n].text for n in range(len(texts))] == [*texts[:2], "", *texts[3:]]
