@@ -3,13 +3,21 @@
 An ordinary agent is written by one task and so gets one file per bucket, while a shared account is cut into slices.
 Null and empty names share Spark's default partition and both read back as null. A name too long for a folder gets a
 partition whose location is named by its digest.
+
+With several small files per agent, the cost lies in creating them. On a local or mounted disk Hadoop, without its
+native library, starts a ``chmod`` process for every file, checksum and folder, so there the tasks write through Arrow.
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Mapping
 from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +35,10 @@ _ROWS_PER_TASK = 25_000
 # Even with every byte escaped as three, a name of this length fits the 255 bytes of a folder's name.
 _LONGEST_NAME = 80
 _LONG_NAMES = "long_names"
+_MOUNTED = "file:"
+# In Hive-style folder names, this stands for a missing value, and these characters are written as %XX.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+_RESERVED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 def store_by_agent(
@@ -72,17 +84,12 @@ def _write(logins: DataFrame, date_buckets: int | None, rows_per_task: int, path
     is_long = F.octet_length("agent") > _LONGEST_NAME
     # The digest is itself longer than any name that is kept, so the two cannot be confused.
     digest = F.sha2("agent", 384)
-    sliced = with_slices(logins.select(*_COLUMNS), "agent", rows_per_task)
-    rows = sliced.repartition(shuffle_width(spark), "agent", "slice")
-    # Spark writes buckets only into a catalog table.
-    scaffold = f"pending_{uuid.uuid4().hex}"
-    _register(spark, scaffold, Folder(spark, path), date_buckets)
-    try:
-        rows.select(*_COLUMNS[1:], F.when(is_long, digest).otherwise(F.col("agent"))).write.insertInto(scaffold)
-    finally:
-        spark.sql(f"DROP TABLE {scaffold}")
+    partition = F.when(is_long, digest).when(F.col("agent") != "", F.col("agent"))
+    sliced = with_slices(logins.select(*_COLUMNS[1:], partition.alias("agent")), "agent", rows_per_task)
+    written = Folder(spark, path).create()
+    write_files = _write_with_arrow if written.uri.startswith(_MOUNTED) else _write_with_hadoop
+    write_files(sliced.repartition(shuffle_width(spark), "agent", "slice"), date_buckets, written)
 
-    written = Folder(spark, path)
     long_names = logins.where(is_long).select("agent", digest.alias("digest")).distinct()
     for row in long_names.collect():
         (written / f"agent={row.digest}").rename((written / _LONG_NAMES).create() / row.digest)
@@ -90,6 +97,43 @@ def _write(logins: DataFrame, date_buckets: int | None, rows_per_task: int, path
         long_names.write.parquet((written / _LONG_NAMES / "index").uri)
 
 
+def _write_with_hadoop(rows: DataFrame, date_buckets: int | None, root: Folder) -> None:
+    # Spark writes buckets only into a catalog table.
+    scaffold = f"pending_{uuid.uuid4().hex}"
+    _register(rows.sparkSession, scaffold, root, date_buckets)
+    try:
+        rows.drop("slice", "slices").write.insertInto(scaffold)
+    finally:
+        rows.sparkSession.sql(f"DROP TABLE {scaffold}")
+
+
+def _write_with_arrow(rows: DataFrame, date_buckets: int | None, root: Folder) -> None:
+    # This is the bucket in which a scan of a table CLUSTERED BY (login_date) looks for a date.
+    bucketed = rows.withColumn("bucket", F.pmod(F.hash("login_date"), F.lit(date_buckets or 1)))
+    write = partial(_write_slice, Path(root.uri.removeprefix(_MOUNTED)))
+    written = bucketed.groupBy("agent", "slice").applyInArrow(lambda sessions: write(sessions), "files bigint")
+    written.write.format("noop").mode("append").save()
+
+
+def _write_slice(root: Path, sessions: pa.Table) -> pa.Table:
+    """Write one slice of an agent's sessions as a file per bucket, sorted by date, and count those ``files``.
+
+    A file appears whole and is named after its slice and bucket alone, so a repeated task doubles nothing.
+    """
+    agent, number = (sessions[name][0].as_py() for name in ("agent", "slice"))
+    folder = root / ("agent=" + _RESERVED.sub(lambda found: f"%{ord(found[0]):02X}", agent or _NO_NAME))
+    folder.mkdir(exist_ok=True)
+    in_order = sessions.sort_by("login_date", null_placement="at_start")
+    buckets = in_order["bucket"].unique()
+    pending = folder / f"_pending-{uuid.uuid4().hex}"
+    for bucket in buckets:
+        own = in_order.select(_COLUMNS[1:]).filter(pc.equal(in_order["bucket"], bucket))
+        with pending.open("wb") as file:
+            pq.write_table(own, file, store_schema=False)
+        pending.replace(folder / f"part-{number:05}_{bucket.as_py():05}.c000.snappy.parquet")
+    return pa.table({"files": [len(buckets)]})
+
+
 def _register(
     spark: SparkSession, table: str, root: Folder, date_buckets: int | None, by_batch: bool = False
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.desk import expected_sql, joins, layouts, models, presence, quality, queries
 from tallyworks.desk.job import repair_desk_dates, run_desk_job
 from tallyworks.desk.loading import LOGINS, PERFORMANCE
+from tallyworks.session import session_settings
 from tallyworks.sources.csv_files import stream_csv
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.tables import SCHEMAS, read_table
@@ -95,6 +96,32 @@ def test_the_layout_is_recorded_and_prunes_reads(spark, awkward_tables, tmp_path
     assert one_agent.count() == logins.where(F.col("agent") == "a/b=c").count() > 0
 
 
+def test_a_local_table_costs_one_file_per_agent_and_bucket(spark, tmp_path):
+    staged, output = tmp_path / "staged", tmp_path / "output"
+    sessions = [f"{day},{agent},{day}-Jan-24,,," for agent in ("Ada", "Bo") for day in range(1, 29)]
+    stage(staged / "agent_logins", "1.csv", *sessions)
+    stage(staged / "agent_performance", "1.csv")
+    run_desk_job(spark, str(staged), str(output), "few_files")
+    assert sum(path.is_file() for path in (output / "logins_by_agent").rglob("*")) == 2 * layouts.DATE_BUCKETS
+    with session_settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+        one_day = spark.table("few_files").where(F.col("login_date") == date(2024, 1, 7)).select("agent", "slno")
+        assert "SelectedBucketsCount: 1 out of 4" in executed_plan(one_day)
+        assert_same_rows(one_day, [("Ada", 7), ("Bo", 7)])
+
+
+@pytest.mark.parametrize("writers", [[layouts._write_with_hadoop], [layouts._write_with_arrow] * 2])
+def test_either_writer_keeps_names_and_buckets_and_repeated_tasks_double_nothing(spark, tmp_path, monkeypatch, writers):
+    monkeypatch.setattr(layouts, "_write_with_arrow", lambda *arguments: [write(*arguments) for write in writers])
+    names = ["Ada", "ada", " Bo ", "a/b=c", "%41+", "../up", "é?#[*]{'\"}^\\:\t\n", "é" * 150, "", None]
+    days = ["7-Jan-24", "8-Jan-24", "9-Jan-24", None] * 2
+    rows = [(1, name, day, "9:00:00", None, "1:00:00") for name in names for day in days]
+    logins = LOGINS.typed(frame(spark, rows, LOGINS.name))
+    stored = layouts.store_by_agent(logins, str(tmp_path / "a b"), date_buckets=4, rows_per_task=5)
+    expected = logins.withColumn("agent", F.nullif("agent", F.lit(""))).select(*stored.columns)
+    bucket = F.pmod(F.hash("login_date"), F.lit(4))
+    assert_same_rows(stored.withColumn("bucket", layouts.stored_bucket()), expected.withColumn("bucket", bucket))
+
+
 def test_rows_with_an_unreadable_cell_are_quarantined_unchanged(spark, tmp_path):
     sound = [(1, "Ada", "7-Jan-24", "9:00:00", None, "30:00:00"), (2, None, None, None, None, None)]
     damaged = [(3, "Ada", "", "9:00:00", None, None), (4, " Bo", None, "24:00:00", None, "1:00:00")] * 2
