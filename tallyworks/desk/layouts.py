@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.skew import with_slices
-from tallyworks.session import shuffle_width
+from tallyworks.plans.workspace import materialize
+from tallyworks.session import default_settings, listing_per_core, shuffle_width
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.named_tables import register_folder, sql_text
 
@@ -35,6 +36,8 @@ _ROWS_PER_TASK = 25_000
 # Even with every byte escaped as three, a name of this length fits the 255 bytes of a folder's name.
 _LONGEST_NAME = 80
 _LONG_NAMES = "long_names"
+# Spark counts each file as 4 MB at least, which would leave a task only a handful of an agent's small ones.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 _MOUNTED = "file:"
 # In Hive-style folder names, this stands for a missing value, and these characters are written as %XX.
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -78,6 +81,16 @@ def stored_bucket() -> Column:
     return F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.c[0-9]+\.", 1).cast("int")
 
 
+def read_all_agents(stored: DataFrame) -> DataFrame:
+    """Read rows from every partition of a stored table, many folders and files to a task, and keep them compactly.
+
+    Left to itself, each action on the table lists every folder with a task of its own and opens every file again.
+    """
+    spark = stored.sparkSession
+    with default_settings(spark, listing_per_core(spark) | _SMALL_FILES):
+        return materialize(stored)
+
+
 def _write(logins: DataFrame, date_buckets: int | None, rows_per_task: int, path: str) -> None:
     """Write a folder per agent. Those of long names go to ``long_names``, with a table that says whose they are."""
     spark = logins.sparkSession

@@ -108,14 +108,15 @@ def agent_right_join_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def logins_partitioned_by_agent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed logins, stored with one partition per agent."""
-    return layouts.store_by_agent(_logins(spark, sf_dir), new_folder(spark, "logins-by-agent"))
+    stored = layouts.store_by_agent(_logins(spark, sf_dir), new_folder(spark, "logins-by-agent"))
+    return layouts.read_all_agents(stored)
 
 
 def logins_partitioned_bucketed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed logins, stored by agent in four buckets by date, each row with its bucket."""
     folder = new_folder(spark, "logins-bucketed")
     stored = layouts.store_by_agent(_logins(spark, sf_dir), folder, date_buckets=layouts.DATE_BUCKETS)
-    return stored.withColumn("bucket", layouts.stored_bucket())
+    return layouts.read_all_agents(stored.withColumn("bucket", layouts.stored_bucket()))
 
 
 def agent_names(spark: SparkSession, sf_dir: str) -> DataFrame:

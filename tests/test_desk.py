@@ -19,7 +19,7 @@ from tallyworks.sources.csv_files import stream_csv
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.support import assert_same_rows, data_files, executed_plan, forget_last_commit, frame, sql_rows
+from tests.support import assert_same_rows, data_files, executed_plan, forget_last_commit, frame, sql_rows, write_tables
 
 
 def stage(folder, name, *lines):
@@ -122,6 +122,21 @@ def test_either_writer_keeps_names_and_buckets_and_repeated_tasks_double_nothing
     assert_same_rows(stored.withColumn("bucket", layouts.stored_bucket()), expected.withColumn("bucket", bucket))
 
 
+@pytest.mark.parametrize("query", [queries.logins_partitioned_by_agent, queries.logins_partitioned_bucketed])
+def test_reading_all_agents_back_starts_no_task_per_agent(spark, tmp_path, query):
+    rows = [(agent, f"Agent {agent}", f"{day}-Jan-24", None, None, None) for agent in range(200) for day in range(1, 9)]
+    tables, context = write_tables(tmp_path, agent_logins=rows), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tables)
+    try:
+        assert len(query(spark.newSession(), tables).collect()) == len(rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tables))
+    stages = [tracker.getStageInfo(number) for job in jobs for number in job.stageIds]
+    assert max(known.numTasks for known in stages if known) <= 2 * context.defaultParallelism
+
+
 def test_rows_with_an_unreadable_cell_are_quarantined_unchanged(spark, tmp_path):
     sound = [(1, "Ada", "7-Jan-24", "9:00:00", None, "30:00:00"), (2, None, None, None, None, None)]
     damaged = [(3, "Ada", "", "9:00:00", None, None), (4, " Bo", None, "24:00:00", None, "1:00:00")] * 2
