@@ -1,12 +1,16 @@
 """Communities in a two-sided graph, such as playlists and what they hold, by label propagation."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyworks.operators.running import with_sums_before
 from tallyworks.operators.skew import with_group_totals
 from tallyworks.plans.workspace import Workspace
+from tallyworks.session import shuffle_width
 
 # A node's links are joined in slices of about this many, so that a hub is shared between tasks.
 _LINKS_PER_SLICE = 1000
@@ -34,48 +38,97 @@ def find_communities(links: DataFrame) -> Communities:
     most links beyond what chance would give, which raises bipartite modularity (Barber and Clark, 2009) and
     stops a ubiquitous item from swallowing the rest. A sweep costs two passes over the links; items are never
     paired with each other. Sweeps go on until one gains nothing.
+
+    During the sweeps, nodes go by number and the links stay in their partitions, so a pass shuffles one short vote
+    per link, however long the names are.
     """
     with Workspace(links.sparkSession) as work:
-        for side in ("holder", "item"):
-            links = work.store(links)
-            links = with_group_totals(links, side, **{f"{side}_degree": F.count("*")})
-        links = work.store(links)
+        links = _numbered(work, links)
         link_count = max(links.count(), 1)
-        alone = F.xxhash64("item").alias("community")
-        items = links.select("item", F.col("item_degree").alias("degree"), alone).distinct()
+        items = _nodes(links, "item").select("node", "degree", F.col("node").alias("community"))
         modularity = 0.0
-        while True:
-            holders, _ = _follow(work, links, "holder", items, "item", link_count)
-            work.release(items)
-            items, reached = _follow(work, links, "item", holders, "holder", link_count)
-            if reached - modularity <= _NO_GAIN:
-                return Communities(work.result(holders), work.result(items), reached)
-            work.release(holders)
-            modularity = reached
-
-
-def _follow(
-    work: Workspace, links: DataFrame, side: str, leaders: DataFrame, leader: str, link_count: int
-) -> tuple[DataFrame, float]:
-    """Move each node of ``side`` to the best community of its neighbours; returns them and the modularity."""
-
-    def slices(degree: str) -> Column:
-        return F.ceil(F.col(degree) / _LINKS_PER_SLICE)
-
-    own_slice = F.pmod(F.xxhash64(side), slices(f"{leader}_degree"))
-    sliced = links.withColumn("slice", own_slice).withColumnRenamed(f"{side}_degree", "degree")
-    weighed = with_group_totals(leaders, "community", volume=F.sum("degree"))
-    every_slice = F.explode(F.sequence(F.lit(0), slices("degree") - 1))
-    copied = weighed.select(leader, "community", "volume", every_slice.alias("slice"))
-    surplus = F.col("inside") - F.col("degree") / link_count * F.col("volume")
-    chosen = (
-        sliced.join(copied, [leader, "slice"])
-        .groupBy(side, "degree", "community", "volume")
-        .agg(F.count("*").alias("inside"))
-        .groupBy(side, "degree")
-        .agg(F.max(F.struct(surplus.alias("surplus"), "community", "inside")).alias("best"))
-        .select(side, "degree", "best.*")
+        with _routes(links, "item", "holder") as to_holders, _routes(links, "holder", "item") as to_items:
+            while True:
+                holders, _ = _follow(work, to_holders, items, link_count)
+                work.release(items)
+                items, reached = _follow(work, to_items, holders, link_count)
+                if reached - modularity <= _NO_GAIN:
+                    break
+                work.release(holders)
+                modularity = reached
+
+        def named(nodes: DataFrame, side: str) -> DataFrame:
+            names = _nodes(links, side).drop("degree").hint("merge")
+            return work.result(nodes.join(names, "node", "left").select(side, "degree", "community", "inside"))
+
+        return Communities(named(holders, "holder"), named(items, "item"), reached)
+
+
+def _numbered(work: Workspace, links: DataFrame) -> DataFrame:
+    """Number each ``link`` and add the degree and the number of both its ends. A null end gets no number.
+
+    A node has the number of its first link. Items are numbered in the order of their hashes, which is how ties between
+    their communities are broken.
+    """
+    stored = work.store(links.select("holder", "item"))
+    links = with_sums_before(stored, [F.xxhash64("item"), "item", "holder"], work, link=F.lit(1))
+    for side in ("item", "holder"):
+        stored, before = work.store(links), stored
+        work.release(before)
+        number = F.min(F.when(F.col(side).isNotNull(), F.col("link")))
+        links = with_group_totals(stored, side, **{f"{side}_degree": F.count("*"), f"{side}_number": number})
+    links = work.store(links)
+    work.release(stored)
+    return links
+
+
+def _nodes(links: DataFrame, side: str) -> DataFrame:
+    """The name, number (``node``) and ``degree`` of each numbered node of one side."""
+    firsts = links.where(F.col("link") == F.col(f"{side}_number"))
+    return firsts.select(side, F.col("link").alias("node"), F.col(f"{side}_degree").alias("degree"))
+
+
+@contextmanager
+def _routes(links: DataFrame, leader: str, side: str) -> Iterator[DataFrame]:
+    """The links from each ``leader`` to a ``node`` of ``side``, cached in the partitions that their join needs."""
+    routes = links.select(
+        F.col(f"{leader}_number").alias("leader"),
+        F.pmod(F.xxhash64("link"), _slices(f"{leader}_degree")).alias("slice"),
+        F.col(f"{side}_number").alias("node"),
+        F.col(f"{side}_degree").alias("degree"),
     )
+    placed = routes.repartition(shuffle_width(links.sparkSession), "leader", "slice")
+    cached = placed.sortWithinPartitions("leader", "slice").persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _slices(degree: str) -> Column:
+    return F.ceil(F.col(degree) / _LINKS_PER_SLICE)
+
+
+def _follow(work: Workspace, routes: DataFrame, leaders: DataFrame, link_count: int) -> tuple[DataFrame, float]:
+    """Move each node of ``routes`` to the best community of its leaders; returns them and the modularity."""
+
+    def elect(votes: DataFrame) -> DataFrame:
+        surplus = F.col("inside") - F.col("degree") / link_count * F.col("volume")
+        return (
+            votes.groupBy("node", "degree", "community", "volume")
+            .agg(F.count("*").alias("inside"))
+            .groupBy("node", "degree")
+            .agg(F.max(F.struct(surplus.alias("surplus"), "community", "inside")).alias("best"))
+            .select("node", "degree", "best.*")
+        )
+
+    weighed = with_group_totals(leaders.drop("inside"), "community", volume=F.sum("degree"))
+    every_slice = F.explode(F.sequence(F.lit(0), _slices("degree") - 1))
+    copied = weighed.select(F.col("node").alias("leader"), "community", "volume", every_slice.alias("slice"))
+    votes = routes.join(copied.hint("merge"), ["leader", "slice"]).drop("leader", "slice")
+    # An ordinary node's votes meet in a single shuffle. A hub's are combined in each task first, which takes two.
+    is_hub = F.col("degree") > _LINKS_PER_SLICE
+    chosen = elect(votes.where(~is_hub).repartition("node")).union(elect(votes.where(is_hub)))
     total = Observation()
     followers = work.store(chosen.observe(total, F.sum("surplus").alias("surplus")).drop("surplus"))
     return followers, (total.get["surplus"] or 0.0) / link_count

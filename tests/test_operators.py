@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators import communities, components
@@ -243,6 +243,27 @@ def test_communities_are_swept_until_no_node_could_gain_by_moving(spark, draw, m
             assert surplus[community] == max(surplus.values())
 
 
+def test_community_sweeps_move_no_names_and_treat_hubs_like_other_nodes(spark, draw, monkeypatch):
+    def recording(*arguments):
+        swept.extend(rows for rows in arguments if isinstance(rows, DataFrame))
+        assert any(rows.is_cached for rows in swept[-2:])
+        return follow(*arguments)
+
+    swept, follow = [], communities._follow
+    monkeypatch.setattr(communities, "_follow", recording)
+    pairs = [(f"list {n}", f"song {n % 2}{song}") for n in range(12) for song in draw.sample(range(6), 3 + n % 3)]
+    links = frame(spark, [*pairs, (None, "song 00"), ("list 0", None)], "holder string, item string")
+    found = find_communities(links)
+    assert {kind for rows in swept for _, kind in rows.dtypes} == {"bigint"}
+    assert not any(rows.is_cached for rows in swept)
+
+    monkeypatch.setattr(communities, "_LINKS_PER_SLICE", 3)
+    with_hubs = find_communities(links)
+    for side, nodes, others in [("holder", found.holders, with_hubs.holders), ("item", found.items, with_hubs.items)]:
+        assert_same_rows(nodes.select(side, "degree"), links.groupBy(side).count())
+        assert_same_rows(others, nodes)
+
+
 def corrupted_documents(draw):
     sound = ['{"a":1,"s":{"t":[1,2]},"u":[{"v":"x\\n"},null,true,-0.5e3]}', '{"u":"é"}', "{}", "[1]", '"x"']
     damage = ["", "NaN", "{}", "/**/", *"{}[],:\"'\\ \n\t\f01.e-+"]
