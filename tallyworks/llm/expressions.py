@@ -16,12 +16,6 @@ def blank_separated_words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"\s"), "")
 
 
-def lower_case_words(text: Column) -> Column:
-    """The runs of characters between ASCII white space, with A to Z in lower case."""
-    plain = F.translate(text, string.ascii_uppercase + BLANKS, string.ascii_lowercase + " " * len(BLANKS))
-    return F.array_remove(F.split(plain, " "), "")
-
-
 def alphanumeric_words(text: Column) -> Column:
     """The runs of letters, digits and non-ASCII characters, with A to Z in lower case."""
     # One pass of translate and a plain split is several times faster than a pattern of character ranges.

@@ -10,8 +10,10 @@ from tallyworks.llm import expected_sql, linking, queries
 from tallyworks.llm.batches import mix
 from tallyworks.llm.near_duplicates import with_duplicate_groups
 from tallyworks.llm.paragraph_dedup import remove_repeated_paragraphs
+from tallyworks.llm.passages import find_repeated_passages
 from tallyworks.llm.shingles import Likeness
 from tallyworks.llm.signatures import minhash, superminhash, tune_banding
+from tallyworks.operators.skew import with_group_totals
 from tests import brute_force
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -237,6 +239,21 @@ def test_passages_in_short_lines_go_and_their_neighbours_stay(spark, draw):
     assert found[1].repeated_lines == found[2].repeated_lines == found[2].removed_lines == list(range(5, 11))
 
 
+def test_passages_are_compared_as_flat_rows_right_up_to_the_edges_of_documents(spark, draw, monkeypatch):
+    def recording(rows, key, **totals):
+        if key == "digest":
+            compared.update(kind for _, kind in rows.dtypes)
+        return with_group_totals(rows, key, **totals)
+
+    compared = set()
+    monkeypatch.setattr("tallyworks.llm.passages.with_group_totals", recording)
+    before, passage, after = (" ".join(invented_words(draw, count)) for count in (70, 51, 70))
+    texts = [f"{before} {passage}", passage, f"{passage} {after}"]
+    found = find_repeated_passages(texts_frame(spark, texts), 51, 25).select("document.doc_id", "removed_spans")
+    assert dict(found.collect()) == {0: [], 1: [(0, 51)], 2: [(0, 51)]}
+    assert compared == {"bigint", "binary"}
+
+
 def test_odd_paragraphs(odd_docs, no_docs):
     found = all_odd_rows(remove_repeated_paragraphs(odd_docs))
     assert [found[n].text for n in (1, 2, 5, 6, 7, None)] == [None, "", LONG_TEXT, REPEATED_TEXT, "", ""]
