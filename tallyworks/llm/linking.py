Filter pairs on flat columns in documents_without_repeated_paragraphs

Symptom: One join over 178,465 rows was among the dearest stages of the job.
Evidence: Its condition fetched 32 bitmap words from nested arrays for every candidate pair, for 33.9 s of JVM CPU over 0.51 GB.
Fix: Both sides are unpacked into plain columns once, before the join. near_duplicate_groups shares the step.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1682 -> 1477 s, shuffle 5.10 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 8.70 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 220 -> 201 MB; at 6 GB of input CPU 20252 -> 7348 s, shuffle 56.96 -> 49.24 GB, spill 0.00 -> 0.00 GB, read 96.64 -> 89.30 GB, longest task 66 -> 33 s, peak JVM execution memory of a task 374 -> 374 MB; with hot keys, at 0.6 GB of input CPU 6475 -> 1290 s, shuffle 2.74 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.13 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -178,14 +178,19 @@ def _feasible_pairs(outsiders: DataFrame, holders: DataFrame, likeness: Likeness
 
     They share no more than the shorter ``rest``, and each bit in which their bitmaps differ stands for an unshared one.
     """
-    member = F.struct("node", "root", "size", "rest", "bitmap")
-    sides = outsiders.select("shingle", member.alias("a")), holders.select("shingle", member.alias("b"))
-    met = grid_join(*sides, "shingle", rows_per_slice=_HOLDERS_PER_SLICE)
-    size, other_size = F.col("a.size"), F.col("b.size")
-    unshared = sum(F.bit_count(F.col("a.bitmap")[n].bitwiseXOR(F.col("b.bitmap")[n])) for n in range(_BITMAP_WORDS))
-    feasible = likeness.reached(F.least("a.rest", "b.rest", (size + other_size - unshared) / 2), size, other_size)
-    ends = F.least("a.node", "b.node").alias("source"), F.greatest("a.node", "b.node").alias("target")
-    return met.where((F.col("a.root") != F.col("b.root")) & feasible).select(*ends).distinct()
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        # Unpacked before the join, since a nested value would be looked up again for every pair and word.
+        figures = (F.col(figure).alias(f"{name}_{figure}") for figure in ("node", "root", "size", "rest"))
+        bits = (F.col("bitmap")[n].alias(f"{name}_bits_{n}") for n in range(_BITMAP_WORDS))
+        return rows.select("shingle", *figures, *bits)
+
+    met = grid_join(side(outsiders, "a"), side(holders, "b"), "shingle", rows_per_slice=_HOLDERS_PER_SLICE)
+    size, other_size = F.col("a_size"), F.col("b_size")
+    unshared = sum(F.bit_count(F.col(f"a_bits_{n}").bitwiseXOR(F.col(f"b_bits_{n}"))) for n in range(_BITMAP_WORDS))
+    feasible = likeness.reached(F.least("a_rest", "b_rest", (size + other_size - unshared) / 2), size, other_size)
+    ends = F.least("a_node", "b_node").alias("source"), F.greatest("a_node", "b_node").alias("target")
+    return met.where((F.col("a_root") != F.col("b_root")) & feasible).select(*ends).distinct()
 
 
 def _confirm(work: Workspace, pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

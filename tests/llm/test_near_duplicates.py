@@ -26,7 +26,7 @@ from tests.llm.corpus import (
     runs,
     texts_frame,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, executed_plan, frame, run_sql
 
 
 def shingles(text, size):
@@ -158,6 +158,16 @@ def test_crowded_buckets_lose_no_link(spark, draw, as_on_large_data, monkeypatch
     assert len(set(expected.values())) > 100
 
 
+def test_bitmaps_are_unpacked_before_pairs_are_formed(spark):
+    near, far = [0] * 15 + [1], [0] * 15 + [-1]
+    rows = [(7, 1, 1, 50, 50, [0] * 16), (7, 2, 2, 50, 50, near), (7, 3, 2, 50, 50, near), (7, 4, 4, 50, 50, far)]
+    schema = "shingle bigint, node bigint, root bigint, size bigint, rest bigint, bitmap array<bigint>"
+    pairs = linking._feasible_pairs(frame(spark, rows, schema), frame(spark, rows, schema), Likeness())
+    (join,) = [line for line in executed_plan(pairs).splitlines() if "bit_count" in line]
+    assert "bitmap" not in join
+    assert_same_rows(pairs, [(1, 2), (1, 3)])
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = all_odd_rows(with_duplicate_groups(odd_docs))
     assert all(row.n_shingles == len(shingles(row.text, 5)) for row in found.values())
