Drop unlinked paragraphs early in documents_without_repeated_paragraphs

Symptom: Steps that concern only alike paragraphs worked on the whole corpus.
Evidence: Over 0.51 GB, all 256,410 documents were cut up again to fetch 125,129 paragraphs, and 2,229,447 group rows were stored to use 405,191.
Fix: Documents and nodes are screened by the bounded bitmap before they are cut up or shuffled, and paragraphs that are alone in their group are left out of the result.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1682 -> 1477 s, shuffle 5.10 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 8.70 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 220 -> 201 MB; at 6 GB of input CPU 20252 -> 7348 s, shuffle 56.96 -> 49.24 GB, spill 0.00 -> 0.00 GB, read 96.64 -> 89.30 GB, longest task 66 -> 33 s, peak JVM execution memory of a task 374 -> 374 MB; with hot keys, at 0.6 GB of input CPU 6475 -> 1290 s, shuffle 2.74 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.13 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -37,14 +37,26 @@ _HOLDERS_PER_SLICE = 64
 _BITMAP_WORDS = 16
 
 
-def group_alike(items: DataFrame, likeness: Likeness, signature: Signature, banding: Banding) -> DataFrame:
+def group_alike(
+    items: DataFrame,
+    likeness: Likeness,
+    signature: Signature,
+    banding: Banding,
+    *,
+    items_near: Callable[[DataFrame], DataFrame] | None = None,
+    keep_alone: bool = True,
+) -> DataFrame:
     """Group the ``text`` of ``items``, each known by a sortable ``place``, into components of alike texts.
 
     Returns a row per distinct place with its ``n_shingles``, its ``n_rows`` among the items, and the ``first_place``
-    and ``last_place`` of its group.
+    and ``last_place`` of its group. Without ``keep_alone``, a place that is a group of its own is left out.
+
+    The texts that share a bucket are read a second time. Where items are costly to derive, ``items_near`` may give,
+    for a table of places, a part of ``items`` that includes those places.
     """
     with Workspace(items.sparkSession) as work, small_batches(items.sparkSession):
-        sketches = work.store(_sketch(items, likeness, signature, banding))
+        sketches = _sketch(items, likeness, signature, banding)
+        sketches = work.store(sketches if keep_alone else sketches.where(F.col("n_shingles") > 0))
         numbered = with_group_totals(sketches, "digest", first_row=F.min("row"), copies=F.count("*"))
         node = F.when(F.col("n_shingles") > 0, F.col("first_row")).otherwise(F.col("row"))
         buckets = F.when(F.col("row") == node, F.col("buckets")).alias("buckets")
@@ -53,24 +65,27 @@ def group_alike(items: DataFrame, likeness: Likeness, signature: Signature, band
 
         originals = nodes.where(F.col("buckets").isNotNull())
         members = work.store(_shared_buckets(originals))
-        wanted = work.store(originals.join(members.select("node").distinct(), "node").select("place", "node"))
-        texts = work.store(join_few(items, wanted, "place").dropDuplicates(["place"]).select("node", "text"))
+        wanted = work.store(join_few(originals, members.select("node").distinct(), "node").select("place", "node"))
+        nearby = items_near(wanted) if items_near else items
+        texts = work.store(join_few(nearby, wanted, "place").dropDuplicates(["place"]).select("node", "text"))
         # What is joined to the texts grows with the corpus, so it is not broadcast however small its files look.
         texts = texts.hint("merge")
         links, roots, unsettled = _link_to_centres(work, members, texts, likeness)
         if not unsettled.isEmpty():
             prefixes = _rare_shingles(work, texts.join(unsettled, "node"), likeness)
             roots = _settle(work, prefixes, texts, links, roots, likeness)
-        return work.result(_groups(work, nodes.drop("buckets"), roots))
+        return work.result(_groups(work, nodes.drop("buckets"), roots, keep_alone))
 
 
-def _groups(work: Workspace, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def _groups(work: Workspace, nodes: DataFrame, roots: DataFrame, keep_alone: bool) -> DataFrame:
     """The first and last place of each item's group. Most items have no copy and no link, and are not shuffled."""
     unique, copied = nodes.where(F.col("copies") == 1), nodes.where(F.col("copies") > 1)
     rooted = join_few(unique, roots, "node").unionByName(salted_join(copied, roots.hint("merge"), "node", "left"))
     places = rooted.groupBy("place", "n_shingles", F.coalesce("root", "node").alias("root"))
     grouped = work.store(places.agg(F.count("*").alias("n_rows")))
     ends = with_group_totals(grouped, "root", first_place=F.min("place"), last_place=F.max("place"))
+    if not keep_alone:
+        return ends.drop("root").where(F.col("first_place") != F.col("last_place"))
     alone = join_few(unique, roots, "node", "left_anti")
     return ends.drop("root").union(alone.select("place", "n_shingles", "copies", "place", "place"))
 

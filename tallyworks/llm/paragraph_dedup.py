@@ -1,5 +1,7 @@
 """Removing what repeats across a corpus: alike paragraphs by MinHash banding, and verbatim passages anywhere."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tallyworks.llm.linking import group_alike
 from tallyworks.llm.passages import find_repeated_passages
 from tallyworks.llm.shingles import Likeness
 from tallyworks.llm.signatures import minhash, tune_banding
-from tallyworks.operators.prefilter import join_few
+from tallyworks.operators.prefilter import join_few, with_may_match
 from tallyworks.operators.skew import salted_join
 from tallyworks.plans.barriers import with_pinned
 from tallyworks.plans.workspace import Workspace
@@ -49,11 +51,12 @@ def remove_repeated_paragraphs(
     texts = with_pinned(docs.select("doc_id", "text"), document=identity()).select("document", body().alias("text"))
     likeness = Likeness(shingle_words, threshold, min_words)
     banding = tune_banding(threshold, miss_rate, max_signature_size)
-    groups = group_alike(_paragraphs(texts, min_words), likeness, minhash, banding)
+    near = partial(_paragraphs_near, texts, min_words)
+    members = group_alike(_paragraphs(texts, min_words), likeness, minhash, banding, items_near=near, keep_alone=False)
     passages = find_repeated_passages(docs, passage_words, min_words)
     trimmed = spare_name()
     with Workspace(docs.sparkSession) as work, small_batches(docs.sparkSession):
-        clustered = _clustered_lines(work, texts, groups.where(F.col("first_place") != F.col("last_place")), likeness)
+        clustered = _clustered_lines(work, texts, members, likeness)
         findings = clustered.join(passages, "document", "full").select(
             "document",
             _united("later_lines", "emptied_lines").alias("removed_lines"),
@@ -95,13 +98,19 @@ def _paragraphs(texts: DataFrame, min_words: int) -> DataFrame:
     return long_enough.select(F.struct("document", "line", "n_lines").alias("place"), "text")
 
 
+def _paragraphs_near(texts: DataFrame, min_words: int, places: DataFrame) -> DataFrame:
+    """The paragraphs of the documents that hold one of ``places``. Few other documents are cut up."""
+    holders = with_may_match(texts, places.select("place.document"), "document").where("may_match")
+    return _paragraphs(holders, min_words)
+
+
 def _clustered_lines(work: Workspace, texts: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``repeats`` of each ``document`` that has ``members`` of clusters, and its ``later_lines``, which go."""
     place, first, line = F.col("place"), F.col("first_place"), F.col("line")
     joined = members.where((place != first) & (place["n_lines"] > 1)).select(place, first)
     wanted = work.store(joined.select(F.explode(F.array(place, first)).alias("place")).distinct())
-    holders = join_few(texts, wanted.select("place.document"), "document", "left_semi").dropDuplicates(["document"])
-    spelt = work.store(_paragraphs(holders, likeness.min_words).join(wanted.hint("merge"), "place")).hint("merge")
+    nearby = _paragraphs_near(texts, likeness.min_words, wanted)
+    spelt = work.store(join_few(nearby, wanted, "place").dropDuplicates(["place"])).hint("merge")
     firsts = spelt.toDF("first_place", "first_text")
     paired = salted_join(joined.join(spelt, "place"), firsts, "first_place", hot_keys_from=joined)
     own_lines = F.udf(_own_lines, "array<int>", useArrow=True)("text", "first_text", F.lit(likeness.shingle_words))

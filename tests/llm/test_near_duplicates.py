@@ -5,8 +5,9 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tallyworks.llm import expected_sql, linking, queries
+from tallyworks.llm import expected_sql, linking, paragraph_dedup, queries
 from tallyworks.llm.batches import mix
 from tallyworks.llm.near_duplicates import with_duplicate_groups
 from tallyworks.llm.paragraph_dedup import remove_repeated_paragraphs
@@ -203,6 +204,23 @@ def test_only_the_first_paragraph_of_each_cluster_stays(spark, draw):
     assert len(clusters) >= 4
 
 
+def test_only_documents_with_alike_paragraphs_are_cut_up_again(spark, draw, monkeypatch):
+    def recording(texts, min_words):
+        cut_up.append({doc_id for (doc_id,) in texts.select("document.doc_id").collect()})
+        return paragraphs(texts, min_words)
+
+    cut_up, paragraphs = [], paragraph_dedup._paragraphs
+    monkeypatch.setattr(paragraph_dedup, "_paragraphs", recording)
+    verse, own = ("\n".join(" ".join(invented_words(draw, 15)) for _ in range(2)) for _ in range(2))
+    too_short = " ".join(invented_words(draw, 24))
+    rows = [(1, verse), (2, verse), (2, verse), (None, verse), (3, own), (3, own), (4, None), (5, "")]
+    rows += [(6, too_short), (7, too_short)]
+    found = remove_repeated_paragraphs(frame(spark, rows, "doc_id bigint, text string"))
+    assert cut_up == [{doc_id for doc_id, _ in rows}, set(), {1, 2, None}]
+    expected = [(n, "" if n in (2, None) else text, 2 if text == verse else 0) for n, text in rows]
+    assert_same_rows(found.select("doc_id", "text", F.size("repeats")), expected)
+
+
 def test_no_long_line_of_the_sample_corpus_is_left_twice(spark, sample_tables, sample_documents):
     def long_lines(texts):
         return [line for text in texts for line in text.split("\n") if len(blank_separated(line)) >= 25]
