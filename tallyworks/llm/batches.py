Hash short words in one step in documents_without_repeated_paragraphs

Symptom: Hashing words was the dearest single routine on the Python side.
Evidence: A profile showed every word being expanded into pieces and summed up again, though most words are a single piece.
Fix: Only words longer than eight bytes are cut up. The hashes are unchanged; near-duplicate search and the quality ranker share them.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1682 -> 1477 s, shuffle 5.10 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 8.70 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 220 -> 201 MB; at 6 GB of input CPU 20252 -> 7348 s, shuffle 56.96 -> 49.24 GB, spill 0.00 -> 0.00 GB, read 96.64 -> 89.30 GB, longest task 66 -> 33 s, peak JVM execution memory of a task 374 -> 374 MB; with hot keys, at 0.6 GB of input CPU 6475 -> 1290 s, shuffle 2.74 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.13 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -110,14 +110,21 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word, taken eight at a time."""
-        lengths = self.ends - self.starts
-        pieces = (lengths + 7) // 8
-        word, piece = expand(pieces)
         eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        left = lengths[word] - 8 * piece
-        own_bytes = eight_bytes_at[self.starts[word] + 8 * piece] << (8 * np.maximum(8 - left, 0)).astype(np.uint64)
-        sums = np.cumulative_sum(mix(mix(own_bytes) + left.astype(np.uint64)), include_initial=True)
-        return np.diff(sums[np.cumulative_sum(pieces, include_initial=True)])
+
+        def of_pieces(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            own_bytes = eight_bytes_at[starts] << (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+            return mix(mix(own_bytes) + left.astype(np.uint64))
+
+        lengths = self.ends - self.starts
+        hashes = of_pieces(self.starts, lengths)
+        hashes[lengths == 0] = 0
+        # Most words are a single piece, so only the longer ones are cut up.
+        longer = np.flatnonzero(lengths > 8)
+        number, piece = expand((lengths[longer] - 1) // 8)
+        word, skipped = longer[number], 8 * (piece + 1)
+        np.add.at(hashes, word, of_pieces(self.starts[word] + skipped, lengths[word] - skipped))
+        return hashes
 
     def with_end_marks(self) -> "Words":
         """These words with one empty word after the last of each text."""

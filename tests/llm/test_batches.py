@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import slices, split_words
+from tallyworks.llm.batches import mix, slices, split_words
 from tallyworks.llm.expressions import BLANKS, NON_ALPHANUMERIC, alphanumeric_words, blank_separated_words
 from tests.llm.corpus import alphanumeric, blank_separated, texts_frame
 
@@ -47,3 +47,14 @@ def test_the_built_in_forms_agree_for_every_ascii_character(spark):
     words = blank_separated_words(F.col("text")), alphanumeric_words(F.col("text"))
     for text, by_blanks, by_letters in texts_frame(spark, texts).select("text", *words).collect():
         assert (by_blanks, by_letters) == (blank_separated(text), alphanumeric(text))
+
+
+def test_a_word_hash_sums_its_pieces_at_every_length():
+    def by_piece(word):
+        starts = np.arange(0, len(word), 8)
+        pieces = [int.from_bytes(word[start : start + 8].rjust(8, b"\0"), "little") for start in starts]
+        return mix(mix(np.array(pieces, np.uint64)) + (len(word) - starts).astype(np.uint64)).sum()
+
+    spellings = ["abcdefghijklmnopqrstuvwxyzé"[:length] for length in range(1, 28)]
+    words = split_words(pa.array([" ".join(spellings), ""]), BLANKS).with_end_marks()
+    assert words.hashes().tolist() == [by_piece(word.encode()) for word in [*spellings, "", ""]]
