Move only anchors to find passages in documents_without_repeated_paragraphs

Symptom: The job took 1,060 CPU s a GB, and finding the suspect segments was a fifth of its JVM time.
Evidence: Over 0.51 GB, 10.5 million segments were stored and shuffled with their extents and a nested document key; 4.3 million were then stored again, gathered in sets and joined back to their texts.
Fix: A text's anchors are stored as one list and counted in rows of three numbers. The numbers of the suspects travel with the text, which is digested without another join.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1682 -> 1477 s, shuffle 5.10 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 8.70 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 220 -> 201 MB; at 6 GB of input CPU 20252 -> 7348 s, shuffle 56.96 -> 49.24 GB, spill 0.00 -> 0.00 GB, read 96.64 -> 89.30 GB, longest task 66 -> 33 s, peak JVM execution memory of a task 374 -> 374 MB; with hot keys, at 0.6 GB of input CPU 6475 -> 1290 s, shuffle 2.74 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.13 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -10,12 +10,14 @@ A passage is covered by overlapping windows of words. Comparing them all would s
 
 Overlapping blocks of whole lines take the same steps, each as a segment of a single window.
 
-After step 1, the words of the remaining documents are numbered through in order of precedence. A document then goes by
-its ``origin``, the number of its first word, and a place in the corpus is a single integer.
+Step 1 moves only anchors; step 2 works out the extents of the suspect segments again from their text. In between, the
+words of the remaining documents get rising numbers in order of precedence. A document then goes by its ``origin``, the
+number of its first word, and a place in the corpus is a single integer.
 """
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from hashlib import sha256
 
 import numpy as np
@@ -43,6 +45,7 @@ from tallyworks.operators.running import with_sums_before
 from tallyworks.operators.skew import with_group_totals
 from tallyworks.plans.barriers import with_pinned
 from tallyworks.plans.workspace import Workspace
+from tallyworks.session import shuffle_width
 
 _BASE = 0x9E3779B97F4A7C15
 _POSITION_BITS = np.uint64((1 << 32) - 1)
@@ -50,7 +53,8 @@ _POSITION_BITS = np.uint64((1 << 32) - 1)
 _SPOTTING = 50
 _WORD = re.compile(rb"(\S+)")
 
-_SEGMENTS = "array<struct<first_word: bigint, n_words: bigint, width: bigint, anchor: bigint>>"
+_SEGMENTS = "origin bigint, first_word bigint, n_words bigint, width bigint, anchor bigint, digest binary"
+_WINDOWS = "origin bigint, first_word bigint, width bigint, to_last bigint, digest binary"
 _EDITS = "struct<trimmed: string, emptied_lines: array<int>, touched_lines: array<int>>"
 
 
@@ -67,54 +71,71 @@ def find_repeated_passages(docs: DataFrame, passage_words: int, block_words: int
     if passage_words < 1 or block_words < 1:
         raise ValueError("A passage has at least one word.")
     texts = with_pinned(docs.select("doc_id", "text"), document=identity()).select("document", body().alias("text"))
-    segments_of = text_udf(lambda own: _segments(own, passage_words, block_words), _SEGMENTS)
+    digest_segments = partial(_digest_segments, width=passage_words, block_words=block_words)
     with Workspace(docs.sparkSession) as work, small_batches(docs.sparkSession):
-        segments = work.store(texts.select("document", F.inline(segments_of("text"))))
-        suspects = work.store(_sharing_an_anchor(segments))
-        work.release(segments)
-        extents = suspects.groupBy("document").agg(F.max(F.col("first_word") + F.col("n_words")).alias("extent"))
-        origins = work.store(with_sums_before(extents, ["document"], work, origin=F.col("extent")).drop("extent"))
-        texts = work.store(join_few(texts, origins, "document").dropDuplicates(["origin"])).hint("merge")
-
-        digested = work.store(_digested(texts, suspects.withColumn("n_runs", F.lit(1)), "document"))
+        suspects = _suspects(work, texts, passage_words, block_words)
+        # A text has no more words than bytes, so the numbers of two documents never overlap.
+        origins = work.store(with_sums_before(suspects, ["document"], work, origin=F.col("n_bytes")).drop("n_bytes"))
+        texts = work.store(join_few(texts, origins, "document").dropDuplicates(["origin"]))
+
+        digested = work.store(texts.drop("document").mapInArrow(digest_segments, _SEGMENTS))
         whole = work.store(_judged(digested.withColumn("to_last", F.lit(0).cast("bigint"))))
         work.release(suspects, digested)
-        undecided = _sharing_an_anchor(whole.where(~F.col("later")))
-        n_runs = (F.col("n_words") - F.col("width") + 1).alias("n_runs")
-        windows = undecided.select("origin", "first_word", F.col("width").alias("n_words"), n_runs, "to_last")
-        by_window = _judged(work.store(_digested(texts, windows, "origin")).withColumn("width", F.col("n_words")))
+        texts = texts.drop("suspects").hint("merge")
+        undecided = _sharing_an_anchor(whole.where(~F.col("later")).drop("repeated", "later"))
+        by_window = _judged(work.store(_digested(texts, undecided))).withColumn("n_words", F.col("width"))
         spans = _merged(whole.drop("anchor").unionByName(by_window).where("repeated"))
         edits = F.udf(_edits, _EDITS, useArrow=True)("text", "removed_spans", "kept_spans")
         return work.result(with_fields(texts.join(spans, "origin"), edits).drop("origin", "text", "kept_spans"))
 
 
-def _segments(texts: pa.Array, width: int, block_words: int) -> pa.Array:
-    """For each text, the stretches whose windows of ``width`` words have one anchor, and its blocks of lines."""
-    words = split_words(pc.ascii_lower(texts), BLANKS)
+def _suspects(work: Workspace, texts: DataFrame, width: int, block_words: int) -> DataFrame:
+    """Each ``document`` with segments that share an anchor: their numbers as ``suspects``, and its ``n_bytes``."""
+
+    def anchors(own: pa.Array) -> pa.Array:
+        segments = _segments(split_words(pc.ascii_lower(own), BLANKS), width, block_words)
+        return pa.ListArray.from_arrays(segments.offsets, segments.values.field("anchor"))
+
+    figures = {"n_bytes": F.octet_length("text"), "anchors": text_udf(anchors, "array<bigint>")("text")}
+    anchored = work.store(texts.withColumns(figures).drop("text").withColumn("row", F.monotonically_increasing_id()))
+    shared = _sharing_an_anchor(anchored.select("row", F.posexplode("anchors").alias("segment", "anchor")))
+    # A text's segments are scattered over all tasks by now, so nothing would be gained by listing them beforehand.
+    gathered = shared.repartition(shuffle_width(texts.sparkSession), "row")
+    listed = gathered.groupBy("row").agg(F.collect_list("segment").alias("suspects"))
+    named = listed.join(anchored.drop("anchors").hint("merge"), "row").drop("row")
+    suspects = work.store(named.dropDuplicates(["document"]))
+    work.release(anchored)
+    return suspects
+
+
+def _segments(words: Words, width: int, block_words: int) -> pa.ListArray:
+    """For each text, the stretches whose windows of ``width`` words have one anchor, and its blocks of lines.
+
+    A text's list does not depend on the texts around it.
+    """
     hashes = words.hashes()
     powers, inverses = (np.cumprod(np.full(len(hashes), pow(_BASE, n, 1 << 64), np.uint64)) for n in (1, -1))
     sums = np.cumulative_sum(hashes * powers, include_initial=True)
 
-    def run_hashes(firsts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-        return mix((sums[firsts + sizes] - sums[firsts]) * inverses[firsts])
-
     anchor_words = (width + 2) // 3
-    runs = np.arange(len(hashes) - anchor_words + 1)
-    ranked = run_hashes(runs, anchor_words) & ~_POSITION_BITS | runs.astype(np.uint64)
+    run_sums = sums[anchor_words:] - sums[:-anchor_words]
+    candidates = mix(run_sums * inverses[: len(run_sums)])
+    ranked = candidates & ~_POSITION_BITS | np.arange(len(candidates), dtype=np.uint64)
     owners, position = expand(np.maximum(words.counts - width + 1, 0))
     least = _sliding_minimum(ranked, width - anchor_words + 1)[words.bounds[owners] + position]
     chosen = (least & _POSITION_BITS).astype(np.int64)
     opening = np.flatnonzero(np.diff(chosen, prepend=-1))
     block_owners, firsts, sizes = _blocks(words, block_words)
+    block_hashes = mix((sums[firsts + sizes] - sums[firsts]) * inverses[firsts])
     segments = as_struct(
         first_word=np.append(position[opening], firsts - words.bounds[block_owners]),
         n_words=np.append(np.diff(opening, append=len(chosen)) + width - 1, sizes),
         width=np.append(np.full(len(opening), width), sizes),
-        anchor=np.append(run_hashes(chosen[opening], anchor_words), run_hashes(firsts, sizes)).view(np.int64),
+        anchor=np.append(candidates[chosen[opening]], block_hashes).view(np.int64),
     )
     owners = np.append(owners[opening], block_owners)
     order = np.argsort(owners, kind="stable")
-    return as_lists(segments.take(order), owners[order], len(texts))
+    return as_lists(segments.take(order), owners[order], len(words.counts))
 
 
 def _blocks(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,31 +171,46 @@ def _spotters(spans: DataFrame) -> DataFrame:
     return spans.where(F.pmod(F.xxhash64(*spans.columns), F.lit(_SPOTTING)) == 0)
 
 
-def _digested(texts: DataFrame, spans: DataFrame, key: str) -> DataFrame:
-    """The ``origin`` and ``digest`` of the ``n_runs`` runs of ``n_words`` words of each span, each a word further on.
+def _digest_segments(batches: Iterator[pa.RecordBatch], width: int, block_words: int) -> Iterator[pa.RecordBatch]:
+    for docs, words in _with_words(batches):
+        segments = _segments(words, width, block_words)
+        owners = expand(docs["suspects"].value_lengths().to_numpy())[0]
+        chosen = segments.values.take(segments.offsets.to_numpy()[owners] + docs["suspects"].flatten().to_numpy())
+        runs = {field.name: chosen.field(field.name).to_numpy() for field in chosen.type}
+        digests = _digest_runs(words, words.bounds[owners] + runs["first_word"], runs["n_words"])
+        yield pa.record_batch({"origin": docs["origin"].take(owners), **runs, "digest": digests})
 
-    A run has its own ``first_word`` and the other columns of its span. ``key`` joins the spans to their texts.
-    """
-    listed = spans.groupBy(key).agg(F.collect_set(F.struct(*spans.drop(key).columns)).alias("spans"))
-    schema = f"origin bigint, {spans.drop(key, 'n_runs').schema.toNullable().toDDL()}, digest binary"
-    return texts.join(listed, key).select("origin", "text", "spans").mapInArrow(_digest_runs, schema)
 
+def _digested(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each window of ``segments`` with its own ``first_word`` and ``digest``."""
+    segment = F.struct("first_word", "n_words", "width", "to_last")
+    listed = segments.groupBy("origin").agg(F.collect_list(segment).alias("segments"))
+    return texts.join(listed, "origin").select("origin", "text", "segments").mapInArrow(_digest_windows, _WINDOWS)
 
-def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        words = split_words(pc.ascii_lower(docs["text"]), BLANKS)
-        spelt, starts = joined_bytes(words.strings())
-        spans = pa.RecordBatch.from_struct_array(docs["spans"].flatten())
-        span, offset = expand(spans["n_runs"].to_numpy())
-        owners = expand(docs["spans"].value_lengths().to_numpy())[0][span]
-        runs = {name: spans[name].to_numpy()[span] for name in spans.column_names if name != "n_runs"}
+
+def _digest_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs, words in _with_words(batches):
+        segments = pa.RecordBatch.from_struct_array(docs["segments"].flatten())
+        segment, offset = expand(segments["n_words"].to_numpy() - segments["width"].to_numpy() + 1)
+        owners = expand(docs["segments"].value_lengths().to_numpy())[0][segment]
+        runs = {name: segments[name].to_numpy()[segment] for name in ("first_word", "width", "to_last")}
         runs["first_word"] += offset
-        firsts = words.bounds[owners] + runs["first_word"]
-        edges = zip(starts[firsts].tolist(), starts[firsts + runs["n_words"]].tolist())
-        digests = pa.array([sha256(spelt[start:end]).digest() for start, end in edges], pa.binary())
+        digests = _digest_runs(words, words.bounds[owners] + runs["first_word"], runs["width"])
         yield pa.record_batch({"origin": docs["origin"].take(owners), **runs, "digest": digests})
 
 
+def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        yield docs, split_words(pc.ascii_lower(docs["text"]), BLANKS)
+
+
+def _digest_runs(words: Words, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The SHA-256 of each run of words, whatever white space parts them."""
+    spelt, starts = joined_bytes(words.strings())
+    edges = zip(starts[firsts].tolist(), starts[firsts + sizes].tolist())
+    return pa.array([sha256(spelt[start:end]).digest() for start, end in edges], pa.binary())
+
+
 def _judged(runs: DataFrame) -> DataFrame:
     """Whether the words of each run are ``repeated``, and whether it is a ``later`` copy.
 

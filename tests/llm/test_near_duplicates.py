@@ -15,6 +15,7 @@ from tallyworks.llm.passages import find_repeated_passages
 from tallyworks.llm.shingles import Likeness
 from tallyworks.llm.signatures import minhash, superminhash, tune_banding
 from tallyworks.operators.skew import with_group_totals
+from tallyworks.session import session_settings
 from tests import brute_force
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -282,6 +283,23 @@ def test_passages_are_compared_as_flat_rows_right_up_to_the_edges_of_documents(s
     assert compared == {"bigint", "binary"}
 
 
+@pytest.mark.parametrize("texts_per_batch", [1, 100])
+def test_anchors_are_counted_in_narrow_rows_and_lead_back_to_their_segments(spark, draw, monkeypatch, texts_per_batch):
+    def recording(rows, key, **totals):
+        counted.append([kind for _, kind in rows.dtypes])
+        return with_group_totals(rows, key, **totals)
+
+    counted = []
+    monkeypatch.setattr("tallyworks.llm.passages.with_group_totals", recording)
+    before, passage, after, own = (" ".join(invented_words(draw, count)) for count in (70, 60, 80, 200))
+    rows = [(0, None), (0, ""), (1, own), (1, own), (2, "few words"), (2, f"{passage} {after}"), (None, passage)]
+    docs = frame(spark, rows + [(3, f"{before} {passage}")] * 2, "doc_id bigint, text string").coalesce(1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(texts_per_batch)}):
+        found = find_repeated_passages(docs, 51, 25).select("document.doc_id", "removed_spans")
+    assert_same_rows(found, [(2, []), (3, [(70, 60)]), (None, [(0, 60)])])
+    assert counted[0] == ["bigint", "int", "bigint"]
+
+
 def test_odd_paragraphs(odd_docs, no_docs):
     found = all_odd_rows(remove_repeated_paragraphs(odd_docs))
     assert [found[n].text for n in (1, 2, 5, 6, 7, None)] == [None, "", LONG_TEXT, REPEATED_TEXT, "", ""]
