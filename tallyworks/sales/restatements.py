Tally only corrected history rows in sales_monthly_restatements

Symptom: Working out what a delivery replaces shuffled every row of the touched parts twice.
Evidence: At 10 times sf0.1, 1.49 million tallies went through two exchanges before a semi join kept about 44,000.
Fix: The history is screened by the bounded bitmap of the delivered keys as it is read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 1074 s, shuffle 3.91 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.97 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3820 -> 3714 s, shuffle 30.68 -> 15.39 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 6.18 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 537 -> 478 MB; with hot keys, at 1 GB of input CPU 979 -> 960 s, shuffle 3.93 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.97 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.nulls import sum_or_zero
+from tallyworks.operators.prefilter import with_may_match
 from tallyworks.operators.selection import last_per_key
 from tallyworks.plans.workspace import Workspace
 from tallyworks.sales.corrections import HISTORY_SCHEMA, LINE_KEY, SalesHistory, as_changes, follow_files, judge_lines
@@ -101,9 +102,12 @@ def _movements(changes: DataFrame, history: DataFrame) -> DataFrame:
     """What each file adds to each month, and with a negative sign what it takes out.
 
     Rows that repeat a key are tallied first, so a key has one row per month and file however many lines hold it.
+    Before that, nearly all rows of the history that no change touches are dropped as they are read.
     """
     version = [*LINE_KEY, "source_file", *_MONTH]
-    stored = _tallies(history, *version).join(changes, LINE_KEY, "left_semi").withColumn("is_new", F.lit(False))
+    key = F.struct(*LINE_KEY).alias("key")
+    suspects = with_may_match(history.withColumn("key", key), changes.select(key), "key").where("may_match")
+    stored = _tallies(suspects, *version).join(changes, LINE_KEY, "left_semi").withColumn("is_new", F.lit(False))
     versions = stored.union(_tallies(changes, *version).withColumn("is_new", F.lit(True)))
     is_new, file = F.col("is_new"), F.col("source_file")
     same_key = Window.partitionBy(*LINE_KEY)

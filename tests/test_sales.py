@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tallyworks.sales import deal_size, expected_sql, queries, reach, reports
+from tallyworks.sales import deal_size, expected_sql, queries, reach, reports, restatements
 from tallyworks.sales.corrections import ORDERS_PER_RUN, SalesHistory, screen_lines
 from tallyworks.sales.loading import land_lines, load_new_files
 from tallyworks.sales.restatements import MonthlySales
@@ -111,6 +111,32 @@ def test_an_older_file_restates_only_the_lines_that_no_later_one_has_corrected(s
     assert_same_rows(monthly.log(), [("b.csv", 2020, 2, 1, 0, 1, 5.0), ("a.csv", 2020, 2, 1, 0, 2, 6.0)])
 
 
+def test_a_delivery_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_path, monkeypatch):
+    def count_input(owner, name):
+        def counting(rows, *arguments):
+            sizes[name] = max(sizes.get(name, 0), rows.count())
+            return step(rows, *arguments)
+
+        step = getattr(owner, name)
+        monkeypatch.setattr(owner, name, counting)
+
+    orders = [stored(n, 1.0) for n in range(5000)] + [stored(1, None), stored(3, 1.0), stored(None, 2.0)]
+    monthly = MonthlySales(spark, str(tmp_path))
+    monthly.start_from(frame(spark, orders, "sales_orders"))
+    first = delivery(spark, "a.csv", sales_line(1, sales="9"), sales_line(1, sales="4"), sales_line(""), "")
+    second = delivery(spark, "b.csv", sales_line(1, sales="3"), sales_line(2, sales="5"))
+    sizes = {}
+    count_input(restatements, "_tallies")
+    monthly.apply(first.union(second))
+    assert sizes == {"_tallies": 3}
+
+    undated = [("a.csv", None, None, 0, 2, 5001, 5002.0), ("b.csv", None, None, 0, 1, 5000, 5001.0)]
+    assert_same_rows(monthly.log(), [*undated, ("a.csv", 2020, 2, 1, 0, 1, 4.0), ("b.csv", 2020, 2, 2, 1, 2, 8.0)])
+    untouched = [(order[0], order[4]) for order in orders if order[0] not in (1, 2)]
+    history = SalesHistory(spark, f"{tmp_path}/history").read()
+    assert_same_rows(history.select("ordernumber", "sales"), [*untouched, (1, 3.0), (2, 5.0)])
+
+
 def test_ties_keep_every_month_but_only_the_smallest_product(spark):
     rows = [(2020, 1, "b", 5), (2020, 2, "a", 5), (2020, 3, "c", 4), (2021, 1, "d", None)]
     orders = frame(spark, rows, "year_id int, month_id int, productcode string, quantityordered int")
