Shuffle only lines with a rival in sales_monthly_restatements

Symptom: Choosing each file's last line per key shuffled and sorted all delivered lines whole.
Evidence: At 10 times sf0.1, 197,237 rows of 23 columns were shuffled to drop 1,013 lines.
Fix: The typed lines are stored and their keys counted first; lines whose key stands alone pass the aggregation by.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 1074 s, shuffle 3.91 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.97 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3820 -> 3714 s, shuffle 30.68 -> 15.39 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 6.18 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 537 -> 478 MB; with hot keys, at 1 GB of input CPU 979 -> 960 s, shuffle 3.93 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.97 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,7 +7,15 @@ from tallyworks.functions.nulls import sum_or_zero
 from tallyworks.operators.prefilter import with_may_match
 from tallyworks.operators.selection import last_per_key
 from tallyworks.plans.workspace import Workspace
-from tallyworks.sales.corrections import HISTORY_SCHEMA, LINE_KEY, SalesHistory, as_changes, follow_files, judge_lines
+from tallyworks.sales.corrections import (
+    HISTORY_SCHEMA,
+    LINE_KEY,
+    SalesHistory,
+    as_changes,
+    follow_files,
+    judge_lines,
+    latest_deliveries,
+)
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.tables import read_folders
 
@@ -52,8 +60,9 @@ class MonthlySales:
             files = work.store(unseen.select("file_name").distinct())
             if files.isEmpty():
                 return
-            usable = as_changes(judge_lines(unseen))
-            changes = work.store(last_per_key(usable, [*LINE_KEY, "source_file"], ["source_line"]))
+            usable = work.store(as_changes(judge_lines(unseen)))
+            changes = work.store(latest_deliveries(usable, [*LINE_KEY, "source_file"]))
+            work.release(usable)
             before = self._read("totals", _TOTALS, last_only=True)
             log = work.store(_restate(before, _movements(changes, self._history.rows_near(changes))))
             outputs = {

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tallyworks.sales import deal_size, expected_sql, queries, reach, reports, restatements
+from tallyworks.sales import corrections, deal_size, expected_sql, queries, reach, reports, restatements
 from tallyworks.sales.corrections import ORDERS_PER_RUN, SalesHistory, screen_lines
 from tallyworks.sales.loading import land_lines, load_new_files
 from tallyworks.sales.restatements import MonthlySales
@@ -127,8 +127,9 @@ def test_a_delivery_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_pa
     second = delivery(spark, "b.csv", sales_line(1, sales="3"), sales_line(2, sales="5"))
     sizes = {}
     count_input(restatements, "_tallies")
+    count_input(corrections, "last_per_key")
     monthly.apply(first.union(second))
-    assert sizes == {"_tallies": 3}
+    assert sizes == {"_tallies": 3, "last_per_key": 2}
 
     undated = [("a.csv", None, None, 0, 2, 5001, 5002.0), ("b.csv", None, None, 0, 1, 5000, 5001.0)]
     assert_same_rows(monthly.log(), [*undated, ("a.csv", 2020, 2, 1, 0, 1, 4.0), ("b.csv", 2020, 2, 2, 1, 2, 8.0)])
