Merge without shuffling untouched rows in sales_monthly_restatements

Symptom: The job shuffled 407 MB for 36 MB of input, half of it to merge a delivery into the history.
Evidence: At 10 times sf0.1, all 1.65 million rows were rebalanced by part (144 MB) though most were read from their part's folder, and the suspect rows were scanned and shuffled twice.
Fix: Untouched rows are copied file by file without a sort, suspects are joined once, and only contested keys are aggregated. A part that has gathered eight files is packed anew. sales_corrections_merge shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 1074 s, shuffle 3.91 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.97 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3820 -> 3714 s, shuffle 30.68 -> 15.39 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 6.18 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 537 -> 478 MB; with hot keys, at 1 GB of input CPU 979 -> 960 s, shuffle 3.93 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.97 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -116,20 +116,26 @@ class SalesHistory:
     def apply_changes(self, changes: DataFrame) -> None:
         """Let the latest delivery of each order line in ``changes`` replace all other rows with its key.
 
-        Nearly all rows that no change touches are copied to the new version without passing through a join.
+        Nearly all rows that no change touches are copied to the new version without passing through a shuffle.
         """
         parts = self._table.parts_of(changes)
         if not parts:
             return
         key = F.struct(*LINE_KEY).alias("key")
         corrected = changes.select(key, F.lit(True).alias("corrected")).distinct()
-        stored = with_may_match(self._table.read(parts).withColumn("key", key), corrected, "key")
-        suspects = salted_join(stored.where("may_match"), corrected, "key", "left")
-        rivals = suspects.where("corrected").select(changes.columns).union(changes)
-        winners = last_per_key(rivals, LINE_KEY, ["source_file", "source_line"])
-        passed_by = stored.where(~F.col("may_match")).select(changes.columns)
-        cleared = suspects.where(F.isnull("corrected")).select(changes.columns)
-        self._table.replace_parts(winners.union(passed_by).union(cleared))
+
+        def screened(stored: DataFrame) -> DataFrame:
+            return with_may_match(stored.withColumn("key", key), changes.select(key), "key")
+
+        def passed_by(stored: DataFrame) -> DataFrame:
+            return screened(stored).where(~F.col("may_match")).select(changes.columns)
+
+        joined = salted_join(screened(self._table.read(parts)).where("may_match"), corrected, "key", "left")
+        with materialized(joined.select(*changes.columns, "corrected")) as suspects:
+            # A row of the first version has no source, and loses to any delivery.
+            rivals = suspects.where(F.col("corrected") & F.isnotnull("source_line")).drop("corrected").union(changes)
+            cleared = suspects.where(F.isnull("corrected")).drop("corrected")
+            self._table.amend_parts(parts, passed_by, latest_deliveries(rivals, LINE_KEY).union(cleared))
 
     def rows_near(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the parts that ``changes`` belong to, which include all that have one of their keys."""

@@ -1,12 +1,15 @@
 """A stored table in which a change rewrites only the parts that it touches."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyworks.session import default_settings, listing_per_core
 from tallyworks.sources.folders import Folder
 
+# A part that has gathered this many files is packed anew when it is next amended.
+_FILES_BEFORE_PACKING = 8
+
 
 class PartedTable:
     """A folder of numbered versions, each of which holds the parts that it replaces and appears by a single rename.
@@ -43,19 +46,42 @@ class PartedTable:
 
         Older copies that this writer made are then removed, except the one just replaced, which readers may have open.
         """
+        self._publish(self._gathered(rows))
+
+    def amend_parts(self, parts: set[int], keep: Callable[[DataFrame], DataFrame], added: DataFrame) -> None:
+        """Like :meth:`replace_parts`, with the ``added`` rows and those of ``parts`` that ``keep`` lets through.
+
+        Stored rows already lie by part, so they are copied file by file, without a shuffle or a sort. The added rows
+        get files of their own, until a part has so many that it is packed anew.
+        """
+        files = {part: len(copies[-1].names()) for part, copies in self._copies().items() if part in parts}
+        scattered = {part for part, count in files.items() if count >= _FILES_BEFORE_PACKING}
+        moved = added.union(keep(self.read(scattered))) if scattered else added
+        copied = keep(self.read(parts - scattered)).withColumn("part", self._part)
+        # Each task reads a single file, and the writer sorts only once it meets a second part.
+        file_by_file = {
+            "spark.sql.files.openCostInBytes": self._spark.conf.get("spark.sql.files.maxPartitionBytes"),
+            "spark.sql.maxConcurrentOutputFileWriters": "2",
+        }
+        with default_settings(self._spark, file_by_file):
+            self._publish(self._gathered(moved).union(copied))
+
+    def superseded(self) -> list[str]:
+        """The subfolders that the table no longer reads. Those of earlier runs are left to the owner to expire."""
+        return sorted(copy.uri for copies in self._copies().values() for copy in copies[:-1])
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", self._part).hint("rebalance", "part")
+
+    def _publish(self, rows: DataFrame) -> None:
         version = f"{self.versions():012d}"
-        writer = rows.withColumn("part", self._part).hint("rebalance", "part").write.partitionBy("part")
-        self._folder.publish(version, writer.format(self._format).save)
+        self._folder.publish(version, rows.write.partitionBy("part").format(self._format).save)
         self._written.update((self._folder / version / name).uri for name in (self._folder / version).names())
         for copies in self._copies().values():
             for copy in copies[:-2]:
                 if copy.uri in self._written:
                     copy.remove()
 
-    def superseded(self) -> list[str]:
-        """The subfolders that the table no longer reads. Those of earlier runs are left to the owner to expire."""
-        return sorted(copy.uri for copies in self._copies().values() for copy in copies[:-1])
-
     def _copies(self) -> dict[int, list[Folder]]:
         """The folders of each part, oldest first."""
         copies: dict[int, list[Folder]] = {}

@@ -5,7 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyworks.sales import corrections, deal_size, expected_sql, queries, reach, reports, restatements
-from tallyworks.sales.corrections import ORDERS_PER_RUN, SalesHistory, screen_lines
+from tallyworks.sales.corrections import ORDERS_PER_RUN, SalesHistory, as_changes, judge_lines, screen_lines
 from tallyworks.sales.loading import land_lines, load_new_files
 from tallyworks.sales.restatements import MonthlySales
 from tallyworks.sources.tables import read_table
@@ -126,10 +126,11 @@ def test_a_delivery_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_pa
     first = delivery(spark, "a.csv", sales_line(1, sales="9"), sales_line(1, sales="4"), sales_line(""), "")
     second = delivery(spark, "b.csv", sales_line(1, sales="3"), sales_line(2, sales="5"))
     sizes = {}
+    count_input(type(first), "hint")
     count_input(restatements, "_tallies")
     count_input(corrections, "last_per_key")
     monthly.apply(first.union(second))
-    assert sizes == {"_tallies": 3, "last_per_key": 2}
+    assert sizes == {"hint": 2, "_tallies": 3, "last_per_key": 2}
 
     undated = [("a.csv", None, None, 0, 2, 5001, 5002.0), ("b.csv", None, None, 0, 1, 5000, 5001.0)]
     assert_same_rows(monthly.log(), [*undated, ("a.csv", 2020, 2, 1, 0, 1, 4.0), ("b.csv", 2020, 2, 2, 1, 2, 8.0)])
@@ -138,6 +139,18 @@ def test_a_delivery_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_pa
     assert_same_rows(history.select("ordernumber", "sales"), [*untouched, (1, 3.0), (2, 5.0)])
 
 
+def test_a_part_is_packed_anew_before_its_files_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyworks.sources.parted_table._FILES_BEFORE_PACKING", 3)
+    history = SalesHistory(spark, str(tmp_path))
+    history.start_from(frame(spark, [stored(n, 1.0) for n in range(5)], "sales_orders"))
+    files = []
+    for order in range(3):
+        history.apply_changes(as_changes(judge_lines(delivery(spark, f"{order}.csv", sales_line(order, sales="2")))))
+        files.append(len(history.read().inputFiles()))
+    assert files == [2, 3, 1]
+    assert_same_rows(history.read().select("ordernumber", "sales"), [(n, 2.0 if n < 3 else 1.0) for n in range(5)])
+
+
 def test_ties_keep_every_month_but_only_the_smallest_product(spark):
     rows = [(2020, 1, "b", 5), (2020, 2, "a", 5), (2020, 3, "c", 4), (2021, 1, "d", None)]
     orders = frame(spark, rows, "year_id int, month_id int, productcode string, quantityordered int")
